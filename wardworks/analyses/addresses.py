@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardworks.analyses.places import POINT, is_located
+from wardworks.analyses.repeats import COMPLAINT, count_repeats
 from wardworks.functions.logic import present
 from wardworks.functions.text import upper_by_letter
 from wardworks.operators.graph import chain_roots
@@ -61,7 +62,9 @@ def with_standard_form(rows: DataFrame) -> DataFrame:
     """Add the `standard` spelling of `street_address`, and its `number`, `direction`, `name` and `kind`."""
     without_remark = F.regexp_replace("street_address", _REMARK, "")
     tidy = F.trim(F.regexp_replace(upper_by_letter(without_remark), _SEPARATORS, " "))
-    number, direction, name, kind = (F.nullif(F.regexp_extract("tidy", _ADDRESS, group), F.lit("")) for group in range(1, 5))
+    number, direction, name, kind = (
+        F.nullif(F.regexp_extract("tidy", _ADDRESS, group), F.lit("")) for group in range(1, 5)
+    )
     parts = {
         "number": number,
         "direction": _abbreviated(direction, DIRECTIONS),
@@ -108,7 +111,18 @@ def with_resolved_addresses(requests: DataFrame, crosswalk: DataFrame) -> DataFr
     """The requests with each `street_address` replaced by its resolved form, ready for the repeat analyses."""
     lookup = broadcast_if_small(crosswalk.select("street_address", "resolved_address"))
     joined = requests.join(lookup, "street_address", "left")
-    return joined.withColumn("street_address", F.coalesce("resolved_address", "street_address")).select(*requests.columns)
+    resolved = joined.withColumn("street_address", F.coalesce("resolved_address", "street_address"))
+    return resolved.select(*requests.columns)
+
+
+def hidden_repeats(requests: DataFrame) -> DataFrame:
+    """Per service type, its repeats by exact address and by resolved address."""
+    complaints = checkpoint(requests.select(*COMPLAINT, "created_date", *POINT))
+    resolved = with_resolved_addresses(complaints, resolve_addresses(complaints))
+    by_spelling = count_repeats(complaints).withColumnRenamed("repeats", "exact_repeats")
+    by_place = count_repeats(resolved).select("sr_type", F.col("repeats").alias("resolved_repeats"))
+    gained = F.col("resolved_repeats") - F.col("exact_repeats")
+    return by_spelling.join(by_place, "sr_type").withColumn("hidden_repeats", gained)
 
 
 def _corrections(sightings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardworks.analyses.repeats import COMPLAINT, REPEAT_DAYS, creation_day
 from wardworks.functions.logic import present
 from wardworks.operators.graph import chain_roots, connected_components
-from wardworks.operators.joins import broadcast_if_small
+from wardworks.operators.joins import broadcast_if_small, restrict_to_keys
 from wardworks.operators.sequences import with_session_start
 from wardworks.schemas import REQUEST_KEY
 from wardworks.storage.scratch import checkpoint
@@ -25,20 +25,19 @@ def incidents(requests: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
     become single nodes, which leaves only the parent links to the iterative search.
     """
     members = checkpoint(_with_episode_node(requests, days))
-    parents = members.select(F.col(REQUEST_KEY).alias("parent_sr_number"), F.col("node").alias("dst"))
-    links = members.select(F.col("node").alias("src"), "parent_sr_number").join(parents, "parent_sr_number")
-    nodes = checkpoint(
-        members.groupBy("node")
+    children = members.where(present("parent_sr_number")).select(F.col("node").alias("src"), "parent_sr_number")
+    everyone = members.select(F.col(REQUEST_KEY).alias("parent_sr_number"), F.col("node").alias("dst"))
+    parents = broadcast_if_small(restrict_to_keys(everyone, children, ["parent_sr_number"]))
+    components = broadcast_if_small(connected_components(children.join(parents, "parent_sr_number")))
+    grouped = members.join(components, "node", "left").withColumn("incident_id", F.coalesce("component", "node"))
+    larger_than_one = (
+        grouped.groupBy("incident_id")
         .agg(F.count("*").alias("requests"), F.min("created_date").alias("started"))
-        .join(connected_components(links), "node", "left")
-        .where((F.col("requests") > 1) | present("component"))
-        .select("node", "requests", "started", F.coalesce("component", "node").alias("incident_id"))
+        .where(F.col("requests") > 1)
     )
-    totals = nodes.groupBy("incident_id").agg(F.sum("requests").alias("requests"), F.min("started").alias("started"))
-    linked = nodes.select("node", "incident_id").join(broadcast_if_small(totals), "incident_id")
-    return members.join(broadcast_if_small(linked), "node", "left").select(
+    return grouped.join(broadcast_if_small(larger_than_one), "incident_id", "left").select(
         REQUEST_KEY,
-        F.coalesce("incident_id", REQUEST_KEY).alias("incident_id"),
+        "incident_id",
         F.coalesce("requests", F.lit(1)).alias("incident_requests"),
         F.coalesce("started", "created_date").alias("incident_started"),
     )

@@ -57,7 +57,9 @@ def _spots_in_reach(located: DataFrame, at_spot: DataFrame, feet: float, days: i
     spots = at_spot.groupBy(*_SPOT).agg(sole_address.alias("sole_address"))
     day, spot_day = F.col("day"), F.col("spot_day")
     periods = F.sequence(F.floor(spot_day / (days + 1)), F.floor((spot_day + days) / (days + 1)))
-    offered = with_cells_in_reach(spots, "spot_x", "spot_y", F.lit(feet), 2 * feet).withColumn("period", F.explode(periods))
+    offered = with_cells_in_reach(spots, "spot_x", "spot_y", F.lit(feet), 2 * feet).withColumn(
+        "period", F.explode(periods)
+    )
     return (
         with_cell(located, *POINT, 2 * feet)
         .withColumn("period", F.floor(day / (days + 1)))

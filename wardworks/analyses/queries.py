@@ -16,10 +16,12 @@ from wardworks.analyses import (
     sketches,
     status_history,
 )
+from wardworks.analyses.places import POINT
+from wardworks.analyses.repeats import COMPLAINT
+from wardworks.inputs import read_maps, read_raw, read_requests
 from wardworks.models.calendar import FIRST_DAY, build_calendar
 from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
 from wardworks.models.lifecycle import replay_lifecycle
-from wardworks.models.queries import read_maps, read_raw, read_requests
 from wardworks.models.staging import current_requests, last_load_time, stage
 from wardworks.models.wards import with_ward_map
 from wardworks.storage.scratch import scratch_folder
@@ -35,60 +37,70 @@ def _report_day(spark: SparkSession, data_dir: str) -> date:
     return last_load.date() if last_load else FIRST_DAY
 
 
-def _mapped_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_ward_map(read_requests(spark, data_dir), read_maps(spark, data_dir))
+def _mapped_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return with_ward_map(read_requests(spark, data_dir, "ward_id", *columns), read_maps(spark, data_dir))
 
 
 def resolution_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median days to complete pothole and graffiti requests per area and year, against the year before."""
     raw = read_raw(spark, data_dir)
-    return resolution.resolution_trend(LOCATION.as_reported(current_requests(raw), stage(raw)))
+    requests = current_requests(raw, ["sr_type", "status", *LOCATION.matched_on])
+    return resolution.resolution_trend(LOCATION.as_reported(requests, raw))
 
 
 def resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail completion times per service type and year."""
-    return resolution.resolution_percentiles(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, "sr_type", "status")
+    return resolution.resolution_percentiles(requests)
 
 
 def slowest_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service type, the five areas that wait longest."""
-    return resolution.slowest_areas(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, "sr_type", "community_area_id", "status")
+    return resolution.slowest_areas(requests)
 
 
 def closure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service type, the share of requests still open after a day, a week, a month, a quarter and a year."""
-    return resolution.closure_survival(read_requests(spark, data_dir), _report_day(spark, data_dir))
+    requests = read_requests(spark, data_dir, "sr_type")
+    return resolution.closure_survival(requests, _report_day(spark, data_dir))
 
 
 def repeat_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service types ranked by the share of requests that repeat at one address within three days."""
     raw = read_raw(spark, data_dir)
-    return repeats.repeat_complaints(SERVICE_TYPE.as_reported(current_requests(raw), stage(raw)))
+    requests = current_requests(raw, [*COMPLAINT, *SERVICE_TYPE.matched_on])
+    return repeats.repeat_complaints(SERVICE_TYPE.as_reported(requests, raw))
 
 
 def window_repeat_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the previous one of its type and address, and whether it repeats that."""
-    return repeats.flag_repeats(read_requests(spark, data_dir).select("sr_number", *repeats.COMPLAINT, "created_date"))
+    requests = read_requests(spark, data_dir, *COMPLAINT)
+    return repeats.flag_repeats(requests.select("sr_number", *COMPLAINT, "created_date"))
 
 
 def repeat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of repeated complaints, collapsed into episodes."""
-    return repeats.repeat_episodes(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, *COMPLAINT, "status")
+    return repeats.repeat_episodes(requests)
 
 
 def duplicate_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's duplicate flag against the three-day rule, per service type."""
-    return repeats.flag_agreement(repeats.flag_repeats(read_requests(spark, data_dir)))
+    requests = read_requests(spark, data_dir, *COMPLAINT, "is_duplicate")
+    return repeats.flag_agreement(repeats.flag_repeats(requests))
 
 
 def top_repeat_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ward's ten addresses with the most repeats."""
-    return repeats.top_repeat_addresses(repeats.flag_repeats(read_requests(spark, data_dir)))
+    requests = read_requests(spark, data_dir, *COMPLAINT, "ward_id")
+    return repeats.top_repeat_addresses(repeats.flag_repeats(requests))
 
 
 def recurrence_after_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each completed request with the next complaint of its kind at its address: repairs that did not last."""
-    return repeats.recurrences(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, *COMPLAINT, "status")
+    return repeats.recurrences(requests)
 
 
 def redistricting_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,48 +110,56 @@ def redistricting_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ward_reassignment_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many addresses moved from each old ward to each new one."""
-    return redistricting.reassignment_flows(_mapped_requests(spark, data_dir))
+    return redistricting.reassignment_flows(_mapped_requests(spark, data_dir, "street_address"))
 
 
 def redistricting_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ward's requests per day in the year before and the year after the new map."""
-    return redistricting.daily_rates(read_requests(spark, data_dir), read_maps(spark, data_dir))
+    requests = read_requests(spark, data_dir, "ward_id")
+    return redistricting.daily_rates(requests, read_maps(spark, data_dir))
 
 
 def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's backlog on every day up to the latest load."""
-    return backlog.daily_backlog(read_requests(spark, data_dir), _report_day(spark, data_dir))
+    requests = read_requests(spark, data_dir, "owner_department")
+    return backlog.daily_backlog(requests, _report_day(spark, data_dir))
 
 
 def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the open requests of each ward and department had waited at the latest load."""
-    return backlog.backlog_aging(read_requests(spark, data_dir), _report_day(spark, data_dir))
+    requests = read_requests(spark, data_dir, "ward_id", "owner_department", "status")
+    return backlog.backlog_aging(requests, _report_day(spark, data_dir))
 
 
 def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension, with the requests created and closed on each day."""
+    requests = read_requests(spark, data_dir)
     calendar = store(build_calendar(spark), scratch_folder(spark, "dim_date"))
-    return demand.calendar_activity(read_requests(spark, data_dir), calendar)
+    return demand.calendar_activity(requests, calendar)
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, completion and reach by year, department and service type, with subtotals."""
-    return demand.volume_rollup(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, *COMPLAINT, "owner_department", "status", "is_duplicate")
+    return demand.volume_rollup(requests)
 
 
 def demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When requests arrive on each channel."""
-    return demand.weekday_hour_demand(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, "origin", "created_hour", "created_day_of_week", "created_month")
+    return demand.weekday_hour_demand(requests)
 
 
 def origin_mix_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each area's use of the channels changes from year to year."""
-    return demand.origin_mix(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, "community_area_id", "origin")
+    return demand.origin_mix(requests)
 
 
 def daily_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a service type surges far above its last four weeks."""
-    return demand.volume_spikes(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, "sr_type", "ward_id")
+    return demand.volume_spikes(requests)
 
 
 def requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,45 +179,58 @@ def reopened_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearby_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that follow one of their type within 300 feet and three days, under another address."""
-    return places.nearby_repeats(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, *COMPLAINT, *POINT)
+    return places.nearby_repeats(requests)
 
 
 def fill_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests without a community area, given that of the nearest request within 1,000 feet."""
-    return places.fill_missing_area(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, "community_area_id", *POINT)
+    return places.fill_missing_area(requests)
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous hot spots of pothole and graffiti requests, on a quarter-mile grid."""
-    return places.hotspots(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, "sr_type", *POINT)
+    return places.hotspots(requests)
 
 
 def address_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of an address with the one address that it means."""
-    return addresses.resolve_addresses(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, "street_address", *POINT)
+    return addresses.resolve_addresses(requests)
+
+
+def hidden_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service type, the repeats that come to light once the spellings of an address are merged."""
+    return addresses.hidden_repeats(read_requests(spark, data_dir, *COMPLAINT, *POINT))
 
 
 def duplicate_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each duplicate's original request, and the parent links that are broken or circular."""
-    return incidents.duplicate_roots(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, "parent_sr_number")
+    return incidents.duplicate_roots(requests)
 
 
 def incident_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests grouped into incidents by parent links and the three-day rule together."""
-    return incidents.incidents(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, "parent_sr_number", *COMPLAINT)
+    return incidents.incidents(requests)
 
 
 def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail completion times per area and for the town."""
-    return sketches.approximate_quantiles(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir, "community_area_id", "status")
+    return sketches.approximate_quantiles(requests)
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated addresses reached per service type, yearly and overall, from stored sketches."""
-    stored = store(sketches.address_sketches(read_requests(spark, data_dir)), scratch_folder(spark, "sketches"))
+    requests = read_requests(spark, data_dir, *COMPLAINT)
+    stored = store(sketches.address_sketches(requests), scratch_folder(spark, "sketches"))
     return sketches.address_reach(stored)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and address pairs that hold a hundredth or more of all deliveries."""
-    return sketches.heavy_hitters(stage(read_raw(spark, data_dir)))
+    return sketches.heavy_hitters(stage(read_raw(spark, data_dir), COMPLAINT))

@@ -62,7 +62,9 @@ def reassignment_flows(requests: DataFrame, old_map: str = OLD_MAP, new_map: str
         .where(present("old_ward_id", "new_ward_id"))
         .groupBy("old_ward_id", "new_ward_id")
         .agg(F.count("*").alias("addresses"), F.sum("requests").alias("requests"))
-        .withColumn("share_of_old_ward", F.col("addresses") / F.sum("addresses").over(Window.partitionBy("old_ward_id")))
+        .withColumn(
+            "share_of_old_ward", F.col("addresses") / F.sum("addresses").over(Window.partitionBy("old_ward_id"))
+        )
     )
 
 

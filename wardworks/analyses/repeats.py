@@ -28,19 +28,25 @@ def creation_day() -> Column:
     return F.col("created_date").cast("date").alias("day")
 
 
-def repeat_complaints(requests: DataFrame, days: int = REPEAT_DAYS, min_requests: int = 100) -> DataFrame:
-    """Service types with enough requests at known addresses, ranked by the share that are repeats."""
+def count_repeats(requests: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
+    """Per service type, the `requests` that have an address and the `repeats` among them."""
     daily = requests.where(present(*COMPLAINT)).groupBy(*COMPLAINT, creation_day()).count()
     gap = F.datediff("day", F.lag("day").over(Window.partitionBy(*COMPLAINT).orderBy("day")))
     # All of a day's requests repeat, except the first if it follows a longer silence.
     repeats = F.when(~present("day"), 0).when(gap <= days, F.col("count")).otherwise(F.col("count") - 1)
-    share = ratio(F.col("duplicate_requests"), F.col("total_requests"))
-    report = (
-        daily.withColumn("repeats", repeats)
-        .groupBy("sr_type")
-        .agg(F.sum("count").alias("total_requests"), F.sum("repeats").alias("duplicate_requests"))
-        .where(F.col("total_requests") >= min_requests)
-        .withColumn("duplicate_ratio", round_scaled(share, 4))
+    per_type = daily.withColumn("repeats", repeats).groupBy("sr_type")
+    return per_type.agg(F.sum("count").alias("requests"), F.sum("repeats").alias("repeats"))
+
+
+def repeat_complaints(requests: DataFrame, days: int = REPEAT_DAYS, min_requests: int = 100) -> DataFrame:
+    """Service types with enough requests at known addresses, ranked by the share that are repeats."""
+    total, repeats = F.col("requests"), F.col("repeats")
+    frequent = count_repeats(requests, days).where(total >= min_requests)
+    report = frequent.select(
+        "sr_type",
+        total.alias("total_requests"),
+        repeats.alias("duplicate_requests"),
+        round_scaled(ratio(repeats, total), 4).alias("duplicate_ratio"),
     )
     return ranked_report(report, F.desc("duplicate_ratio"))
 
@@ -56,7 +62,8 @@ def flag_repeats(requests: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
         "gap_days": gap,
         "is_repeat": holds(gap <= days),
     }
-    return with_predecessor(comparable, COMPLAINT, "created_date", REQUEST_KEY, "previous").withColumns(flags).drop("previous")
+    linked = with_predecessor(comparable, COMPLAINT, "created_date", REQUEST_KEY, "previous")
+    return linked.withColumns(flags).drop("previous")
 
 
 def repeat_episodes(requests: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:

@@ -26,8 +26,3 @@ def present(*columns: str) -> Column:
 def holds(condition: Column) -> Column:
     """The condition, with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))
-
-
-def evaluated_once(value: Column) -> Column:
-    """The value as a one-row generator, so that later filters read it instead of computing it again."""
-    return F.explode(F.array(value))

@@ -16,7 +16,10 @@ from wardworks.functions.text import SPACES, is_blank, trim_spaces
 _ISO_TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
 _TWELVE_HOUR_TIMESTAMP = r"\d\d/\d\d/\d{4} (?:0[1-9]|1[0-2]):\d\d:\d\d [AP]M"
 _DECIMAL = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_SMALL_INTEGER = r"^\d{1,9}\z"
+
+# The usual spellings, which a plain cast handles.
+_PLAIN_INTEGER = r"^\d{1,9}\z"
+_PLAIN_DECIMAL = r"^-?[\d.]{1,99}\z"
 
 # The spellings of a flag, in lower case.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
@@ -39,8 +42,9 @@ def parse_timestamp(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A finite decimal number with optional sign and exponent."""
-    number = F.when(_spelt_as(text, _DECIMAL), _unpadded_as(text, "double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = _unpadded_as(text, "double")
+    is_finite_decimal = _spelt_as(text, _DECIMAL) & (F.abs(number) < math.inf)
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).when(is_finite_decimal, number)
 
 
 def parse_int(text: Column) -> Column:
@@ -49,7 +53,7 @@ def parse_int(text: Column) -> Column:
     # Deciding by magnitude first keeps extreme exponents away from exact decimal arithmetic.
     magnitude = F.abs(trimmed.try_cast("double"))
     rounded = F.when(magnitude < 0.1, 0).when(magnitude < 1e10, trimmed.try_cast("decimal(11,0)").try_cast("int"))
-    return F.when(text.rlike(_SMALL_INTEGER), text.try_cast("int")).when(_spelt_as(text, _DECIMAL), rounded)
+    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("int")).when(_spelt_as(text, _DECIMAL), rounded)
 
 
 def parse_boolean(text: Column) -> Column:

@@ -1,9 +1,25 @@
-"""The input tables of the ready-made queries."""
+"""The inputs of the ready-made queries: a data folder with one Parquet table per name."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardworks import schemas
+from wardworks.functions.dates import clock_time
+from wardworks.models.staging import current_requests
+from wardworks.models.star import Star, build_star
+from wardworks.models.wards import WardMap, ward_map_editions, ward_maps
+from wardworks.operators.frames import spread
 from wardworks.session import tune
+from wardworks.sources.api import ApiSource, MirroredApi
+from wardworks.sources.csv_exports import ParsedExports, parse_exports
+
+# The time at which the queries are taken to run, so that their results can be reproduced.
+RUN_TIME = datetime(2027, 1, 1)
+
+# The incremental queries treat the deliveries loaded before this time as their first run.
+FIRST_RUN_END = datetime(2026, 1, 1)
 
 _SCHEMAS = {
     "raw_requests": schemas.RAW_SCHEMA,
@@ -24,3 +40,49 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder, with its declared schema if it has one."""
     reader = tune(spark).read
     return (reader.schema(_SCHEMAS[name]) if name in _SCHEMAS else reader).parquet(table_path(data_dir, name))
+
+
+def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw deliveries."""
+    return read_table(spark, data_dir, "raw_requests")
+
+
+def read_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The current state of every request: its number, its three times and the named columns."""
+    return current_requests(read_raw(spark, data_dir), columns)
+
+
+def read_maps(spark: SparkSession, data_dir: str) -> list[WardMap]:
+    """The list of ward maps in use."""
+    return ward_maps(read_table(spark, data_dir, "ward_map_versions"))
+
+
+def read_later_editions(spark: SparkSession, data_dir: str) -> list[list[WardMap]]:
+    """The later editions of that list, oldest first."""
+    return ward_map_editions(read_table(spark, data_dir, "ward_map_edits"))
+
+
+def read_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star schema of all deliveries."""
+    return build_star(read_raw(spark, data_dir), read_maps(spark, data_dir))
+
+
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy of the API's records, not yet parsed."""
+    return spread(read_table(spark, data_dir, "api_records"), "record_id")
+
+
+def mirrored_source(spark: SparkSession, data_dir: str) -> ApiSource:
+    """The service request dataset, served from the copy of the API. A mirror accepts any token."""
+    return ApiSource(MirroredApi(read_records(spark, data_dir)), token="mirror")
+
+
+def read_exports(spark: SparkSession, data_dir: str) -> ParsedExports:
+    """The CSV exports."""
+    return parse_exports(read_table(spark, data_dir, "export_lines"))
+
+
+def split_loads(raw: DataFrame, moment: datetime | None) -> tuple[DataFrame, DataFrame]:
+    """The deliveries loaded before the moment, and those loaded from then on."""
+    earlier = F.col("loaded_at") < clock_time(moment)
+    return raw.where(earlier), raw.where(~earlier)

@@ -55,8 +55,12 @@ def cluster_areas(
         members = sorted(split.groupBy("cluster").agg(F.count("*").alias("size"), F.min(AREA).alias("least")).collect())
         names = F.lit([cluster.least for cluster in members])
         means = checkpoint(_means(shares, split, [cluster.size for cluster in members]))
-        placed = checkpoint(_with_best_cluster(_squared_distances(shares, means, len(members)).join(split, AREA, "left")))
-        moves, occupied = placed.agg(F.count_if(~F.col("best").eqNullSafe(F.col("cluster"))), F.count_distinct("best")).first()
+        placed = checkpoint(
+            _with_best_cluster(_squared_distances(shares, means, len(members)).join(split, AREA, "left"))
+        )
+        moves, occupied = placed.agg(
+            F.count_if(~F.col("best").eqNullSafe(F.col("cluster"))), F.count_distinct("best")
+        ).first()
         if not moves:
             break
         # If a cluster would be deserted, every cluster keeps its least area for this iteration.
@@ -112,7 +116,9 @@ def _starting_split(shares: DataFrame, clusters: int, sample_areas: int) -> dict
         .orderBy("signature")
         .limit(sample_areas)
     )
-    main_types = top_per_key(shares.join(sample, AREA), [AREA], [F.desc("share"), F.asc("sr_type")], _SAMPLE_TYPES_PER_AREA, "rank")
+    main_types = top_per_key(
+        shares.join(sample, AREA), [AREA], [F.desc("share"), F.asc("sr_type")], _SAMPLE_TYPES_PER_AREA, "rank"
+    )
     entries = main_types.select(AREA, F.xxhash64("sr_type"), "share").collect()
     if not entries:
         return {}
@@ -127,7 +133,11 @@ def _starting_split(shares: DataFrame, clusters: int, sample_areas: int) -> dict
 
 
 def _k_means(products: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and labels of one run from a k-means++ start, given the points' inner products."""
+    """The cost and labels of one run, given the points' inner products.
+
+    From a k-means++ start, Hartigan's method moves one point at a time while that lowers the cost. It escapes
+    many of the splits in which Lloyd's gets stuck, and never empties a cluster.
+    """
     norms = np.diag(products)
     apart = np.maximum(norms[:, None] + norms - 2 * products, _TOLERANCE)
     np.fill_diagonal(apart, 0)
@@ -135,13 +145,17 @@ def _k_means(products: np.ndarray, clusters: int, random: np.random.Generator) -
     while len(seeds) < clusters:
         to_seeds = apart[seeds].min(axis=0)
         seeds.append(random.choice(len(norms), p=to_seeds / to_seeds.sum()))
-    best_cost, best, labels = np.inf, None, apart[seeds].argmin(axis=0)
-    while len(set(labels)) == clusters:
-        weights = np.eye(clusters)[labels] / np.bincount(labels)
+    labels, points = apart[seeds].argmin(axis=0), np.arange(len(norms))
+    while True:
+        sizes = np.bincount(labels)
+        weights = np.eye(clusters)[labels] / sizes
         to_means = products @ weights
-        squared = norms[:, None] - 2 * to_means + (weights * to_means).sum(axis=0)
-        cost = squared[np.arange(len(labels)), labels].sum()
-        if cost >= best_cost:
-            break
-        best_cost, best, labels = cost, labels, squared.argmin(axis=1)
-    return best_cost, best
+        squared = np.maximum(norms[:, None] - 2 * to_means + (weights * to_means).sum(axis=0), 0)
+        own = squared[points, labels]
+        saved_by_leaving = own * np.where(sizes > 1, sizes / np.maximum(sizes - 1, 1), 0)[labels]
+        gains = saved_by_leaving[:, None] - squared * sizes / (sizes + 1)
+        gains[points, labels] = 0
+        point, cluster = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[point, cluster] <= _TOLERANCE:
+            return own.sum(), labels
+        labels[point] = cluster

@@ -19,6 +19,7 @@ from wardworks.operators.sequences import with_predecessor
 from wardworks.schemas import REQUEST_KEY
 from wardworks.storage.scratch import checkpoint
 
+INPUT_COLUMNS = ("sr_number", "created_date", "sr_type", "origin", "street_address", *POINT, "is_duplicate")
 FEATURES = ("sr_type", "origin", "address_gap", "nearby_gap")
 
 # Two points this close share a cell in at least one of three diagonally shifted grids of three times the size.
@@ -34,7 +35,10 @@ def _places() -> Column:
     nowhere = F.xxhash64(REQUEST_KEY)
     address = F.when(F.col("street_address") != "", F.xxhash64("sr_type", F.upper("street_address")))
     cells = [
-        F.when(is_located(), F.xxhash64("sr_type", *(F.rint((F.col(axis) / _NEARBY_FEET + shift) / _GRIDS) for axis in POINT)))
+        F.when(
+            is_located(),
+            F.xxhash64("sr_type", *(F.rint((F.col(axis) / _NEARBY_FEET + shift) / _GRIDS) for axis in POINT)),
+        )
         for shift in range(_GRIDS)
     ]
     return F.array(*(F.coalesce(place, nowhere) for place in [address, *cells]))
@@ -43,14 +47,19 @@ def _places() -> Column:
 def intake_features(requests: DataFrame) -> DataFrame:
     """The features and label of each dated request. Features use only requests created no later."""
     carried = (REQUEST_KEY, "created_date", "sr_type", "origin", "is_duplicate")
-    sightings = requests.where(present("created_date")).select(*carried, F.posexplode(_places()).alias("scope", "place"))
+    sightings = requests.where(present("created_date")).select(
+        *carried, F.posexplode(_places()).alias("scope", "place")
+    )
     gap = hours_between(F.col("previous.created_date"), F.col("created_date"))
     gap_class = F.least(F.floor(F.log2(gap + 1)), F.lit(_LAST_GAP_CLASS))
     is_address = F.col("scope") == 0
     return (
         with_predecessor(sightings, ["scope", "place"], "created_date", REQUEST_KEY, "previous")
         .groupBy(*carried)
-        .agg(F.min(F.when(is_address, gap_class)).alias("address_gap"), F.min(F.when(~is_address, gap_class)).alias("nearby_gap"))
+        .agg(
+            F.min(F.when(is_address, gap_class)).alias("address_gap"),
+            F.min(F.when(~is_address, gap_class)).alias("nearby_gap"),
+        )
     )
 
 
@@ -76,4 +85,5 @@ def area_under_curve(scored: DataFrame) -> float | None:
     tally = checkpoint(scored.groupBy("duplicate_score", F.col("is_duplicate").cast("double").alias("label")).count())
     if scalar(tally, F.count_distinct("label")) < 2:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="duplicate_score", weightCol="count", numBins=0).evaluate(tally)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="duplicate_score", weightCol="count", numBins=0)
+    return evaluator.evaluate(tally)

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardworks.functions.dates import clock_time
+from wardworks.inputs import read_requests
 from wardworks.learning import area_clusters, duplicates, forecast, resolution_time
 from wardworks.models.calendar import FIRST_DAY
-from wardworks.models.queries import read_requests
 from wardworks.operators.frames import literal_rows, run_together
 from wardworks.storage.scratch import checkpoint, scratch_folder
 from wardworks.storage.tables import Table, store
@@ -34,7 +34,7 @@ def _report(accuracy: DataFrame, folder: str) -> None:
 def predict_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual hours to complete each request created since the cutoff."""
     folder = scratch_folder(spark, "resolution_time_model")
-    requests = checkpoint(read_requests(spark, data_dir).select(*resolution_time.INPUT_COLUMNS))
+    requests = checkpoint(read_requests(spark, data_dir, *resolution_time.INPUT_COLUMNS))
     examples = resolution_time.training_examples(requests, CUTOFF)
     model = resolution_time.train(examples)
     scored = resolution_time.score(model, requests.where(_is_held_out()))
@@ -49,7 +49,7 @@ def predict_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each request created since the cutoff is a duplicate, beside the source's flag."""
     folder = scratch_folder(spark, "duplicate_model")
-    examples = checkpoint(duplicates.intake_features(read_requests(spark, data_dir)))
+    examples = checkpoint(duplicates.intake_features(read_requests(spark, data_dir, *duplicates.INPUT_COLUMNS)))
     model = duplicates.train(examples.where(~_is_held_out()))
     scored = duplicates.score(model, examples.where(_is_held_out()))
     _, area = run_together(spark, lambda: model.save(f"{folder}/model"), lambda: duplicates.area_under_curve(scored))
@@ -59,13 +59,13 @@ def predict_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand per service type in the year after the cutoff: forecast, actual and the year before."""
-    months = forecast.forecast_year(read_requests(spark, data_dir), FIRST_DAY.year, CUTOFF.year)
+    months = forecast.forecast_year(read_requests(spark, data_dir, "sr_type"), FIRST_DAY.year, CUTOFF.year)
     _report(forecast.evaluate(months), scratch_folder(spark, "forecast"))
     return months
 
 
 def cluster_area_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Community areas in five groups with similar mixes of service types."""
-    clusters = area_clusters.cluster_areas(read_requests(spark, data_dir))
+    clusters = area_clusters.cluster_areas(read_requests(spark, data_dir, "community_area_id", "sr_type"))
     Table(spark, scratch_folder(spark, "cluster_profiles")).replace(clusters.profiles)
     return clusters.areas

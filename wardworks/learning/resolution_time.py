@@ -34,7 +34,9 @@ def training_examples(requests: DataFrame, cutoff: datetime) -> DataFrame:
 
 def train(examples: DataFrame) -> PipelineModel:
     """Fit the model. Equal feature rows are merged first, so the iterations do not grow with the requests."""
-    cells = checkpoint(examples.groupBy(*FEATURES).agg(F.avg(F.log1p("hours")).alias("label"), F.count("*").alias("weight")))
+    cells = checkpoint(
+        examples.groupBy(*FEATURES).agg(F.avg(F.log1p("hours")).alias("label"), F.count("*").alias("weight"))
+    )
     lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return constant_model(lowest or 0.0)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardworks.functions.logic import any_of, present
+from wardworks.models.staging import stage
 from wardworks.operators.frames import scalar
-from wardworks.operators.joins import join_null_safe, lookup_lowest
+from wardworks.operators.joins import PlaceholderLookup, join_null_safe
 from wardworks.operators.numbering import with_position
 
 
@@ -31,11 +32,12 @@ class Dimension:
     needs_any: tuple[str, ...]
     matched_on: Mapping[str, int | str]
 
-    def new_members(self, staged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """The members that are not stored yet, numbered on from the greatest stored key.
+    def new_members(self, raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The deliveries' members that are not stored yet, numbered on from the greatest stored key.
 
         Stored keys never change, so facts written earlier keep pointing at the right rows.
         """
+        staged = stage(raw, self.attributes)
         members = staged.where(any_of(map(present, self.needs_any))).select(*self.attributes).distinct()
         last_key = 0
         if stored is not None:
@@ -44,19 +46,19 @@ class Dimension:
         order = map(F.asc_nulls_last, dict.fromkeys([*self.matched_on, *self.attributes]))
         return with_position(members, list(order), self.key, after=last_key).select(self.key, *self.attributes)
 
-    def with_key(self, requests: DataFrame, members: DataFrame) -> DataFrame:
-        """Give each request the lowest key among the members that it matches; null if there is none."""
-        return lookup_lowest(requests, members, self.matched_on, self.key, self.key)
+    def key_lookup(self, members: DataFrame) -> PlaceholderLookup:
+        """What gives each request the lowest key among the members that it matches."""
+        return PlaceholderLookup(members, self.matched_on, self.key, self.key)
 
-    def as_reported(self, requests: DataFrame, staged: DataFrame) -> DataFrame:
+    def as_reported(self, requests: DataFrame, raw: DataFrame) -> DataFrame:
         """Show the leading attribute as a join to this dimension would, without building the dimension.
 
         A request reads its own value back through its key, with one exception: a null reads as the
         placeholder where some delivery holds the placeholder itself, because that member has the lower key.
         """
         leading, placeholder = next(iter(self.matched_on.items()))
-        spelt_out = staged.where(F.col(leading) == placeholder)
-        matched = lookup_lowest(requests, spelt_out, self.matched_on, leading, "_placeholder")
+        spelt_out = stage(raw, self.matched_on).where(F.col(leading) == placeholder)
+        matched = PlaceholderLookup(spelt_out, self.matched_on, leading, "_placeholder").add_to(requests)
         return matched.withColumn(leading, F.coalesce(leading, "_placeholder")).drop("_placeholder")
 
 

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardworks.functions.dates import HOURS_PER_DAY, date_key
-from wardworks.functions.logic import present
 from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
-from wardworks.models.staging import change_time, recency, resolution_hours
+from wardworks.models.staging import change_time, resolution_hours, staged_value
 from wardworks.models.wards import WardMap, with_ward_map
-from wardworks.operators.dedup import newest_per_key
+from wardworks.operators.joins import PlaceholderLookup
 from wardworks.operators.merge import since_high_water_mark
-from wardworks.schemas import REQUEST_KEY
 
 # The fact's columns, in published order.
 FACT_COLUMNS = (
@@ -46,16 +44,19 @@ FACT_COLUMNS = (
     "resolution_time_days",
 )
 
+# The staged columns that the fact is made from are among these.
+FACT_INPUTS = frozenset([*FACT_COLUMNS, *SERVICE_TYPE.matched_on, *LOCATION.matched_on, "ward_id"])
+
 
 def build_fact(
     requests: DataFrame,
-    service_types: DataFrame,
-    locations: DataFrame,
+    service_type_keys: PlaceholderLookup,
+    location_keys: PlaceholderLookup,
     maps: Sequence[WardMap],
     also: Sequence[str] = (),
 ) -> DataFrame:
     """The fact rows of the given current requests. `also` names further columns of theirs to carry along."""
-    keyed = LOCATION.with_key(SERVICE_TYPE.with_key(with_ward_map(requests, maps), service_types), locations)
+    keyed = location_keys.add_to(service_type_keys.add_to(with_ward_map(requests, maps)))
     derived = {
         "created_date_key": date_key(F.col("created_date")),
         "closed_date_key": date_key(F.col("closed_date")),
@@ -65,11 +66,11 @@ def build_fact(
     return keyed.withColumns(derived).select(*FACT_COLUMNS, *also)
 
 
-def requests_changed_since(fact: DataFrame | None, staged: DataFrame) -> DataFrame:
-    """The newest delivery of each request that changed at or after the last change the fact knows.
+def deliveries_changed_since(fact: DataFrame | None, raw: DataFrame) -> DataFrame:
+    """The raw deliveries that changed at or after the last change that the fact knows.
 
     This needs no record of which deliveries are new, but misses those that back-fill older changes. The
     refresh jobs merge each batch by its own keys instead.
     """
-    recent = since_high_water_mark(staged.where(present(REQUEST_KEY)), fact, change_time())
-    return newest_per_key(recent, [REQUEST_KEY], recency())
+    raw_change_time = F.coalesce(staged_value("last_modified_date"), staged_value("created_date"))
+    return since_high_water_mark(raw, raw_change_time, fact, change_time())

@@ -1,8 +1,11 @@
 """Request histories: how each request changed from one load to the next."""
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardworks.functions.dates import clock_time
 from wardworks.functions.logic import present
 from wardworks.models.staging import change_time, recency, stage
 from wardworks.operators.dedup import newest_per_key
@@ -28,15 +31,13 @@ RECORDED_COLUMNS = (
     "community_area_id",
 )
 
-LIFECYCLE_COLUMNS = (*RECORDED_COLUMNS, "scd_id", "updated_at", "valid_from", "valid_to")
-
 
-def lifecycle_changes(history: DataFrame | None, requests: DataFrame, run_time: Column) -> DataFrame:
-    """The rows to upsert into the lifecycle history, given the state that each run saw of each request."""
-    observed = requests.select(*RECORDED_COLUMNS, run_time.alias("run_time"))
-    versions = versions_by_comparison(history, observed, [REQUEST_KEY], WATCHED_COLUMNS, "run_time")
-    version_id = F.md5(F.concat_ws("|", F.col("valid_from").cast("string"), REQUEST_KEY))
-    return versions.withColumns({"scd_id": version_id, "updated_at": F.col("valid_from")}).select(*LIFECYCLE_COLUMNS)
+def lifecycle_changes(history: DataFrame | None, requests: DataFrame, run_time: datetime | None) -> DataFrame:
+    """The rows to upsert into the lifecycle history after a run that sees these current requests."""
+    observed = requests.select(*RECORDED_COLUMNS, clock_time(run_time).alias("valid_from"))
+    if history is None:
+        return _identified(observed.withColumn("valid_to", clock_time(None)))
+    return _identified(versions_by_comparison(history, observed, [REQUEST_KEY], WATCHED_COLUMNS, "valid_from"))
 
 
 def replay_lifecycle(raw: DataFrame) -> DataFrame:
@@ -47,8 +48,9 @@ def replay_lifecycle(raw: DataFrame) -> DataFrame:
         _newest_per_load(raw)
         .withColumn("_known_change", F.max(change_time()).over(earlier_loads))
         .where(known.isNull() | (change_time() >= known))
+        .select(*RECORDED_COLUMNS, "loaded_at")
     )
-    return lifecycle_changes(None, states, F.col("loaded_at"))
+    return _identified(versions_by_comparison(None, states, [REQUEST_KEY], WATCHED_COLUMNS, "loaded_at"))
 
 
 def modification_changes(history: DataFrame | None, raw: DataFrame) -> DataFrame:
@@ -59,6 +61,13 @@ def modification_changes(history: DataFrame | None, raw: DataFrame) -> DataFrame
     return versions.select(REQUEST_KEY, "version_no", *recorded, "valid_from", "valid_to")
 
 
+def _identified(versions: DataFrame) -> DataFrame:
+    version_id = F.md5(F.concat_ws("|", F.col("valid_from").cast("string"), REQUEST_KEY)).alias("scd_id")
+    updated_at = F.col("valid_from").alias("updated_at")
+    return versions.select(*RECORDED_COLUMNS, version_id, updated_at, "valid_from", "valid_to")
+
+
 def _newest_per_load(raw: DataFrame) -> DataFrame:
     # However often a request is delivered, at most one row per load reaches the windows over its history.
-    return newest_per_key(stage(raw).where(present(REQUEST_KEY)), [REQUEST_KEY, "loaded_at"], recency())
+    keyed = stage(raw, RECORDED_COLUMNS).where(present(REQUEST_KEY))
+    return newest_per_key(keyed, [REQUEST_KEY, "loaded_at"], recency())

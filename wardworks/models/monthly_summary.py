@@ -33,7 +33,8 @@ def _contributions(raw: DataFrame) -> DataFrame:
         "owner_department",
         *(value.cast("long").alias(name) for name, value in _measures().items()),
     )
-    return current_requests(raw).select(REQUEST_KEY, recency_key().alias("as_of"), share.alias("share"))
+    requests = current_requests(raw, ["owner_department", "status", "closed_date", "is_duplicate"])
+    return requests.select(REQUEST_KEY, recency_key().alias("as_of"), share.alias("share"))
 
 
 class MonthlySummary:

@@ -1,52 +1,23 @@
 """Each model built from a data folder. Tables are written to scratch space and read back."""
 
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardworks.functions.dates import clock_time
-from wardworks.inputs import read_table
+from wardworks.inputs import FIRST_RUN_END, read_later_editions, read_maps, read_raw, read_star, split_loads
 from wardworks.models import lifecycle, staging, wards
-from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
-from wardworks.models.fact import build_fact, requests_changed_since
+from wardworks.models.dimensions import LOCATION, SERVICE_TYPE, Dimension
+from wardworks.models.fact import build_fact, deliveries_changed_since
 from wardworks.models.monthly_summary import MonthlySummary
-from wardworks.models.star import Star, build_star
+from wardworks.models.star import build_star
 from wardworks.operators.frames import run_together, spread
+from wardworks.operators.joins import PlaceholderLookup
 from wardworks.schemas import REQUEST_KEY
 from wardworks.storage.catalog import publish_table, publish_views
 from wardworks.storage.scratch import checkpoint, materialize, scratch_folder
 from wardworks.storage.tables import KeyedTable, Table, store
 
-# The incremental queries treat the deliveries loaded before this time as their first run.
-FIRST_RUN_END = datetime(2026, 1, 1)
-
-
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw deliveries."""
-    return read_table(spark, data_dir, "raw_requests")
-
-
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of every request."""
-    return staging.current_requests(read_raw(spark, data_dir))
-
-
-def read_maps(spark: SparkSession, data_dir: str) -> list[wards.WardMap]:
-    """The list of ward maps in use."""
-    return wards.ward_maps(read_table(spark, data_dir, "ward_map_versions"))
-
-
-def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema of all deliveries."""
-    return build_star(read_raw(spark, data_dir), read_maps(spark, data_dir))
-
-
-def split_loads(raw: DataFrame, moment: datetime | None) -> tuple[DataFrame, DataFrame]:
-    """The deliveries loaded before the moment, and those loaded from then on."""
-    earlier = F.col("loaded_at") < clock_time(moment)
-    return raw.where(earlier), raw.where(~earlier)
-
 
 def stg_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw delivery, cleaned and typed."""
@@ -60,13 +31,13 @@ def latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension."""
-    members = LOCATION.new_members(staging.stage(read_raw(spark, data_dir)))
+    members = LOCATION.new_members(read_raw(spark, data_dir))
     return store(members, scratch_folder(spark, LOCATION.name))
 
 
 def dim_service_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service type dimension."""
-    members = SERVICE_TYPE.new_members(staging.stage(read_raw(spark, data_dir)))
+    members = SERVICE_TYPE.new_members(read_raw(spark, data_dir))
     return store(members, scratch_folder(spark, SERVICE_TYPE.name))
 
 
@@ -76,17 +47,16 @@ def dim_location_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     early, _ = split_loads(raw, FIRST_RUN_END)
     table = Table(spark, scratch_folder(spark, LOCATION.name))
     for run, deliveries in enumerate([early, raw], start=1):
-        added = LOCATION.new_members(staging.stage(deliveries), table.read_if_exists())
+        added = LOCATION.new_members(deliveries, table.read_if_exists())
         table.append(added.withColumn("added_by_run", F.lit(run)))
     return table.read()
 
 
 def snapshot_ward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ward dimension after the list of maps and each of its later editions have been snapshotted."""
-    ward_ids = checkpoint(staging.stage(read_raw(spark, data_dir)).select("ward_id").distinct())
-    later_editions = wards.ward_map_editions(read_table(spark, data_dir, "ward_map_edits"))
+    ward_ids = checkpoint(wards.delivered_wards(read_raw(spark, data_dir)))
     history = KeyedTable(spark, scratch_folder(spark, "snp_dim_ward"), wards.WARD_HISTORY_KEY)
-    for editions in ([read_maps(spark, data_dir)], later_editions):
+    for editions in ([read_maps(spark, data_dir)], read_later_editions(spark, data_dir)):
         history.upsert(wards.ward_history_changes(history.read_if_exists(), ward_ids, editions))
     dimension = wards.ward_dimension(history.read())
     publish_views({"dim_ward": dimension})
@@ -97,9 +67,9 @@ def snapshot_ward(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with every current row of the edited ward dimension that was in force at its creation."""
     raw = read_raw(spark, data_dir)
-    editions = [read_maps(spark, data_dir), *wards.ward_map_editions(read_table(spark, data_dir, "ward_map_edits"))]
-    dimension = wards.ward_dimension(wards.ward_history_changes(None, staging.stage(raw), editions))
-    return wards.ward_matches(staging.current_requests(raw), dimension)
+    editions = [read_maps(spark, data_dir), *read_later_editions(spark, data_dir)]
+    dimension = wards.ward_dimension(wards.ward_history_changes(None, wards.delivered_wards(raw), editions))
+    return wards.ward_matches(staging.current_requests(raw, ["ward_id"]), dimension)
 
 
 def snapshot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +80,10 @@ def snapshot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     history = KeyedTable(spark, scratch_folder(spark, "snp_service_requests"), lifecycle.HISTORY_KEY)
 
     def seen_by_last_run() -> DataFrame:
-        requests = staging.current_requests(staging.all_deliveries_of(raw, last))
-        return checkpoint(requests.select(*lifecycle.RECORDED_COLUMNS))
+        return checkpoint(staging.current_requests(staging.all_deliveries_of(raw, last), lifecycle.RECORDED_COLUMNS))
 
     _, seen = run_together(spark, lambda: history.upsert(lifecycle.replay_lifecycle(earlier)), seen_by_last_run)
-    history.upsert(lifecycle.lifecycle_changes(history.read(), seen, clock_time(last_run)))
+    history.upsert(lifecycle.lifecycle_changes(history.read(), seen, last_run))
     return history.read()
 
 
@@ -140,13 +109,17 @@ def fct_requests_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = KeyedTable(spark, scratch_folder(spark, "fct_requests"), [REQUEST_KEY])
     fact.upsert(star.fact.withColumn("written_by_run", F.lit(1)))
 
-    changed = materialize(requests_changed_since(fact.read(), staging.stage(raw)))
-    service_types, locations = run_together(
+    changed = materialize(deliveries_changed_since(fact.read(), raw))
+
+    def extended_keys(dimension: Dimension, members: DataFrame) -> PlaceholderLookup:
+        return dimension.key_lookup(members.unionByName(dimension.new_members(changed, members)))
+
+    keys = run_together(
         spark,
-        lambda: star.service_types.unionByName(SERVICE_TYPE.new_members(changed, star.service_types)),
-        lambda: star.locations.unionByName(LOCATION.new_members(changed, star.locations)),
+        partial(extended_keys, SERVICE_TYPE, star.service_types),
+        partial(extended_keys, LOCATION, star.locations),
     )
-    fact.upsert(build_fact(changed, service_types, locations, maps).withColumn("written_by_run", F.lit(2)))
+    fact.upsert(build_fact(staging.current_requests(changed), *keys, maps).withColumn("written_by_run", F.lit(2)))
     return fact.read().select(
         "sr_number",
         "status",

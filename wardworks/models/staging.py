@@ -61,8 +61,7 @@ STAGED_COLUMNS = tuple(STAGED_NAMES.get(name, name) for name in REQUEST_COLUMNS)
 # Between deliveries with the same change time, the one loaded later is the newer.
 LOAD_ORDER = ("loaded_at", "delivery_id")
 
-_DECIDING_COLUMNS = frozenset({REQUEST_KEY, "created_date", "last_modified_date"})
-_OTHER_COLUMNS = frozenset(REQUEST_COLUMNS) - _DECIDING_COLUMNS
+KEY_AND_TIMES = (REQUEST_KEY, "created_date", "last_modified_date", "closed_date")
 
 _CLEANERS: dict[str, Callable[[Column], Column]] = {
     **dict.fromkeys(CODE_COLUMNS, blank_to_null),
@@ -75,16 +74,23 @@ _CLEANERS: dict[str, Callable[[Column], Column]] = {
 
 @cache
 def staged_value(raw_name: str) -> Column:
-    """The expression that stages one raw column. A missing flag counts as false."""
+    """One raw column, staged. A missing flag counts as false."""
     value = _CLEANERS[raw_name](F.col(raw_name))
     return holds(value) if TYPED_COLUMNS.get(raw_name) == "boolean" else value
 
 
-def _stage_columns(rows: DataFrame, raw_names: Collection[str]) -> DataFrame:
+@cache
+def _named_value(raw_name: str) -> Column:
+    return staged_value(raw_name).alias(STAGED_NAMES.get(raw_name, raw_name))
+
+
+def _stage_columns(rows: DataFrame, staged: Collection[str], untouched: Collection[str] = ()) -> DataFrame:
+    """The undeclared columns, then the declared ones that are to be staged or to pass as they are."""
     undeclared = [name for name in rows.columns if name not in REQUEST_COLUMNS]
     declared = [
-        staged_value(name).alias(STAGED_NAMES.get(name, name)) if name in raw_names else name
-        for name in REQUEST_COLUMNS
+        raw_name if name in untouched else _named_value(raw_name)
+        for raw_name, name in zip(REQUEST_COLUMNS, STAGED_COLUMNS, strict=True)
+        if name in staged or name in untouched
     ]
     return rows.select(*undeclared, *declared)
 
@@ -97,16 +103,17 @@ def first_unparsable_column() -> Column:
     )
 
 
-def stage(raw: DataFrame, strict: bool = False) -> DataFrame:
+def stage(raw: DataFrame, columns: Collection[str] = STAGED_COLUMNS, strict: bool = False) -> DataFrame:
     """Clean and type the declared columns of every row. Other columns come first, unchanged.
 
-    An unparsable value becomes null, or with `strict` fails the job that meets it.
+    An unparsable value becomes null, or with `strict` fails the job that meets it. Spark reads only the
+    columns that are used; naming them in `columns` also saves the time to plan the others.
     """
     if strict:
         culprit = first_unparsable_column()
         complaint = F.format_string("Unparsable %s in request %s", culprit, REQUEST_KEY)
         raw = raw.where(F.assert_true(culprit.isNull(), complaint).isNull())
-    return _stage_columns(raw, REQUEST_COLUMNS)
+    return _stage_columns(raw, columns)
 
 
 def change_time() -> Column:
@@ -129,27 +136,33 @@ def resolution_hours() -> Column:
     return hours_between(F.col("created_date"), F.col("closed_date"))
 
 
-def current_requests(raw: DataFrame, tie_breaks: Sequence[str] = LOAD_ORDER) -> DataFrame:
+def current_requests(
+    raw: DataFrame, columns: Collection[str] = STAGED_COLUMNS, tie_breaks: Sequence[str] = LOAD_ORDER
+) -> DataFrame:
     """The newest delivery of each request, staged. Deliveries without a request number are left out.
 
-    Only the columns that decide are staged for all deliveries. The others are staged for the winners, and
-    read at all only if the caller goes on to use them.
+    The request number and the three times are always there. The other `columns` are staged after the shuffle,
+    and so only for the winners.
     """
-    keyed = _stage_columns(raw, _DECIDING_COLUMNS).where(present(REQUEST_KEY))
-    return _stage_columns(newest_per_key(keyed, [REQUEST_KEY], recency(tie_breaks)), _OTHER_COLUMNS)
+    others = set(columns).difference(KEY_AND_TIMES)
+    keyed = _stage_columns(raw, KEY_AND_TIMES, untouched=others).where(present(REQUEST_KEY))
+    newest = newest_per_key(keyed, [REQUEST_KEY], recency(tie_breaks))
+    return _stage_columns(newest, others, untouched=KEY_AND_TIMES)
 
 
 def current_requests_with_counts(raw: DataFrame) -> DataFrame:
     """The rows of `current_requests`, each with the number of the request's `deliveries`."""
+    others = set(STAGED_COLUMNS).difference(KEY_AND_TIMES)
     delivery = F.struct(*(name for name in raw.columns if name != REQUEST_KEY))
     newest = (
-        _stage_columns(raw, _DECIDING_COLUMNS)
+        _stage_columns(raw, KEY_AND_TIMES, untouched=others)
         .where(present(REQUEST_KEY))
         .groupBy(REQUEST_KEY)
         .agg(F.max_by(delivery, recency_key()).alias("newest"), F.count("*").alias("deliveries"))
         .select(REQUEST_KEY, "newest.*", "deliveries")
     )
-    return _stage_columns(newest, _OTHER_COLUMNS).select(*STAGED_COLUMNS, "delivery_id", "loaded_at", "deliveries")
+    staged = _stage_columns(newest, others, untouched=KEY_AND_TIMES)
+    return staged.select(*STAGED_COLUMNS, "delivery_id", "loaded_at", "deliveries")
 
 
 def all_deliveries_of(raw: DataFrame, batch: DataFrame) -> DataFrame:

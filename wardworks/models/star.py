@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardworks.models.calendar import build_calendar
-from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
-from wardworks.models.fact import build_fact
-from wardworks.models.staging import current_requests, stage
-from wardworks.models.wards import WardMap, ward_dimension, ward_history_changes
+from wardworks.models.dimensions import LOCATION, SERVICE_TYPE, Dimension
+from wardworks.models.fact import FACT_INPUTS, build_fact
+from wardworks.models.staging import current_requests
+from wardworks.models.wards import WardMap, delivered_wards, ward_dimension, ward_history_changes
 from wardworks.operators.frames import run_together
-from wardworks.operators.joins import join_lookups
-from wardworks.storage.scratch import checkpoint
+from wardworks.operators.joins import PlaceholderLookup, join_lookups
 
 # The wide table that reporting tools read.
 EXPORT_COLUMNS = (
@@ -62,7 +62,7 @@ class Star:
 
     def requests(self) -> DataFrame:
         """Every fact row with the service type, location and ward that its keys name: what analyses read."""
-        return join_lookups(self.fact, self._described_by())
+        return join_lookups(self.fact.drop("ward_id"), self._described_by())
 
     def export(self) -> DataFrame:
         """Every fact row joined to all dimensions, the calendar once for creation and once for closing."""
@@ -79,7 +79,7 @@ class Star:
             F.col("month_name").alias("closed_month_name"),
         )
         lookups = {**self._described_by(), "created_date_key": created_on, "closed_date_key": closed_on}
-        return join_lookups(self.fact, lookups).select(*EXPORT_COLUMNS)
+        return join_lookups(self.fact.drop("ward_id"), lookups).select(*EXPORT_COLUMNS)
 
     def _described_by(self) -> dict[str, DataFrame]:
         return {
@@ -91,12 +91,15 @@ class Star:
 
 def build_star(raw: DataFrame, maps: Sequence[WardMap]) -> Star:
     """The star of the raw deliveries, without a stored warehouse. The fact is computed when it is read."""
-    spark, staged = raw.sparkSession, stage(raw)
-    service_types, locations, wards = run_together(
-        spark,
-        lambda: SERVICE_TYPE.new_members(staged),
-        lambda: LOCATION.new_members(staged),
-        lambda: checkpoint(ward_dimension(ward_history_changes(None, staged, [maps]))),
+    spark = raw.sparkSession
+
+    def build(dimension: Dimension) -> tuple[DataFrame, PlaceholderLookup]:
+        members = dimension.new_members(raw)
+        return members, dimension.key_lookup(members)
+
+    (service_types, service_type_keys), (locations, location_keys) = run_together(
+        spark, partial(build, SERVICE_TYPE), partial(build, LOCATION)
     )
-    fact = build_fact(current_requests(raw), service_types, locations, maps)
+    fact = build_fact(current_requests(raw, FACT_INPUTS), service_type_keys, location_keys, maps)
+    wards = ward_dimension(ward_history_changes(None, delivered_wards(raw), [maps]))
     return Star(fact, service_types, locations, wards, build_calendar(spark))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardworks.functions.dates import clock_time
 from wardworks.functions.logic import present
 from wardworks.functions.text import composite_key
+from wardworks.models.staging import stage
 from wardworks.operators.frames import literal_array
 from wardworks.operators.history import versions_by_timestamp
 from wardworks.operators.joins import join_point_in_time
@@ -80,20 +81,25 @@ def with_ward_map(requests: DataFrame, maps: Sequence[WardMap]) -> DataFrame:
     return requests.withColumn("map_version", version).withColumn("ward_map_key", _ward_map_key())
 
 
+def delivered_wards(raw: DataFrame) -> DataFrame:
+    """Each `ward_id` that a delivery names."""
+    return stage(raw, ["ward_id"]).select("ward_id").where(present("ward_id")).distinct()
+
+
 def ward_history_changes(
-    history: DataFrame | None, staged: DataFrame, editions: Sequence[Sequence[WardMap]]
+    history: DataFrame | None, wards: DataFrame, editions: Sequence[Sequence[WardMap]]
 ) -> DataFrame:
     """The rows to upsert into the ward history after one run per edition.
 
-    Every ward, staged now or before, appears under every map of an edition. A map gets a new version only when its start
-    moves later; an earlier start, a new end or its removal changes nothing.
+    Every ward, in `wards` or already in the history, appears under every map of an edition. A map gets a new
+    version only when its start moves later; an earlier start, a new end or its removal changes nothing.
     """
     listed = literal_array(
         [(run, *ward_map) for run, edition in enumerate(editions) for ward_map in edition],
         f"edition int, {WARD_MAP_SCHEMA.toDDL()}",
     )
-    wards = staged.select("ward_id").where(present("ward_id"))
-    wards = wards.distinct() if history is None else checkpoint(wards.union(history.select("ward_id")).distinct())
+    if history is not None:
+        wards = checkpoint(wards.union(history.select("ward_id")).distinct())
     observed = wards.select("ward_id", F.inline(listed)).select(_ward_map_key().alias("ward_map_key"), "*")
     return versions_by_timestamp(history, observed, ["ward_map_key"], F.col("effective_from"), "edition")
 

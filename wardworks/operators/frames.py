@@ -36,6 +36,11 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(cores, *unique_key) if too_few else rows
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. A one-row generator keeps later filters from computing it a second time."""
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def scalar(rows: DataFrame, aggregate: Column) -> Any:
     """The value of one aggregate over all rows."""
     return rows.agg(aggregate).first()[0]

@@ -61,18 +61,22 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
-def lookup_lowest(
-    rows: DataFrame, members: DataFrame, placeholders: Mapping[str, int | str], value: str, name: str
-) -> DataFrame:
-    """Add as `name` the lowest `value` among the members that match each row; null without a match.
+class PlaceholderLookup:
+    """The lowest `value` among the members that match a row, measured and ready to be joined.
 
     Rows and members match on the columns of `placeholders`, a null counting as the column's placeholder on
-    both sides. Members are reduced to one per match first, so no row is multiplied.
+    both sides. Members are reduced to one per match, so no row is multiplied.
     """
-    filled = {f"_member_{key}": F.coalesce(key, F.lit(placeholder)) for key, placeholder in placeholders.items()}
-    lowest = members.groupBy(*(key.alias(alias) for alias, key in filled.items())).agg(F.min(value).alias(name))
-    equal = all_of(key == F.col(alias) for alias, key in filled.items())
-    return rows.join(broadcast_if_small(lowest), equal, "left").drop(*filled)
+
+    def __init__(self, members: DataFrame, placeholders: Mapping[str, int | str], value: str, name: str) -> None:
+        self._filled = {f"_member_{key}": F.coalesce(key, F.lit(filler)) for key, filler in placeholders.items()}
+        by_match = members.groupBy(*(key.alias(alias) for alias, key in self._filled.items()))
+        self._lowest = broadcast_if_small(by_match.agg(F.min(value).alias(name)))
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """The rows with their value as the column `name`; null without a match."""
+        equal = all_of(key == F.col(alias) for alias, key in self._filled.items())
+        return rows.join(self._lowest, equal, "left").drop(*self._filled)
 
 
 def join_point_in_time(

@@ -22,7 +22,9 @@ def upsert(
     return join_null_safe(target, replaced, keys, "left_anti").unionByName(changes)
 
 
-def since_high_water_mark(source: DataFrame, target: DataFrame | None, time: Column) -> DataFrame:
-    """The source rows whose `time` is at or after the target's greatest; all rows if it has none."""
-    mark = None if target is None else scalar(target, F.max(time))
-    return source if mark is None else source.where(time >= clock_time(mark))
+def since_high_water_mark(
+    source: DataFrame, source_time: Column, target: DataFrame | None, target_time: Column
+) -> DataFrame:
+    """The source rows whose time is at or after the target's greatest; all rows if it has none."""
+    mark = None if target is None else scalar(target, F.max(target_time))
+    return source if mark is None else source.where(source_time >= clock_time(mark))

@@ -39,10 +39,13 @@ def first_other_after(rows: DataFrame, keys: Sequence[str], time: str, row_id: s
     marks = rows.select(*keys, row_id, F.inline(both_roles)).where(present("_at"))
     event = F.when(~F.col("_asks"), F.struct(F.col(row_id).alias("next_id"), F.col("_at").alias("next_time")))
 
+    # Known not to be null, the hour draws no extra filter from the join below, so both sides share one shuffle.
+    hour = F.coalesce(hour_number(F.col("_at")), F.lit(0))
+
     # A row may find itself first, so the runner-up is carried along everywhere.
     backwards = Window.partitionBy(*keys, "_hour").orderBy(*map(F.desc, ["_at", "_asks", row_id]))
     in_hour = (
-        marks.withColumns({"_hour": hour_number(F.col("_at")), "_own": event})
+        marks.withColumns({"_hour": hour, "_own": event})
         .withColumn("_first", _most_recent(F.col("_own"), backwards))
         .withColumn("_second", _most_recent(F.when(present("_own"), F.col("_first")), backwards))
     )
@@ -57,7 +60,9 @@ def first_other_after(rows: DataFrame, keys: Sequence[str], time: str, row_id: s
             F.when(present("_own"), F.col("_first")).otherwise(F.col("_second")).alias("_runner_up"),
         )
         .withColumn("_third", _most_recent(F.col("_head"), hours_backwards))
-        .withColumn("_fourth", _most_recent(F.when(present("_head"), F.coalesce("_runner_up", "_third")), hours_backwards))
+        .withColumn(
+            "_fourth", _most_recent(F.when(present("_head"), F.coalesce("_runner_up", "_third")), hours_backwards)
+        )
     )
     candidates = map(F.col, ["_first", "_second", "_third", "_fourth"])
     answer = F.coalesce(*(F.when(candidate["next_id"] != F.col(row_id), candidate) for candidate in candidates))

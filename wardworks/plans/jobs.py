@@ -1,4 +1,4 @@
-"""The batch jobs: the first build, the daily refresh from the API and the manual refresh from files.
+"""The batch jobs: the first build, the refreshes from the API and from files, and a change of ward maps.
 
 Each takes its run time from the caller. After a failure, run the job again with the same run time.
 """
@@ -65,7 +65,7 @@ class RunResult:
 
     Attributes:
         outcome: Whether the batch was loaded. A skipped or refused one changes no table.
-        rows: How many rows were fetched or landed.
+        rows: How many rows were fetched, landed or moved.
         checks_passed: Whether all checks of error severity passed; None if none ran.
         cursor_before: For the daily job, the cursor that it fetched from.
         cursor_after: For the daily job, the cursor that the next run will use.
@@ -96,6 +96,7 @@ def build_warehouse(raw: DataFrame, maps: Sequence[WardMap], folder: str, run_ti
     stored = warehouse.raw.read_if_exists()
     unseen = deliveries if stored is None else deliveries.join(stored, "delivery_id", "left_anti")
     warehouse.set_ward_maps(maps)
+    warehouse.merge_pending()
     rows, *_ = run_together(
         warehouse.spark,
         deliveries.count,
@@ -157,10 +158,23 @@ def refresh_from_files(
     return RunResult(Outcome.LOADED, rows, passed, refused_files=refused)
 
 
+def apply_ward_maps(spark: SparkSession, maps: Sequence[WardMap], folder: str, run_time: datetime) -> RunResult:
+    """The redistricting job: take on an edition of the list of maps, and move the requests that it affects.
+
+    In a new folder this starts an empty warehouse, which any of the refresh jobs can then fill.
+    """
+    warehouse = Warehouse(spark, folder)
+    warehouse.set_ward_maps(maps)
+    if not warehouse.fact.exists():
+        return RunResult(Outcome.LOADED, 0)
+    moved = warehouse.restate_wards(Load(run_time, f"maps-{_fingerprint(list(maps))}"))
+    return RunResult(Outcome.LOADED, moved.count(), warehouse.check_and_publish())
+
+
 def _load(warehouse: Warehouse, batch: DataFrame, order: Sequence[str], load: Load, progress: Progress) -> bool:
-    deliveries = warehouse.append_batch(batch, order, load)
+    warehouse.append_batch(batch, order, load)
     progress(Step.RAW_APPENDED)
-    warehouse.merge(deliveries, load)
+    warehouse.merge_pending()
     progress(Step.FACT_MERGED)
     passed = warehouse.check_and_publish()
     progress(Step.CHECKED)

@@ -3,14 +3,14 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardworks.inputs import read_table, table_path
-from wardworks.models.queries import read_maps, read_raw
+from wardworks.inputs import RUN_TIME, mirrored_source, read_later_editions, read_maps, read_raw, read_table, table_path
 from wardworks.models.staging import last_load_time
 from wardworks.operators.frames import literal_rows, run_together
 from wardworks.plans import jobs, reports
 from wardworks.plans.warehouse import Warehouse
-from wardworks.sources.queries import RUN_TIME, mirrored_source
+from wardworks.schemas import REQUEST_KEY
 from wardworks.storage.scratch import scratch_folder
 
 _DAY = timedelta(days=1)
@@ -60,3 +60,13 @@ def empty_batch_skip(spark: SparkSession, data_dir: str) -> DataFrame:
         sizes = run_together(spark, warehouse.raw.read().count, warehouse.fact.read().count)
         log.append((run_no, run.cursor_before, run.rows, run.outcome, run.cursor_after, *sizes))
     return literal_rows(spark, log, _RUN_LOG_SCHEMA)
+
+
+def refresh_ward_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored requests whose ward key changes when the warehouse takes on the newest edition of the maps."""
+    warehouse, run_time = starting_warehouse(spark, data_dir)
+    before = warehouse.fact.read().select(REQUEST_KEY, "created_date", F.col("ward_map_key").alias("old_key"))
+    newest = [read_maps(spark, data_dir), *read_later_editions(spark, data_dir)][-1]
+    jobs.apply_ward_maps(spark, newest, warehouse.folder, run_time)
+    after = warehouse.fact.read().select(REQUEST_KEY, F.col("ward_map_key").alias("new_key"))
+    return before.join(after, REQUEST_KEY).where(~F.col("old_key").eqNullSafe(F.col("new_key")))

@@ -68,7 +68,8 @@ def merge_actions(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 def request_trail(warehouse: Warehouse, dataset: str = DATASET) -> DataFrame:
     """Per request, its raw deliveries and history versions, beside the cursor: what a faulty retry would distort."""
-    deliveries = stage(warehouse.raw.read()).groupBy(REQUEST_KEY).agg(F.count("*").alias("raw_deliveries"))
+    delivered = stage(warehouse.raw.read(), [REQUEST_KEY])
+    deliveries = delivered.groupBy(REQUEST_KEY).agg(F.count("*").alias("raw_deliveries"))
     versions = warehouse.request_history.read().groupBy(REQUEST_KEY).agg(F.count("*").alias("history_versions"))
     return (
         warehouse.fact.read()

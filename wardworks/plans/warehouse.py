@@ -17,11 +17,11 @@ from wardworks.functions.logic import holds
 from wardworks.models import lifecycle, wards
 from wardworks.models.calendar import build_calendar
 from wardworks.models.dimensions import LOCATION, SERVICE_TYPE, Dimension
-from wardworks.models.fact import FACT_COLUMNS, build_fact
+from wardworks.models.fact import FACT_COLUMNS, FACT_INPUTS, build_fact
 from wardworks.models.staging import LOAD_ORDER, current_requests, recency_key, stage
 from wardworks.models.star import Star
 from wardworks.operators.frames import literal_rows, run_together
-from wardworks.operators.joins import restrict_to_keys
+from wardworks.operators.joins import PlaceholderLookup, restrict_to_keys
 from wardworks.operators.numbering import with_ascending_id
 from wardworks.quality import checks, suite
 from wardworks.schemas import RAW_SCHEMA, REQUEST_KEY, WARD_MAP_SCHEMA
@@ -30,12 +30,11 @@ from wardworks.storage.catalog import publish_views
 from wardworks.storage.scratch import materialize
 from wardworks.storage.tables import KeyedTable, Table, time_label
 
-# Kept on every stored fact row: the delivery that it came from, and when the request was first loaded.
-LINEAGE_COLUMNS = (*LOAD_ORDER, "first_loaded_at")
+# Kept on every stored fact row: the delivery that it came from, when the request was first loaded, and the
+# ward that it named, to place it again when the maps change.
+LINEAGE_COLUMNS = (*LOAD_ORDER, "first_loaded_at", "ward_id")
 
-_MERGED_COLUMNS = frozenset(
-    [*FACT_COLUMNS, *LINEAGE_COLUMNS, *lifecycle.RECORDED_COLUMNS, *SERVICE_TYPE.matched_on, *LOCATION.matched_on]
-)
+_MERGED_COLUMNS = FACT_INPUTS | frozenset(lifecycle.RECORDED_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -116,12 +115,18 @@ class Warehouse:
         if earlier and load not in earlier and load.run_time <= earlier[-1].run_time:
             raise ValueError(f"The run time {load.run_time} is not after the last load's, {earlier[-1].run_time}")
 
+    def ward_maps(self) -> list[wards.WardMap]:
+        """The stored list of maps."""
+        if not self.maps.exists():
+            raise FileNotFoundError(f"{self.folder} has no ward maps; build the warehouse or set its maps first")
+        return wards.ward_maps(self.maps.read())
+
     def set_ward_maps(self, maps: Sequence[wards.WardMap]) -> None:
-        """Store an edition of the list of maps. It applies to the requests that later loads deliver."""
+        """Store an edition of the list of maps. Stored facts keep their keys until `restate_wards`."""
         self.maps.replace(literal_rows(self.spark, maps, WARD_MAP_SCHEMA))
 
-    def append_batch(self, batch: DataFrame, order: Sequence[str], load: Load) -> DataFrame:
-        """Append a batch of the declared columns to the raw table, once, and return its stored rows.
+    def append_batch(self, batch: DataFrame, order: Sequence[str], load: Load) -> None:
+        """Append a batch of the declared columns to the raw table, once.
 
         Delivery ids rise with `order`, so of two rows with the same change time the later in it is the newer.
         """
@@ -129,7 +134,6 @@ class Warehouse:
             numbered = with_ascending_id(batch, order, "delivery_id", after=self._last_delivery_id(load))
             deliveries = numbered.withColumn("loaded_at", clock_time(load.run_time))
             self.raw.append(deliveries.select(*RAW_SCHEMA.names), load.label)
-        return self.raw.read_labelled(load.label)
 
     def merge(self, deliveries: DataFrame, load: Load) -> None:
         """Bring dimensions, histories and fact up to date with raw deliveries.
@@ -137,21 +141,41 @@ class Warehouse:
         What is shuffled and written grows with the deliveries. Of the stored tables, only the columns needed
         to find the affected rows are scanned.
         """
-        maps, staged = wards.ward_maps(self.maps.read()), stage(deliveries)
-        changed, *_ = run_together(
+        if load.label in self._merged_labels():
+            return
+        maps = self.ward_maps()
+        changed, service_type_keys, location_keys, *_ = run_together(
             self.spark,
             partial(self._superseding_requests, deliveries),
-            partial(self._extend, SERVICE_TYPE, self.service_types, staged, load),
-            partial(self._extend, LOCATION, self.locations, staged, load),
-            partial(self._snapshot_wards, staged, maps, load),
+            partial(self._extend, SERVICE_TYPE, self.service_types, deliveries, load),
+            partial(self._extend, LOCATION, self.locations, deliveries, load),
+            partial(self._snapshot_wards, deliveries, maps, load),
             self._ensure_calendar,
         )
+        fact_rows = build_fact(changed, service_type_keys, location_keys, maps, also=LINEAGE_COLUMNS)
         run_together(
             self.spark,
             partial(self._snapshot_requests, changed, load),
-            partial(self._upsert_fact, changed, maps, load),
+            partial(self.fact.upsert, fact_rows, load.label),
         )
 
+    def merge_pending(self) -> None:
+        """Merge every load that is in the raw table but not yet in fact and history, oldest first."""
+        merged = self._merged_labels()
+        for load in self.loads():
+            if load.label not in merged:
+                self.merge(self.raw.read_labelled(load.label), load)
+
+    def restate_wards(self, load: Load) -> DataFrame:
+        """Snapshot the stored list of maps, and place every stored request under it. Returns the moved facts."""
+        maps = self.ward_maps()
+        history, stored = self.ward_history.read(), self.fact.read()
+        placed = wards.with_ward_map(stored.withColumnRenamed("ward_map_key", "stored_key"), maps)
+        moved = placed.where(~F.col("ward_map_key").eqNullSafe(F.col("stored_key"))).select(*stored.columns)
+        self.ward_history.upsert(wards.ward_history_changes(history, history.select("ward_id"), [maps]), load.label)
+        self.fact.upsert(moved, load.label)
+        return self.fact.read_labelled(load.label)
+
     def check_and_publish(self) -> bool:
         """Store the report of all declared checks and publish the models. True if no error-level check failed."""
         models = self.models()
@@ -163,6 +187,9 @@ class Warehouse:
         )
         return not checks.has_errors(self.quality_report.read())
 
+    def _merged_labels(self) -> set[str]:
+        return set(self.request_history.labels()) & set(self.fact.labels())
+
     def _last_delivery_id(self, load: Load) -> int:
         if not self.raw.exists():
             return 0
@@ -173,8 +200,7 @@ class Warehouse:
 
     def _superseding_requests(self, deliveries: DataFrame) -> DataFrame:
         """The newest delivery of each request, unless the fact holds a newer one."""
-        newest = current_requests(deliveries)
-        arrived = materialize(newest.select(*(name for name in newest.columns if name in _MERGED_COLUMNS)))
+        arrived = materialize(current_requests(deliveries, _MERGED_COLUMNS))
         if not self.fact.exists():
             return arrived.withColumn("first_loaded_at", F.col("loaded_at"))
         stored = restrict_to_keys(self.fact.read(), arrived, [REQUEST_KEY])
@@ -186,21 +212,18 @@ class Warehouse:
         )
 
     @staticmethod
-    def _extend(dimension: Dimension, table: Table, staged: DataFrame, load: Load) -> None:
-        table.append(dimension.new_members(staged, table.read_if_exists()), load.label)
+    def _extend(dimension: Dimension, table: Table, deliveries: DataFrame, load: Load) -> PlaceholderLookup:
+        table.append(dimension.new_members(deliveries, table.read_if_exists()), load.label)
+        return dimension.key_lookup(table.read())
 
     def _ensure_calendar(self) -> None:
         if not self.calendar.exists():
             self.calendar.replace(build_calendar(self.spark))
 
-    def _snapshot_wards(self, staged: DataFrame, maps: Sequence[wards.WardMap], load: Load) -> None:
-        changes = wards.ward_history_changes(self.ward_history.read_if_exists(), staged, [maps])
-        self.ward_history.upsert(changes, load.label)
+    def _snapshot_wards(self, deliveries: DataFrame, maps: Sequence[wards.WardMap], load: Load) -> None:
+        stored, delivered = self.ward_history.read_if_exists(), wards.delivered_wards(deliveries)
+        self.ward_history.upsert(wards.ward_history_changes(stored, delivered, [maps]), load.label)
 
     def _snapshot_requests(self, requests: DataFrame, load: Load) -> None:
         stored = self.request_history.read_if_exists()
-        self.request_history.upsert(lifecycle.lifecycle_changes(stored, requests, clock_time(load.run_time)), load.label)
-
-    def _upsert_fact(self, requests: DataFrame, maps: Sequence[wards.WardMap], load: Load) -> None:
-        rows = build_fact(requests, self.service_types.read(), self.locations.read(), maps, also=LINEAGE_COLUMNS)
-        self.fact.upsert(rows, load.label)
+        self.request_history.upsert(lifecycle.lifecycle_changes(stored, requests, load.run_time), load.label)

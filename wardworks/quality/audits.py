@@ -6,15 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardworks.functions.dates import clock_time
+from wardworks.functions.dates import clock_time, hours_between
 from wardworks.functions.logic import holds, present
 from wardworks.functions.numbers import sum_where
 from wardworks.functions.parsing import is_unparsable
 from wardworks.models.dimensions import LOCATION, SERVICE_TYPE, Dimension
-from wardworks.models.staging import change_time, current_requests, first_unparsable_column, stage, staged_value
+from wardworks.models.staging import (
+    KEY_AND_TIMES,
+    change_time,
+    current_requests,
+    first_unparsable_column,
+    stage,
+    staged_value,
+)
 from wardworks.models.wards import WardMap
 from wardworks.operators.frames import run_together, union_all
-from wardworks.operators.joins import join_null_safe
+from wardworks.operators.joins import PlaceholderLookup, join_null_safe
+from wardworks.operators.percentiles import exact_percentiles
 from wardworks.schemas import REQUEST_COLUMNS, REQUEST_KEY, TYPED_COLUMNS
 
 
@@ -62,7 +70,7 @@ def unparsable_values(raw: DataFrame) -> DataFrame:
 def load_audit(raw: DataFrame) -> DataFrame:
     """Per load, what became of each delivery when it met the earlier loads."""
     per_request = (
-        stage(raw)
+        stage(raw, KEY_AND_TIMES)
         .groupBy(REQUEST_KEY, "loaded_at")
         .agg(F.count("*").alias("copies"), F.max(change_time()).alias("changed"))
     )
@@ -88,6 +96,21 @@ def load_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def load_freshness(raw: DataFrame) -> DataFrame:
+    """Per load, the changes that it was the first to deliver, and the clock hours by which they trailed."""
+    first_deliveries = (
+        stage(raw, KEY_AND_TIMES)
+        .where(present(REQUEST_KEY))
+        .groupBy(REQUEST_KEY, change_time().alias("changed"))
+        .agg(F.min("loaded_at").alias("loaded_at"))
+        .withColumn("hours", hours_between(F.col("changed"), F.col("loaded_at")))
+    )
+    fractions = {"p50_hours": 0.5, "p90_hours": 0.9}
+    return exact_percentiles(first_deliveries, ["loaded_at"], "hours", fractions).select(
+        "loaded_at", F.col("count").alias("changes"), *fractions, F.col("max").alias("max_hours")
+    )
+
+
 def map_coverage(requests: DataFrame, maps: Sequence[WardMap]) -> DataFrame:
     """Per creation year, how many requests have a ward map and why the others have none or several."""
     created = F.col("created_date")
@@ -113,10 +136,10 @@ def key_drift(old_raw: DataFrame, raw: DataFrame) -> DataFrame:
     """
     dimensions = (LOCATION, SERVICE_TYPE)
     mappings = run_together(raw.sparkSession, *(partial(_key_mapping, each, old_raw, raw) for each in dimensions))
-    facts = current_requests(old_raw)
+    facts = current_requests(old_raw, [name for dimension in dimensions for name in dimension.matched_on])
     moves = []
-    for dimension, mapping in zip(dimensions, mappings, strict=True):
-        facts = dimension.with_key(facts, mapping).withColumnRenamed(dimension.key, dimension.name)
+    for dimension, (mapping, old_keys) in zip(dimensions, mappings, strict=True):
+        facts = old_keys.add_to(facts).withColumnRenamed(dimension.key, dimension.name)
         moves.append(
             mapping.select(
                 F.lit(dimension.name).alias("dimension_name"), F.col(dimension.key).alias("old_key"), "new_key"
@@ -132,6 +155,8 @@ def key_drift(old_raw: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def _key_mapping(dimension: Dimension, old_raw: DataFrame, raw: DataFrame) -> DataFrame:
-    old, new = run_together(raw.sparkSession, *(partial(dimension.new_members, stage(rows)) for rows in (old_raw, raw)))
-    return join_null_safe(old, new.withColumnRenamed(dimension.key, "new_key"), dimension.attributes)
+def _key_mapping(dimension: Dimension, old_raw: DataFrame, raw: DataFrame) -> tuple[DataFrame, PlaceholderLookup]:
+    """The old members with their `new_key`, and the lookup of their old keys."""
+    old, new = run_together(raw.sparkSession, *(partial(dimension.new_members, rows) for rows in (old_raw, raw)))
+    renumbered = new.withColumnRenamed(dimension.key, "new_key")
+    return join_null_safe(old, renumbered, dimension.attributes), dimension.key_lookup(old)

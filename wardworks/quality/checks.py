@@ -112,32 +112,36 @@ def broken_references(tables: Mapping[str, DataFrame], checks: Sequence[Check],
     column_name = F.get(F.lit([check.column for check in checks]), "check")
     return (
         tables[table]
-        .select(row_key, F.inline(F.array(*references)))
+        .select(row_key, _one_row_each(references))
         .join(broadcast_if_small(missing), ["check", "value"], "left_semi")
         .select(row_key, column_name.alias("column_name"), F.col("value").alias("missing_value"))
     )
 
 
-def _finding(number: int, condition: Column, value: Column, is_parent: bool = False) -> Column:
-    fields = [F.lit(number).alias("check"), value.cast("string").alias("value"), F.lit(is_parent).alias("is_parent")]
-    return F.when(condition, F.struct(*fields))
+def _finding(number: int, condition: str, value: str = "NULL", is_parent: bool = False) -> str:
+    fields = f"{number} AS check, cast({value} AS STRING) AS value, {is_parent} AS is_parent"
+    return f"CASE WHEN {condition} THEN struct({fields}) END"
 
 
-def _value_finding(number: int, column: str, is_parent: bool = False) -> Column:
-    return _finding(number, present(column), F.col(column), is_parent)
+def _value_finding(number: int, column: str, is_parent: bool = False) -> str:
+    return _finding(number, f"`{column}` IS NOT NULL", f"`{column}`", is_parent)
+
+
+def _one_row_each(findings: Sequence[str]) -> Column:
+    return F.expr(f"inline(array({', '.join(findings)}))")
 
 
 def _tallies(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Per check and value, how many `rows` show it and how many `parent_rows` supply it."""
-    findings: dict[str, list[Column]] = {}
+    findings: dict[str, list[str]] = {}
     for number, check in enumerate(checks):
-        own = _finding(number, check.fails(), F.lit(None)) if check.predicate else _value_finding(number, check.column)
+        own = _finding(number, f"NOT ({check.predicate})") if check.predicate else _value_finding(number, check.column)
         findings.setdefault(check.table, []).append(own)
         if check.parent:
             table, column = check.parent
             findings.setdefault(table, []).append(_value_finding(number, column, is_parent=True))
     return (
-        union_all(tables[table].select(F.inline(F.array(*found))) for table, found in findings.items())
+        union_all(tables[table].select(_one_row_each(found)) for table, found in findings.items())
         .where(present("check"))
         .groupBy("check", "value")
         .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.count_if("is_parent").alias("parent_rows"))

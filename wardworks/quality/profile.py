@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardworks.functions.logic import evaluated_once
 from wardworks.functions.numbers import sum_where
 from wardworks.functions.text import trim_spaces
 from wardworks.operators.frames import literal_rows
@@ -20,10 +19,10 @@ JSON_KINDS = ("array", "boolean", "null", "number", "object", "string")
 def profile_columns(rows: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
     """Per text column its nulls, blanks, padded values, exact cardinality, greatest length and top value."""
     spark = rows.sparkSession
-    frequencies = (
-        rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    frequencies = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    never_absent = literal_rows(
+        spark, [(name, None, 0) for name in columns], "column_name string, value string, count long"
     )
-    never_absent = literal_rows(spark, [(name, None, 0) for name in columns], "column_name string, value string, count long")
     value, count, trimmed = F.col("value"), F.col("count"), trim_spaces(F.col("value"))
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("minus_rows"), value)))
     return (
@@ -60,7 +59,7 @@ def _record_shapes(records: DataFrame) -> DataFrame:
     return (
         parse_records(records, columns=())
         .where("is_valid")
-        .select("dataset_name", evaluated_once(F.from_json(tagged, "map<string,string>")).alias("members"))
+        .select("dataset_name", F.from_json(tagged, "map<string,string>").alias("members"))
         .groupBy(
             "dataset_name",
             F.map_keys("members").alias("names"),

@@ -5,15 +5,23 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardworks.inputs import read_table
-from wardworks.models.queries import FIRST_RUN_END, read_maps, read_raw, read_requests, read_star, split_loads
-from wardworks.models.staging import stage
+from wardworks.inputs import (
+    FIRST_RUN_END,
+    read_exports,
+    read_maps,
+    read_raw,
+    read_records,
+    read_requests,
+    read_star,
+    read_table,
+    split_loads,
+)
+from wardworks.models.staging import KEY_AND_TIMES, stage
 from wardworks.operators.frames import spread
 from wardworks.quality import audits, checks, gate, profile, reconciliation, suite
 from wardworks.schemas import REQUEST_KEY
 from wardworks.sources.cursors import DATASET, read_cursor
 from wardworks.sources.json_records import valid_records
-from wardworks.sources.queries import read_exports
 from wardworks.storage.scratch import materialize, scratch_folder
 from wardworks.storage.tables import store
 
@@ -23,7 +31,7 @@ _log = logging.getLogger(__name__)
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's declared checks on the raw, staged, fact and dimension tables."""
     raw = read_raw(spark, data_dir)
-    tables = {suite.RAW: raw, suite.STAGED: stage(raw), **read_star(spark, data_dir).tables()}
+    tables = {suite.RAW: raw, suite.STAGED: stage(raw, suite.CHECKED_COLUMNS), **read_star(spark, data_dir).tables()}
     report = store(checks.run_checks(tables, suite.WAREHOUSE_CHECKS), scratch_folder(spark, "quality_report"))
     if checks.has_errors(report):
         _log.warning("Checks of error severity failed; they have the outcome 'error' in the report")
@@ -37,12 +45,12 @@ def check_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request numbers behind the uniqueness warning."""
-    return audits.repeated_requests(read_raw(spark, data_dir))
+    return audits.repeated_requests(spread(read_raw(spark, data_dir), "delivery_id"))
 
 
 def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that break a row-level rule, once per rule."""
-    failures = checks.failing_rows(stage(read_raw(spark, data_dir)), suite.ROW_RULES)
+    failures = checks.failing_rows(stage(read_raw(spark, data_dir), suite.CHECKED_COLUMNS), suite.ROW_RULES)
     traced = failures.select("delivery_id", "rule_name", "severity", REQUEST_KEY, "loaded_at")
     return store(traced, scratch_folder(spark, "failing_rows"))
 
@@ -68,12 +76,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the API's records beside the declared columns."""
-    return profile.schema_drift(read_table(spark, data_dir, "api_records"))
+    return profile.schema_drift(read_records(spark, data_dir))
 
 
 def ward_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year by year, which requests get a ward map and why the others do not."""
-    return audits.map_coverage(read_requests(spark, data_dir), read_maps(spark, data_dir))
+    return audits.map_coverage(read_requests(spark, data_dir, "ward_id"), read_maps(spark, data_dir))
 
 
 def surrogate_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +96,20 @@ def batch_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_audit(read_raw(spark, data_dir))
 
 
+def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, how many hours its changes took to reach the warehouse."""
+    return audits.load_freshness(read_raw(spark, data_dir))
+
+
 def cursor_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-published and changed requests that a cursor on creation time will never fetch."""
-    records = read_table(spark, data_dir, "api_records").where(F.col("dataset_name") == DATASET)
+    records = read_records(spark, data_dir).where(F.col("dataset_name") == DATASET)
     cursor = read_cursor(read_table(spark, data_dir, "watermark_control"), DATASET)
-    return reconciliation.missed_changes(valid_records(records), cursor, read_requests(spark, data_dir))
+    served = valid_records(records, [*KEY_AND_TIMES, "status"])
+    return reconciliation.missed_changes(served, cursor, read_requests(spark, data_dir, "status"))
 
 
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV exports compared with the stored requests."""
-    return reconciliation.reconcile_exports(read_exports(spark, data_dir).accepted(), read_requests(spark, data_dir))
+    stored = read_requests(spark, data_dir, *reconciliation.COMPARED_COLUMNS)
+    return reconciliation.reconcile_exports(read_exports(spark, data_dir).accepted(), stored)

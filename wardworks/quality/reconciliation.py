@@ -22,7 +22,7 @@ COMPARED_COLUMNS = (
 def missed_changes(records: DataFrame, cursor: str, stored: DataFrame) -> DataFrame:
     """The back-fill list: API records behind the cursor that are unknown to the warehouse, or newer than its."""
     behind_cursor = records.where(~holds(F.col("created_date") > cursor))
-    source = current_requests(behind_cursor, ["record_id"]).select(
+    source = current_requests(behind_cursor, ["status"], tie_breaks=["record_id"]).select(
         REQUEST_KEY, "record_id", F.col("status").alias("source_status"), change_time().alias("source_changed_at")
     )
     known = stored.select(
@@ -43,7 +43,8 @@ def missed_changes(records: DataFrame, cursor: str, stored: DataFrame) -> DataFr
 def reconcile_exports(export_rows: DataFrame, stored: DataFrame) -> DataFrame:
     """For each request on either side, whether its newest exported row agrees with the stored one, and where not."""
     state = F.struct(*COMPARED_COLUMNS)
-    exported = current_requests(export_rows, ["file_name", "line_no"]).select(REQUEST_KEY, state.alias("export"))
+    newest = current_requests(export_rows, COMPARED_COLUMNS, tie_breaks=["file_name", "line_no"])
+    exported = newest.select(REQUEST_KEY, state.alias("export"))
     theirs, ours = F.col("export"), F.col("stored")
     unequal = F.concat_ws(",", *(F.when(~theirs[name].eqNullSafe(ours[name]), name) for name in COMPARED_COLUMNS))
     verdict = (

@@ -20,6 +20,9 @@ ROW_RULES = {
     "closed_before_created": satisfies(STAGED, "closed_date", "order", "closed_date >= created_date", WARN),
 }
 
+# The staged columns that the checks read.
+CHECKED_COLUMNS = ("sr_number", "status", "latitude", "longitude", "community_area_id", "created_date", "closed_date")
+
 _PRIMARY_KEYS = {
     FACT: "sr_number",
     "dim_ward": "ward_map_key",

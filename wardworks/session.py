@@ -1,8 +1,10 @@
-"""Spark sessions set up for these jobs."""
+"""Spark sessions set up for these jobs. No setting here changes a result."""
 
 from pyspark.sql import SparkSession
 
-# Settings that change speed only.
+from wardworks.storage.scratch import scratch_folder
+
+# Settings that a running session can take on.
 TUNING = {
     # Staging 39 columns generates one method too large for the JVM to compile; beyond this size Spark splits it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -10,6 +12,15 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings that are fixed once a session has started.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # A refresh compiles a few hundred classes, and a stream needs the same ones again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those `TUNING` settings that the session leaves unset."""
@@ -20,6 +31,11 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def create_session(app_name: str = "wardworks", master: str | None = None, **settings: str) -> SparkSession:
-    """A tuned session. Master, sizing and `spark.checkpoint.dir` normally come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **settings})
-    return tune((builder.master(master) if master else builder).getOrCreate())
+    """A tuned session whose checkpoints go when it ends.
+
+    Master, sizing and `spark.checkpoint.dir` normally come from `spark-submit`.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP, **settings})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+    return tune(spark)

@@ -16,7 +16,7 @@ from wardworks.operators.numbering import with_position
 from wardworks.schemas import REQUEST_KEY
 from wardworks.sources.cursors import DATASET, DEFAULT_CURSOR
 from wardworks.sources.json_records import valid_records
-from wardworks.storage.scratch import materialize
+from wardworks.storage.scratch import checkpoint
 from wardworks.storage.tables import Table
 
 _WAVE_GROWTH = 8
@@ -95,8 +95,8 @@ class MirroredApi:
 
     def _ordered_result(self, page: PageRequest) -> DataFrame:
         records = valid_records(self._records.where(F.col("dataset_name") == page.dataset)).drop("dataset_name")
-        # Stored first, or sampling for the sort would parse every record a second time.
-        after_cursor = materialize(records.where(F.col(page.cursor_column) > page.cursor))
+        # Computed first, or sampling for the sort would parse every record a second time.
+        after_cursor = checkpoint(records.where(F.col(page.cursor_column) > page.cursor))
         return with_position(after_cursor, [F.asc_nulls_last(name) for name in page.order], "fetch_position")
 
 

@@ -12,17 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardworks.functions.logic import evaluated_once, holds
+from wardworks.functions.logic import holds, present
 from wardworks.functions.parsing import twelve_hour_to_iso
 from wardworks.functions.text import trim_spaces
 from wardworks.models.staging import first_unparsable_column
-from wardworks.operators.frames import literal_rows, spread
-from wardworks.operators.joins import broadcast_if_small
+from wardworks.operators.frames import literal_rows, spread, with_column_once
+from wardworks.operators.joins import broadcast_if_small, hint_by_size
 from wardworks.schemas import REQUEST_COLUMNS, TYPED_COLUMNS
 from wardworks.storage import paths
-from wardworks.storage.scratch import materialize
+from wardworks.storage.scratch import checkpoint, materialize
 
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_NEXT_FIELD = r'\G((?:"(?>[^"]*)")++|(?>[^",]*)),'
 _URI_SLASHES = r"^(\w+):/+"
 
 
@@ -35,11 +35,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     """Add `fields`: the values of `line_text`, empty ones as null; null itself if the line is badly quoted."""
     line, pieces = F.col("line_text"), F.col("_pieces")
     well_quoted = F.array_join(pieces, ",") == line
-    return (
-        lines.withColumn("_pieces", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD)))
-        .withColumn("fields", evaluated_once(F.when(well_quoted, F.transform(pieces, _unquoted))))
-        .drop("_pieces")
-    )
+    split = lines.withColumn("_pieces", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD)))
+    return split.withColumn("fields", F.when(well_quoted, F.transform(pieces, _unquoted))).drop("_pieces")
 
 
 @dataclass(frozen=True)
@@ -63,6 +60,24 @@ class ParsedExports:
         named = self.headers.select("file_name", F.explode("names").alias("column_name"))
         return named.where(~F.lower("column_name").isin(*REQUEST_COLUMNS)).distinct()
 
+    def header_drift(self) -> DataFrame:
+        """Per file, each column that is 'missing', 'repeated' or 'undeclared', and the rows loaded regardless."""
+        listed = F.transform("names", lambda name: F.coalesce(F.lower(name), F.lit("")))
+        mentions = F.size(F.filter(listed, lambda name: name == F.col("column_name")))
+        finding = (
+            F.when(~F.col("column_name").isin(*REQUEST_COLUMNS), "undeclared")
+            .when(mentions == 0, "missing")
+            .when(mentions > 1, "repeated")
+        )
+        loaded = self.accepted().groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
+        return (
+            self.headers.withColumn("column_name", F.explode(F.array_union(listed, F.lit(list(REQUEST_COLUMNS)))))
+            .select("file_name", "column_name", finding.alias("finding"))
+            .where(present("finding"))
+            .join(loaded, "file_name", "left")
+            .fillna(0)
+        )
+
 
 def _headers(lines: DataFrame) -> DataFrame:
     first = lines.groupBy("file_name").agg(
@@ -80,22 +95,21 @@ def parse_exports(lines: DataFrame) -> ParsedExports:
     Header names match the declared columns in any case and order. Text is kept as it is, except that
     twelve-hour timestamps are respelt in ISO form.
     """
-    headers = broadcast_if_small(_headers(lines))
-    body = spread(lines, "file_name", "line_no").join(headers, "file_name").where("line_no > header_no")
-    values = {name: F.get("fields", F.get("indexes", index)) for index, name in enumerate(REQUEST_COLUMNS)}
-    timestamps = {name: twelve_hour_to_iso(F.col(name)) for name, kind in TYPED_COLUMNS.items() if kind == "timestamp"}
-    in_shape = holds(F.array_size("fields") == F.col("width"))
+    headers = checkpoint(_headers(lines))
+    body = spread(lines, "file_name", "line_no").join(hint_by_size(headers), "file_name").where("line_no > header_no")
+    values = [f"get(fields, indexes[{index}]) AS {name}" for index, name in enumerate(REQUEST_COLUMNS)]
+    times = {name: twelve_hour_to_iso(F.col(name)) for name, kind in TYPED_COLUMNS.items() if kind == "timestamp"}
+    named = _with_fields(body).selectExpr("*", *values).withColumns(times)
+
+    fits = holds(F.array_size("fields") == F.col("width"))
+    findings = F.struct(fits.alias("fits"), F.when(fits, first_unparsable_column()).alias("bad_column"))
     reason = (
         F.when(F.col("line_text") == "", "empty")
-        .when(~in_shape, "shape")
-        .when(F.col("bad_column").isNotNull(), "value")
+        .when(~F.col("findings.fits"), "shape")
+        .when(present("findings.bad_column"), "value")
     )
-    judged = (
-        _with_fields(body)
-        .withColumns(values)
-        .withColumns(timestamps)
-        .withColumn("bad_column", evaluated_once(F.when(in_shape, first_unparsable_column())))
-        .select("file_name", "line_no", reason.alias("reason"), "bad_column", "line_text", *REQUEST_COLUMNS)
+    judged = with_column_once(named, "findings", findings).select(
+        "file_name", "line_no", reason.alias("reason"), "findings.bad_column", "line_text", *REQUEST_COLUMNS
     )
     return ParsedExports(headers, judged)
 

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardworks.functions.logic import evaluated_once
-from wardworks.operators.frames import spread
+from wardworks.operators.frames import with_column_once
 from wardworks.schemas import REQUEST_COLUMNS
 
 # Unicode noncharacters, which are set aside for internal use and never occur in exchanged text.
@@ -26,27 +25,32 @@ _STRICT = {
     "columnNameOfCorruptRecord": _CORRUPT_MEMBER,
 }
 
-STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+STRING_CONTENT = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
+_SPACE = r"[ \t\r\n]*+"
+_SAFE_TOKENS = rf'(?:"{STRING_CONTENT}"|(?>[^"\d-]+)|(?!-0)-?\d++(?![.eE]))*+'
 _INEXACT_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)(?=\s*+[,}\]])"
-_UP_TO_INEXACT_NUMBER = rf'\G((?:"{STRING_CONTENT}"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)({_INEXACT_NUMBER})'
-
-
-def _with_numbers_quoted(body: Column) -> Column:
-    quoted = F.regexp_replace(body, _UP_TO_INEXACT_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
-    return F.when(body.rlike(rf"[:,\[]\s*+{_INEXACT_NUMBER}"), quoted).otherwise(body)
-
-
-def _with_numbers_restored(value: Column) -> Column:
-    unquoted = F.regexp_replace(value, f'"?{_NUMBER_MARK}([-+.\\deE]++){_NUMBER_MARK}"?', "$1")
-    return F.when(value.contains(_NUMBER_MARK), unquoted).otherwise(value)
+_NO_INEXACT_NUMBER = rf"^{_SAFE_TOKENS}\z"
+_UP_TO_INEXACT_NUMBER = rf"\G({_SAFE_TOKENS})({_INEXACT_NUMBER})"
+_MARKED_NUMBER = rf'(?:\\")?{_NUMBER_MARK}([-+.\deE]++){_NUMBER_MARK}(?:\\")?'
 
 
 def _with_end_member(body: Column) -> Column:
     """Insert a last member before the final brace. The parser reaches it only if that brace ends the object."""
-    text = F.btrim(body, F.lit(" \t\r\n"))
-    separator = F.when(text.rlike(r"^\{[ \t\r\n]*+\}\z"), "").otherwise(",")
-    closed = F.concat(F.left(text, F.length(text) - 1), separator, F.lit(f'"{_END_MEMBER}":true}}'))
-    return F.when(text.startswith("{") & text.endswith("}"), closed)
+    ending = f'"{_END_MEMBER}":true}}'
+    before_brace = F.substring(body.cast("binary"), 1, F.octet_length(body) - 1).cast("string")
+    return (
+        F.when(body.startswith('{"') & body.endswith("}"), F.concat(before_brace, F.lit(f",{ending}")))
+        .when(body.rlike(rf"^{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"), f"{{{ending}")
+        .when(body.rlike(rf"^{_SPACE}\{{"), F.regexp_replace(body, rf"\}}{_SPACE}\z", f",{ending}"))
+    )
+
+
+def _members(text: Column, schema: StructType) -> Column:
+    """Parse the text. Numbers that would be respelt pass through the parser as marked strings."""
+    marked = F.regexp_replace(text, _UP_TO_INEXACT_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    unmarked = F.regexp_replace(F.to_json(F.from_json(marked, schema, _STRICT)), _MARKED_NUMBER, "$1")
+    usual = F.from_json(text, schema, _STRICT)
+    return F.when(text.rlike(_NO_INEXACT_NUMBER), usual).otherwise(F.from_json(unmarked, schema))
 
 
 def parse_records(records: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
@@ -58,12 +62,10 @@ def parse_records(records: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS)
     schema = StructType([StructField(name, StringType()) for name in (*columns, _END_MEMBER, _CORRUPT_MEMBER)])
     member = F.col("_members")
     is_valid = member[_END_MEMBER].isNotNull() & member[_CORRUPT_MEMBER].isNull()
-    values = (F.when(is_valid, _with_numbers_restored(member[name])).alias(name) for name in columns)
-    return (
-        spread(records, "record_id")
-        .withColumn("_text", _with_end_member(F.col("body")))
-        .withColumn("_members", evaluated_once(F.from_json(_with_numbers_quoted(F.col("_text")), schema, _STRICT)))
-        .select(*records.columns, is_valid.alias("is_valid"), *values)
+    rewritten = records.withColumn("_text", _with_end_member(F.col("body")))
+    parsed = rewritten.withColumn("_members", _members(F.col("_text"), schema))
+    return with_column_once(parsed, "_members", F.when(is_valid, member)).select(
+        *records.columns, member.isNotNull().alias("is_valid"), *(f"_members.{name}" for name in columns)
     )
 
 

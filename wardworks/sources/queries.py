@@ -1,39 +1,24 @@
 """Each source read from a data folder. Batches land in scratch space."""
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardworks.inputs import read_table
+from wardworks.inputs import RUN_TIME, mirrored_source, read_exports, read_records, read_table, table_path
 from wardworks.operators.frames import run_together
-from wardworks.sources.alignment import align_to_raw
-from wardworks.sources.api import ApiSource, MirroredApi, land_after
-from wardworks.sources.csv_exports import ParsedExports, parse_exports
+from wardworks.sources.alignment import align_to_raw, read_parquet_by_name
+from wardworks.sources.api import land_after
 from wardworks.sources.cursors import advance_cursors, read_cursor
 from wardworks.sources.json_records import parse_records, valid_records
 from wardworks.sources.uploads import land_accepted, quarantine_rejected
 from wardworks.storage.scratch import scratch_folder
 from wardworks.storage.tables import Table, store, time_label
 
-# The time at which these queries are taken to run.
-RUN_TIME = datetime(2027, 1, 1)
-
-
-def mirrored_source(spark: SparkSession, data_dir: str) -> ApiSource:
-    """The service request dataset, served from the folder's copy of the API. A mirror accepts any token."""
-    return ApiSource(MirroredApi(read_table(spark, data_dir, "api_records")), token="mirror")
-
-
-def read_exports(spark: SparkSession, data_dir: str) -> ParsedExports:
-    """The folder's CSV exports."""
-    return parse_exports(read_table(spark, data_dir, "export_lines"))
-
 
 def source_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's valid JSON records, landed in the raw schema."""
-    return store(valid_records(read_table(spark, data_dir, "api_records")), scratch_folder(spark, "landing"))
+    return store(valid_records(read_records(spark, data_dir)), scratch_folder(spark, "landing"))
 
 
 def source_paged_api(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +39,21 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_rejected(read_exports(spark, data_dir), scratch_folder(spark, "landing"), time_label(RUN_TIME))
 
 
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export, the columns that its header lacks, repeats or adds, and how many loaded rows that affects."""
+    return read_exports(spark, data_dir).header_drift()
+
+
+def source_parquet_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed Parquet upload in the raw table's columns, as text."""
+    return read_parquet_by_name(spark, [table_path(data_dir, "upload_requests")])
+
+
 def sink_append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table after the API's records, the exports and the upload have been landed and appended."""
     folder = scratch_folder(spark, "raw")
     readers = {
-        "api": lambda: valid_records(read_table(spark, data_dir, "api_records")).drop("record_id", "dataset_name"),
+        "api": lambda: valid_records(read_records(spark, data_dir)).drop("record_id", "dataset_name"),
         "csv": lambda: read_exports(spark, data_dir).accepted().drop("file_name", "line_no"),
         "upload": lambda: read_table(spark, data_dir, "upload_requests"),
     }
@@ -76,5 +71,5 @@ def watermark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's cursor before and after it is moved past the API's records."""
     control = Table(spark, scratch_folder(spark, "watermark_control"))
     control.replace(read_table(spark, data_dir, "watermark_control"))
-    records = parse_records(read_table(spark, data_dir, "api_records"), ["created_date"])
+    records = parse_records(read_records(spark, data_dir), ["created_date"])
     return advance_cursors(control, records, RUN_TIME)

@@ -1,14 +1,6 @@
 -- Each export line after its header, with its values and any reason to reject it.
 WITH split AS (
-    SELECT
-        *,
-        row_number() OVER (ORDER BY file_name, line_no) AS delivery_id,
-        line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
-        CASE WHEN regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",]*))+') THEN list_transform(
-            regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^",]*)', 1),
-            lambda cell: nullif(if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell), '')
-        ) END AS cells
-    FROM export_lines
+    SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS delivery_id FROM ${split_lines}
 ), body AS (
     SELECT line.*, header.cells AS names, len(line.cells) = len(header.cells) AS fits
     FROM split AS line JOIN split AS header USING (file_name)

@@ -49,7 +49,13 @@ def parent_matches(landing: Landing, folder: str, days: int = PARENT_DAYS) -> Da
     matches = (
         children.join(parents, ["parent_sr_number", "period"])
         .where(lag.between(F.make_dt_interval(), F.make_dt_interval(F.lit(days))))
-        .select(REQUEST_KEY, "parent_sr_number", "created_date", "parent_created_date", lag.cast("long").alias("lag_seconds"))
+        .select(
+            REQUEST_KEY,
+            "parent_sr_number",
+            "created_date",
+            "parent_created_date",
+            lag.cast("long").alias("lag_seconds"),
+        )
     )
     feed = Table(landing.spark, f"{folder}/matches")
     catch_up(matches, folder, feed.append)

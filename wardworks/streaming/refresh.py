@@ -36,13 +36,8 @@ def refresh_from_landing(
 def _merge_batch(warehouse: Warehouse, clock: Callable[[], datetime], batch: DataFrame, label: str) -> None:
     load = _load_of(warehouse, f"stream-{label}", clock())
     warehouse.raw.append(batch, load.label)
-    deliveries = warehouse.raw.read_labelled(load.label)
-    keyless = deliveries.where(staged_value(REQUEST_KEY).isNull())
-    run_together(
-        warehouse.spark,
-        partial(warehouse.quarantine.append, keyless, load.label),
-        partial(warehouse.merge, deliveries, load),
-    )
+    keyless = warehouse.raw.read_labelled(load.label).where(staged_value(REQUEST_KEY).isNull())
+    run_together(warehouse.spark, partial(warehouse.quarantine.append, keyless, load.label), warehouse.merge_pending)
 
 
 def _load_of(warehouse: Warehouse, source: str, now: datetime) -> Load:
