@@ -18,7 +18,13 @@ from wardworks import schemas
 
 NBSP = "\N{NO-BREAK SPACE}"
 
-LOADS = [datetime(2024, 1, 1), datetime(2025, 7, 15), datetime(2025, 12, 1), datetime(2026, 1, 1), datetime(2026, 3, 8, 2, 30)]
+LOADS = [
+    datetime(2024, 1, 1),
+    datetime(2025, 7, 15),
+    datetime(2025, 12, 1),
+    datetime(2026, 1, 1),
+    datetime(2026, 3, 8, 2, 30),
+]
 
 MAPS = [
     ("2015_MAP", datetime(2018, 1, 1), datetime(2023, 6, 4, 23, 59, 59)),
@@ -101,8 +107,12 @@ _UPLOAD_SCHEMA = pa.schema(
 def _request(rng: random.Random, numbers: int, keyless: float = 0.0) -> dict[str, str | None]:
     row = dict.fromkeys(schemas.REQUEST_COLUMNS) | {name: rng.choice(pool) for name, pool in _GOOD_VALUES.items()}
     number = rng.randrange(numbers)
-    row["sr_number"] = None if rng.random() < keyless else rng.choice([*[f"R{number}"] * 20, f" R{number}", f"r{number}", " "])
-    row["parent_sr_number"] = rng.choice([None, "", f"R{number - 1}", f"R{number - 1}", f"R{number + rng.randrange(3)}"])
+    row["sr_number"] = None if rng.random() < keyless else rng.choice(
+        [*[f"R{number}"] * 20, f" R{number}", f"r{number}", " "]
+    )
+    row["parent_sr_number"] = rng.choice(
+        [None, "", f"R{number - 1}", f"R{number - 1}", f"R{number + rng.randrange(3)}"]
+    )
     for name in ("created_date", "last_modified_date", "closed_date"):
         days = _DAYS[:-1] if name == "last_modified_date" else _DAYS
         row[name] = None if rng.random() < 0.12 else rng.choice(days) + rng.choice(_CLOCKS)
@@ -128,16 +138,25 @@ def _csv_line(values: list) -> str:
 
 def _export_lines(rng: random.Random) -> list[tuple]:
     rows = []
-    for name, size, keyless in [("b.csv", 120, 0), ("B & [c].csv", 120, 0), ("keyless.csv", 30, 0.3), ("_none.csv", 0, 0)]:
+    for name, size, keyless in [
+        ("b.csv", 120, 0),
+        ("B & [c].csv", 120, 0),
+        ("keyless.csv", 30, 0.3),
+        ("_none.csv", 0, 0),
+    ]:
         columns = ["sr_number", *rng.sample(schemas.REQUEST_COLUMNS[1:], 36)]
         header = _csv_line([*(rng.choice([column, f" {column.upper()}"]) for column in columns), "Notes", "status"])
         lines = [header]
         for _ in range(size):
             request = _request(rng, 450, keyless)
             if rng.random() < 0.2:
-                request["closed_date"] = rng.choice(["03/10/2024 02:30:00 AM", "06/04/2023 12:00:01 PM", "02/30/2024 01:00:00 PM"])
+                request["closed_date"] = rng.choice(
+                    ["03/10/2024 02:30:00 AM", "06/04/2023 12:00:01 PM", "02/30/2024 01:00:00 PM"]
+                )
             line = _csv_line([*(request[column] for column in columns), "x", "ignored"])
-            lines.append(rng.choice([*[line] * 30, "", header, f"{line},", f'{line}"', f'"{line}', line[: len(line) // 2]]))
+            lines.append(
+                rng.choice([*[line] * 30, "", header, f"{line},", f'{line}"', f'"{line}', line[: len(line) // 2]])
+            )
         rows += [(name, line_no, line) for line_no, line in enumerate(lines, start=1)]
     return rng.sample(rows, len(rows))
 

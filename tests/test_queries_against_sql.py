@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL: on sample data, awkward data and no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_sql
@@ -14,6 +16,7 @@ QUERIES = [
     plans.refresh_incremental,
     plans.refresh_bulk_parquet,
     plans.empty_batch_skip,
+    plans.refresh_ward_maps,
     models.stg_requests,
     models.latest_requests,
     models.dim_location,
@@ -31,6 +34,8 @@ QUERIES = [
     sources.source_paged_api,
     sources.source_csv_tolerant,
     sources.csv_rejected_lines,
+    sources.csv_header_drift,
+    sources.source_parquet_by_name,
     sources.sink_append_by_name,
     sources.watermark_upsert,
     quality.quality_report,
@@ -44,6 +49,7 @@ QUERIES = [
     quality.ward_map_coverage,
     quality.surrogate_key_drift,
     quality.batch_merge_audit,
+    quality.load_freshness,
     quality.cursor_missed_changes,
     quality.export_reconciliation,
     analyses.resolution_trend,
@@ -80,9 +86,21 @@ QUERIES = [
 STATEMENTS = {"monthly_summary_incremental": "monthly_summary"}
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The comparisons of the selected queries. Small Spark jobs mostly wait, so several run at a time."""
+
+    def compare(query):
+        sql = expected_sql(STATEMENTS.get(query.__name__, query.__name__))
+        for data_dir in (sample_dir, awkward_dir, empty_dir):
+            assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    sql = expected_sql(STATEMENTS.get(query.__name__, query.__name__))
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
