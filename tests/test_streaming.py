@@ -22,12 +22,12 @@ def run(spark, tmp_path, monkeypatch):
     """Runs a job once per batch. The last batch first fails after its writes, so Spark delivers it again."""
     arrivals, output, ids = landing.Landing(spark, tmp_path / "landing"), str(tmp_path / "output"), count()
 
-    def catch_up_and_fail(rows, folder, write, mode="append"):
+    def catch_up_and_fail(rows, folder, write, **options):
         def write_and_fail(batch, label):
             write(batch, label)
             raise OSError("lost before the commit")
 
-        landing.catch_up(rows, folder, write_and_fail, mode)
+        landing.catch_up(rows, folder, write_and_fail, **options)
 
     def deliver(batch):
         rows = deliveries(

@@ -135,15 +135,18 @@ def _corrections(sightings: DataFrame) -> DataFrame:
     variants = F.transform(
         F.sequence(F.lit(0), F.length(name)), lambda cut: F.concat(F.left(name, cut), F.substr(name, cut + 2))
     )
-    # A key is shared only by one house's one-letter variants, so its window is small.
-    same_key = Window.partitionBy("number", "direction", "kind", "cell", "variant")
+    # These windows hold the distinct spellings of one house, however many requests it has.
+    house = ("number", "direction", "kind", "cell")
+    trust = F.struct("houses", "requests", F.length(name), "standard")
     preferred = (
         addresses.where(present("cell"))
-        .groupBy("standard", "number", "direction", "name", "kind", "cell")
+        .groupBy(*house, "name", "standard")
         .agg(F.sum("requests").alias("requests"))
+        .withColumn("spellings", F.count("*").over(Window.partitionBy(*house)))
+        .where(F.col("spellings") > 1)
         .join(broadcast_if_small(streets), "name")
         .withColumn("variant", F.explode(F.array_distinct(variants)))
-        .withColumn("elected", F.max(F.struct("houses", "requests", F.length(name), "standard")).over(same_key))
+        .withColumn("elected", F.max(trust).over(Window.partitionBy(*house, "variant")))
         .groupBy(F.col("standard").alias("node"))
         .agg(F.max("elected")["standard"].alias("parent"))
     )

@@ -77,7 +77,7 @@ def first_other_after(rows: DataFrame, keys: Sequence[str], time: str, row_id: s
 def with_session_start(days: DataFrame, keys: Sequence[str], day: str, max_gap_days: int, name: str) -> DataFrame:
     """Add the first day of each row's session: a run of days that are at most `max_gap_days` apart.
 
-    `days` has one row per key and day, which bounds the window whatever the number of events.
+    `days` is already aggregated by key and day, which bounds the window whatever the number of events.
     """
     in_order = Window.partitionBy(*keys).orderBy(day)
     continues = holds(F.datediff(day, F.lag(day).over(in_order)) <= max_gap_days)

@@ -1,62 +1,77 @@
 """Append-only feeds, in which each row is written once, as soon as it is known."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardworks.functions.dates import day_number
 from wardworks.functions.logic import present
 from wardworks.models.lifecycle import WATCHED_COLUMNS
+from wardworks.operators.frames import run_together, union_all
+from wardworks.operators.joins import broadcast_if_small, restrict_to_keys
 from wardworks.schemas import REQUEST_KEY
 from wardworks.storage.tables import Table
+from wardworks.streaming.distinct import first_sights
 from wardworks.streaming.landing import Landing, catch_up
 
 PARENT_DAYS = 30
 
+_PARENT_KEY = "parent_sr_number"
+
 
 def change_feed(landing: Landing, folder: str) -> DataFrame:
     """Extend the feed that has each state of each request once, however often it is delivered, and return it."""
     state = [REQUEST_KEY, *WATCHED_COLUMNS]
-    first_sights = landing.staged().where(present(REQUEST_KEY)).select(*state, "delivery_id").dropDuplicates(state)
     feed = Table(landing.spark, f"{folder}/states")
-    catch_up(first_sights, folder, feed.append)
+    keyed = landing.staged(state).where(present(REQUEST_KEY))
+    catch_up(first_sights(keyed, state, F.min("delivery_id").alias("delivery_id")), folder, feed.append)
     return feed.read()
 
 
 def parent_matches(landing: Landing, folder: str, days: int = PARENT_DAYS) -> DataFrame:
     """Extend the feed of duplicates created within `days` after the request they name, and return it.
 
-    Whichever of the two arrives first waits in the join's state. The join key includes a period of time, which
-    splits the children of a much-named parent and keeps those that cannot match away from it.
+    Whichever of the two arrives first waits in a table. A stream-to-stream join would keep all children of a
+    much-named parent under one key of one task; a join per batch can spread them.
     """
+    spark, sighting = landing.spark, [REQUEST_KEY, _PARENT_KEY, "created_date"]
+    # Every request is sighted as a possible parent, without a link of its own, and a duplicate also as a child.
+    roles = (
+        landing.staged(sighting)
+        .where(present(REQUEST_KEY, "created_date"))
+        .withColumn(_PARENT_KEY, F.explode(F.array_distinct(F.array(_PARENT_KEY, F.lit(None)))))
+        .where(~F.col(_PARENT_KEY).eqNullSafe(F.col(REQUEST_KEY)))
+    )
+    sightings, feed = Table(spark, f"{folder}/sightings"), Table(spark, f"{folder}/matches")
+
+    def write(new: DataFrame, label: str) -> None:
+        earlier = sightings.read_if_exists()
+        sides = [(new, new)] if earlier is None else [(new, earlier.unionByName(new)), (earlier, new)]
+        # Matches go first: until the sightings follow, a replayed batch finds the same earlier ones.
+        feed.append(union_all(run_together(spark, *(partial(_matches, *pair, days) for pair in sides))), label)
+        sightings.append(new, label)
 
+    catch_up(first_sights(roles, sighting), folder, write)
+    return feed.read()
+
+
+def _matches(child_sightings: DataFrame, parent_sightings: DataFrame, days: int) -> DataFrame:
     def period(day: Column) -> Column:
         return F.floor(day / max(days, 1))
 
-    staged, created_on = landing.staged(), day_number(F.col("created_date"))
-    sightings = staged.where(present(REQUEST_KEY, "created_date"))
-    parents = sightings.select(
-        F.col(REQUEST_KEY).alias("parent_sr_number"),
+    # Joining on periods too keeps a child away from those sightings of its parent that cannot match.
+    created_on = day_number(F.col("created_date"))
+    children = child_sightings.where(present(_PARENT_KEY))
+    parents = parent_sightings.where(~present(_PARENT_KEY)).select(
+        F.col(REQUEST_KEY).alias(_PARENT_KEY),
         period(created_on).alias("period"),
         F.col("created_date").alias("parent_created_date"),
-    ).dropDuplicates()
-    children = (
-        sightings.where(F.col("parent_sr_number") != F.col(REQUEST_KEY))
-        .select(REQUEST_KEY, "parent_sr_number", "created_date")
-        .dropDuplicates()
-        .withColumn("period", F.explode(F.sequence(period(created_on - days), period(created_on))))
     )
     lag = F.col("created_date") - F.col("parent_created_date")
-    matches = (
-        children.join(parents, ["parent_sr_number", "period"])
+    return (
+        children.withColumn("period", F.explode(F.sequence(period(created_on - days), period(created_on))))
+        .join(broadcast_if_small(restrict_to_keys(parents, children, [_PARENT_KEY])), [_PARENT_KEY, "period"])
         .where(lag.between(F.make_dt_interval(), F.make_dt_interval(F.lit(days))))
-        .select(
-            REQUEST_KEY,
-            "parent_sr_number",
-            "created_date",
-            "parent_created_date",
-            lag.cast("long").alias("lag_seconds"),
-        )
+        .select(REQUEST_KEY, _PARENT_KEY, "created_date", "parent_created_date", lag.cast("long").alias("lag_seconds"))
     )
-    feed = Table(landing.spark, f"{folder}/matches")
-    catch_up(matches, folder, feed.append)
-    return feed.read()

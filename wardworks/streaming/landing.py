@@ -1,12 +1,12 @@
 """Reading a landing folder, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardworks.models.staging import stage
+from wardworks.models.staging import STAGED_COLUMNS, stage
 from wardworks.operators.frames import literal_rows
 from wardworks.schemas import RAW_SCHEMA
 from wardworks.session import tune
@@ -15,10 +15,7 @@ from wardworks.storage import paths
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which Parquet files arrive.
-
-    `files_per_batch` bounds a batch, and with it the rows of any one key that a task meets at a time.
-    """
+    """A folder in which Parquet files arrive, and how many of them make a batch."""
 
     spark: SparkSession
     folder: str
@@ -29,33 +26,36 @@ class Landing:
         reader = tune(self.spark).readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("recursiveFileLookup", "true").parquet(str(self.folder))
 
-    def staged(self) -> DataFrame:
+    def staged(self, columns: Collection[str] = STAGED_COLUMNS) -> DataFrame:
         """The arriving raw deliveries, staged."""
-        return stage(self.stream())
+        return stage(self.stream(), columns)
 
 
-def catch_up(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], None], mode: str = "append") -> None:
+def catch_up(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], None], cached: bool = True) -> None:
     """Run the stream over everything that has arrived, passing each batch and its label to `write`.
 
     A batch that is replayed after a failure has the same label, so labelled table writes happen exactly once.
     If nothing has ever arrived, `write` gets one empty batch, so that the job's tables exist.
+
+    Aggregates come as the groups that the batch changed. A batch is computed once and cached for `write`;
+    a stream without state that is written in one go can do without, by `cached=False`.
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        batch.persist()
         try:
-            # Spark saves a batch's state only by computing all of it, even if its writes are already done.
-            batch.count()
+            if cached:
+                # Spark saves a batch's state only by computing all of it, even if its writes are already done.
+                batch.persist().count()
             write(batch, f"batch-{number}")
         finally:
             batch.unpersist()
 
-    spark, checkpoint = rows.sparkSession, f"{folder}/_stream_checkpoint"
-    writer = rows.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint)
+    spark, progress = rows.sparkSession, f"{folder}/_stream_checkpoint"
+    writer = rows.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", progress)
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not paths.children(spark, f"{checkpoint}/commits"):
+    if not paths.children(spark, f"{progress}/commits"):
         write(literal_rows(spark, [], rows.schema), "empty")

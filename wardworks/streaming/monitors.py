@@ -8,33 +8,43 @@ from pyspark.sql import functions as F
 from wardworks.analyses.backlog import open_backlog
 from wardworks.analyses.repeats import COMPLAINT, REPEAT_DAYS, creation_day
 from wardworks.functions.logic import present
-from wardworks.models.staging import recency_key
+from wardworks.models.staging import KEY_AND_TIMES, recency_key
 from wardworks.models.wards import WardMap, with_ward_map
-from wardworks.operators.joins import restrict_to_keys
+from wardworks.operators.joins import join_null_safe, restrict_to_keys
 from wardworks.operators.merge import upsert
 from wardworks.operators.sequences import with_session_start
 from wardworks.quality.checks import Check, outcome
 from wardworks.quality.suite import ROW_RULES
 from wardworks.schemas import OPEN, REQUEST_KEY
 from wardworks.storage.tables import KeyedTable, Table
+from wardworks.streaming.distinct import first_sights, track_keys
 from wardworks.streaming.landing import Landing, catch_up
 
 
 def ward_daily_volume(landing: Landing, folder: str, maps: Sequence[WardMap]) -> DataFrame:
     """Update and return the distinct requests and the deliveries per ward, map and creation day."""
     group = ["ward_map_key", "date_day"]
-    arrivals = with_ward_map(landing.staged().where(present(REQUEST_KEY, "created_date")), maps).select(
-        REQUEST_KEY, "ward_map_key", creation_day().alias("date_day")
-    )
-    # A stream cannot count distinct values, but it can count first sights.
-    first_sights = arrivals.dropDuplicates().withColumn("is_first", F.lit(True))
-    counts = (
-        first_sights.unionByName(arrivals.withColumn("is_first", F.lit(False)))
-        .groupBy(*group)
-        .agg(F.count_if("is_first").alias("requests"), F.count_if(~F.col("is_first")).alias("deliveries"))
+    dated = landing.staged([REQUEST_KEY, "created_date", "ward_id"]).where(present(REQUEST_KEY, "created_date"))
+    # A delivery counts for its request, to tell whether that is new, and without a number for its whole group.
+    arrivals = with_ward_map(dated, maps).select(
+        "ward_map_key",
+        creation_day().alias("date_day"),
+        F.explode(F.array(REQUEST_KEY, F.lit(None))).alias(REQUEST_KEY),
     )
     volume = KeyedTable(landing.spark, f"{folder}/volume", group)
-    catch_up(counts, folder, volume.upsert, mode="update")
+
+    def write(changed: DataFrame, label: str) -> None:
+        counts = changed.groupBy(*group).agg(
+            F.count_if(F.col("is_new") & present(REQUEST_KEY)).alias("requests"),
+            F.max("deliveries").alias("deliveries"),
+        )
+        if volume.exists():
+            known = volume.read().select(*group, F.col("requests").alias("known"))
+            total = F.col("requests") + F.coalesce("known", F.lit(0))
+            counts = join_null_safe(counts, known, group, "left").withColumn("requests", total).drop("known")
+        volume.upsert(counts, label)
+
+    catch_up(track_keys(arrivals, arrivals.columns, F.count("*").alias("deliveries")), folder, write)
     return volume.read()
 
 
@@ -44,12 +54,12 @@ def live_backlog(landing: Landing, folder: str) -> DataFrame:
     The oldest open request cannot be kept by adding and subtracting, so the open requests are stored and the
     backlog is summed from them. Closed requests, the great majority, are never read again.
     """
-    state = F.struct("status", "owner_department", "sr_type", "is_duplicate", "created_date")
+    state = ("status", "owner_department", "sr_type", "is_duplicate", "created_date")
     states = (
-        landing.staged()
+        landing.staged([*KEY_AND_TIMES, *state])
         .where(present(REQUEST_KEY))
         .groupBy(REQUEST_KEY)
-        .agg(F.max_by(state, recency_key()).alias("state"))
+        .agg(F.max_by(F.struct(*state), recency_key()).alias("state"))
         .select(REQUEST_KEY, "state.*")
     )
     waiting, backlog = Table(landing.spark, f"{folder}/open_requests"), Table(landing.spark, f"{folder}/backlog")
@@ -59,30 +69,26 @@ def live_backlog(landing: Landing, folder: str) -> DataFrame:
         waiting.replace(merged.where(F.col("status") == OPEN), label)
         backlog.replace(open_backlog(waiting.read()), label)
 
-    catch_up(states, folder, write, mode="update")
+    catch_up(states, folder, write)
     return backlog.read()
 
 
 def repeat_sessions(landing: Landing, folder: str, days: int = REPEAT_DAYS) -> DataFrame:
     """Update and return the runs of two or more complaints of one type at one address.
 
-    The state is per day, so a busy address is spread over many keys. The sessions of each address that a batch
-    touches are derived from its days again and replace the stored ones, which is how a late request joins two.
+    Events are summed up per day, so a busy address is never sorted whole. The sessions of each address that a
+    batch touches are derived from its days again and replace the stored ones, so a late request joins two.
     """
-    daily = (
-        landing.staged()
-        .select(REQUEST_KEY, *COMPLAINT, "created_date")
-        .dropna()
-        .dropDuplicates()
-        .groupBy(*COMPLAINT, creation_day())
-        .agg(F.min("created_date").alias("first"), F.max("created_date").alias("last"), F.count("*").alias("events"))
-    )
-    active_days = KeyedTable(landing.spark, f"{folder}/active_days", [*COMPLAINT, "day"])
+    event = [REQUEST_KEY, *COMPLAINT, "created_date"]
+    active_days = Table(landing.spark, f"{folder}/active_days")
     sessions = KeyedTable(landing.spark, f"{folder}/sessions", COMPLAINT)
 
-    def write(changed: DataFrame, label: str) -> None:
-        active_days.upsert(changed, label)
-        affected = restrict_to_keys(active_days.read(), changed, COMPLAINT)
+    def write(new_events: DataFrame, label: str) -> None:
+        daily = new_events.groupBy(*COMPLAINT, creation_day()).agg(
+            F.min("created_date").alias("first"), F.max("created_date").alias("last"), F.count("*").alias("events")
+        )
+        active_days.append(daily, label)
+        affected = restrict_to_keys(active_days.read(), active_days.read_labelled(label), COMPLAINT)
         runs = (
             with_session_start(affected, COMPLAINT, "day", days, "session")
             .groupBy(*COMPLAINT, "session")
@@ -94,7 +100,7 @@ def repeat_sessions(landing: Landing, folder: str, days: int = REPEAT_DAYS) -> D
         )
         sessions.upsert(runs.where(F.col("session_events") > 1).drop("session"), label)
 
-    catch_up(daily, folder, write, mode="update")
+    catch_up(first_sights(landing.staged(event).where(present(*event)), event), folder, write)
     return sessions.read()
 
 
@@ -123,5 +129,5 @@ def quality_monitor(landing: Landing, folder: str, rules: Mapping[str, Check] =
         )
     )
     report = KeyedTable(landing.spark, f"{folder}/report", ["loaded_at", "rule_name"])
-    catch_up(rates, folder, report.upsert, mode="update")
+    catch_up(rates, folder, report.upsert)
     return report.read()

@@ -29,7 +29,7 @@ def refresh_from_landing(
     warehouse = Warehouse(landing.spark, folder)
     if maps is not None:
         warehouse.set_ward_maps(maps)
-    catch_up(landing.stream(), warehouse.folder, partial(_merge_batch, warehouse, clock))
+    catch_up(landing.stream(), warehouse.folder, partial(_merge_batch, warehouse, clock), cached=False)
     return warehouse.check_and_publish()
 
 
