@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from wardworks.functions.logic import present
 from wardworks.functions.numbers import ratio, sum_where
-from wardworks.operators.frames import scalar
+from wardworks.operators.frames import literal_array, scalar
 from wardworks.storage.scratch import checkpoint
 
 _MONTHS = range(1, 13)
 
-# Waves per year.
-_HARMONICS = (1, 2)
+# Waves per year, with their weights in the Fourier series. Together they can follow any monthly pattern.
+_HARMONICS = {1: 2, 2: 2, 3: 2, 4: 2, 5: 2, 6: 1}
 
 # A type with this many requests follows its own trend and the town's in equal parts.
 _TREND_EVIDENCE = 5000
@@ -28,45 +28,54 @@ _TREND_EVIDENCE = 5000
 _DISPERSION = 2
 
 
-def _phase(month: Column, harmonic: int) -> Column:
-    return month * (2 * math.pi * harmonic / len(_MONTHS))
+def _season() -> Column:
+    """The twelve monthly factors of a type: 1 plus its waves, each less its share of noise."""
+    phases = {harmonic: [math.tau * harmonic * month / len(_MONTHS) for month in _MONTHS] for harmonic in _HARMONICS}
+    waves = literal_array(
+        [(_HARMONICS[harmonic], [*map(math.cos, at)], [*map(math.sin, at)]) for harmonic, at in phases.items()],
+        "weight double, cos array<double>, sin array<double>",
+    )
+
+    def add_wave(factors: Column, wave: Column) -> Column:
+        def coefficient(shape: Column) -> Column:
+            products = F.zip_with("by_month", shape, lambda count, value: count * value)
+            return wave["weight"] * F.aggregate(products, F.lit(0.0), lambda a, b: a + b) / F.col("requests")
 
+        cosine, sine = coefficient(wave["cos"]), coefficient(wave["sin"])
+        noise = _DISPERSION * wave["weight"] ** 2 / F.col("requests")
+        trust = F.greatest(1 - ratio(noise, cosine**2 + sine**2), F.lit(0.0))
+        swing = F.zip_with(wave["cos"], wave["sin"], lambda cos, sin: trust * (cosine * cos + sine * sin))
+        return F.zip_with(factors, swing, lambda factor, change: factor + change)
 
-def _season(month: Column) -> Column:
-    factor = F.lit(1.0)
-    for harmonic in _HARMONICS:
-        cosine, sine = (2 * F.col(f"{part}_{harmonic}") / F.col("requests") for part in ("cos", "sin"))
-        noise_share = ratio(4 * _DISPERSION / F.col("requests"), cosine * cosine + sine * sine)
-        wave = cosine * F.cos(_phase(month, harmonic)) + sine * F.sin(_phase(month, harmonic))
-        factor += F.greatest(1 - noise_share, F.lit(0.0)) * wave
-    return F.greatest(factor, F.lit(0.0))
+    return F.aggregate(waves, F.array_repeat(F.lit(1.0), len(_MONTHS)), add_wave)
 
 
 def _sums_per_type(requests: DataFrame, years: range) -> DataFrame:
-    year, month = F.col("year"), F.col("month")
-    weight = F.when(year < years.stop, F.col("count"))
-    waves = [
-        F.sum(weight * function(_phase(month, harmonic))).alias(f"{name}_{harmonic}")
-        for harmonic in _HARMONICS
-        for name, function in (("cos", F.cos), ("sin", F.sin))
-    ]
+    """Counts by month, and `lateness`: the years after the middle year, summed over requests. It gives the trend."""
+    year, month = F.year("created_date"), F.month("created_date")
+    is_past = year < years.stop
 
-    def months_of(wanted: int) -> Column:
-        return F.array(*(sum_where((year == wanted) & (month == number), "count") for number in _MONTHS))
+    def in_month_order(count: str) -> Column:
+        return F.array(*(sum_where(F.col("month") == number, count) for number in _MONTHS))
 
     return (
-        requests.where(present("sr_type") & F.year("created_date").between(years.start, years.stop))
-        .groupBy("sr_type", F.year("created_date").alias("year"), F.month("created_date").alias("month"))
-        .count()
+        requests.where(present("sr_type") & year.between(years.start, years.stop))
+        .groupBy("sr_type", month.alias("month"))
+        .agg(
+            F.count_if(is_past).alias("past"),
+            F.sum(F.when(is_past, year - fmean(years))).alias("lateness"),
+            F.count_if(year == years.stop).alias("actual"),
+            F.count_if(year == years.stop - 1).alias("last_year"),
+        )
         .groupBy("sr_type")
         .agg(
-            F.sum(weight).alias("requests"),
-            F.sum(weight * (year - fmean(years))).alias("lateness"),
-            *waves,
-            months_of(years.stop).alias("actual"),
-            months_of(years.stop - 1).alias("last_year"),
+            F.sum("past").alias("requests"),
+            F.sum("lateness").alias("lateness"),
+            in_month_order("past").alias("by_month"),
+            in_month_order("actual").alias("actual"),
+            in_month_order("last_year").alias("last_year"),
         )
-        .where(present("requests"))
+        .where(F.col("requests") > 0)
     )
 
 
@@ -80,10 +89,10 @@ def forecast_year(requests: DataFrame, first_year: int, year: int) -> DataFrame:
     monthly_mean = F.col("requests") / (len(years) * len(_MONTHS))
     level = monthly_mean * F.greatest(1 + yearly_growth * (year - fmean(years)), F.lit(0.0))
     month = F.col("month")
-    return sums.withColumn("month", F.explode(F.lit(list(_MONTHS)))).select(
+    return sums.withColumn("season", _season()).withColumn("month", F.explode(F.lit(list(_MONTHS)))).select(
         "sr_type",
         F.make_date(F.lit(year), month, F.lit(1)).alias("month_start"),
-        (level * _season(month)).alias("forecast_requests"),
+        (level * F.greatest(F.element_at("season", month), F.lit(0.0))).alias("forecast_requests"),
         F.element_at("actual", month).alias("actual_requests"),
         F.element_at("last_year", month).alias("last_year_requests"),
     )

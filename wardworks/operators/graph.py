@@ -21,14 +21,16 @@ _JUMPS_PER_PASS = 3
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each `node` that an undirected `(src, dst)` edge joins to another, its `component`: the least node.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020). Edges are dealt out evenly, whatever the degrees,
-    and each task finds the leaders of the groups that its own edges form. Every node then merges into its
-    best leader. The graph shrinks by a constant factor per pass, however long its paths are.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020). The sorted edges are cut into blocks of equal
+    size, whatever the degrees, and each task finds the leaders of the groups that its own block forms. Every
+    node then merges into its best leader. The graph shrinks by a constant factor per pass, however long its
+    paths are.
     """
     passes = []
     remaining = checkpoint(_distinct_links(edges))
     while count := remaining.count():
-        leaders = checkpoint(_leaders(remaining.repartition(math.ceil(count / edges_per_task)), seed=len(passes)))
+        blocks = remaining.repartitionByRange(math.ceil(count / edges_per_task), "src", "dst")
+        leaders = checkpoint(_leaders(blocks, seed=len(passes)))
         passes.append(leaders)
         if count <= edges_per_task:
             break
