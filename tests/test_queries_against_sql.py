@@ -11,9 +11,13 @@ from wardworks.models import queries as models
 from wardworks.plans import queries as plans
 from wardworks.quality import queries as quality
 from wardworks.sources import queries as sources
+from wardworks.streaming import queries as streaming
 
 QUERIES = [
+    plans.warehouse_build,
     plans.refresh_incremental,
+    plans.refresh_restart,
+    plans.refresh_bulk_file,
     plans.refresh_bulk_parquet,
     plans.empty_batch_skip,
     plans.refresh_ward_maps,
@@ -36,6 +40,7 @@ QUERIES = [
     sources.csv_rejected_lines,
     sources.csv_header_drift,
     sources.source_parquet_by_name,
+    sources.source_file_dispatch,
     sources.sink_append_by_name,
     sources.watermark_upsert,
     quality.quality_report,
@@ -80,6 +85,13 @@ QUERIES = [
     analyses.hotspot_clusters,
     analyses.duplicate_chain_roots,
     analyses.incident_components,
+    streaming.refresh_streaming,
+    streaming.stream_api_ingest,
+    streaming.stream_parent_match,
+    streaming.stream_ward_daily_volume,
+    streaming.stream_open_backlog,
+    streaming.stream_repeat_sessions,
+    streaming.stream_quality_monitor,
 ]
 
 # The incrementally kept summary must equal one made from scratch.

@@ -7,12 +7,14 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import at, column, deliveries, frame
+from wardworks.expected_sql import expected_sql
 from wardworks.models.wards import WardMap
 from wardworks.plans.warehouse import Warehouse
 from wardworks.schemas import API_RECORD_SCHEMA
 from wardworks.streaming import feeds, ingest, landing, monitors, refresh
+from wardworks.streaming.queries import stream_dedup_deliveries
 
 MAPS = [WardMap("M", at("2020-01-01"))]
 
@@ -175,3 +177,12 @@ def test_a_load_spread_over_batches_is_added_up(run):
 def test_a_job_without_arrivals_has_an_empty_result(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     assert monitors.live_backlog(landing.Landing(spark, tmp_path / "landing"), str(tmp_path / "output")).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_a_replayed_feed_has_every_state_once_with_one_of_its_deliveries(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    feed = stream_dedup_deliveries(spark, data_dir)
+    _, staged = run_sql(f"SELECT {', '.join(feed.columns)} FROM ({expected_sql('stg_requests')})", data_dir)
+    assert set(feed.collect()) <= set(staged)
+    assert_same_rows(feed.drop("delivery_id"), {row[:-1] for row in staged if row[0] is not None})

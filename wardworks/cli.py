@@ -33,7 +33,7 @@ TOKEN_VARIABLE = "WARDWORKS_API_TOKEN"
 EXIT_REFUSED = 3
 EXIT_CHECKS_FAILED = 4
 
-_QUERY_PACKAGES = ("models", "sources", "quality", "analyses", "learning", "plans")
+_QUERY_PACKAGES = ("models", "sources", "quality", "analyses", "learning", "plans", "streaming")
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "resolution_trend": lambda warehouse: resolution.resolution_trend(warehouse.star().requests()),

@@ -13,7 +13,8 @@ from wardworks.models.wards import WardMap, ward_map_editions, ward_maps
 from wardworks.operators.frames import spread
 from wardworks.session import tune
 from wardworks.sources.api import ApiSource, MirroredApi
-from wardworks.sources.csv_exports import ParsedExports, parse_exports
+from wardworks.sources.csv_exports import ParsedExports, parse_exports, write_lines
+from wardworks.storage.scratch import scratch_folder
 
 # The time at which the queries are taken to run, so that their results can be reproduced.
 RUN_TIME = datetime(2027, 1, 1)
@@ -82,6 +83,11 @@ def read_exports(spark: SparkSession, data_dir: str) -> ParsedExports:
     return parse_exports(read_table(spark, data_dir, "export_lines"))
 
 
+def export_files(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The CSV exports restored to files in scratch space, as paths by name."""
+    return write_lines(read_table(spark, data_dir, "export_lines"), f"{scratch_folder(spark, 'exports')}/files")
+
+
 def split_loads(raw: DataFrame, moment: datetime | None) -> tuple[DataFrame, DataFrame]:
     """The deliveries loaded before the moment, and those loaded from then on."""
     earlier = F.col("loaded_at") < clock_time(moment)

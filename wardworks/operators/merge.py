@@ -10,16 +10,9 @@ from wardworks.operators.frames import scalar
 from wardworks.operators.joins import join_null_safe
 
 
-def upsert(
-    target: DataFrame, changes: DataFrame, keys: Sequence[str], changed_keys: DataFrame | None = None
-) -> DataFrame:
-    """The target with its rows replaced by the changes of the same key, and the other changes added.
-
-    `changed_keys` may name a plain scan with the same keys as `changes`. Spark knows the size of a scan and
-    then leaves the target unshuffled if it can.
-    """
-    replaced = (changes if changed_keys is None else changed_keys).select(*keys)
-    return join_null_safe(target, replaced, keys, "left_anti").unionByName(changes)
+def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target with its rows replaced by the changes of the same key, and the other changes added."""
+    return join_null_safe(target, changes.select(*keys), keys, "left_anti").unionByName(changes)
 
 
 def since_high_water_mark(

@@ -1,16 +1,28 @@
-"""The refresh jobs tried out on a data folder, each on a new warehouse in scratch space."""
+"""The batch jobs tried out on a data folder, each on a new warehouse in scratch space."""
 
+from contextlib import suppress
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardworks.inputs import RUN_TIME, mirrored_source, read_later_editions, read_maps, read_raw, read_table, table_path
+from wardworks.inputs import (
+    RUN_TIME,
+    export_files,
+    mirrored_source,
+    read_later_editions,
+    read_maps,
+    read_raw,
+    read_table,
+    table_path,
+)
 from wardworks.models.staging import last_load_time
 from wardworks.operators.frames import literal_rows, run_together
 from wardworks.plans import jobs, reports
 from wardworks.plans.warehouse import Warehouse
 from wardworks.schemas import REQUEST_KEY
+from wardworks.sources.seeds import read_ward_map_csv, write_ward_map_csv
 from wardworks.storage.scratch import scratch_folder
 
 _DAY = timedelta(days=1)
@@ -21,6 +33,15 @@ _RUN_LOG_SCHEMA = (
 )
 
 
+class _DrillStop(Exception):
+    """Ends an attempt of the recovery drill."""
+
+
+def _stop_after(last_step: jobs.Step | None, step: jobs.Step) -> None:
+    if step == last_step:
+        raise _DrillStop(step)
+
+
 def starting_warehouse(spark: SparkSession, data_dir: str) -> tuple[Warehouse, datetime]:
     """A warehouse built from the folder's raw table and cursors, and the time of its next daily run."""
     raw = read_raw(spark, data_dir)
@@ -36,6 +57,15 @@ def starting_warehouse(spark: SparkSession, data_dir: str) -> tuple[Warehouse, d
     return warehouse, built_at + _DAY
 
 
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and distinct keys of every published model after a first build."""
+    folder = scratch_folder(spark, "warehouse")
+    seed = f"{folder}/ward_map_versions.csv"
+    write_ward_map_csv(read_table(spark, data_dir, "ward_map_versions"), seed)
+    jobs.build_warehouse(read_raw(spark, data_dir), read_ward_map_csv(spark, seed), folder, RUN_TIME)
+    return reports.model_sizes(Warehouse(spark, folder))
+
+
 def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests after one daily run, each with what that run did to it."""
     warehouse, run_time = starting_warehouse(spark, data_dir)
@@ -43,6 +73,26 @@ def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.merge_actions(warehouse, run_time)
 
 
+def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: each request's deliveries and versions after a daily run that is stopped twice."""
+    warehouse, run_time = starting_warehouse(spark, data_dir)
+    for last_step in (jobs.Step.RAW_APPENDED, jobs.Step.FACT_MERGED, None):
+        source = mirrored_source(spark, data_dir)
+        with suppress(_DrillStop):
+            jobs.refresh_from_api(spark, source, warehouse.folder, run_time, partial(_stop_after, last_step))
+    return reports.request_trail(warehouse)
+
+
+def refresh_bulk_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored requests after the CSV exports are loaded, each with what that run did to it."""
+    (warehouse, run_time), files = run_together(
+        spark, partial(starting_warehouse, spark, data_dir), partial(export_files, spark, data_dir)
+    )
+    if files:
+        jobs.refresh_from_files(spark, files, warehouse.folder, run_time)
+    return reports.merge_actions(warehouse, run_time)
+
+
 def refresh_bulk_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests after the Parquet upload is loaded, each with what that run did to it."""
     warehouse, run_time = starting_warehouse(spark, data_dir)

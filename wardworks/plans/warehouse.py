@@ -26,6 +26,7 @@ from wardworks.operators.numbering import with_ascending_id
 from wardworks.quality import checks, suite
 from wardworks.schemas import RAW_SCHEMA, REQUEST_KEY, WARD_MAP_SCHEMA
 from wardworks.session import tune
+from wardworks.storage.buckets import BucketedTable
 from wardworks.storage.catalog import publish_views
 from wardworks.storage.scratch import materialize
 from wardworks.storage.tables import KeyedTable, Table, time_label
@@ -75,8 +76,8 @@ class Warehouse:
         self.locations = Table(spark, f"{self.folder}/{LOCATION.name}")
         self.service_types = Table(spark, f"{self.folder}/{SERVICE_TYPE.name}")
         self.ward_history = KeyedTable(spark, f"{self.folder}/snp_dim_ward", wards.WARD_HISTORY_KEY)
-        self.request_history = KeyedTable(spark, f"{self.folder}/snp_service_requests", lifecycle.HISTORY_KEY)
-        self.fact = KeyedTable(spark, f"{self.folder}/fct_requests", [REQUEST_KEY])
+        self.request_history = BucketedTable(spark, f"{self.folder}/snp_service_requests", lifecycle.HISTORY_KEY)
+        self.fact = BucketedTable(spark, f"{self.folder}/fct_requests", [REQUEST_KEY])
         self.quality_report = Table(spark, f"{self.folder}/quality_report")
 
     def star(self) -> Star:

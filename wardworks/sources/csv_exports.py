@@ -142,3 +142,15 @@ def read_lines(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     )
     numbered = lines.join(broadcast_if_small(splits), ["piece", "split"])
     return numbered.select("file_name", (F.col("read_no") + F.col("shift")).alias("line_no"), "line_text")
+
+
+def write_lines(lines: DataFrame, folder: str) -> dict[str, str]:
+    """Restore archived `(file_name, line_no, line_text)` rows to files in a new folder; the inverse of `read_lines`.
+
+    Returns a path ending in '.csv' for each name. A large export is written in pieces, by many tasks.
+    """
+    on_disk = F.concat(F.md5("file_name"), F.lit(".csv")).alias("export")
+    pieces = lines.select(on_disk, "line_no", "line_text").repartitionByRange("export", "line_no")
+    pieces.sortWithinPartitions("export", "line_no").drop("line_no").write.partitionBy("export").text(folder)
+    names = lines.select("file_name").distinct().select("file_name", on_disk).collect()
+    return {name: f"{folder}/export={export}" for name, export in names}

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardworks.inputs import RUN_TIME, mirrored_source, read_exports, read_records, read_table, table_path
+from wardworks.inputs import RUN_TIME, export_files, mirrored_source, read_exports, read_records, read_table, table_path
 from wardworks.operators.frames import run_together
 from wardworks.sources.alignment import align_to_raw, read_parquet_by_name
 from wardworks.sources.api import land_after
 from wardworks.sources.cursors import advance_cursors, read_cursor
 from wardworks.sources.json_records import parse_records, valid_records
-from wardworks.sources.uploads import land_accepted, quarantine_rejected
+from wardworks.sources.uploads import land_accepted, land_files, quarantine_rejected
 from wardworks.storage.scratch import scratch_folder
 from wardworks.storage.tables import Table, store, time_label
 
@@ -49,6 +49,15 @@ def source_parquet_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_by_name(spark, [table_path(data_dir, "upload_requests")])
 
 
+def source_file_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The format, landed counts and fitness to load of the CSV exports and the upload, offered together."""
+    # Names get a prefix while they are landed, since an export may be called like the upload.
+    files = {f"export/{name}": path for name, path in export_files(spark, data_dir).items()}
+    files["upload/upload_requests"] = table_path(data_dir, "upload_requests")
+    inventory = land_files(spark, files, scratch_folder(spark, "landing"), time_label(RUN_TIME)).inventory
+    return inventory.withColumn("source_name", F.regexp_replace("source_name", r"^\w+/", ""))
+
+
 def sink_append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table after the API's records, the exports and the upload have been landed and appended."""
     folder = scratch_folder(spark, "raw")

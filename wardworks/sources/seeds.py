@@ -1,6 +1,6 @@
 """Hand-kept lists."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardworks.models.wards import WardMap, ward_maps
 from wardworks.schemas import WARD_MAP_SCHEMA
@@ -11,3 +11,9 @@ def read_ward_map_csv(spark: SparkSession, path: str) -> list[WardMap]:
     """Load a `map_version,effective_from,effective_to` file. A wrong header or a bad value is an error."""
     reader = spark.read.schema(WARD_MAP_SCHEMA).options(header="true", enforceSchema="false", mode="FAILFAST")
     return ward_maps(reader.csv(paths.literal(str(path)), escape='"'))
+
+
+def write_ward_map_csv(table: DataFrame, path: str) -> None:
+    """Write a table of ward maps in that form, to be edited and loaded again."""
+    writer = table.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer.csv(str(path), header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

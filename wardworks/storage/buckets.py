@@ -1,0 +1,73 @@
+"""Keyed tables that can grow too large to shuffle."""
+
+import hashlib
+import math
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardworks.functions.logic import all_of
+from wardworks.storage import paths
+from wardworks.storage.tables import KeyedTable
+
+_BUCKETED_FOLDER = re.compile(r".*/\d+-full-(\d+)-buckets")
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table that is stored in buckets of its first key once it is large. Its keys are never null.
+
+    Changes that are too many to broadcast are then shuffled to meet the table, instead of both being shuffled.
+    That holds for applying upserts and for any join on the first key. Spark knows buckets only through the
+    catalog, so a bucketed folder is registered there as an external table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], bucket_bytes: int = 2**28, min_buckets: int = 64
+    ) -> None:
+        super().__init__(spark, path, keys)
+        self.bucket_bytes = bucket_bytes
+        self.min_buckets = min_buckets
+
+    def compact(self) -> None:
+        """Fold all upserts into one folder, with as many buckets as the table's size now calls for."""
+        buckets, key = self._wanted_buckets(), self.keys[0]
+        if not buckets:
+            super().compact()
+            return
+        folder = self._next_folder("full", f"{buckets}-buckets")
+        writer = self._writer(self.read().repartition(buckets, key)).bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(self._catalog_name(folder), "parquet", path=paths.absolute(self.spark, folder))
+
+    def _needs_compaction(self) -> bool:
+        is_plain = not _BUCKETED_FOLDER.fullmatch(self.folders()[0])
+        return super()._needs_compaction() or (is_plain and self._wanted_buckets() > 0)
+
+    def _unchanged_rows(self, folder: str, changed_keys: DataFrame | None) -> DataFrame:
+        bucketed = _BUCKETED_FOLDER.fullmatch(folder)
+        if not bucketed:
+            return super()._unchanged_rows(folder, changed_keys)
+        key, *others = self.keys
+        rows = self._registered(folder, int(bucketed[1]))
+        if changed_keys is None:
+            return rows
+        # As ranges, the other keys are tested after the match and do not become part of the partitioning.
+        same = all_of(rows[name].between(changed_keys[name], changed_keys[name]) for name in others)
+        return rows.join(changed_keys, (rows[key] == changed_keys[key]) & same, "left_anti")
+
+    def _wanted_buckets(self) -> int:
+        buckets = math.ceil(sum(paths.size(self.spark, folder) for folder in self.folders()) / self.bucket_bytes)
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(buckets, most) if buckets >= self.min_buckets else 0
+
+    def _catalog_name(self, folder: str) -> str:
+        return f"wardworks_buckets_{hashlib.sha256(paths.absolute(self.spark, folder).encode()).hexdigest()[:24]}"
+
+    def _registered(self, folder: str, buckets: int) -> DataFrame:
+        name, key = self._catalog_name(folder), self.keys[0]
+        location = re.sub(r"(['\\])", r"\\\1", paths.absolute(self.spark, folder))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._scan([folder]).schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        return self.spark.table(name)

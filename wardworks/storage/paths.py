@@ -1,14 +1,16 @@
-"""File listing through Hadoop, so that every path may be local, on HDFS or in an object store."""
+"""File access through Hadoop, so that every path may be local, on HDFS or in an object store."""
 
 import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,6 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in the folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, with the scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of the path."""
     file_system, location = locate(spark, path)
@@ -36,3 +50,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
         return []
     entries = file_system.listStatus(location)
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file to a path that is still free, on the same file system."""
+    (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} to {new_path}")

@@ -15,13 +15,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardworks.operators.dedup import newest_per_key
 from wardworks.operators.frames import union_all
-from wardworks.operators.merge import upsert
+from wardworks.operators.joins import join_null_safe
 from wardworks.storage import paths
 
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
@@ -82,10 +82,12 @@ class Table:
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows of the write with that label."""
-        for write in self._finished():
-            if write.label == label:
-                return self._scan([write.path])
-        raise FileNotFoundError(f"No write labelled {label!r} at {self.path}")
+        return self._scan([self._labelled_folder(label)])
+
+    def read_except(self, label: str) -> DataFrame:
+        """The rows of all other appends."""
+        others = sorted(set(self.folders()) - {self._labelled_folder(label)})
+        return self._scan(others) if others else self.read().limit(0)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, creating the table if it is missing."""
@@ -108,6 +110,12 @@ class Table:
         self._known_finished.update(path for path in unknown if paths.exists(self.spark, f"{path}/_SUCCESS"))
         return [write for write in writes if write.path in self._known_finished]
 
+    def _labelled_folder(self, label: str) -> str:
+        for write in self._finished():
+            if write.label == label:
+                return write.path
+        raise FileNotFoundError(f"No write labelled {label!r} at {self.path}")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*map(paths.literal, folders))
@@ -119,12 +127,17 @@ class Table:
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
         if label and label in self.labels():
             return
-        number = max((write.number for write in self._started()), default=0) + 1
-        name = "-".join(filter(None, [f"{number:06d}", kind, label]))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        self._writer(rows).parquet(self._next_folder(kind, label))
         self._schema = rows.schema
 
+    def _next_folder(self, kind: str, label: str) -> str:
+        number = max((write.number for write in self._started()), default=0) + 1
+        return f"{self.path}/" + "-".join(filter(None, [f"{number:06d}", kind, label]))
+
+    @staticmethod
+    def _writer(rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
 
 class KeyedTable(Table):
     """A table in which the rows of a write replace all earlier rows with the same key.
@@ -140,23 +153,31 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The table's rows with all upserts applied."""
-        base, *parts = (self._scan([folder]) for folder in self.folders())
+        base, *parts = self.folders()
         if not parts:
-            return base
-        changes = union_all(part.withColumn("_part", F.lit(index)) for index, part in enumerate(parts))
+            return self._unchanged_rows(base, None)
+        changes = union_all(self._scan([part]).withColumn("_part", F.lit(index)) for index, part in enumerate(parts))
         winners = newest_per_key(changes, self.keys, ["_part"], keep_ties=True) if parts[1:] else changes
-        return upsert(base, winners.drop("_part"), self.keys, changed_keys=changes)
+        return self._unchanged_rows(base, changes.select(*self.keys)).unionByName(winners.drop("_part"))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Replace the stored rows that share a key with `rows`, and insert the others."""
         self.append(rows, label)
-        if len(self.folders()) > self.max_parts:
+        if self._needs_compaction():
             self.compact()
 
     def compact(self) -> None:
         """Fold all upserts into one folder."""
         self.replace(self.read())
 
+    def _needs_compaction(self) -> bool:
+        return len(self.folders()) > self.max_parts
+
+    def _unchanged_rows(self, folder: str, changed_keys: DataFrame | None) -> DataFrame:
+        # The keys are a plain scan, whose size Spark knows: it broadcasts them only if they are few.
+        rows = self._scan([folder])
+        return rows if changed_keys is None else join_null_safe(rows, changed_keys, self.keys, "left_anti")
+
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with the rows and read them back."""

@@ -45,12 +45,11 @@ def parent_matches(landing: Landing, folder: str, days: int = PARENT_DAYS) -> Da
     )
     sightings, feed = Table(spark, f"{folder}/sightings"), Table(spark, f"{folder}/matches")
 
-    def write(new: DataFrame, label: str) -> None:
-        earlier = sightings.read_if_exists()
-        sides = [(new, new)] if earlier is None else [(new, earlier.unionByName(new)), (earlier, new)]
-        # Matches go first: until the sightings follow, a replayed batch finds the same earlier ones.
+    def write(batch: DataFrame, label: str) -> None:
+        sightings.append(batch, label)
+        new, earlier = sightings.read_labelled(label), sightings.read_except(label)
+        sides = [(new, sightings.read()), (earlier, new)]
         feed.append(union_all(run_together(spark, *(partial(_matches, *pair, days) for pair in sides))), label)
-        sightings.append(new, label)
 
     catch_up(first_sights(roles, sighting), folder, write)
     return feed.read()
