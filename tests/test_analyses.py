@@ -1,13 +1,16 @@
 """Analyses on cases worked out by hand, and the approximate ones against exact figures."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.rows import column, deliveries, frame
+from tests.support.rows import at, column, deliveries, frame
 from wardworks.analyses import addresses, queries, repeats, resolution
+from wardworks.analyses.nearby import nearby_repeats
 from wardworks.analyses.places import POINT, is_located
 from wardworks.inputs import read_raw, read_requests
 from wardworks.models.staging import stage
@@ -147,3 +150,23 @@ def test_heavy_hitters_include_all_large_pairs_and_no_small_one(spark, request,
     for row in rows:
         assert row.total_deliveries == total
         assert abs(row.approx_deliveries - counts[row[:2]]) <= 0.005 * total <= counts[row[:2]]
+
+
+def test_neighbours_equal_a_search_of_all_pairs_on_shared_and_scattered_points(spark):
+    rng, rows = random.Random(5), []
+    for number in range(700):
+        point = rng.choice([(600, 600), (600, 900), (780, 840), (rng.randrange(1, 1500), rng.randrange(1, 1500))])
+        created = at("2024-03-01") + timedelta(hours=6 * rng.randrange(60))
+        rows.append((f"R{number}", rng.choice("TTTU"), rng.choice("aaabc"), *map(float, point), created))
+    expected = []
+    for number, kind, address, *point, created in rows:
+        earlier = [row for row in rows if row[5] < created and (created.date() - row[5].date()).days <= 3]
+        others = [
+            (math.dist(point, row[3:5]), created - row[5], row[0])
+            for row in earlier
+            if row[1] == kind and row[2] != address
+        ]
+        if near := [other for other in others if other[0] <= 300]:
+            expected.append((number, kind, len(near), min(near)[2], min(near)[0]))
+    columns = "sr_number string, sr_type string, street_address string, x_coordinate double, y_coordinate double"
+    assert_same_rows(nearby_repeats(frame(spark, rows, f"{columns}, created_date timestamp_ntz")), expected)

@@ -2,17 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardworks.analyses.repeats import COMPLAINT, REPEAT_DAYS
 from wardworks.analyses.resolution import STREET_KEYWORDS
-from wardworks.functions.dates import day_number, latest_first
 from wardworks.functions.logic import holds, present
 from wardworks.functions.text import contains_any
 from wardworks.operators.graph import connected_components
 from wardworks.operators.joins import broadcast_if_small
-from wardworks.operators.spatial import CELL, distance, nearest_site, with_cell, with_cells_in_reach
+from wardworks.operators.spatial import nearest_site, with_cell
 from wardworks.schemas import REQUEST_KEY
 from wardworks.storage.scratch import checkpoint
 
@@ -21,75 +19,12 @@ POINT = ("x_coordinate", "y_coordinate")
 # No real coordinate is this large.
 _MAX_COORDINATE = 100_000_000
 
-# All requests of one type at one point on one day.
-_SPOT = ("sr_type", "spot_x", "spot_y", "spot_day")
-
 
 def is_located() -> Column:
     """Whether a request has a point."""
     return holds((F.col("x_coordinate") > 0) & (F.col("y_coordinate") > 0))
 
 
-def nearby_repeats(requests: DataFrame, feet: float = 300, days: int = REPEAT_DAYS) -> DataFrame:
-    """Requests that follow others of their type close by, under another address: how many, and the nearest.
-
-    Requests are never paired with each other. Each is paired with the spots in its reach, and reads from a
-    spot's timeline how many requests came before it. A point that many share therefore costs no more than one.
-    """
-    located = checkpoint(
-        requests.where(present(*COMPLAINT, "created_date") & is_located()).select(
-            REQUEST_KEY, *COMPLAINT, *POINT, "created_date", day_number(F.col("created_date")).alias("day")
-        )
-    )
-    at_spot = located.withColumnsRenamed(dict(zip((*POINT, "day"), _SPOT[1:], strict=True)))
-    found = _earlier_at_other_addresses(_spots_in_reach(located, at_spot, feet, days), at_spot)
-    nearest = F.min(F.struct("distance_feet", latest_first(F.col("latest.created_date")), F.col("latest.sr_number")))
-    return found.groupBy(REQUEST_KEY, "sr_type").agg(
-        F.sum("neighbours").alias("neighbours"),
-        nearest[REQUEST_KEY].alias("nearest_sr_number"),
-        F.min("distance_feet").alias("distance_feet"),
-    )
-
-
-def _spots_in_reach(located: DataFrame, at_spot: DataFrame, feet: float, days: int) -> DataFrame:
-    """Each request with every recent spot within `feet` that has an address other than its own."""
-    sole_address = F.when(F.min("street_address") == F.max("street_address"), F.min("street_address"))
-    spots = at_spot.groupBy(*_SPOT).agg(sole_address.alias("sole_address"))
-    day, spot_day = F.col("day"), F.col("spot_day")
-    periods = F.sequence(F.floor(spot_day / (days + 1)), F.floor((spot_day + days) / (days + 1)))
-    offered = with_cells_in_reach(spots, "spot_x", "spot_y", F.lit(feet), 2 * feet).withColumn(
-        "period", F.explode(periods)
-    )
-    return (
-        with_cell(located, *POINT, 2 * feet)
-        .withColumn("period", F.floor(day / (days + 1)))
-        .join(offered, [*CELL, "period", "sr_type"])
-        .withColumn("distance_feet", distance(*POINT, "spot_x", "spot_y"))
-        .where((F.col("distance_feet") <= feet) & (day - spot_day).between(0, days))
-        .where(~F.col("street_address").eqNullSafe(F.col("sole_address")))
-        .select(*at_spot.columns, "distance_feet")
-    )
-
-
-def _earlier_at_other_addresses(visitors: DataFrame, at_spot: DataFrame) -> DataFrame:
-    """For each visitor of a spot, the number of `neighbours` there and the `latest` of them."""
-    is_resident, address = ~present("distance_feet"), F.col("street_address")
-    # Visitors go before residents of the same instant, and the least request number comes last among these.
-    so_far = Window.orderBy("created_date", is_resident, F.desc(REQUEST_KEY)).rowsBetween(Window.unboundedPreceding, -1)
-    at_the_spot, at_the_address = so_far.partitionBy(*_SPOT), so_far.partitionBy(*_SPOT, "street_address")
-    resident = F.when(is_resident, F.struct(REQUEST_KEY, "created_date", "street_address"))
-    previous_if_elsewhere = F.when(F.col("previous.street_address") != address, F.col("previous"))
-    before_last_change = F.last(F.when(is_resident, previous_if_elsewhere), ignorenulls=True).over(at_the_spot)
-    return (
-        visitors.unionByName(at_spot, allowMissingColumns=True)
-        .withColumn("previous", F.last(resident, ignorenulls=True).over(at_the_spot))
-        .withColumn("latest", F.coalesce(previous_if_elsewhere, before_last_change))
-        .withColumn("earlier", F.count_if(is_resident).over(at_the_spot))
-        .withColumn("neighbours", F.col("earlier") - F.count_if(is_resident).over(at_the_address))
-        .where(~is_resident & (F.col("neighbours") > 0))
-    )
-
-
 def fill_missing_area(requests: DataFrame, feet: float = 1000) -> DataFrame:
     """For each request without a community area, the area of the nearest request within `feet` that has one."""
     area = "community_area_id"

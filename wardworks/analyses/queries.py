@@ -9,6 +9,7 @@ from wardworks.analyses import (
     backlog,
     demand,
     incidents,
+    nearby,
     places,
     redistricting,
     repeats,
@@ -180,7 +181,7 @@ def reopened_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearby_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that follow one of their type within 300 feet and three days, under another address."""
     requests = read_requests(spark, data_dir, *COMPLAINT, *POINT)
-    return places.nearby_repeats(requests)
+    return nearby.nearby_repeats(requests)
 
 
 def fill_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:

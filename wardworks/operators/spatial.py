@@ -13,7 +13,7 @@ CELL = ["cell_x", "cell_y"]
 _GRID_EDGE = 1e12
 _ROUNDING_MARGIN = 1e-6
 
-_SITES_PER_CELL = 64
+_SITES_PER_CELL = 256
 _SUBDIVISION = 4
 _MAX_DEPTH = 10
 
