@@ -94,6 +94,15 @@ def test_a_second_build_changes_no_row_and_publishes_every_model(spark, folder):
     assert spark.sql("SELECT sr_type FROM fct_requests JOIN dim_service_type USING (service_type_key)").count() == 2
 
 
+def test_a_later_build_adds_only_new_deliveries_and_keeps_to_the_stored_maps(spark, folder):
+    grown = deliveries(spark, *STORED, {"sr_number": "C"})
+    with pytest.raises(ValueError, match="other ward maps"):
+        jobs.build_warehouse(grown, MAPS[:1], folder, NEXT_DAY)
+    jobs.build_warehouse(grown, MAPS, folder, NEXT_DAY)
+    warehouse = Warehouse(spark, folder)
+    assert column(warehouse.raw.read(), "sr_number") == column(warehouse.fact.read(), "sr_number") == ["A", "B", "C"]
+
+
 def test_a_refresh_extends_every_table_and_keeps_all_keys(spark, refreshed):
     warehouse = Warehouse(spark, refreshed)
     assert column(reports.merge_actions(warehouse, NEXT_DAY), "merge_action") == ["updated", "kept", "inserted"]
@@ -156,6 +165,29 @@ def test_a_batch_with_a_null_key_changes_no_table(spark, folder):
     assert contents(spark, folder) == before
 
 
+def test_a_refused_file_can_be_corrected_and_loaded_under_the_same_run_time(spark, folder, tmp_path):
+    outcomes = []
+    for number in ("", "Z"):
+        (tmp_path / "export.csv").write_text(f"sr_number,status\n{number},Open\n")
+        outcomes.append(jobs.refresh_from_files(spark, [tmp_path / "export.csv"], folder, NEXT_DAY).outcome)
+    assert outcomes == [Outcome.REFUSED, Outcome.LOADED]
+    assert column(Warehouse(spark, folder).fact.read(), "sr_number") == ["A", "B", "Z"]
+
+
+def test_a_warehouse_without_its_superseded_folders_has_nothing_to_merge_again(spark, folder, tmp_path):
+    fact = Warehouse(spark, folder).fact
+    fact.compact()
+    expired = fact.superseded_folders()
+
+    def superseded(parent, names):
+        return [name for name in names if f"{parent}/{name}" in expired]
+
+    pruned = shutil.copytree(folder, tmp_path / "pruned", ignore=superseded)
+    files = files_under(pruned)
+    Warehouse(spark, pruned).merge_pending()
+    assert len(files) < len(files_under(folder)) and files_under(pruned) == files
+
+
 def test_a_run_time_must_be_later_than_all_loads(spark, folder):
     with pytest.raises(ValueError, match="not after"):
         jobs.refresh_from_api(spark, source(spark, SERVED), folder, BUILT_AT)

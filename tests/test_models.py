@@ -8,6 +8,7 @@ from tests.support.rows import at, column, deliveries, frame
 from wardworks.inputs import read_raw
 from wardworks.models import lifecycle, wards
 from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
+from wardworks.models.fact import update_by_high_water_mark
 from wardworks.models.monthly_summary import MonthlySummary
 from wardworks.models.staging import current_requests, stage
 from wardworks.models.star import build_star
@@ -62,6 +63,16 @@ def test_facts_take_the_lowest_matching_key_and_the_map_in_force(spark):
     )
 
 
+def test_the_high_water_mark_skips_older_changes_and_a_repeated_run_changes_no_value(spark, tmp_path):
+    stored = {"last_modified_date": "2024-05-02", "sr_type": "Tree"}
+    update_by_high_water_mark(deliveries(spark, stored), MAPS, tmp_path, run=1)
+    later = [{"created_date": day, "sr_type": "Alley"} for day in ("2024-05-01", "2024-05-02", "2024-05-03", None)]
+    raw = deliveries(spark, stored, *later)
+    second, third = (update_by_high_water_mark(raw, MAPS, tmp_path, run) for run in (2, 3))
+    assert_same_rows(second.select("sr_number", SERVICE_TYPE.key), [("R0", 1), ("R2", 2), ("R3", 2)])
+    assert_same_rows(third.drop("written_by_run"), second.drop("written_by_run"))
+
+
 def test_attributes_as_reported_equal_those_read_through_the_keys(spark, awkward_dir):
     raw = read_raw(spark, awkward_dir)
     shown = ["sr_number", "sr_type", "community_area_id"]

@@ -183,7 +183,7 @@ class RecordingApi(MirroredApi):
 def test_paging_ends_at_the_first_short_page_and_loses_nothing(spark, tmp_path, new_records, waves):
     created = ["1", "2", None, *["3"] * new_records]
     api = RecordingApi(records(spark, [json.dumps({"sr_number": "R", "created_date": text}) for text in created]))
-    landed = land_after(ApiSource(api, "made-up-token", page_size=2), "2", Table(spark, tmp_path), "today")
+    landed = land_after(spark, ApiSource(api, "made-up-token", page_size=2), "2", tmp_path, "today")
     assert_same_rows(
         landed.select("record_id", "fetch_position", "page_offset"), [
             (n + 3, n + 1, n - n % 2) for n in range(new_records)

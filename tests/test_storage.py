@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.rows import files_under, frame
+from wardworks.storage import paths
 from wardworks.storage.catalog import publish_table
-from wardworks.storage.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from wardworks.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_space, shared_folder
 from wardworks.storage.tables import KeyedTable, Table
 
 SCHEMA = "key string, value int"
@@ -83,6 +84,14 @@ def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     assert first.parent == second.parent == Path(shared_folder(spark))
 
 
+def test_scratch_space_goes_with_its_block_and_takes_nothing_else_along(spark):
+    kept = materialize(spark.range(3))
+    with scratch_space(spark, "trial") as space:
+        assert materialize(kept, space).count() == 3
+    assert not paths.exists(spark, space)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

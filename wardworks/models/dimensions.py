@@ -11,6 +11,7 @@ from wardworks.models.staging import stage
 from wardworks.operators.frames import scalar
 from wardworks.operators.joins import PlaceholderLookup, join_null_safe
 from wardworks.operators.numbering import with_position
+from wardworks.storage.tables import Table
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,11 @@ class Dimension:
         """What gives each request the lowest key among the members that it matches."""
         return PlaceholderLookup(members, self.matched_on, self.key, self.key)
 
+    def extend(self, table: Table, raw: DataFrame, label: str = "") -> PlaceholderLookup:
+        """Append the deliveries' new members to the stored dimension, and return the lookup of all its keys."""
+        table.append(self.new_members(raw, table.read_if_exists()), label)
+        return self.key_lookup(table.read())
+
     def as_reported(self, requests: DataFrame, raw: DataFrame) -> DataFrame:
         """Show the leading attribute as a join to this dimension would, without building the dimension.
 

@@ -1,16 +1,22 @@
 """The request fact: one row per request, with its dimension keys and resolution time."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardworks.functions.dates import HOURS_PER_DAY, date_key
 from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
-from wardworks.models.staging import change_time, resolution_hours, staged_value
+from wardworks.models.staging import change_time, current_requests, resolution_hours, staged_value
 from wardworks.models.wards import WardMap, with_ward_map
+from wardworks.operators.frames import run_together
 from wardworks.operators.joins import PlaceholderLookup
 from wardworks.operators.merge import since_high_water_mark
+from wardworks.schemas import REQUEST_KEY
+from wardworks.storage.buckets import BucketedTable
+from wardworks.storage.scratch import materialize
+from wardworks.storage.tables import Table
 
 # The fact's columns, in published order.
 FACT_COLUMNS = (
@@ -66,11 +72,19 @@ def build_fact(
     return keyed.withColumns(derived).select(*FACT_COLUMNS, *also)
 
 
-def deliveries_changed_since(fact: DataFrame | None, raw: DataFrame) -> DataFrame:
-    """The raw deliveries that changed at or after the last change that the fact knows.
+def update_by_high_water_mark(raw: DataFrame, maps: Sequence[WardMap], folder: str, run: int) -> DataFrame:
+    """Upsert into the fact under `folder` all that changed at or after its last known change, and return it.
 
-    This needs no record of which deliveries are new, but misses those that back-fill older changes. The
-    refresh jobs merge each batch by its own keys instead.
+    The first run takes everything. Rows carry the `run` that wrote them as `written_by_run`. This needs no
+    record of which deliveries are new, but misses those that back-fill older changes; the warehouse's jobs
+    merge each batch by its own keys instead.
     """
-    raw_change_time = F.coalesce(staged_value("last_modified_date"), staged_value("created_date"))
-    return since_high_water_mark(raw, raw_change_time, fact, change_time())
+    spark = raw.sparkSession
+    fact = BucketedTable(spark, f"{folder}/fct_requests", [REQUEST_KEY])
+    if fact.exists():
+        raw_change_time = F.coalesce(staged_value("last_modified_date"), staged_value("created_date"))
+        raw = materialize(since_high_water_mark(raw, raw_change_time, fact.read(), change_time()))
+    extensions = (partial(each.extend, Table(spark, f"{folder}/{each.name}"), raw) for each in (SERVICE_TYPE, LOCATION))
+    rows = build_fact(current_requests(raw, FACT_INPUTS), *run_together(spark, *extensions), maps)
+    fact.upsert(rows.withColumn("written_by_run", F.lit(run)))
+    return fact.read()

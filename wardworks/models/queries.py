@@ -1,21 +1,16 @@
 """Each model built from a data folder. Tables are written to scratch space and read back."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardworks.inputs import FIRST_RUN_END, read_later_editions, read_maps, read_raw, read_star, split_loads
 from wardworks.models import lifecycle, staging, wards
-from wardworks.models.dimensions import LOCATION, SERVICE_TYPE, Dimension
-from wardworks.models.fact import build_fact, deliveries_changed_since
+from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
+from wardworks.models.fact import update_by_high_water_mark
 from wardworks.models.monthly_summary import MonthlySummary
-from wardworks.models.star import build_star
 from wardworks.operators.frames import run_together, spread
-from wardworks.operators.joins import PlaceholderLookup
-from wardworks.schemas import REQUEST_KEY
 from wardworks.storage.catalog import publish_table, publish_views
-from wardworks.storage.scratch import checkpoint, materialize, scratch_folder
+from wardworks.storage.scratch import checkpoint, scratch_folder
 from wardworks.storage.tables import KeyedTable, Table, store
 
 
@@ -105,22 +100,9 @@ def fct_requests_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact built from the early loads, then updated with all that changed since its high-water mark."""
     raw, maps = read_raw(spark, data_dir), read_maps(spark, data_dir)
     early, _ = split_loads(raw, FIRST_RUN_END)
-    star = build_star(early, maps)
-    fact = KeyedTable(spark, scratch_folder(spark, "fct_requests"), [REQUEST_KEY])
-    fact.upsert(star.fact.withColumn("written_by_run", F.lit(1)))
-
-    changed = materialize(deliveries_changed_since(fact.read(), raw))
-
-    def extended_keys(dimension: Dimension, members: DataFrame) -> PlaceholderLookup:
-        return dimension.key_lookup(members.unionByName(dimension.new_members(changed, members)))
-
-    keys = run_together(
-        spark,
-        partial(extended_keys, SERVICE_TYPE, star.service_types),
-        partial(extended_keys, LOCATION, star.locations),
-    )
-    fact.upsert(build_fact(staging.current_requests(changed), *keys, maps).withColumn("written_by_run", F.lit(2)))
-    return fact.read().select(
+    folder = scratch_folder(spark, "fct_requests")
+    update_by_high_water_mark(early, maps, folder, run=1)
+    return update_by_high_water_mark(raw, maps, folder, run=2).select(
         "sr_number",
         "status",
         "ward_map_key",

@@ -23,7 +23,6 @@ from wardworks.sources.alignment import align_to_raw
 from wardworks.sources.api import ApiSource, land_after
 from wardworks.sources.cursors import read_cursor, store_cursor
 from wardworks.sources.uploads import land_files, name_files
-from wardworks.storage.tables import Table
 
 _log = logging.getLogger(__name__)
 
@@ -87,24 +86,24 @@ def _log_step(step: Step) -> None:
 def build_warehouse(raw: DataFrame, maps: Sequence[WardMap], folder: str, run_time: datetime) -> RunResult:
     """Build, check and publish the warehouse from an existing raw table.
 
-    Failed checks are reported and remove nothing. Deliveries that the warehouse already holds, by
-    `delivery_id`, are not added again, so a second build from the same table changes no row.
+    Failed checks are reported and remove nothing. A later build adds only the deliveries whose `delivery_id`
+    is new, so one from the same table changes no row.
     """
     warehouse, load = Warehouse(raw.sparkSession, folder), Load(run_time, "build")
     warehouse.require_next(load)
     deliveries = align_to_raw(raw, keep=["delivery_id", "loaded_at"])
-    stored = warehouse.raw.read_if_exists()
-    unseen = deliveries if stored is None else deliveries.join(stored, "delivery_id", "left_anti")
-    warehouse.set_ward_maps(maps)
-    warehouse.merge_pending()
-    rows, *_ = run_together(
-        warehouse.spark,
-        deliveries.count,
-        partial(warehouse.raw.append, unseen, load.label),
-        partial(warehouse.merge, deliveries, load),
-    )
-    passed = warehouse.check_and_publish()
-    return RunResult(Outcome.LOADED, rows, passed)
+    if not warehouse.raw.exists():
+        warehouse.set_ward_maps(maps)
+        copy, merge = partial(warehouse.raw.append, deliveries, load.label), partial(warehouse.merge, deliveries, load)
+        run_together(warehouse.spark, copy, merge)
+    elif set(maps) != set(warehouse.ward_maps()):
+        raise ValueError("The warehouse has other ward maps; change them with apply_ward_maps first")
+    else:
+        unseen = deliveries.join(warehouse.raw.read(), "delivery_id", "left_anti")
+        if not unseen.isEmpty():
+            warehouse.raw.append(unseen, load.label)
+        warehouse.merge_pending()
+    return RunResult(Outcome.LOADED, *run_together(warehouse.spark, deliveries.count, warehouse.check_and_publish))
 
 
 def refresh_from_api(
@@ -112,12 +111,16 @@ def refresh_from_api(
 ) -> RunResult:
     """The daily job: fetch the records after the stored cursor, validate them, load them and run the checks.
 
-    The cursor is stored last, so it never moves past records that the warehouse lacks.
+    The cursor is stored last, so it never moves past records that the warehouse lacks. A retry whose batch
+    has already reached the raw table goes on with that batch and does not ask the API again.
     """
     warehouse, load = Warehouse(spark, folder), Load(run_time, f"api-{_fingerprint(source.dataset)}")
     warehouse.require_next(load)
     cursor = read_cursor(warehouse.cursors.read_if_exists(), source.dataset, source.default_cursor)
-    batch = land_after(source, cursor, Table(spark, f"{warehouse.landing}/api_batches"), load.label)
+    if load in warehouse.loads():
+        batch = warehouse.raw.read_labelled(load.label)
+    else:
+        batch = land_after(spark, source, cursor, warehouse.landing, load.label)
     verdict = gate.inspect(batch)
     if verdict.outcome != gate.OK:
         outcome = Outcome.SKIPPED if verdict.outcome == gate.EMPTY else Outcome.REFUSED

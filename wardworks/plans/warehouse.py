@@ -16,23 +16,23 @@ from wardworks.functions.dates import clock_time
 from wardworks.functions.logic import holds
 from wardworks.models import lifecycle, wards
 from wardworks.models.calendar import build_calendar
-from wardworks.models.dimensions import LOCATION, SERVICE_TYPE, Dimension
+from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
 from wardworks.models.fact import FACT_COLUMNS, FACT_INPUTS, build_fact
 from wardworks.models.staging import LOAD_ORDER, current_requests, recency_key, stage
 from wardworks.models.star import Star
 from wardworks.operators.frames import literal_rows, run_together
-from wardworks.operators.joins import PlaceholderLookup, restrict_to_keys
+from wardworks.operators.joins import restrict_to_keys
 from wardworks.operators.numbering import with_ascending_id
 from wardworks.quality import checks, suite
 from wardworks.schemas import RAW_SCHEMA, REQUEST_KEY, WARD_MAP_SCHEMA
 from wardworks.session import tune
 from wardworks.storage.buckets import BucketedTable
 from wardworks.storage.catalog import publish_views
-from wardworks.storage.scratch import materialize
+from wardworks.storage.scratch import materialize, scratch_space
 from wardworks.storage.tables import KeyedTable, Table, time_label
 
-# Kept on every stored fact row: the delivery that it came from, when the request was first loaded, and the
-# ward that it named, to place it again when the maps change.
+# Kept on every stored fact row: the delivery that it came from, the load time of the delivery that inserted it,
+# and the ward that it names, to place it again when the maps change.
 LINEAGE_COLUMNS = (*LOAD_ORDER, "first_loaded_at", "ward_id")
 
 _MERGED_COLUMNS = FACT_INPUTS | frozenset(lifecycle.RECORDED_COLUMNS)
@@ -78,6 +78,7 @@ class Warehouse:
         self.ward_history = KeyedTable(spark, f"{self.folder}/snp_dim_ward", wards.WARD_HISTORY_KEY)
         self.request_history = BucketedTable(spark, f"{self.folder}/snp_service_requests", lifecycle.HISTORY_KEY)
         self.fact = BucketedTable(spark, f"{self.folder}/fct_requests", [REQUEST_KEY])
+        self.merged_loads = Table(spark, f"{self.folder}/merged_loads")
         self.quality_report = Table(spark, f"{self.folder}/quality_report")
 
     def star(self) -> Star:
@@ -142,27 +143,30 @@ class Warehouse:
         What is shuffled and written grows with the deliveries. Of the stored tables, only the columns needed
         to find the affected rows are scanned.
         """
-        if load.label in self._merged_labels():
+        if load.label in self.merged_loads.labels():
             return
         maps = self.ward_maps()
-        changed, service_type_keys, location_keys, *_ = run_together(
-            self.spark,
-            partial(self._superseding_requests, deliveries),
-            partial(self._extend, SERVICE_TYPE, self.service_types, deliveries, load),
-            partial(self._extend, LOCATION, self.locations, deliveries, load),
-            partial(self._snapshot_wards, deliveries, maps, load),
-            self._ensure_calendar,
-        )
-        fact_rows = build_fact(changed, service_type_keys, location_keys, maps, also=LINEAGE_COLUMNS)
-        run_together(
-            self.spark,
-            partial(self._snapshot_requests, changed, load),
-            partial(self.fact.upsert, fact_rows, load.label),
-        )
+        with scratch_space(self.spark, "merge") as space:
+            changed, service_type_keys, location_keys, *_ = run_together(
+                self.spark,
+                partial(self._superseding_requests, deliveries, space),
+                partial(SERVICE_TYPE.extend, self.service_types, deliveries, load.label),
+                partial(LOCATION.extend, self.locations, deliveries, load.label),
+                partial(self._snapshot_wards, deliveries, maps, load),
+                self._ensure_calendar,
+            )
+            fact_rows = build_fact(changed, service_type_keys, location_keys, maps, also=LINEAGE_COLUMNS)
+            run_together(
+                self.spark,
+                partial(self._snapshot_requests, changed, load),
+                partial(self.fact.upsert, fact_rows, load.label),
+            )
+        entry = literal_rows(self.spark, [(load.run_time, load.source)], "run_time timestamp_ntz, source string")
+        self.merged_loads.append(entry, load.label)
 
     def merge_pending(self) -> None:
         """Merge every load that is in the raw table but not yet in fact and history, oldest first."""
-        merged = self._merged_labels()
+        merged = set(self.merged_loads.labels())
         for load in self.loads():
             if load.label not in merged:
                 self.merge(self.raw.read_labelled(load.label), load)
@@ -188,9 +192,6 @@ class Warehouse:
         )
         return not checks.has_errors(self.quality_report.read())
 
-    def _merged_labels(self) -> set[str]:
-        return set(self.request_history.labels()) & set(self.fact.labels())
-
     def _last_delivery_id(self, load: Load) -> int:
         if not self.raw.exists():
             return 0
@@ -199,23 +200,17 @@ class Warehouse:
             raise ValueError(f"The run time {load.run_time} is not after the last delivery's, {last_time}")
         return last_id or 0
 
-    def _superseding_requests(self, deliveries: DataFrame) -> DataFrame:
+    def _superseding_requests(self, deliveries: DataFrame, space: str) -> DataFrame:
         """The newest delivery of each request, unless the fact holds a newer one."""
-        arrived = materialize(current_requests(deliveries, _MERGED_COLUMNS))
+        arrived = materialize(current_requests(deliveries, _MERGED_COLUMNS), space)
         if not self.fact.exists():
             return arrived.withColumn("first_loaded_at", F.col("loaded_at"))
         stored = restrict_to_keys(self.fact.read(), arrived, [REQUEST_KEY])
         known = stored.select(REQUEST_KEY, recency_key().alias("known"), "first_loaded_at")
         # A delivery equal to the stored one stays, so a retry sees the same rows as the attempt before it.
         superseding = arrived.join(known, REQUEST_KEY, "left").where(~holds(recency_key() < F.col("known")))
-        return materialize(
-            superseding.drop("known").withColumn("first_loaded_at", F.coalesce("first_loaded_at", "loaded_at"))
-        )
-
-    @staticmethod
-    def _extend(dimension: Dimension, table: Table, deliveries: DataFrame, load: Load) -> PlaceholderLookup:
-        table.append(dimension.new_members(deliveries, table.read_if_exists()), load.label)
-        return dimension.key_lookup(table.read())
+        first_load = F.coalesce("first_loaded_at", "loaded_at")
+        return materialize(superseding.drop("known").withColumn("first_loaded_at", first_load), space)
 
     def _ensure_calendar(self) -> None:
         if not self.calendar.exists():

@@ -17,7 +17,7 @@ from wardworks.schemas import REQUEST_KEY
 from wardworks.sources.cursors import DATASET, DEFAULT_CURSOR
 from wardworks.sources.json_records import valid_records
 from wardworks.storage.scratch import checkpoint
-from wardworks.storage.tables import Table
+from wardworks.storage.tables import land
 
 _WAVE_GROWTH = 8
 _MAX_WAVE_PAGES = 4096
@@ -115,14 +115,7 @@ def fetch_after(spark: SparkSession, source: ApiSource, cursor: str) -> tuple[Da
         numbers = range(numbers.stop, numbers.stop + min(len(numbers) * _WAVE_GROWTH, _MAX_WAVE_PAGES))
 
 
-def land_after(source: ApiSource, cursor: str, landing: Table, label: str) -> DataFrame:
-    """Fetch the records after the cursor into the landing table, and read them back.
-
-    A batch that is already landed under the label is not fetched again. An empty one lands nothing.
-    """
-    if label not in landing.labels():
-        records, count = fetch_after(landing.spark, source, cursor)
-        if count == 0:
-            return records
-        landing.append(records, label)
-    return landing.read_labelled(label)
+def land_after(spark: SparkSession, source: ApiSource, cursor: str, landing: str, label: str) -> DataFrame:
+    """Fetch the records after the cursor into the landing folder and read them back. If none, nothing lands."""
+    records, count = fetch_after(spark, source, cursor)
+    return land(records, f"{landing}/api_batches", label) if count else records

@@ -25,7 +25,7 @@ def source_paged_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records after the stored cursor, each with its place among the fetched pages."""
     source = mirrored_source(spark, data_dir)
     cursor = read_cursor(read_table(spark, data_dir, "watermark_control"), source.dataset)
-    landed = land_after(source, cursor, Table(spark, scratch_folder(spark, "landing")), time_label(RUN_TIME))
+    landed = land_after(spark, source, cursor, scratch_folder(spark, "landing"), time_label(RUN_TIME))
     return landed.select("record_id", "fetch_position", "page_offset", "sr_number", "created_date", "status")
 
 

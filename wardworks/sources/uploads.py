@@ -7,13 +7,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardworks.functions.logic import present
 from wardworks.operators.frames import literal_rows, run_together, union_all
 from wardworks.quality import gate
 from wardworks.sources.alignment import read_parquet_by_name
 from wardworks.sources.csv_exports import ParsedExports, parse_exports, read_lines
 from wardworks.storage import paths
-from wardworks.storage.scratch import materialize
-from wardworks.storage.tables import Table
+from wardworks.storage.scratch import materialize, scratch_space
+from wardworks.storage.tables import land
 
 _log = logging.getLogger(__name__)
 
@@ -44,34 +45,31 @@ def file_format(path: str) -> str:
 
 def land_accepted(exports: ParsedExports, landing: str, label: str) -> DataFrame:
     """Land the usable lines as Parquet, report their number and the undeclared columns, and read them back."""
-    spark = exports.lines.sparkSession
-    rows, undeclared = Table(spark, f"{landing}/csv_rows"), Table(spark, f"{landing}/csv_undeclared_columns")
-    run_together(
-        spark,
-        lambda: rows.append(exports.accepted(), label),
-        lambda: undeclared.append(exports.undeclared_columns(), label),
+    report = f"{landing}/csv_undeclared_columns"
+    landed, _ = run_together(
+        exports.lines.sparkSession,
+        lambda: land(exports.accepted(), f"{landing}/csv_rows", label),
+        lambda: land(exports.undeclared_columns(), report, label),
     )
-    landed = rows.read_labelled(label)
-    _log.info("Landed %d CSV rows; undeclared columns are listed in %s", landed.count(), undeclared.path)
+    _log.info("Landed %d CSV rows; undeclared columns are named in %s", landed.count(), report)
     return landed
 
 
 def quarantine_rejected(exports: ParsedExports, landing: str, label: str) -> DataFrame:
     """Keep the skipped lines with their reasons, and read them back."""
-    quarantine = Table(exports.lines.sparkSession, f"{landing}/csv_quarantine")
-    quarantine.append(exports.rejected(), label)
-    return quarantine.read_labelled(label)
+    return land(exports.rejected(), f"{landing}/csv_quarantine", label)
 
 
 def _convert_exports(spark: SparkSession, files: Mapping[str, str], landing: str, label: str) -> DataFrame:
     exports = parse_exports(read_lines(spark, files))
-    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    exports = replace(exports, lines=materialize(exports.lines.withColumn("line_text", text_if_rejected)))
-    landed, _ = run_together(
-        spark,
-        lambda: land_accepted(exports, landing, label),
-        lambda: quarantine_rejected(exports, landing, label),
-    )
+    judged = exports.lines.withColumn("line_text", F.when(present("reason"), F.col("line_text")))
+    with scratch_space(spark, "lines") as space:
+        exports = replace(exports, lines=materialize(judged, space))
+        landed, _ = run_together(
+            spark,
+            lambda: land_accepted(exports, landing, label),
+            lambda: quarantine_rejected(exports, landing, label),
+        )
     return landed.withColumnRenamed("file_name", "source_name")
 
 

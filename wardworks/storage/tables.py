@@ -184,3 +184,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
+
+
+def land(rows: DataFrame, path: str, label: str) -> DataFrame:
+    """Append a batch to the table at `path` and read the batch back. A label that is taken gets a number."""
+    table = Table(rows.sparkSession, path)
+    taken = table.labels()
+    label = f"{label}-{len(taken) + 1}" if label in taken else label
+    table.append(rows, label)
+    return table.read_labelled(label)
