@@ -56,7 +56,7 @@ def test_percentiles_interpolate_like_numpy(spark, rng):
     assert_same_rows(result, expected)
 
 
-def test_predecessors_are_found_within_and_across_hours(cluster, rng):
+def test_predecessors_are_found_within_and_across_slices(cluster, rng):
     rows = [(rng.choice(["hot"] * 8 + ["cold", None]), some_time(rng), row_id) for row_id in range(600)]
     previous, expected = {}, []
     for key, time, row_id in sorted(rows, key=lambda row: row[1:]):
@@ -85,6 +85,18 @@ def test_the_next_row_after_a_moment_is_never_the_row_itself(cluster, rng):
     assert_same_rows(sequences.first_other_after(given, ["key"], "time", "id", "moment"), expected)
 
 
+def test_a_group_with_one_time_is_spread_and_slices_without_events_are_bridged(cluster):
+    opened, closed, later = at("2024-01-01"), at("2024-01-02"), at("2024-01-03")
+    rows = [(0, opened, row_id, closed) for row_id in range(2000)] + [(0, later, 2000, closed), (0, later, 2001, None)]
+    given = frame(cluster, rows, "key int, time timestamp_ntz, id int, moment timestamp_ntz")
+    linked = sequences.with_predecessor(given, ["key"], "time", "id", "before")
+    assert_same_rows(linked.select("id", "before.id"), [(0, None), *((n + 1, n) for n in range(2001))])
+    followed = sequences.first_other_after(given, ["key"], "time", "id", "moment")
+    assert_same_rows(followed.groupBy("next_id").count(), [(2000, 2000), (2001, 1)])
+    for result in (linked, followed):
+        assert len({row.task for row in result.withColumn("task", F.spark_partition_id()).collect()}) > 2
+
+
 def test_the_nearest_site_is_exact_in_and_around_crowded_cells(cluster, rng):
     def scatter(count, centre, spread):
         return [tuple(float(round(rng.gauss(centre, spread))) for _ in "xy") for _ in range(count)]

@@ -2,7 +2,7 @@
 
 A request is a repeat if the one just before it, of the same type and at exactly the same address, was created
 at most `REPEAT_DAYS` calendar days earlier. Some types are all logged at one central address, so nothing here
-sorts an address's requests in one task: they are counted per day first, or ordered hour by hour.
+sorts an address's requests in one task: they are counted per day first, or ordered in slices.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -10,7 +10,8 @@ WITH RECURSIVE links AS (
 )
 SELECT
     start AS sr_number,
-    CASE WHEN parent IS NULL THEN 'resolved' WHEN list_contains(path, parent) THEN 'cycle' ELSE 'dangling' END AS outcome,
+    CASE WHEN parent IS NULL THEN 'resolved' WHEN list_contains(path, parent) THEN 'cycle' ELSE 'dangling' END
+        AS outcome,
     if(outcome = 'cycle', NULL, path[-1]) AS root_sr_number,
     if(outcome = 'cycle', NULL, len(path) - 1) AS depth
 FROM walks

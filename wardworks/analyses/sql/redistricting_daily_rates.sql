@@ -1,6 +1,7 @@
 -- Each ward's demand in the 365 days before and after the new map.
 WITH timed AS (
-    SELECT ward_id, created_date, (SELECT effective_from FROM ward_map_versions WHERE map_version = '2023_MAP') AS change
+    SELECT ward_id, created_date,
+        (SELECT effective_from FROM ward_map_versions WHERE map_version = '2023_MAP') AS change
     FROM ${latest_requests}
     WHERE ward_id IS NOT NULL
 ), counts AS (

@@ -10,5 +10,6 @@ WITH early AS (
     SELECT members.*, if(first_members.attributes IS NULL, 2, 1) AS added_by_run
     FROM members LEFT JOIN first_members ON members.attributes IS NOT DISTINCT FROM first_members.attributes
 )
-SELECT row_number() OVER (ORDER BY added_by_run, dated.location_key) AS location_key, * EXCLUDE (location_key, attributes)
+SELECT row_number() OVER (ORDER BY added_by_run, dated.location_key) AS location_key,
+    * EXCLUDE (location_key, attributes)
 FROM dated

@@ -6,7 +6,8 @@ WITH trimmed AS (
     SELECT
         delivery_id, loaded_at, location, street_address,
         nullif(COLUMNS('sr_number$|^zip_code|^electric|^police|^precinct|^sanitation'), ''),
-        upper(COLUMNS('^sr_type|^sr_short|^status|^origin|department$|^street_(number|direction|name|type)|^city|^state')),
+        upper(COLUMNS('^sr_type|^sr_short_code|^status|^origin|department$')),
+        upper(COLUMNS('^street_(number|direction|name|type)|^city|^state')),
         try_cast(regexp_extract(
             regexp_replace(COLUMNS('_date$'), '^0000', ''),
             '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?$'

@@ -12,6 +12,11 @@ from wardworks.storage.scratch import checkpoint
 _ROW_BITS = 33
 
 
+def row_in_partition(increasing_id: Column) -> Column:
+    """The place within its partition, from 0, of the row that got this `monotonically_increasing_id`."""
+    return increasing_id.bitwiseAND((1 << _ROW_BITS) - 1)
+
+
 def with_ascending_id(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Add unique ids above `after` that rise with `order`. They have gaps, and are fixed only once written."""
     return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + F.lit(after + 1))
@@ -28,8 +33,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, aft
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     first_positions = F.from_json(F.lit(str(list(starts))), "array<bigint>")
-    within_partition = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
-    return ordered.withColumn(name, F.get(first_positions, partition) + within_partition)
+    return ordered.withColumn(name, F.get(first_positions, partition) + row_in_partition(F.col(name)))
 
 
 def ranked_report(report: DataFrame, order: Column) -> DataFrame:

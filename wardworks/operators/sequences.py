@@ -1,79 +1,79 @@
 """Order-dependent operators for groups that may be far too large for one task.
 
-A plain window sorts each group in a single task. These operators cut a group into clock hours, work within the
-hours in parallel, and let only a row or two per hour meet in a window over the whole group.
+A plain window sorts each group in a single task. Here the rows are first cut into slices: ranges of their full
+sort order, which are equally large even if a third of all rows share group and time. Each slice gets copies of
+the row or two that it needs from beyond its edge, and the window then runs per group and slice.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardworks.functions.dates import hour_number
 from wardworks.functions.logic import holds, present
+from wardworks.operators.dedup import top_per_key
+from wardworks.operators.numbering import row_in_partition
+from wardworks.storage.scratch import checkpoint
 
 
 def with_predecessor(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, name: str) -> DataFrame:
     """Add the struct of `time` and `row_id` of the row just before in its group; null for the first."""
-    identity = F.struct(time, row_id)
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(time, row_id)
-    local = rows.withColumn("_hour", hour_number(F.col(time))).withColumns(
-        {name: F.lag(identity).over(in_hour), "_is_last": F.lead(time).over(in_hour).isNull()}
+    order = [*keys, time, row_id]
+    last_first = rows.repartitionByRange(*order).sortWithinPartitions(*map(F.desc, order))
+    sliced = last_first.withColumns({"_home": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    # Ranges end at sampled rows, so no empty slice comes between a last row and the slice that needs it.
+    is_last = row_in_partition(F.col("_place")) == 0
+    slices = F.sequence("_home", F.col("_home") + is_last.cast("int"))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, row_id)
+    return (
+        sliced.withColumn("_slice", F.explode(slices))
+        .withColumn(name, F.lag(F.struct(time, row_id)).over(in_slice))
+        .where("_slice = _home")
+        .select(*rows.columns, name)
     )
-    # The first and last rows of all hours form one partition, in which each first follows the last before it.
-    hour_if_inner = F.when(present(name) & ~F.col("_is_last"), F.col("_hour"))
-    across_hours = Window.partitionBy(*keys, hour_if_inner).orderBy(time, row_id)
-    return local.withColumn(name, F.coalesce(name, F.lag(identity).over(across_hours))).drop("_hour", "_is_last")
 
 
 def first_other_after(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, moment: str) -> DataFrame:
     """For each row with a `moment`, the first other row of its group whose `time` is strictly later.
 
-    Returns the keys, `row_id`, `moment`, `next_id` and `next_time`. Equal times go to the least id. Keys must
-    not be null.
+    Returns the keys, `row_id`, `moment`, `next_id` and `next_time`. Equal times go to the least id.
     """
-    both_roles = F.array(
+    # A row takes part twice in one timeline: as an event at its time, and as a question at its moment.
+    roles = F.array(
         F.struct(F.col(time).alias("_at"), F.lit(False).alias("_asks")),
         F.struct(F.col(moment).alias("_at"), F.lit(True).alias("_asks")),
     )
-    marks = rows.select(*keys, row_id, F.inline(both_roles)).where(present("_at"))
-    event = F.when(~F.col("_asks"), F.struct(F.col(row_id).alias("next_id"), F.col("_at").alias("next_time")))
-
-    # Known not to be null, the hour draws no extra filter from the join below, so both sides share one shuffle.
-    hour = F.coalesce(hour_number(F.col("_at")), F.lit(0))
-
-    # A row may find itself first, so the runner-up is carried along everywhere.
-    backwards = Window.partitionBy(*keys, "_hour").orderBy(*map(F.desc, ["_at", "_asks", row_id]))
-    in_hour = (
-        marks.withColumns({"_hour": hour, "_own": event})
-        .withColumn("_first", _most_recent(F.col("_own"), backwards))
-        .withColumn("_second", _most_recent(F.when(present("_own"), F.col("_first")), backwards))
-    )
-    hours_backwards = Window.partitionBy(*keys).orderBy(F.desc("_hour"))
-    after_hour = (
-        in_hour.withColumn("_is_earliest", F.lead("_at").over(backwards).isNull())
-        .where("_is_earliest")
-        .select(
-            *keys,
-            "_hour",
-            F.coalesce("_own", "_first").alias("_head"),
-            F.when(present("_own"), F.col("_first")).otherwise(F.col("_second")).alias("_runner_up"),
-        )
-        .withColumn("_third", _most_recent(F.col("_head"), hours_backwards))
-        .withColumn(
-            "_fourth", _most_recent(F.when(present("_head"), F.coalesce("_runner_up", "_third")), hours_backwards)
-        )
-    )
-    candidates = map(F.col, ["_first", "_second", "_third", "_fourth"])
-    answer = F.coalesce(*(F.when(candidate["next_id"] != F.col(row_id), candidate) for candidate in candidates))
+    timeline = ["_at", "_asks", row_id]
+    marks = rows.select(*keys, row_id, F.inline(roles)).where(present("_at"))
+    sliced = checkpoint(marks.repartitionByRange(*keys, *timeline).withColumn("_slice", F.spark_partition_id()))
+
+    backwards = Window.partitionBy(*keys, "_slice").orderBy(*map(F.desc, timeline))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+
+    def of_next_event(value: Column) -> Column:
+        return F.last(F.when(~F.col("_asks"), value), ignorenulls=True).over(later)
+
+    # A row may find itself first, and then takes the event after that.
+    first = F.col("_next")
+    answer = F.when(first["next_id"] == F.col(row_id), of_next_event(first)).otherwise(first)
     return (
-        in_hour.where("_asks")
-        .join(after_hour, [*keys, "_hour"])
+        sliced.unionByName(_next_two_per_slice(sliced.where("NOT _asks"), [*keys, *timeline]))
+        .withColumn("_next", of_next_event(F.struct(F.col(row_id).alias("next_id"), F.col("_at").alias("next_time"))))
         .withColumn("_next", answer)
+        .where("_asks")
         .select(*keys, row_id, F.col("_at").alias(moment), "_next.*")
     )
 
 
+def _next_two_per_slice(events: DataFrame, order: Sequence[str]) -> DataFrame:
+    """For every slice, copies of the first two events beyond it."""
+    heads = top_per_key(events, ["_slice"], [F.asc(name) for name in order], 2, "_rank").drop("_rank")
+    # This window has no partitions, but holds only two rows per slice.
+    served_from = F.lag("_slice", 2, 0).over(Window.orderBy(*order))
+    serving = heads.withColumn("_from", served_from).where("_from < _slice")
+    return serving.withColumn("_slice", F.explode(F.sequence("_from", F.col("_slice") - 1))).drop("_from")
+
+
 def with_session_start(days: DataFrame, keys: Sequence[str], day: str, max_gap_days: int, name: str) -> DataFrame:
     """Add the first day of each row's session: a run of days that are at most `max_gap_days` apart.
 
@@ -82,7 +82,3 @@ def with_session_start(days: DataFrame, keys: Sequence[str], day: str, max_gap_d
     in_order = Window.partitionBy(*keys).orderBy(day)
     continues = holds(F.datediff(day, F.lag(day).over(in_order)) <= max_gap_days)
     return days.withColumn(name, F.max(F.when(~continues, F.col(day))).over(in_order))
-
-
-def _most_recent(value: Column, order: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -183,13 +183,11 @@ class Warehouse:
 
     def check_and_publish(self) -> bool:
         """Store the report of all declared checks and publish the models. True if no error-level check failed."""
-        models = self.models()
-        checked = {**models, suite.RAW: self.raw.read(), "dim_ward": models["dim_ward"].where("is_current")}
-        run_together(
-            self.spark,
-            lambda: self.quality_report.replace(checks.run_checks(checked, suite.WAREHOUSE_CHECKS)),
-            lambda: publish_views(models),
-        )
+        passed, _ = run_together(self.spark, self._check, self.publish)
+        return passed
+
+    def _check(self) -> bool:
+        self.quality_report.replace(suite.check_warehouse(self.raw.read(), self.star()))
         return not checks.has_errors(self.quality_report.read())
 
     def _last_delivery_id(self, load: Load) -> int:

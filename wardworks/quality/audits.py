@@ -114,7 +114,7 @@ def load_freshness(raw: DataFrame) -> DataFrame:
 def map_coverage(requests: DataFrame, maps: Sequence[WardMap]) -> DataFrame:
     """Per creation year, how many requests have a ward map and why the others have none or several."""
     created = F.col("created_date")
-    matches = sum((ward_map.holds(created).cast("int") for ward_map in maps), F.lit(0))
+    matches = F.size(F.array_remove(F.array(F.lit(False), *(ward_map.holds(created) for ward_map in maps)), False))
     first_start = clock_time(min((ward_map.effective_from for ward_map in maps), default=None))
     coverage = (
         F.when(created.isNull(), "no_date")

@@ -30,9 +30,8 @@ _log = logging.getLogger(__name__)
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's declared checks on the raw, staged, fact and dimension tables."""
-    raw = read_raw(spark, data_dir)
-    tables = {suite.RAW: raw, suite.STAGED: stage(raw, suite.CHECKED_COLUMNS), **read_star(spark, data_dir).tables()}
-    report = store(checks.run_checks(tables, suite.WAREHOUSE_CHECKS), scratch_folder(spark, "quality_report"))
+    results = suite.check_warehouse(read_raw(spark, data_dir), read_star(spark, data_dir))
+    report = store(results, scratch_folder(spark, "quality_report"))
     if checks.has_errors(report):
         _log.warning("Checks of error severity failed; they have the outcome 'error' in the report")
     return report

@@ -3,7 +3,8 @@ WITH staged AS (
     FROM ${stg_requests}
 ), raw_values AS (
     UNPIVOT (
-        SELECT delivery_id, COLUMNS('_date$|^created_(hour|day|month)|^duplicate|_record$|^ward|_area$|coordinate$|itude$')
+        SELECT delivery_id,
+            COLUMNS('_date$|^created_(hour|day|month)|^duplicate|_record$|^ward|_area$|coordinate$|itude$')
         FROM raw_requests
     ) ON COLUMNS(* EXCLUDE (delivery_id)) INTO NAME column_name VALUE raw_value
 ), parsed AS (

@@ -1,6 +1,10 @@
 """The checks that the warehouse declares."""
 
-from wardworks.quality.checks import ERROR, WARN, not_null, refers_to, satisfies, unique, within_bounds
+from pyspark.sql import DataFrame
+
+from wardworks.models.staging import stage
+from wardworks.models.star import Star
+from wardworks.quality.checks import ERROR, WARN, not_null, refers_to, run_checks, satisfies, unique, within_bounds
 
 RAW = "raw_requests"
 STAGED = "stg_requests"
@@ -55,3 +59,14 @@ FACT_REFERENCES = (
     refers_to(FACT, "closed_date_key", "dim_date", "date_key"),
     refers_to(FACT, "parent_sr_number", FACT, "sr_number"),
 )
+
+
+def check_warehouse(raw: DataFrame, star: Star) -> DataFrame:
+    """The report of `WAREHOUSE_CHECKS`. Ward keys need be unique only among current versions."""
+    tables = {
+        RAW: raw,
+        STAGED: stage(raw, CHECKED_COLUMNS),
+        **star.tables(),
+        "dim_ward": star.wards.where("is_current"),
+    }
+    return run_checks(tables, WAREHOUSE_CHECKS)

@@ -6,7 +6,8 @@ WITH split AS (
     FROM split AS line JOIN split AS header USING (file_name)
     WHERE header.is_header AND NOT line.is_header
 ), cell AS (
-    SELECT delivery_id, lower(trim(unnest(names))) AS name, unnest(cells) AS text, generate_subscripts(names, 1) AS place
+    SELECT delivery_id, lower(trim(unnest(names))) AS name, unnest(cells) AS text,
+        generate_subscripts(names, 1) AS place
     FROM body
     WHERE fits
 ), respelt AS (
@@ -31,7 +32,7 @@ WITH split AS (
 )
 SELECT
     file_name, line_no,
-    CASE WHEN line_text = '' THEN 'empty' WHEN fits IS NOT TRUE THEN 'shape' WHEN bad_column IS NOT NULL THEN 'value' END
-        AS reason,
+    CASE WHEN line_text = '' THEN 'empty' WHEN fits IS NOT TRUE THEN 'shape'
+        WHEN bad_column IS NOT NULL THEN 'value' END AS reason,
     bad_column, line_text, raw_requests.* EXCLUDE (delivery_id, loaded_at)
 FROM body LEFT JOIN raw_requests USING (delivery_id) LEFT JOIN faults USING (delivery_id)
