@@ -62,11 +62,10 @@ def with_standard_form(rows: DataFrame) -> DataFrame:
     """Add the `standard` spelling of `street_address`, and its `number`, `direction`, `name` and `kind`."""
     without_remark = F.regexp_replace("street_address", _REMARK, "")
     tidy = F.trim(F.regexp_replace(upper_by_letter(without_remark), _SEPARATORS, " "))
-    number, direction, name, kind = (
-        F.nullif(F.regexp_extract("tidy", _ADDRESS, group), F.lit("")) for group in range(1, 5)
-    )
+    pieces = F.split(F.regexp_replace("tidy", _ADDRESS, "$1\n$2\n$3\n$4"), "\n")
+    number, direction, name, kind = (F.nullif(F.get("pieces", index), F.lit("")) for index in range(4))
     parts = {
-        "number": number,
+        "number": F.when(name.isNotNull(), number),
         "direction": _abbreviated(direction, DIRECTIONS),
         "name": name,
         "kind": _abbreviated(kind, STREET_TYPES),
@@ -76,7 +75,8 @@ def with_standard_form(rows: DataFrame) -> DataFrame:
         .when(F.col("tidy") != "", F.col("tidy"))
         .otherwise(F.col("street_address"))
     )
-    return rows.withColumn("tidy", tidy).withColumns(parts).withColumn("standard", standard).drop("tidy")
+    split = rows.withColumn("tidy", tidy).withColumn("pieces", pieces)
+    return split.withColumns(parts).withColumn("standard", standard).drop("tidy", "pieces")
 
 
 def resolve_addresses(requests: DataFrame, cell_feet: int = 300) -> DataFrame:

@@ -97,9 +97,13 @@ def build_star(raw: DataFrame, maps: Sequence[WardMap]) -> Star:
         members = dimension.new_members(raw)
         return members, dimension.key_lookup(members)
 
-    (service_types, service_type_keys), (locations, location_keys) = run_together(
-        spark, partial(build, SERVICE_TYPE), partial(build, LOCATION)
+    (service_types, service_type_keys), (locations, location_keys), requests, wards, calendar = run_together(
+        spark,
+        partial(build, SERVICE_TYPE),
+        partial(build, LOCATION),
+        partial(current_requests, raw, FACT_INPUTS),
+        lambda: ward_dimension(ward_history_changes(None, delivered_wards(raw), [maps])),
+        partial(build_calendar, spark),
     )
-    fact = build_fact(current_requests(raw, FACT_INPUTS), service_type_keys, location_keys, maps)
-    wards = ward_dimension(ward_history_changes(None, delivered_wards(raw), [maps]))
-    return Star(fact, service_types, locations, wards, build_calendar(spark))
+    fact = build_fact(requests, service_type_keys, location_keys, maps)
+    return Star(fact, service_types, locations, wards, calendar)

@@ -93,15 +93,7 @@ class Warehouse:
 
     def models(self) -> dict[str, DataFrame]:
         """Every model under its published name."""
-        star = self.star()
-        return {
-            "ward_map_versions": self.maps.read(),
-            suite.STAGED: stage(self.raw.read()),
-            "snp_dim_ward": self.ward_history.read(),
-            "snp_service_requests": self.request_history.read(),
-            **star.tables(),
-            suite.FACT: star.fact.select(*FACT_COLUMNS),
-        }
+        return self._models(self.star())
 
     def publish(self) -> None:
         """Make every model a view of the session, for SQL."""
@@ -183,11 +175,22 @@ class Warehouse:
 
     def check_and_publish(self) -> bool:
         """Store the report of all declared checks and publish the models. True if no error-level check failed."""
-        passed, _ = run_together(self.spark, self._check, self.publish)
+        star = self.star()
+        passed, _ = run_together(self.spark, partial(self._check, star), lambda: publish_views(self._models(star)))
         return passed
 
-    def _check(self) -> bool:
-        self.quality_report.replace(suite.check_warehouse(self.raw.read(), self.star()))
+    def _models(self, star: Star) -> dict[str, DataFrame]:
+        return {
+            "ward_map_versions": self.maps.read(),
+            suite.STAGED: stage(self.raw.read()),
+            "snp_dim_ward": self.ward_history.read(),
+            "snp_service_requests": self.request_history.read(),
+            **star.tables(),
+            suite.FACT: star.fact.select(*FACT_COLUMNS),
+        }
+
+    def _check(self, star: Star) -> bool:
+        self.quality_report.replace(suite.check_warehouse(self.raw.read(), star))
         return not checks.has_errors(self.quality_report.read())
 
     def _last_delivery_id(self, load: Load) -> int:

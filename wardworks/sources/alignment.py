@@ -3,8 +3,7 @@
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from wardworks.operators.frames import union_all
@@ -14,10 +13,10 @@ from wardworks.storage import paths
 _log = logging.getLogger(__name__)
 
 
-def _as_text(value: Column, data_type: DataType) -> Column:
+def _as_text(column: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType | ArrayType | MapType):
-        return F.to_json(value, {"ignoreNullFields": "false"})
-    return value.cast("string")
+        return f"to_json({column}, map('ignoreNullFields', 'false'))"
+    return f"cast({column} AS STRING)"
 
 
 def align_to_raw(batch: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -34,12 +33,12 @@ def align_to_raw(batch: DataFrame, keep: Sequence[str] = (), strict: bool = Fals
         _log.warning("Dropping undeclared columns: %s", ", ".join(undeclared))
 
     by_position = [f"_{index}" for index in range(len(batch.columns))]
-    found: dict[str, Column] = {}
+    found: dict[str, str] = {}
     for position, field in zip(by_position, batch.schema, strict=True):
-        found.setdefault(field.name.lower(), _as_text(F.col(position), field.dataType))
-    kept = [F.col(by_position[batch.columns.index(name)]).alias(name) for name in keep]
-    declared = [found.get(name, F.lit(None).cast("string")).alias(name) for name in REQUEST_COLUMNS]
-    return batch.toDF(*by_position).select(*kept, *declared)
+        found.setdefault(field.name.lower(), _as_text(position, field.dataType))
+    kept = [f"{by_position[batch.columns.index(name)]} AS `{name}`" for name in keep]
+    declared = [f"{found.get(name, 'cast(NULL AS STRING)')} AS {name}" for name in REQUEST_COLUMNS]
+    return batch.toDF(*by_position).selectExpr(*kept, *declared)
 
 
 def read_parquet_by_name(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
