@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -151,6 +152,14 @@ def test_a_load_that_was_never_retried_is_finished_by_the_next_job(spark, folder
     assert column(Warehouse(spark, folder).fact.read(), "sr_number") == ["A", "B", "C", "Z"]
 
 
+def test_a_cursor_on_modification_time_fetches_changes_to_old_requests(spark, folder):
+    by_creation = source(spark, [STORED[1] | {"status": "Canceled", "last_modified_date": "2026-12-24"}])
+    assert jobs.refresh_from_api(spark, by_creation, folder, NEXT_DAY).outcome == Outcome.SKIPPED
+    result = jobs.refresh_from_api(spark, replace(by_creation, cursor_column="last_modified_date"), folder, NEXT_DAY)
+    assert result.cursor_after == "2026-12-24"
+    assert column(Warehouse(spark, folder).fact.read(), "status") == ["OPEN", "CANCELED"]
+
+
 def test_with_nothing_new_a_run_writes_no_file(spark, refreshed):
     files = files_under(refreshed)
     result = jobs.refresh_from_api(spark, source(spark, SERVED), refreshed, NEXT_DAY + timedelta(days=1))

@@ -178,6 +178,14 @@ def test_a_lookup_is_broadcast_only_below_the_measured_limit(spark, monkeypatch)
     assert "Broadcast" not in plan(100_000)
 
 
+def test_an_inner_star_join_drops_the_rows_that_a_left_one_keeps(cluster):
+    facts = frame(cluster, [(1, 1), (1, None), (9, 1)], "a int, b int")
+    lookups = {key: frame(cluster, [(1, key)], f"{key} int, {key}_name string") for key in "ab"}
+    joined = [joins.join_lookups(facts, lookups, how).drop("a", "b") for how in ("inner", "left")]
+    assert_same_rows(joined[0], [("a", "b")])
+    assert_same_rows(joined[1], [("a", "b"), ("a", None), (None, "b")])
+
+
 def test_a_missing_period_is_not_jumped(spark):
     rows = frame(spark, [("a", 2019, 1), ("a", 2021, 2), ("a", 2022, 3), ("b", 2020, 4)], "key string, year int, n int")
     compared = joins.with_prior_period(rows, ["key"], "year", before="n")

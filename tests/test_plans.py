@@ -42,7 +42,6 @@ def test_a_filter_on_load_time_reaches_the_scan(spark, sample_dir):
         analyses.repeat_complaints,
         analyses.redistricting_shift,
         analyses.window_repeat_flag,
-        analyses.recurrence_after_completion,
         analyses.slowest_areas,
         analyses.open_backlog_daily,
         analyses.volume_rollup,
@@ -56,8 +55,10 @@ def test_the_plan_has_one_scan_no_python_and_no_product(spark, sample_dir, query
     assert not re.search("Python|MapInArrow|Cartesian|NestedLoop", plan)
 
 
-def test_both_sides_of_the_as_of_join_share_one_shuffle(spark, sample_dir):
-    assert re.search(r"ReusedExchange .*_hour", final_plan(analyses.recurrence_after_completion(spark, sample_dir)))
+def test_follow_ups_are_found_in_slices_without_a_join_a_second_scan_or_python(spark, sample_dir):
+    plan = final_plan(analyses.recurrence_after_completion(spark, sample_dir))
+    assert re.search(r"Exchange hashpartitioning\(sr_type#\d+, street_address#\d+, _slice", plan)
+    assert not re.search("Join|FileScan|Python|MapInArrow|Cartesian", plan)
 
 
 def test_a_bucketed_table_is_not_shuffled_however_large_the_changes(spark, tmp_path, monkeypatch):

@@ -108,7 +108,7 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
             assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
     selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {query: pool.submit(compare, query) for query in selected}
     pool.shutdown(cancel_futures=True)
 

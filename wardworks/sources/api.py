@@ -51,7 +51,8 @@ class PagedApi(Protocol):
 class ApiSource:
     """A dataset of an API, and how to page through it.
 
-    A cursor on `created_date` never sees later changes to old requests; one on `last_modified_date` does.
+    A cursor on `created_date` never sees later changes to old requests; one on `last_modified_date` does. A
+    dataset has one stored cursor, so keep to the column once chosen.
     """
 
     api: PagedApi

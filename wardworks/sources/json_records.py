@@ -25,6 +25,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": _CORRUPT_MEMBER,
 }
 
+# The patterns never backtrack, so they take linear time and no stack on values of any length. Safe tokens are
+# strings, punctuation and integers; an inexact number has a fraction or an exponent, or is -0.
 STRING_CONTENT = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 _SPACE = r"[ \t\r\n]*+"
 _SAFE_TOKENS = rf'(?:"{STRING_CONTENT}"|(?>[^"\d-]+)|(?!-0)-?\d++(?![.eE]))*+'
