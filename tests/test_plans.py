@@ -57,8 +57,8 @@ def test_the_plan_has_one_scan_no_python_and_no_product(spark, sample_dir, query
 
 def test_follow_ups_are_found_in_slices_without_a_join_a_second_scan_or_python(spark, sample_dir):
     plan = final_plan(analyses.recurrence_after_completion(spark, sample_dir))
-    assert re.search(r"Exchange hashpartitioning\(sr_type#\d+, street_address#\d+, _slice", plan)
-    assert not re.search("Join|FileScan|Python|MapInArrow|Cartesian", plan)
+    assert re.search(r"Window .*\[sr_type#\d+, street_address#\d+, _slice#\d+\]", plan)
+    assert not re.search(r"hashpartitioning\(sr_type|Join|FileScan|Python|MapInArrow|Cartesian", plan)
 
 
 def test_a_bucketed_table_is_not_shuffled_however_large_the_changes(spark, tmp_path, monkeypatch):

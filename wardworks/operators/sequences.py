@@ -26,7 +26,7 @@ def with_predecessor(rows: DataFrame, keys: Sequence[str], time: str, row_id: st
     slices = F.sequence("_home", F.col("_home") + is_last.cast("int"))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, row_id)
     return (
-        sliced.withColumn("_slice", F.explode(slices))
+        _one_task_per_slice(sliced.withColumn("_slice", F.explode(slices)))
         .withColumn(name, F.lag(F.struct(time, row_id)).over(in_slice))
         .where("_slice = _home")
         .select(*rows.columns, name)
@@ -56,8 +56,9 @@ def first_other_after(rows: DataFrame, keys: Sequence[str], time: str, row_id: s
     # A row may find itself first, and then takes the event after that.
     first = F.col("_next")
     answer = F.when(first["next_id"] == F.col(row_id), of_next_event(first)).otherwise(first)
+    copies = _next_two_per_slice(sliced.where("NOT _asks"), [*keys, *timeline])
     return (
-        sliced.unionByName(_next_two_per_slice(sliced.where("NOT _asks"), [*keys, *timeline]))
+        _one_task_per_slice(sliced.unionByName(copies))
         .withColumn("_next", of_next_event(F.struct(F.col(row_id).alias("next_id"), F.col("_at").alias("next_time"))))
         .withColumn("_next", answer)
         .where("_asks")
@@ -65,6 +66,11 @@ def first_other_after(rows: DataFrame, keys: Sequence[str], time: str, row_id: s
     )
 
 
+def _one_task_per_slice(rows: DataFrame) -> DataFrame:
+    """Partition by slice number. Hashing would put several slices of a large group into one task."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+
+
 def _next_two_per_slice(events: DataFrame, order: Sequence[str]) -> DataFrame:
     """For every slice, copies of the first two events beyond it."""
     heads = top_per_key(events, ["_slice"], [F.asc(name) for name in order], 2, "_rank").drop("_rank")
