@@ -50,25 +50,27 @@ def cluster_areas(
             literal_rows(spark, [], f"{AREA} int, requests long, cluster_id int, distance double"),
             literal_rows(spark, [], "cluster_id int, sr_type string, mean_share double"),
         )
-    split = literal_rows(spark, start.items(), f"{AREA} int, cluster int")
+    return _settle(shares, literal_rows(spark, start.items(), f"{AREA} int, cluster int"))
+
+
+def _settle(shares: DataFrame, split: DataFrame) -> AreaClusters:
+    """Lloyd's iterations, from a split of some of the areas until every area is in its nearest cluster."""
+    cluster, best = F.col("cluster"), F.col("best")
     while True:
-        members = sorted(split.groupBy("cluster").agg(F.count("*").alias("size"), F.min(AREA).alias("least")).collect())
-        names = F.lit([cluster.least for cluster in members])
-        means = checkpoint(_means(shares, split, [cluster.size for cluster in members]))
-        placed = checkpoint(
-            _with_best_cluster(_squared_distances(shares, means, len(members)).join(split, AREA, "left"))
-        )
-        moves, occupied = placed.agg(
-            F.count_if(~F.col("best").eqNullSafe(F.col("cluster"))), F.count_distinct("best")
-        ).first()
+        members = sorted(split.groupBy(cluster).agg(F.count("*").alias("size"), F.min(AREA).alias("least")).collect())
+        names = F.lit([row.least for row in members])
+        means = checkpoint(_means(shares, split, [row.size for row in members]))
+        distances = _squared_distances(shares, means, len(members))
+        placed = checkpoint(_with_best_cluster(distances.join(split, AREA, "left")))
+        moves, occupied = placed.agg(F.count_if(~best.eqNullSafe(cluster)), F.count_distinct(best)).first()
         if not moves:
             break
         # If a cluster would be deserted, every cluster keeps its least area for this iteration.
         stays = F.array_contains(names, F.col(AREA)) & F.lit(occupied < len(members))
-        split = placed.select(AREA, F.when(stays, F.col("cluster")).otherwise(F.col("best")).alias("cluster"))
+        split = placed.select(AREA, F.when(stays, cluster).otherwise(best).alias("cluster"))
 
-    cluster_id = F.get(names, "cluster").alias("cluster_id")
-    distance = F.sqrt(F.greatest(F.get("squared", "cluster"), F.lit(0.0))).alias("distance")
+    cluster_id = F.get(names, cluster).alias("cluster_id")
+    distance = F.sqrt(F.greatest(F.get("squared", cluster), F.lit(0.0))).alias("distance")
     profiles = means.select("sr_type", F.posexplode("means").alias("cluster", "mean_share"))
     return AreaClusters(
         placed.select(AREA, "requests", cluster_id, distance), profiles.select(cluster_id, "sr_type", "mean_share")

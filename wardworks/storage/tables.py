@@ -2,12 +2,13 @@
 
 Every write goes to a new numbered folder and counts once Spark has marked it with `_SUCCESS`:
 
-    fct_requests/000001-full-20270101T000000.000000-build
+    fct_requests/000001-part-20270101T000000.000000-build
     fct_requests/000002-part-20270102T000000.000000-api
+    fct_requests/000003-full
 
-A table is its newest `full` folder plus the `part` folders after it. Nothing is overwritten or deleted, so a
-job can read a table while writing its next state, and a write that died is simply not seen. A write may carry
-a label; a label that is already there is not written again. One job writes a table at a time.
+A table is its newest `full` folder, if any, plus the `part` folders after it. Nothing is overwritten or deleted,
+so a job can read a table while writing its next state, and a write that died is simply not seen. A write may
+carry a label; a label that is already there is not written again. One job writes a table at a time.
 """
 
 import re
