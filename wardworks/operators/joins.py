@@ -3,9 +3,9 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from wardworks.functions.logic import all_of
 from wardworks.operators.frames import run_together, scalar
@@ -18,13 +18,24 @@ _BYTES_PER_FIELD = 8
 
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of the rows, found by reading them."""
-    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) * _BYTES_PER_FIELD
-    return scalar(rows, F.sum(size)) or 0
+    sizes = (_bytes_of(rows[index], field.dataType) for index, field in enumerate(rows.schema))
+    return scalar(rows, F.sum(sum(sizes, F.lit(_BYTES_PER_ROW)))) or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_BYTES_PER_FIELD).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+        case ArrayType():
+            content = F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, kind.elementType))
+        case AtomicType():
+            return slot
+        case _:
+            content = F.octet_length(value.cast("string")) * slot
+    return slot + F.coalesce(content, F.lit(0))
 
 
 def hint_by_size(stored: DataFrame) -> DataFrame:

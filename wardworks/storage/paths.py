@@ -57,3 +57,13 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"Could not move {path} to {new_path}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

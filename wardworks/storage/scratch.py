@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,14 +12,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
+    """The folder that `spark.checkpoint.dir` names. Where that is unset, a new one in Spark's warehouse folder."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="wardworks-")
+        folder = _new_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "scratch")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -28,7 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/wardworks-{purpose}-{uuid.uuid4().hex}"
+    return _new_folder(spark, shared_folder(spark), purpose)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = f"{parent.rstrip('/')}/wardworks-{purpose}-{uuid.uuid4().hex}"
     file_system, location = paths.locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
