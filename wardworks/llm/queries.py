@@ -1,14 +1,28 @@
 """The text operators applied to a data folder with the tables `documents`, `labels`, `benchmark` and `pages`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardworks.inputs import read_table
+from wardworks.llm.bpe import BytePairCodec
+from wardworks.llm.compression_quality import CompressionClassifier
 from wardworks.llm.decontamination import PositionalIndex
+from wardworks.llm.documents import in_fold
+from wardworks.llm.html_extraction import extract_main_text
 from wardworks.llm.line_dedup import dedup_lines
+from wardworks.llm.lm_scoring import score_documents
+from wardworks.llm.presplit import tokenizer_path
+from wardworks.llm.quality_rules import fit_line_model, judge_documents
 from wardworks.llm.simhash import near_duplicate_groups
+from wardworks.llm.token_store import TokenStore
+from wardworks.llm.toxicity import SubwordClassifier
 from wardworks.storage.scratch import scratch_folder
 
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.7
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word passages of the benchmark, and from which items."""
@@ -35,3 +49,57 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents written as a token store and read back by key: each one's place, length and checksum."""
+    folder, tokenizer = scratch_folder(spark, "tokens"), tokenizer_path(TOKENIZER, tokenizer_dir)
+    store = TokenStore.write(read_table(spark, data_dir, "documents"), folder, tokenizer, END_ID)
+    return store.read_all(spark, packed=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    codec = BytePairCodec.load(spark, tokenizer_path(TOKENIZER, tokenizer_dir))
+    return codec.round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the furniture around it."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability by context-tree weighting and by word counts, learnt from nine tenths."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(10, 0))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by compression. The labels of a fifth are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = CompressionClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(model.score(docs), held_out, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by its subwords. The labels of a third are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    model = SubwordClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(model.score(docs), held_out, TOXICITY_THRESHOLD)
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word and repetition counts, its share of content lines, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return judge_documents(docs, fit_line_model(docs, read_table(spark, data_dir, "labels"))).drop("text")
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
