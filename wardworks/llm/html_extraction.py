@@ -22,7 +22,9 @@ _UNREAD_TAGS = frozenset(
     "title script style noscript template iframe object svg canvas audio video button select textarea".split()
 )
 _FURNITURE_TAGS = frozenset("header footer nav menu aside form dialog".split())
-_FURNITURE_ROLES = frozenset("banner contentinfo navigation menu menubar complementary search dialog alertdialog alert".split())
+_FURNITURE_ROLES = frozenset(
+    "banner contentinfo navigation menu menubar complementary search dialog alertdialog alert".split()
+)
 _FURNITURE_NAMES = frozenset(
     """header masthead topbar footer copyright nav navbar navigation menu breadcrumb breadcrumbs pagination pager
     toolbar sidebar aside widget related recommended share sharing social notice cookie cookies consent gdpr banner
@@ -74,6 +76,7 @@ def main_text(html: str) -> str:
 class _Block(NamedTuple):
     holder: Element
     text: str
+    link_density: float
 
 
 class _Layout:
@@ -116,8 +119,6 @@ class _Layout:
         if not scores:
             return ""
         best = max(scores, key=lambda element: (scores[element], -self.spans[element].start))
-        if self._link_density(best) > _MENU_LINK_DENSITY and not _head_start(best):
-            return ""
         container = self._widen(best)
         siblings = container.parent.children if container.parent else [container]
         kept = [x for x in siblings if x is container or self._belongs(x, container, scores.get(x, 0) / scores[best])]
@@ -135,8 +136,11 @@ class _Layout:
 
     def _scores(self) -> dict[Element, float]:
         points = Counter()
-        for holder, text in self.blocks:
-            earned = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + sum(map(text.count, _COMMAS)) + min(len(text) // 100, 3)
+        for holder, text, link_density in self.blocks:
+            if link_density > _MENU_LINK_DENSITY and holder.tag != "p":
+                continue
+            for_length = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + min(len(text) // 100, 3)
+            earned = for_length + sum(map(text.count, _COMMAS))
             nearby = islice(_lineage(holder), 4 * len(_ANCESTOR_SHARES))
             containers = (x for x in nearby if x in self.spans and x.tag not in _PARTS_OF_PROSE)
             for container, share in zip(containers, _ANCESTOR_SHARES, strict=False):
@@ -179,7 +183,7 @@ class _Layout:
     def _end_block(self, holder: Element) -> None:
         text = " ".join("".join(piece or " " for piece in self._pieces).split())
         if text:
-            self.blocks.append(_Block(holder, text))
+            self.blocks.append(_Block(holder, text, self._linked / len(text)))
             self._chars.append(self._chars[-1] + len(text))
             self._link_chars.append(self._link_chars[-1] + min(self._linked, len(text)))
         self._pieces, self._linked = [], 0

@@ -1,6 +1,7 @@
 """Running this package's Python code on executors, on slices of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -20,20 +21,24 @@ SLICE_BYTES = 4 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send the package to the executors, once per application, so that they need not have it installed."""
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+            paths.write_bytes(spark, path, _zipped_sources())
+            spark.sparkContext.addPyFile(paths.to_uri(spark, path))
+
+
+def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    paths.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(paths.to_uri(spark, path))
+    return content.getvalue()
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
