@@ -46,3 +46,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert actual.dtypes == columns, f"got {actual.dtypes}, expected {columns}"
     assert_same_rows(actual, rows)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan by which the rows were computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

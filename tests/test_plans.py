@@ -5,19 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import final_plan
 from wardworks.analyses import queries as analyses
 from wardworks.inputs import FIRST_RUN_END, read_raw, split_loads
 from wardworks.models.staging import current_requests
-from wardworks.operators import joins
-from wardworks.storage.buckets import BucketedTable
 from wardworks.storage.tables import KeyedTable
 
 
-def final_plan(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def scanned_columns(plan):
     return [set(re.findall(r"(\w+)#", scan)) for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
 
@@ -61,24 +55,6 @@ def test_follow_ups_are_found_in_slices_without_a_join_a_second_scan_or_python(s
     assert not re.search(r"hashpartitioning\(sr_type|Join|FileScan|Python|MapInArrow|Cartesian", plan)
 
 
-def test_a_bucketed_table_is_not_shuffled_however_large_the_changes(spark, tmp_path, monkeypatch):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    table = BucketedTable(session, tmp_path / "it's 100%", ["key", "version"], bucket_bytes=2**12, min_buckets=3)
-    for size in (5001, 301):
-        table.upsert(session.range(size).selectExpr("id div 2 AS key", "id % 2 AS version", f"{size} AS size"))
-    for registered in session.catalog.listTables(pattern="wardworks_buckets_*"):
-        session.sql(f"DROP TABLE {registered.name}")
-
-    wanted = joins.restrict_to_keys(table.read(), session.range(149, 152).toDF("key"), ["key"])
-    assert [row.size for row in sorted(wanted.collect())] == [301] * 3 + [5001] * 3
-    down_to_the_table, found, _ = final_plan(wanted).partition("wardworks_buckets_")
-    assert found and "SortMergeJoin" in down_to_the_table and "Exchange" not in down_to_the_table
-    table.compact()
-    assert table.read().count() == 5001
-
-
 def test_reading_small_upserts_does_not_shuffle_the_table(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     for size in (100_000, 10):

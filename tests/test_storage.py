@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tests.support.rows import files_under, frame
 from wardworks.storage import paths
-from wardworks.storage.catalog import publish_table
+from wardworks.storage.catalog import publish_lasting_view, publish_table
+from wardworks.storage.partitioned import PartitionedTable, Partitioning
 from wardworks.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_space, shared_folder
 from wardworks.storage.tables import KeyedTable, Table
 
@@ -65,6 +66,35 @@ def test_upserts_replace_whole_keys_write_only_changes_and_survive_compaction(sp
     assert len(table.superseded_folders()) == len(batches)
 
 
+def test_small_loads_rewrite_no_untouched_partition_and_a_moved_key_is_stored_once(spark, tmp_path):
+    path = tmp_path / "it's [odd] 100%"
+
+    def table():
+        return PartitionedTable(spark, path, ["key"], Partitioning("year", F.col("value")))
+
+    table().upsert(frame(spark, [("idle", 2019), ("moves", 2020), ("undated", None)], SCHEMA))
+    for number in range(20):
+        table().upsert(frame(spark, [("moves", 2021 + number % 2), (f"new {number}", 2022)], SCHEMA).coalesce(1))
+    first, second = sorted(path.glob("*-fold"))
+    assert {folder.name for folder in second.glob("year=*")} == {"year=2020", "year=2021", "year=2022"}
+    assert table().folders()[:2] == [str(first), str(second)] and len(table().folders()) == 2 + 4
+
+    expected = [("idle", 2019), ("moves", 2022), ("undated", 0), *((f"new {number}", 2022) for number in range(20))]
+    publish_lasting_view(table(), lambda rows: rows.select("key", "year"), "by_year")
+    assert_same_rows(table().read().drop("value"), expected)
+    assert_same_rows(spark.newSession().table("by_year"), expected)
+
+
+def test_restating_removes_keys_even_if_nothing_is_left(spark, tmp_path):
+    table = PartitionedTable(spark, tmp_path, ["key"], Partitioning("year", F.col("value")))
+    for rows in ([("a", 2019), ("b", 2020)], [("c", 2021)]):
+        table.upsert(frame(spark, rows, SCHEMA))
+    table.restate(frame(spark, [("a", 0), ("c", 0)], SCHEMA), frame(spark, [("c", 2020)], SCHEMA))
+    assert_same_rows(table.read().drop("year"), [("b", 2020), ("c", 2020)])
+    table.restate(table.read(), frame(spark, [], SCHEMA))
+    assert PartitionedTable(spark, tmp_path, ["key"], table.partitioning).read().isEmpty()
+
+
 def test_publishing_again_replaces_the_table(spark, tmp_path):
     publish_table(spark.range(3), "reports.numbers", tmp_path)
     publish_table(frame(spark, [("a", 1)], SCHEMA), "reports.numbers", tmp_path)
@@ -92,11 +122,10 @@ def test_scratch_space_goes_with_its_block_and_takes_nothing_else_along(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_the_shared_folder_is_the_one_named_or_else_lies_in_the_warehouse_folder(spark, tmp_path):
     def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+        context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+        return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
     assert shared_folder(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(cluster({}))
+    assert Path(shared_folder(cluster({"spark.sql.warehouse.dir": str(tmp_path)}))).parent == tmp_path

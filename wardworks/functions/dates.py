@@ -23,6 +23,12 @@ def hour_number(time: Column) -> Column:
     return day_number(time).cast("long") * HOURS_PER_DAY + F.hour(time)
 
 
+def quarter_key(time: Column) -> Column:
+    """The quarter as a yyyyQ number."""
+    day = time.cast("date")
+    return F.year(day) * 10 + F.quarter(day)
+
+
 def latest_first(time: Column) -> Column:
     """A value that is lower for later times, to order by time descending inside a struct."""
     return clock_time(datetime(1970, 1, 1)) - time

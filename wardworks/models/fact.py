@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardworks.functions.dates import HOURS_PER_DAY, date_key
@@ -14,7 +14,7 @@ from wardworks.operators.frames import run_together
 from wardworks.operators.joins import PlaceholderLookup
 from wardworks.operators.merge import since_high_water_mark
 from wardworks.schemas import REQUEST_KEY
-from wardworks.storage.buckets import BucketedTable
+from wardworks.storage.partitioned import PartitionedTable, Partitioning
 from wardworks.storage.scratch import materialize
 from wardworks.storage.tables import Table
 
@@ -54,6 +54,12 @@ FACT_COLUMNS = (
 FACT_INPUTS = frozenset([*FACT_COLUMNS, *SERVICE_TYPE.matched_on, *LOCATION.matched_on, "ward_id"])
 
 
+def fact_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The fact under a warehouse's folder, partitioned by `created_year`."""
+    by_year = Partitioning("created_year", F.year("created_date"))
+    return PartitionedTable(spark, f"{folder}/fct_requests", [REQUEST_KEY], by_year)
+
+
 def build_fact(
     requests: DataFrame,
     service_type_keys: PlaceholderLookup,
@@ -80,7 +86,7 @@ def update_by_high_water_mark(raw: DataFrame, maps: Sequence[WardMap], folder: s
     merge each batch by its own keys instead.
     """
     spark = raw.sparkSession
-    fact = BucketedTable(spark, f"{folder}/fct_requests", [REQUEST_KEY])
+    fact = fact_table(spark, folder)
     if fact.exists():
         raw_change_time = F.coalesce(staged_value("last_modified_date"), staged_value("created_date"))
         raw = materialize(since_high_water_mark(raw, raw_change_time, fact.read(), change_time()))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardworks.functions.dates import clock_time
@@ -11,6 +11,7 @@ from wardworks.models.staging import change_time, recency, stage
 from wardworks.operators.dedup import newest_per_key
 from wardworks.operators.history import versions_by_comparison, versions_by_timestamp
 from wardworks.schemas import REQUEST_KEY
+from wardworks.storage.partitioned import PartitionedTable, Partitioning
 
 HISTORY_KEY = (REQUEST_KEY, "valid_from")
 
@@ -32,6 +33,12 @@ RECORDED_COLUMNS = (
 )
 
 
+def history_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The history under a warehouse's folder. Open versions lead each file, so a search for them skips the rest."""
+    by_year = Partitioning("created_year", F.year("created_date"), order=["valid_to"])
+    return PartitionedTable(spark, f"{folder}/snp_service_requests", HISTORY_KEY, by_year)
+
+
 def lifecycle_changes(history: DataFrame | None, requests: DataFrame, run_time: datetime | None) -> DataFrame:
     """The rows to upsert into the lifecycle history after a run that sees these current requests."""
     observed = requests.select(*RECORDED_COLUMNS, clock_time(run_time).alias("valid_from"))

@@ -46,6 +46,11 @@ def scalar(rows: DataFrame, aggregate: Column) -> Any:
     return rows.agg(aggregate).first()[0]
 
 
+def distinct_values(rows: DataFrame, period: Column) -> list[Any]:
+    """The sorted values of a column that the calendar bounds, such as a year."""
+    return sorted(value for (value,) in rows.select(period).distinct().collect())
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle.
 

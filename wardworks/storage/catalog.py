@@ -1,10 +1,11 @@
 """Publishing results by name, for SQL and reporting tools."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wardworks.storage.tables import Table
+from wardworks.storage import paths
+from wardworks.storage.tables import KeyedTable, Table
 
 
 def publish_views(models: Mapping[str, DataFrame]) -> None:
@@ -13,6 +14,39 @@ def publish_views(models: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def publish_lasting_view(table: Table, project: Callable[[DataFrame], DataFrame], name: str) -> None:
+    """Store a view in the catalog that shows the table's present rows through `project`, a single `select`.
+
+    The view is plain SQL over the table's Parquet folders, so its readers need nothing of this package.
+    """
+    plan = project(table.read())._jdf.queryExecution().analyzed()
+    columns = (plan.projectList().apply(index).sql() for index in range(plan.projectList().size()))
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM ({_rows_sql(table)})")
+
+
+def _rows_sql(table: Table) -> str:
+    root = paths.literal(paths.absolute(table.spark, table.path)).replace("`", "``")
+
+    def scan(folders: Sequence[str]) -> str:
+        return f"parquet.`{root}/{{{','.join(folder.rpartition('/')[2] for folder in folders)}}}`"
+
+    if not isinstance(table, KeyedTable):
+        return f"SELECT * FROM {scan(table.folders())}"
+    folded, parts = table.layers()
+    columns = ", ".join(f"`{column}`" for column in table.read().columns)
+    stored = " UNION ALL ".join(f"SELECT {columns} FROM {scan([x])} WHERE {in_use}" for x, in_use in folded.items())
+    if not parts:
+        return stored
+    changes = " UNION ALL ".join(f"SELECT {columns}, {n} AS part FROM {scan([part])}" for n, part in enumerate(parts))
+    same_key = " AND ".join(f"stored.{key} <=> changed.{key}" for key in table.keys)
+    return f"""
+        SELECT stored.* FROM ({stored}) stored LEFT ANTI JOIN {scan(parts)} changed ON {same_key}
+        UNION ALL
+        SELECT {columns}
+        FROM (SELECT *, rank() OVER (PARTITION BY {", ".join(table.keys)} ORDER BY part DESC) AS age FROM ({changes}))
+        WHERE age = 1"""
+
+
 def publish_table(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Write the rows under `path` and register them as the external table `name`, replacing an earlier one.
 

@@ -20,10 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files in the folder."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make the folder, with its parents, unless it is there."""
     file_system, location = locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+    file_system.mkdirs(location)
 
 
 def absolute(spark: SparkSession, path: str) -> str:

@@ -2,9 +2,9 @@
 
 Every write goes to a new numbered folder and counts once Spark has marked it with `_SUCCESS`:
 
-    fct_requests/000001-part-20270101T000000.000000-build
-    fct_requests/000002-part-20270102T000000.000000-api
-    fct_requests/000003-full
+    raw_requests/000001-part-20270101T000000.000000-build
+    raw_requests/000002-part-20270102T000000.000000-api
+    raw_requests/000003-full
 
 A table is its newest `full` folder, if any, plus the `part` folders after it. Nothing is overwritten or deleted,
 so a job can read a table while writing its next state, and a write that died is simply not seen. A write may
@@ -12,7 +12,7 @@ carry a label; a label that is already there is not written again. One job write
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -26,7 +26,9 @@ from wardworks.operators.joins import join_null_safe
 from wardworks.storage import paths
 
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
-_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)(?:-(?P<label>.+))?")
+_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>full|fold|part)(?:-(?P<label>.+))?")
+
+type _Save = Callable[[DataFrameWriter, str], None]
 
 
 def time_label(moment: datetime) -> str:
@@ -61,9 +63,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the table's rows now, oldest first."""
-        writes = self._finished()
-        if not writes:
-            raise FileNotFoundError(f"No table at {self.path}")
+        writes = self._writes()
         start = max((index for index, write in enumerate(writes) if write.kind == "full"), default=0)
         return [write.path for write in writes[start:]]
 
@@ -75,7 +75,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows. Later writes do not change the returned frame."""
-        return self._scan(self.folders())
+        return self.scan(self.folders())
 
     def read_if_exists(self) -> DataFrame | None:
         """The table's rows, or None before the first write."""
@@ -83,12 +83,14 @@ class Table:
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows of the write with that label."""
-        return self._scan([self._labelled_folder(label)])
+        return self.scan([self._labelled_folder(label)])
 
-    def read_except(self, label: str) -> DataFrame:
-        """The rows of all other appends."""
-        others = sorted(set(self.folders()) - {self._labelled_folder(label)})
-        return self._scan(others) if others else self.read().limit(0)
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, as they were written."""
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        rows = reader.parquet(*map(paths.literal, folders))
+        self._schema = self._schema or rows.schema
+        return rows
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, creating the table if it is missing."""
@@ -111,40 +113,38 @@ class Table:
         self._known_finished.update(path for path in unknown if paths.exists(self.spark, f"{path}/_SUCCESS"))
         return [write for write in writes if write.path in self._known_finished]
 
+    def _writes(self) -> list[_Write]:
+        writes = self._finished()
+        if not writes:
+            raise FileNotFoundError(f"No table at {self.path}")
+        return writes
+
     def _labelled_folder(self, label: str) -> str:
         for write in self._finished():
             if write.label == label:
                 return write.path
         raise FileNotFoundError(f"No write labelled {label!r} at {self.path}")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*map(paths.literal, folders))
-        self._schema = self._schema or rows.schema
-        return rows
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str, save: _Save = DataFrameWriter.parquet) -> None:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
         if label and label in self.labels():
             return
-        self._writer(rows).parquet(self._next_folder(kind, label))
+        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        save(marked, self._next_folder(kind, label))
         self._schema = rows.schema
 
     def _next_folder(self, kind: str, label: str) -> str:
         number = max((write.number for write in self._started()), default=0) + 1
         return f"{self.path}/" + "-".join(filter(None, [f"{number:06d}", kind, label]))
 
-    @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
-        return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-
 
 class KeyedTable(Table):
     """A table in which the rows of a write replace all earlier rows with the same key.
 
     An upsert writes only the changed rows, so a day's load costs a day's data however large the table is.
     Readers apply the changes; once `max_parts` of them have piled up they are folded into a new full folder.
+    Without keys, rows are only ever added.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_parts: int = 16) -> None:
@@ -154,30 +154,33 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The table's rows with all upserts applied."""
-        base, *parts = self.folders()
-        if not parts:
-            return self._unchanged_rows(base, None)
-        changes = union_all(self._scan([part]).withColumn("_part", F.lit(index)) for index, part in enumerate(parts))
+        folded, parts = self.layers()
+        rows = self._folded(folded)
+        if not (parts and self.keys):
+            return rows.unionByName(self.scan(parts)) if parts else rows
+        changes = union_all(self.scan([part]).withColumn("_part", F.lit(index)) for index, part in enumerate(parts))
         winners = newest_per_key(changes, self.keys, ["_part"], keep_ties=True) if parts[1:] else changes
-        return self._unchanged_rows(base, changes.select(*self.keys)).unionByName(winners.drop("_part"))
+        # The keys are a plain scan, whose size Spark knows: it broadcasts them only if they are few.
+        unchanged = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(winners.drop("_part"))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Replace the stored rows that share a key with `rows`, and insert the others."""
         self.append(rows, label)
-        if self._needs_compaction():
+        if len(self.layers()[1]) >= self.max_parts:
             self.compact()
 
     def compact(self) -> None:
         """Fold all upserts into one folder."""
         self.replace(self.read())
 
-    def _needs_compaction(self) -> bool:
-        return len(self.folders()) > self.max_parts
+    def layers(self) -> tuple[dict[str, str], list[str]]:
+        """The folders of folded rows, each with the SQL condition that picks those in use; and the later upserts."""
+        base, *parts = self.folders()
+        return {base: "true"}, parts
 
-    def _unchanged_rows(self, folder: str, changed_keys: DataFrame | None) -> DataFrame:
-        # The keys are a plain scan, whose size Spark knows: it broadcasts them only if they are few.
-        rows = self._scan([folder])
-        return rows if changed_keys is None else join_null_safe(rows, changed_keys, self.keys, "left_anti")
+    def _folded(self, folded: Mapping[str, str]) -> DataFrame:
+        return union_all(self.scan([folder]).where(condition) for folder, condition in folded.items())
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
