@@ -1,10 +1,15 @@
 """Sources. The tokens, addresses and corrupted records here are made up for the tests."""
 
+import csv
 import gzip
 import io
 import json
+import random
+import sqlite3
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows
@@ -138,6 +143,37 @@ def test_batches_are_aligned_by_name_whatever_their_types(spark, tmp_path):
         align_to_raw(typed.toDF("ward", "Ward", "photo.url"), strict=True)
 
 
+def test_the_files_of_one_folder_lose_no_value_however_they_differ(spark, tmp_path):
+    files = {
+        "a.parquet": {"sr_number": ["A"], "status": ["Open"]},
+        "b [100%].parquet": {"WARD": ["7"], "SR_NUMBER": ["B"]},
+        "c.parquet": {"sr_number": [3], "ward": [7.5]},
+        "more/d.parquet": {"sr_number": ["D"], "status": ["Canceled"]},
+        "status=Completed/e.parquet": {"sr_number": [5], "ward": [1.0]},
+    }
+    for name, columns in files.items():
+        (tmp_path / "ward=9" / name).parent.mkdir(exist_ok=True)
+        pq.write_table(pa.table(columns), tmp_path / "ward=9" / name)
+    assert_same_rows(
+        read_parquet_by_name(spark, [str(tmp_path / "ward=9")]).select("sr_number", "status", "ward"),
+        [("A", "Open", None), ("B", None, "7"), ("3", None, "7.5"), ("D", "Canceled", None), ("5", "Completed", "1.0")],
+    )
+
+
+def test_records_with_line_breaks_are_read_whole_across_splits(spark, tmp_path):
+    rng, session = random.Random(0), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    pieces = ["a", ",", '"', "\n", "\r\n"]
+    records = [(f"R{n}", *("".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(2))) for n in range(400)]
+    with open(tmp_path / "export.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("sr_number", "street_address", "location"), *records])
+        file.write('cut,"off\nplain,a,b\nquoted,"a,b",c\nlast,"a\nb",c\n')
+    rows = land_files(session, [str(tmp_path / "export.csv")], str(tmp_path / "landing"), "x", multiline=True).rows
+    undamaged = [("plain", "a", "b"), ("quoted", "a,b", "c"), ("last", "a\nb", "c")]
+    assert_same_rows(rows.select("sr_number", "street_address", "location"), records + undamaged)
+
+
 def test_the_ward_map_list_is_loaded_strictly(spark, tmp_path):
     path = tmp_path / "maps.csv"
     path.write_text(
@@ -220,6 +256,40 @@ def test_executors_fetch_http_pages_with_token_and_timeout(spark):
     )
 
 
+@pytest.mark.parametrize("now", [None, at("2026-01-21")], ids=["one range", "several ranges"])
+def test_an_edit_between_two_pages_loses_no_record(spark, tmp_path, now):
+    first_page_served = tmp_path / "served"
+
+    def portal(request, timeout):
+        asked = parse_qs(urlsplit(request.full_url).query)
+        query = {name: value.replace(":id", "id") for name, (value,) in asked.items()}
+        rows = enumerate([9 if first_page_served.exists() else 1, 2, 2, 2, 2, 6], start=1)
+        database = sqlite3.connect(":memory:")
+        database.execute("CREATE TABLE records (id, last_modified_date, created_date)")
+        database.executemany("INSERT INTO records VALUES ('R' || ?, printf('2026-01-%02d', ?), NULL)", rows)
+        rows = database.execute(
+            f"SELECT * FROM records WHERE {query['$where']} ORDER BY {query['$order']} "
+            f"LIMIT {query['$limit']} OFFSET {query.get('$offset', 0)}"
+        ).fetchall()
+        if rows and rows[0][0] == "R1":
+            first_page_served.touch()
+        page = [{":id": key, "sr_number": key, "last_modified_date": changed} for key, changed, _ in rows]
+        return io.BytesIO(json.dumps(page).encode())
+
+    api = HttpApi("https://portal.invalid", opener=portal)
+    source = ApiSource(api, "made-up-token", cursor_column="last_modified_date", page_size=3)
+    fetched, count = fetch_after(spark, source, "2025-12-28", now)
+    assert (column(fetched, "sr_number"), count) == (["R1", "R1", "R2", "R3", "R4", "R5", "R6"], 7)
+
+
+def test_a_mirror_pages_through_ties_by_modification_time(spark):
+    bodies = [json.dumps({"sr_number": "A", "created_date": f"2026-09-0{1 + n % 2}"}) for n in range(7)]
+    mirror = MirroredApi(frame(spark, [(n, cursors.DATASET, body) for n, body in enumerate(bodies)], API_RECORD_SCHEMA))
+    source = ApiSource(mirror, "made-up-token", cursor_column="last_modified_date", page_size=3)
+    fetched, _ = fetch_after(spark, source, cursors.DEFAULT_CURSOR, at("2027-01-01"))
+    assert column(fetched, "record_id", "record_id") == list(range(7))
+
+
 def test_a_cut_off_page_fails_instead_of_ending_the_extract(spark):
     api = HttpApi("https://portal.invalid", opener=lambda request, timeout: io.BytesIO(b'[{"sr_number":"R1"},'))
     with pytest.raises(Exception, match="not a complete JSON array"):

@@ -5,7 +5,7 @@ sort order, which are equally large even if a third of all rows share group and
 the row or two that it needs from beyond its edge, and the window then runs per group and slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,6 +66,32 @@ def first_other_after(rows: DataFrame, keys: Sequence[str], time: str, row_id: s
     )
 
 
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    value: Column,
+    combine: Callable[[str], Column] = F.sum,
+) -> DataFrame:
+    """Add the sum, or the maximum or minimum, of `value` over the earlier rows of the group; null for the first."""
+    ranged = rows.withColumn("_value", value).repartitionByRange(*keys, *order)
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(combine("_value").alias("_value"), F.lit(True).alias("_carried"))
+        .withColumn("_value", combine("_value").over(earlier.partitionBy(*keys).orderBy("_slice")))
+    )
+    in_slice = earlier.partitionBy(*keys, "_slice").orderBy(F.desc("_carried"), *order)
+    return (
+        _one_task_per_slice(sliced.unionByName(carried, allowMissingColumns=True))
+        .withColumn(name, combine("_value").over(in_slice))
+        .where(~present("_carried"))
+        .select(*rows.columns, name)
+    )
+
+
 def _one_task_per_slice(rows: DataFrame) -> DataFrame:
     """Partition by slice number. Hashing would put several slices of a large group into one task."""
     return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")

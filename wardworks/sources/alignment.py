@@ -1,13 +1,20 @@
 """Fitting batches of any column set, order and types to the raw table."""
 
 import logging
-from collections.abc import Iterable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from wardworks.operators.frames import union_all
-from wardworks.schemas import REQUEST_COLUMNS
+from wardworks.operators.frames import literal_rows, union_all
+from wardworks.schemas import REQUEST_COLUMNS, REQUEST_KEY
 from wardworks.storage import paths
 
 _log = logging.getLogger(__name__)
@@ -42,5 +49,41 @@ def align_to_raw(batch: DataFrame, keep: Sequence[str] = (), strict: bool = Fals
 
 
 def read_parquet_by_name(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
-    """Read Parquet files or folders as raw columns, even where their types conflict."""
-    return union_all(align_to_raw(spark.read.parquet(paths.literal(path))) for path in locations)
+    """Read Parquet files, and all files below folders, as raw columns. No file's values are lost.
+
+    Files are grouped by their own schema, so they may differ in columns, order and types. Folders called
+    `name=value` give a column, as usual.
+    """
+    batches = [batch for location in locations for batch in _read_by_schema(spark, location)]
+    return union_all(map(align_to_raw, batches or [literal_rows(spark, [], f"{REQUEST_KEY} string")]))
+
+
+def _read_by_schema(spark: SparkSession, location: str) -> Iterator[DataFrame]:
+    files = spark.read.load(paths.literal(location), "binaryFile", recursiveFileLookup=True).inputFiles()
+    depth = paths.to_uri(spark, location).replace(":///", ":/").count("/")
+    groups = defaultdict(list)
+    for file, layout in _layouts(spark, files):
+        folders = unquote(file).replace(":///", ":/").split("/")[:-1]
+        names = []
+        while len(folders) > depth + 1 and re.match(r"[^=]+=", folders[-1]):
+            names.append(folders.pop().partition("=")[0])
+        groups[layout, "/".join(folders) if names else None, *names].append(paths.literal(unquote(file)))
+    for (_, base, *_), group in groups.items():
+        yield (spark.read.option("basePath", base) if base else spark.read).parquet(*group)
+
+
+def _layouts(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, str]]:
+    """Each file with a digest of its schema. The executors read the footers."""
+    if len(files) <= 1:
+        return [(file, "") for file in files]
+
+    # Refers to nothing of this package, so executors need not have it installed.
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = map(FileSystem.from_uri, batch["file"].to_pylist())
+            schemas = (pq.read_schema(path, filesystem=store).remove_metadata() for store, path in places)
+            yield batch.append_column("schema", [schema.serialize().to_pybytes() for schema in schemas])
+
+    listed = spark.createDataFrame(pa.table({"file": files})).repartition(spark.sparkContext.defaultParallelism)
+    footers = listed.mapInArrow(read_footers, "file string, schema binary")
+    return sorted(footers.select("file", F.md5("schema")).collect())

@@ -1,14 +1,19 @@
 """Extraction from a paged API.
 
-Pages are asked for in growing waves, which the executors fetch side by side, until one comes back short.
-Only page sizes return to the calling process; records never do.
+Pages are asked for in waves, which the executors fetch side by side. Only the size and the last key of each page
+return to the calling process; records never do.
+
+By creation time, pages are counted by offset. By modification time they cannot be: an edited record moves to the
+end and shifts all behind it. There, each page starts after the last record seen within a fixed range of time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import count, pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardworks.operators.frames import union_all
@@ -21,29 +26,53 @@ from wardworks.storage.tables import land
 
 _WAVE_GROWTH = 8
 _MAX_WAVE_PAGES = 4096
+_TIME_RANGES = 8
+
+
+@dataclass(frozen=True)
+class TimeRange:
+    """The records after the one at `after_text` and `after_row`, or after all at that text, up to `until` inclusive."""
+
+    after_text: str
+    after_row: str | int | None
+    until: str | None
+
+    def ends_before(self, text: str) -> bool:
+        """Whether a record with this cursor text lies beyond the range."""
+        return self.until is not None and self.until < text
+
+    def holds(self, text: Column, row: Column) -> Column:
+        """Whether the record with this cursor text and row id lies in the range."""
+        follows = (text > self.after_text) | ((text == self.after_text) & (row > F.lit(self.after_row)))
+        return follows if self.until is None else follows & (text <= self.until)
 
 
 @dataclass(frozen=True)
 class PageRequest:
-    """One page of the records whose `cursor_column` is greater than `cursor`, ascending by `order`."""
+    """One page of the records whose `cursor_text` is greater than `cursor`, ascending by `order`.
+
+    A page `within` a range has its first `limit` records, and `offset` then only numbers them.
+    """
 
     dataset: str
-    cursor_column: str
+    cursor_text: str
     cursor: str
     order: tuple[str, ...]
     limit: int
     offset: int
     token: str = field(repr=False)
     timeout_seconds: int
+    within: TimeRange | None = None
 
 
 class PagedApi(Protocol):
     """Something that answers page requests."""
 
     def fetch(self, spark: SparkSession, pages: Sequence[PageRequest]) -> DataFrame:
-        """The records of consecutive pages, as a frame that can be read again without asking again.
+        """The records of some pages, as a frame that can be read again without asking again.
 
-        It has `record_id`, `fetch_position` (from 1), `page_offset` and the declared columns.
+        It has `record_id`, `fetch_position` (from 1), `page_offset` and the declared columns. Pages within
+        ranges have the API's own `row_id` too.
         """
 
 
@@ -51,8 +80,7 @@ class PagedApi(Protocol):
 class ApiSource:
     """A dataset of an API, and how to page through it.
 
-    A cursor on `created_date` never sees later changes to old requests; one on `last_modified_date` does. A
-    dataset has one stored cursor, so keep to the column once chosen.
+    A cursor on `created_date` never sees later changes to old requests; one on `last_modified_date` does.
     """
 
     api: PagedApi
@@ -63,17 +91,33 @@ class ApiSource:
     page_size: int = 50_000
     timeout_seconds: int = 60
 
-    def page(self, cursor: str, number: int) -> PageRequest:
+    @property
+    def follows_changes(self) -> bool:
+        """Whether a record moves in the order when it is edited."""
+        return self.cursor_column != "created_date"
+
+    @property
+    def cursor_text(self) -> str:
+        """The expression that is compared with the cursor. A record that was never modified counts from creation."""
+        return f"coalesce({self.cursor_column}, created_date)" if self.follows_changes else self.cursor_column
+
+    @property
+    def cursor_name(self) -> str:
+        """The cursor's name in the control table."""
+        return f"{self.dataset}:{self.cursor_column}" if self.follows_changes else self.dataset
+
+    def page(self, cursor: str, number: int, within: TimeRange | None = None) -> PageRequest:
         """The request for a page, counted from 0. Its order is total, so no record falls between pages."""
         return PageRequest(
             dataset=self.dataset,
-            cursor_column=self.cursor_column,
+            cursor_text=self.cursor_text,
             cursor=cursor,
-            order=(self.cursor_column, REQUEST_KEY, "record_id"),
+            order=(self.cursor_text, "record_id") if within else (self.cursor_text, REQUEST_KEY, "record_id"),
             limit=self.page_size,
             offset=number * self.page_size,
             token=self.token,
             timeout_seconds=self.timeout_seconds,
+            within=within,
         )
 
 
@@ -87,22 +131,40 @@ class MirroredApi:
     def fetch(self, spark: SparkSession, pages: Sequence[PageRequest]) -> DataFrame:
         """The records of the pages. The result that they are cut from is ordered only once."""
         first, last = pages[0], pages[-1]
-        question = (first.dataset, first.cursor_column, first.cursor, first.order)
+        question = (first.dataset, first.cursor_text, first.cursor, first.order)
         if question not in self._results:
             self._results[question] = self._ordered_result(first)
+        if first.within:
+            return self._range_pages(self._results[question], pages)
         skipped = F.col("fetch_position") - 1
         paged = self._results[question].withColumn("page_offset", skipped - skipped % first.limit)
         return paged.where(F.col("page_offset").between(first.offset, last.offset))
 
+    @staticmethod
+    def _range_pages(result: DataFrame, pages: Sequence[PageRequest]) -> DataFrame:
+        position = F.col("fetch_position")
+        inside = [page.within.holds(F.expr(page.cursor_text), F.col("record_id")) for page in pages]
+        starts = result.agg(*(F.min(F.when(holds, position)) for holds in inside)).first()
+        offsets = (
+            F.when(holds & (position < (start or 0) + page.limit), F.lit(page.offset).cast("long"))
+            for page, holds, start in zip(pages, inside, starts, strict=True)
+        )
+        paged = result.withColumns({"page_offset": F.coalesce(*offsets), "row_id": F.col("record_id")})
+        return paged.where(F.col("page_offset").isNotNull())
+
     def _ordered_result(self, page: PageRequest) -> DataFrame:
         records = valid_records(self._records.where(F.col("dataset_name") == page.dataset)).drop("dataset_name")
         # Computed first, or sampling for the sort would parse every record a second time.
-        after_cursor = checkpoint(records.where(F.col(page.cursor_column) > page.cursor))
-        return with_position(after_cursor, [F.asc_nulls_last(name) for name in page.order], "fetch_position")
+        after_cursor = checkpoint(records.where(F.expr(page.cursor_text) > page.cursor))
+        return with_position(after_cursor, [F.expr(key).asc_nulls_last() for key in page.order], "fetch_position")
 
 
-def fetch_after(spark: SparkSession, source: ApiSource, cursor: str) -> tuple[DataFrame, int]:
-    """All records after the cursor, and their number."""
+def fetch_after(
+    spark: SparkSession, source: ApiSource, cursor: str, now: datetime | None = None
+) -> tuple[DataFrame, int]:
+    """All records after the cursor, and their number. `now` only helps to share out the work."""
+    if source.follows_changes:
+        return _fetch_in_ranges(spark, source, cursor, _range_ends(cursor, now))
     waves: list[DataFrame] = []
     numbers = range(1)
     while True:
@@ -116,7 +178,45 @@ def fetch_after(spark: SparkSession, source: ApiSource, cursor: str) -> tuple[Da
         numbers = range(numbers.stop, numbers.stop + min(len(numbers) * _WAVE_GROWTH, _MAX_WAVE_PAGES))
 
 
-def land_after(spark: SparkSession, source: ApiSource, cursor: str, landing: str, label: str) -> DataFrame:
+def land_after(
+    spark: SparkSession, source: ApiSource, cursor: str, landing: str, label: str, now: datetime | None = None
+) -> DataFrame:
     """Fetch the records after the cursor into the landing folder and read them back. If none, nothing lands."""
-    records, count = fetch_after(spark, source, cursor)
-    return land(records, f"{landing}/api_batches", label) if count else records
+    records, size = fetch_after(spark, source, cursor, now)
+    return land(records, f"{landing}/api_batches", label) if size else records
+
+
+def _fetch_in_ranges(spark: SparkSession, source: ApiSource, cursor: str, ends: list[str]) -> tuple[DataFrame, int]:
+    """A short page ends a range only if a later record was seen before it, for until then edits can still enter it.
+
+    The extract is complete once all ranges before the newest record have ended; the next one starts from there.
+    """
+    ranges = [TimeRange(start, None, end) for start, end in pairwise([cursor, *ends, None])]
+    waves, numbers, fetched, newest = [], count(), 0, cursor
+    last_key = F.max_by(F.struct(F.expr(source.cursor_text), "row_id"), "fetch_position")
+    while True:
+        pages = [source.page(cursor, next(numbers), within) for within in ranges]
+        waves.append(source.api.fetch(spark, pages))
+        summaries = waves[-1].groupBy("page_offset").agg(F.count("*"), last_key).collect()
+        sizes, last_keys = ({summary[0]: summary[field] for summary in summaries} for field in (1, 2))
+        if any(None in tuple(key) for key in last_keys.values()):
+            raise ValueError("The API sent a record without the time or the row id that it is ordered by")
+
+        full = {offset for offset, size in sizes.items() if size >= source.page_size}
+        ranges = [
+            TimeRange(*last_keys[page.offset], page.within.until) if page.offset in last_keys else page.within
+            for page in pages
+            if page.offset in full or not page.within.ends_before(newest)
+        ]
+        fetched, newest = fetched + sum(sizes.values()), max([newest, *(text for text, _ in last_keys.values())])
+        if not full and not any(within.ends_before(newest) for within in ranges):
+            return union_all(waves).drop("row_id"), fetched
+
+
+def _range_ends(cursor: str, now: datetime | None) -> list[str]:
+    try:
+        start = datetime.fromisoformat(cursor).replace(tzinfo=None)
+    except ValueError:
+        return []
+    moments = (start + ((now or start) - start) * step / _TIME_RANGES for step in range(1, _TIME_RANGES))
+    return sorted({text for moment in moments if (text := moment.isoformat(timespec="milliseconds")) > cursor})

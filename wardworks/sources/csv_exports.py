@@ -1,4 +1,4 @@
-"""Bulk CSV exports, each read by its own header, with one record per line.
+"""Bulk CSV exports, each read by its own header, with one record per line unless `join_broken_records` is used.
 
 Spark's CSV reader binds all files to one column order and repairs bad quoting silently. Here lines are split
 by an expression instead, so files of any layout load in one pass and every skipped line has a reason. The unit
@@ -18,10 +18,13 @@ from wardworks.functions.text import trim_spaces
 from wardworks.models.staging import first_unparsable_column
 from wardworks.operators.frames import literal_rows, spread, with_column_once
 from wardworks.operators.joins import broadcast_if_small, hint_by_size
+from wardworks.operators.sequences import with_running
 from wardworks.schemas import REQUEST_COLUMNS, TYPED_COLUMNS
 from wardworks.storage import paths
 from wardworks.storage.scratch import checkpoint, materialize
 
+MAX_RECORD_LINES = 10_000
+
 _NEXT_FIELD = r'\G((?:"(?>[^"]*)")++|(?>[^",]*)),'
 _URI_SLASHES = r"^(\w+):/+"
 
@@ -31,11 +34,15 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
+def _pieces(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add `fields`: the values of `line_text`, empty ones as null; null itself if the line is badly quoted."""
     line, pieces = F.col("line_text"), F.col("_pieces")
     well_quoted = F.array_join(pieces, ",") == line
-    split = lines.withColumn("_pieces", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD)))
+    split = lines.withColumn("_pieces", _pieces(line))
     return split.withColumn("fields", F.when(well_quoted, F.transform(pieces, _unquoted))).drop("_pieces")
 
 
@@ -114,11 +121,45 @@ def parse_exports(lines: DataFrame) -> ParsedExports:
     return ParsedExports(headers, judged)
 
 
-def read_lines(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+def join_broken_records(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """Join the lines that end inside quotes to those after them. A record keeps the number of its first line.
+
+    A line either keeps or swaps the state of being inside quotes, or leaves the same state whatever it finds.
+    So the state before each line follows from running totals, and no task reads a file from its start. A line that
+    cannot continue the open field ends it. Lines that then form no record, or one of over `max_record_lines`, stay
+    apart and are judged one by one, so a stray quote costs only its own line.
+    """
+
+    def well_quoted(text: Column) -> Column:
+        return F.array_join(_pieces(text), ",") == text
+
+    text, number, file = F.col("line_text"), F.col("line_no"), ["file_name"]
+    opens, stays_open = (well_quoted(F.concat(F.lit(start), text, F.lit('"'))) for start in ("", '"'))
+    lines = lines.withColumns({"opens": opens.cast("long"), "stays_open": stays_open.cast("long")})
+    lines = with_running(lines, file, [number], "swaps", F.expr("bigint(opens > stays_open)")).fillna(0, "swaps")
+    settles = F.when(F.col("opens") == F.col("stays_open"), F.struct(number, F.expr("swaps + opens").alias("parity")))
+    lines = with_running(lines, file, [number], "settled", settles, F.max)
+    starts = F.when((F.col("swaps") + F.coalesce("settled.parity", F.lit(0))) % 2 == 0, number)
+    lines = with_running(lines, file, [number], "start", starts, F.max)
+
+    record = F.coalesce(starts, F.when(number - F.col("start") < max_record_lines, F.col("start")), number)
+    grouped = lines.groupBy(*file, record).agg(F.sort_array(F.collect_list(F.struct(number, text))).alias("lines"))
+    whole = F.col("lines")[0].withField("line_text", F.array_join("lines.line_text", "\n"))
+    is_record = well_quoted(_without_return(whole["line_text"]))
+    records = grouped.select(*file, F.inline(F.when(is_record, F.array(whole)).otherwise(F.col("lines"))))
+    return records.withColumn("line_text", _without_return(text))
+
+
+def _without_return(line: Column) -> Column:
+    return F.rtrim(line, F.lit("\r"))
+
+
+def read_lines(spark: SparkSession, files: Mapping[str, str], multiline: bool = False) -> DataFrame:
     """The `(file_name, line_no, line_text)` rows of UTF-8 text files, given as paths by name.
 
     A path may also be a folder whose files, in name order, are the pieces of one export. Files are read in
-    parallel splits, and each split's lines are numbered on from the sizes of the splits before it.
+    parallel splits, and each split's lines are numbered on from the sizes of the splits before it. With
+    `multiline`, a line break inside quotes stays in its line, unchanged.
     """
     reader = spark.read.options(lineSep="\n", recursiveFileLookup="true")
     text = reader.text([paths.literal(path) for path in set(files.values())])
@@ -127,7 +168,7 @@ def read_lines(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
             F.regexp_replace("_metadata.file_path", _URI_SLASHES, "$1:/").alias("piece"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("read_no"),
-            F.rtrim("value", F.lit("\r")).alias("line_text"),
+            (F.col("value") if multiline else _without_return(F.col("value"))).alias("line_text"),
         )
     )
     uris = [(name, re.sub(_URI_SLASHES, r"\1:/", paths.to_uri(spark, path))) for name, path in files.items()]
@@ -141,7 +182,8 @@ def read_lines(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
         .select("piece", "split", "file_name", (lines_through - F.col("last_read_no")).alias("shift"))
     )
     numbered = lines.join(broadcast_if_small(splits), ["piece", "split"])
-    return numbered.select("file_name", (F.col("read_no") + F.col("shift")).alias("line_no"), "line_text")
+    numbered = numbered.select("file_name", (F.col("read_no") + F.col("shift")).alias("line_no"), "line_text")
+    return materialize(join_broken_records(numbered)) if multiline else numbered
 
 
 def write_lines(lines: DataFrame, folder: str) -> dict[str, str]:

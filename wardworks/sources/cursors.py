@@ -1,6 +1,6 @@
 """The control table of extraction cursors.
 
-A cursor is the greatest `created_date` fetched so far, as the API spells it. It is compared as text.
+A cursor is the greatest creation or change time fetched so far, as the API spells it. It is compared as text.
 """
 
 from datetime import datetime

@@ -22,7 +22,7 @@ _ROW_ID = ":id"
 
 @dataclass(frozen=True)
 class HttpApi:
-    """A portal that serves `<base_url>/<dataset>.json` by `$where`, `$order`, `$limit` and `$offset`.
+    """A portal that serves `<base_url>/<dataset>.json` by `$select`, `$where`, `$order`, `$limit` and `$offset`.
 
     Attributes:
         base_url: The address under which the datasets lie.
@@ -36,12 +36,11 @@ class HttpApi:
 
     def http_request(self, page: PageRequest) -> Request:
         """The HTTP request for a page."""
-        cursor = page.cursor.replace("'", "''")
         query = {
-            "$where": f"{page.cursor_column} > '{cursor}'",
+            "$where": _condition(page),
             "$order": ",".join(_ROW_ID if name == "record_id" else name for name in page.order),
             "$limit": page.limit,
-            "$offset": page.offset,
+            **({"$select": f"{_ROW_ID},*"} if page.within else {"$offset": page.offset}),
         }
         request = Request(f"{self.base_url.rstrip('/')}/{quote(page.dataset, safe='')}.json?{urlencode(query)}")
         request.add_unredirected_header(_TOKEN_HEADER, page.token)
@@ -81,5 +80,20 @@ class HttpApi:
 
         tasks = spark.range(0, len(calls), numPartitions=min(len(calls), self.connections))
         responses = materialize(tasks.mapInArrow(download, "record_id long, page_offset long, body string"))
+        if pages[0].within:
+            responses = responses.withColumn("row_id", F.get_json_object("body", f"$['{_ROW_ID}']"))
         records = parse_records(responses).drop("body", "is_valid")
         return materialize(records.withColumn("fetch_position", F.col("record_id")))
+
+
+def _condition(page: PageRequest) -> str:
+    def quoted(value: object) -> str:
+        return "'" + str(value).replace("'", "''") + "'"
+
+    text, within = page.cursor_text, page.within
+    if not within:
+        return f"{text} > {quoted(page.cursor)}"
+    follows = f"{text} > {quoted(within.after_text)}"
+    if within.after_row is not None:
+        follows = f"({follows} OR {text} = {quoted(within.after_text)} AND {_ROW_ID} > {quoted(within.after_row)})"
+    return follows if within.until is None else f"{follows} AND {text} <= {quoted(within.until)}"

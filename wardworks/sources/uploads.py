@@ -56,12 +56,14 @@ def land_accepted(exports: ParsedExports, landing: str, label: str) -> DataFrame
 
 
 def quarantine_rejected(exports: ParsedExports, landing: str, label: str) -> DataFrame:
-    """Keep the skipped lines with their reasons, and read them back."""
-    return land(exports.rejected(), f"{landing}/csv_quarantine", label)
+    """Keep the skipped lines with their reasons, report their number, and read them back."""
+    skipped = land(exports.rejected(), f"{landing}/csv_quarantine", label)
+    _log.info("Skipped %d CSV records; they are in %s/csv_quarantine", skipped.count(), landing)
+    return skipped
 
 
-def _convert_exports(spark: SparkSession, files: Mapping[str, str], landing: str, label: str) -> DataFrame:
-    exports = parse_exports(read_lines(spark, files))
+def _convert_exports(lines: DataFrame, landing: str, label: str) -> DataFrame:
+    spark, exports = lines.sparkSession, parse_exports(lines)
     judged = exports.lines.withColumn("line_text", F.when(present("reason"), F.col("line_text")))
     with scratch_space(spark, "lines") as space:
         exports = replace(exports, lines=materialize(judged, space))
@@ -73,7 +75,9 @@ def _convert_exports(spark: SparkSession, files: Mapping[str, str], landing: str
     return landed.withColumnRenamed("file_name", "source_name")
 
 
-def land_files(spark: SparkSession, files: Mapping[str, str] | Iterable[str], landing: str, label: str) -> Upload:
+def land_files(
+    spark: SparkSession, files: Mapping[str, str] | Iterable[str], landing: str, label: str, multiline: bool = False
+) -> Upload:
     """Land files, given as paths or as paths by name. Conversions are stored in `landing` under `label`."""
     named = name_files(files)
     if not named:
@@ -91,7 +95,7 @@ def land_files(spark: SparkSession, files: Mapping[str, str] | Iterable[str], la
         if name not in exports
     ]
     if exports:
-        batches.append(_convert_exports(spark, exports, landing, label))
+        batches.append(_convert_exports(read_lines(spark, exports, multiline), landing, label))
     rows = union_all(batches)
 
     offered = [(name, file_format(path)) for name, path in named.items()]
