@@ -1,24 +1,31 @@
 """The batch jobs and their command line. The requests and the token are made up for the tests."""
 
 import json
+import re
 import shutil
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.support.rows import at, column, deliveries, files_under, frame
 from wardworks import cli
 from wardworks.expected_sql import expected_sql
 from wardworks.inputs import read_maps, read_raw
 from wardworks.models.wards import WardMap
-from wardworks.plans import jobs, reports
+from wardworks.plans import jobs, repairs, reports
 from wardworks.plans.jobs import Outcome
+from wardworks.plans.serving import PublishedStar
 from wardworks.plans.warehouse import Warehouse
-from wardworks.schemas import API_RECORD_SCHEMA
+from wardworks.quality.suite import check_warehouse
+from wardworks.schemas import API_RECORD_SCHEMA, RAW_SCHEMA
 from wardworks.sources.api import ApiSource, MirroredApi
-from wardworks.sources.cursors import DATASET, DEFAULT_CURSOR
+from wardworks.sources.cursors import DATASET, DEFAULT_CURSOR, read_cursor
 from wardworks.storage.tables import Table
 
 MAPS = [WardMap("2015_MAP", at("2015-01-01"), at("2023-05-31 23:59:59")), WardMap("2023_MAP", at("2023-06-01"))]
@@ -99,6 +106,8 @@ def test_a_later_build_adds_only_new_deliveries_and_keeps_to_the_stored_maps(spa
     grown = deliveries(spark, *STORED, {"sr_number": "C"})
     with pytest.raises(ValueError, match="other ward maps"):
         jobs.build_warehouse(grown, MAPS[:1], folder, NEXT_DAY)
+    with pytest.raises(ValueError, match="already stored other rows"):
+        jobs.build_warehouse(grown, MAPS, folder, BUILT_AT)
     jobs.build_warehouse(grown, MAPS, folder, NEXT_DAY)
     warehouse = Warehouse(spark, folder)
     assert column(warehouse.raw.read(), "sr_number") == column(warehouse.fact.read(), "sr_number") == ["A", "B", "C"]
@@ -122,8 +131,9 @@ def test_a_refresh_extends_every_table_and_keeps_all_keys(spark, refreshed):
     [
         ["raw_requests", "dim_location", "fct_requests", "watermark_control"],
         ["snp_dim_ward", "snp_service_requests", "quality_report"],
+        ["raw_tallies", "fact_tallies"],
     ],
-    ids=["history_before_fact", "fact_before_history"],
+    ids=["history_before_fact", "fact_before_history", "ledger"],
 )
 def test_retries_after_failed_writes_end_like_an_undisturbed_run(spark, folder, refreshed, monkeypatch, failing_tables):
     write = Table._write
@@ -158,6 +168,7 @@ def test_a_cursor_on_modification_time_fetches_changes_to_old_requests(spark, fo
     result = jobs.refresh_from_api(spark, replace(by_creation, cursor_column="last_modified_date"), folder, NEXT_DAY)
     assert result.cursor_after == "2026-12-24"
     assert column(Warehouse(spark, folder).fact.read(), "status") == ["OPEN", "CANCELED"]
+    assert read_cursor(Warehouse(spark, folder).cursors.read(), DATASET) == DEFAULT_CURSOR
 
 
 def test_with_nothing_new_a_run_writes_no_file(spark, refreshed):
@@ -183,8 +194,114 @@ def test_a_refused_file_can_be_corrected_and_loaded_under_the_same_run_time(spar
     assert column(Warehouse(spark, folder).fact.read(), "sr_number") == ["A", "B", "Z"]
 
 
+def test_a_run_that_stored_some_files_does_not_swallow_a_corrected_one(spark, folder, tmp_path):
+    files = [tmp_path / "good.csv", tmp_path / "keyless.csv"]
+    for file, number in zip(files, ("Y", ""), strict=True):
+        file.write_text(f"sr_number,status\n{number},Open\n")
+    for _ in range(2):
+        assert jobs.refresh_from_files(spark, files, folder, NEXT_DAY).refused_files == {str(files[1]): "null_keys"}
+    files[1].write_text("sr_number,status\nZ,Open\n")
+    with pytest.raises(ValueError, match="already stored other rows"):
+        jobs.refresh_from_files(spark, files, folder, NEXT_DAY)
+    assert column(Warehouse(spark, folder).raw.read(), "sr_number") == ["A", "B", "Y"]
+
+
+def test_the_checks_of_a_refresh_equal_a_full_run_without_reading_earlier_loads(spark, tmp_path):
+    first = [{"sr_number": number} for number in ("A", "A", "B", "C ", " ", None)]
+    later = [["A", "B", "C", " ", "D", "D"], ["B", "C", "E"]]
+    jobs.build_warehouse(deliveries(spark, *first), MAPS, tmp_path, BUILT_AT)
+    warehouse, delivered = Warehouse(spark, tmp_path), []
+    for day, numbers in enumerate(later, start=1):
+        # Once they are noted, the earlier loads lose their rows, so a check that read them again would differ.
+        delivered += warehouse.raw.read().collect()
+        for file in (tmp_path / "raw_requests").rglob("*.parquet"):
+            pq.write_table(pq.read_schema(file).empty_table(), file)
+            file.with_name(f".{file.name}.crc").write_bytes(b"")
+        served = [{"sr_number": number, "created_date": f"2026-10-0{day}", "latitude": "0"} for number in numbers]
+        for _ in range(day):
+            jobs.refresh_from_api(spark, source(spark, served), tmp_path, BUILT_AT + timedelta(days=day))
+
+    everything = frame(spark, map(tuple, delivered + warehouse.raw.read().collect()), RAW_SCHEMA)
+    assert_same_rows(warehouse.quality_report.read(), check_warehouse(everything, warehouse.star()))
+    repeated = warehouse.quality_report.read().where("check_kind = 'unique' AND failures > 0")
+    assert_same_rows(repeated.select("table_name", "failures"), [("raw_requests", 5), ("stg_requests", 4)])
+
+
+def test_a_request_written_twice_fails_the_check_of_the_fact(spark, folder):
+    warehouse = Warehouse(spark, folder)
+    warehouse.fact.upsert(warehouse.fact.read().union(warehouse.fact.read().where("sr_number = 'A'")), "faulty")
+    assert not warehouse.check_and_publish()
+    assert column(warehouse.quality_report.read().where("outcome = 'error'"), "failures", "failures") == [1]
+
+
+def test_a_build_writes_each_table_once_and_a_question_reads_only_its_years(spark, built):
+    warehouse = Warehouse(spark, built)
+    assert [len(list(Path(table.path).iterdir())) for table in (warehouse.fact, warehouse.request_history)] == [1, 1]
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = final_plan(PublishedStar.at(session, built).redistricting_shift())
+    assert re.search(r"PartitionFilters: [^\]]*created_year#\d+ >= 2022[^\]]*created_year#\d+ <= 2026", plan)
+
+
+def test_published_models_follow_later_loads_in_any_session(spark, folder):
+    Warehouse(spark, folder).publish("town")
+    jobs.refresh_from_api(spark, source(spark, SERVED), folder, NEXT_DAY)
+    reader, files = spark.newSession(), files_under(folder)
+    for name, rows in Warehouse(spark, folder).models().items():
+        assert_same_rows(reader.table(f"town.{name}"), rows)
+    assert column(reader.table("town.fct_requests"), "status") == ["COMPLETED", "OPEN", "OPEN"]
+    trend = PublishedStar.in_namespace(reader, "town").resolution_trend()
+    assert_same_rows(trend, [(5, 2026, 2.0, None, None, "Unchanged", 1)])
+    assert files_under(folder) == files
+
+
+def test_a_withdrawn_load_leaves_no_trace_but_its_quarantine(spark, folder, monkeypatch):
+    spoilt = [SERVED[0], SERVED[1], {"sr_number": None}]
+    grown = deliveries(spark, *STORED, *(row | {"loaded_at": at("2026-12-01")} for row in spoilt))
+    jobs.build_warehouse(grown, MAPS, folder, NEXT_DAY)
+    warehouse, run_time = Warehouse(spark, folder), NEXT_DAY + timedelta(days=1)
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Table, "replace", lambda *arguments: 1 / 0)
+        repairs.withdraw_failed_loads(spark, folder, run_time)
+
+    run = repairs.withdraw_failed_loads(spark, folder, run_time)
+    assert run == jobs.RunResult(Outcome.WITHDRAWN, 3, True, gate_before="null_keys", gate_after="ok")
+    assert_same_rows(warehouse.withdrawn.read(), grown.where("delivery_id > 1"))
+    for table in (warehouse.raw, warehouse.fact, warehouse.request_history):
+        assert_same_rows(table.read().select("sr_number", F.upper("status")), [("A", "OPEN"), ("B", "OPEN")])
+    before = contents(spark, folder)
+    assert repairs.withdraw_failed_loads(spark, folder, run_time).outcome == Outcome.SKIPPED
+    assert contents(spark, folder) == before
+
+
+def test_a_raw_table_is_restored_once_and_then_fails_the_gate_command(spark, tmp_path):
+    landing, folder = tmp_path / "landing", tmp_path / "warehouse"
+    gate = cli.argument_parser().parse_args(["gate", "--warehouse", str(folder)])
+    with pytest.raises(FileNotFoundError):
+        repairs.restore_raw(spark, landing, folder, BUILT_AT)
+    landing.mkdir()
+    pq.write_table(pa.table({"sr_number": ["A", None]}), landing / "a.parquet")
+    runs = [repairs.restore_raw(spark, landing, folder, run_time) for run_time in (BUILT_AT, NEXT_DAY)]
+    assert runs == [jobs.RunResult(outcome, 2, gate_after="null_keys") for outcome in (Outcome.LOADED, Outcome.SKIPPED)]
+    assert gate.run(spark, gate) == cli.EXIT_REFUSED
+    pq.write_table(pa.table({"sr_number": ["B"]}), landing / "b.parquet")
+    with pytest.raises(ValueError, match="other rows"):
+        repairs.restore_raw(spark, landing, folder, NEXT_DAY)
+
+
+def test_an_installation_is_created_by_the_first_run_that_accepts_rows(spark, tmp_path, folder):
+    (tmp_path / "keyless.csv").write_text("sr_number,ward\n,2\n")
+    inputs = [tmp_path / "keyless.csv"], source(spark, SERVED), MAPS
+    runs = jobs.bootstrap_warehouse(spark, *inputs, tmp_path / "new", (BUILT_AT, NEXT_DAY))
+    assert [run.outcome for run in runs] == [Outcome.REFUSED, Outcome.LOADED]
+    assert column(Warehouse(spark, tmp_path / "new").fact.read(), "sr_number") == ["A", "C"]
+    with pytest.raises(ValueError, match="already holds"):
+        jobs.bootstrap_warehouse(spark, *inputs, folder, (NEXT_DAY, NEXT_DAY + timedelta(days=1)))
+
+
 def test_a_warehouse_without_its_superseded_folders_has_nothing_to_merge_again(spark, folder, tmp_path):
     fact = Warehouse(spark, folder).fact
+    fact.upsert(fact.read())
     fact.compact()
     expired = fact.superseded_folders()
 
@@ -210,7 +327,13 @@ def test_new_maps_move_only_the_requests_that_they_affect(spark, folder):
     assert jobs.apply_ward_maps(spark, postponed, folder, NEXT_DAY) == jobs.RunResult(Outcome.LOADED, 1, True)
     warehouse = Warehouse(spark, folder)
     assert column(warehouse.star().requests(), "map_version") == ["2023_MAP", "2015_MAP"]
-    assert warehouse.star().wards.where("NOT is_current").count() == 2
+    assert warehouse.star().wards.where("NOT is_current").count() == 4
+
+    jobs.refresh_from_api(spark, source(spark, SERVED), folder, NEXT_DAY + timedelta(days=1))
+    star = warehouse.star()
+    placed = star.fact.join(star.wards.where("is_current"), "ward_map_key")
+    assert placed.where("created_date BETWEEN effective_from AND coalesce(effective_to, created_date)").count() == 3
+    assert star.wards.where("NOT is_current").count() == 4
 
 
 def test_the_command_line_fills_a_new_warehouse_from_files(spark, tmp_path, capsys):
@@ -239,4 +362,7 @@ def test_the_command_line_fills_a_new_warehouse_from_files(spark, tmp_path, caps
 def test_reports_from_a_stored_warehouse_match_their_sql(spark, awkward_dir, tmp_path):
     jobs.build_warehouse(read_raw(spark, awkward_dir), read_maps(spark, awkward_dir), tmp_path, BUILT_AT)
     for name in cli.REPORTS.keys() & cli.ready_made_queries().keys():
-        assert_matches_sql(cli.REPORTS[name](Warehouse(spark, tmp_path)), expected_sql(name), awkward_dir)
+        sql = expected_sql("warehouse_serve" if name == "resolution_trend" else name)
+        assert_matches_sql(cli.REPORTS[name](Warehouse(spark, tmp_path)), sql, awkward_dir)
+    Warehouse(spark, tmp_path).publish("awkward")
+    assert_matches_sql(spark.newSession().table("awkward.stg_requests"), expected_sql("stg_requests"), awkward_dir)

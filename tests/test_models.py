@@ -13,6 +13,7 @@ from wardworks.models.monthly_summary import MonthlySummary
 from wardworks.models.staging import current_requests, stage
 from wardworks.models.star import build_star
 from wardworks.models.wards import WardMap
+from wardworks.schemas import WARD_MAP_EDIT_SCHEMA
 from wardworks.storage.tables import KeyedTable
 
 MAPS = [WardMap("OLD", at("2015-05-18"), at("2023-05-14 23:59:59")), WardMap("NEW", at("2023-05-15"))]
@@ -88,7 +89,9 @@ def test_only_a_later_start_gives_a_ward_map_a_new_version(spark):
         [],
         [WardMap("A", at("2020-03-01"))],
     ]
-    dimension = wards.ward_dimension(wards.ward_history_changes(None, frame(spark, [(7,)], "ward_id int"), editions))
+    edits = [(at(f"2024-01-0{day}"), *each) for day, edition in enumerate(editions, 1) for each in edition] * 3000
+    log = frame(spark, edits, WARD_MAP_EDIT_SCHEMA)
+    dimension = wards.ward_dimension(wards.ward_history_changes(None, frame(spark, [(7,)], "ward_id int"), log))
     assert_same_rows(
         dimension.select("valid_from", "valid_to", "effective_to", "is_current"),
         [(at("2020-02-01"), at("2020-03-01"), None, False), (at("2020-03-01"), wards.END_OF_TIME, None, True)],

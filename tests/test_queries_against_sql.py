@@ -21,6 +21,10 @@ QUERIES = [
     plans.refresh_bulk_parquet,
     plans.empty_batch_skip,
     plans.refresh_ward_maps,
+    plans.refresh_by_modification_time,
+    plans.warehouse_bootstrap,
+    plans.warehouse_serve,
+    plans.withdraw_failed_loads,
     models.stg_requests,
     models.latest_requests,
     models.dim_location,

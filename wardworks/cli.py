@@ -1,6 +1,6 @@
 """The command line, for `spark-submit` and schedulers.
 
-A job exits with 0 if it loaded or had nothing to load, with 3 if it refused its input, and with 4 if it loaded
+A job exits with 0 if it loaded or had nothing to load, with 3 if its input fails the gate, and with 4 if it loaded
 but a check of error severity failed.
 """
 
@@ -16,10 +16,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardworks.analyses import redistricting, repeats, resolution
-from wardworks.plans import jobs
+from wardworks.plans import jobs, repairs
 from wardworks.plans.reports import model_sizes
+from wardworks.plans.serving import PublishedStar
 from wardworks.plans.warehouse import Warehouse
+from wardworks.quality import gate
 from wardworks.session import create_session
 from wardworks.sources.api import ApiSource
 from wardworks.sources.cursors import DATASET, DEFAULT_CURSOR
@@ -36,9 +37,9 @@ EXIT_CHECKS_FAILED = 4
 _QUERY_PACKAGES = ("models", "sources", "quality", "analyses", "learning", "plans", "streaming")
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "resolution_trend": lambda warehouse: resolution.resolution_trend(warehouse.star().requests()),
-    "repeat_complaints": lambda warehouse: repeats.repeat_complaints(warehouse.star().requests()),
-    "redistricting_shift": lambda warehouse: redistricting.volume_shift(warehouse.star().requests()),
+    "resolution_trend": lambda warehouse: PublishedStar(warehouse.model).resolution_trend(),
+    "repeat_complaints": lambda warehouse: PublishedStar(warehouse.model).repeat_complaints(),
+    "redistricting_shift": lambda warehouse: PublishedStar(warehouse.model).redistricting_shift(),
     "star_export": lambda warehouse: warehouse.star().export(),
     "quality_report": lambda warehouse: warehouse.quality_report.read(),
     "model_sizes": model_sizes,
@@ -73,7 +74,8 @@ def _refresh_api(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _refresh_files(spark: SparkSession, options: argparse.Namespace) -> int:
-    return _finish(jobs.refresh_from_files(spark, options.files, options.warehouse, options.run_time))
+    inputs = options.files, options.warehouse, options.run_time
+    return _finish(jobs.refresh_from_files(spark, *inputs, multiline=options.multiline))
 
 
 def _refresh_stream(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -86,6 +88,28 @@ def _set_maps(spark: SparkSession, options: argparse.Namespace) -> int:
     return _finish(jobs.apply_ward_maps(spark, maps, options.warehouse, options.run_time))
 
 
+def _gate(spark: SparkSession, options: argparse.Namespace) -> int:
+    try:
+        print(json.dumps({"rows": gate.require_loadable(Warehouse(spark, options.warehouse).raw.read_if_exists())}))
+    except gate.IngestionError as error:
+        print(json.dumps({"error": str(error)}))
+        return EXIT_REFUSED
+    return 0
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _finish(repairs.withdraw_failed_loads(spark, options.warehouse, options.run_time))
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _finish(repairs.restore_raw(spark, options.landing, options.warehouse, options.run_time))
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
+    Warehouse(spark, options.warehouse).publish(options.namespace)
+    return 0
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(REPORTS[options.name](Warehouse(spark, options.warehouse)), options)
 
@@ -140,11 +164,20 @@ def argument_parser() -> argparse.ArgumentParser:
 
     files = command("refresh-files", _refresh_files, "load CSV exports and Parquet uploads", stored, timed)
     files.add_argument("files", nargs="+")
+    files.add_argument("--multiline", action="store_true", help="let quoted CSV fields hold line breaks")
 
     stream = command("refresh-stream", _refresh_stream, "load what has arrived in a landing folder", stored)
     stream.add_argument("landing")
     stream.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
 
+    command("gate", _gate, "fail if the raw table is missing, is empty or has null request numbers", stored)
+    command("withdraw", _withdraw, "take the loads that fail the gate back out", stored, timed)
+    restore = command("restore-raw", _restore, "make a new raw table of a folder's Parquet files", stored, timed)
+    restore.add_argument("landing")
+
+    publish = command("publish", _publish, "keep the models as lasting views in a schema of the catalog", stored)
+    publish.add_argument("namespace")
+
     report = command("report", _report, "answer a question from the stored warehouse", stored, shown)
     report.add_argument("name", choices=REPORTS)
 

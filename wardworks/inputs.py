@@ -9,9 +9,8 @@ from wardworks import schemas
 from wardworks.functions.dates import clock_time
 from wardworks.models.staging import current_requests
 from wardworks.models.star import Star, build_star
-from wardworks.models.wards import WardMap, ward_map_editions, ward_maps
+from wardworks.models.wards import WardMap, ward_maps
 from wardworks.operators.frames import spread
-from wardworks.session import tune
 from wardworks.sources.api import ApiSource, MirroredApi
 from wardworks.sources.csv_exports import ParsedExports, parse_exports, write_lines
 from wardworks.storage.scratch import scratch_folder
@@ -39,7 +38,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder, with its declared schema if it has one."""
-    reader = tune(spark).read
+    reader = spark.read
     return (reader.schema(_SCHEMAS[name]) if name in _SCHEMAS else reader).parquet(table_path(data_dir, name))
 
 
@@ -58,9 +57,10 @@ def read_maps(spark: SparkSession, data_dir: str) -> list[WardMap]:
     return ward_maps(read_table(spark, data_dir, "ward_map_versions"))
 
 
-def read_later_editions(spark: SparkSession, data_dir: str) -> list[list[WardMap]]:
-    """The later editions of that list, oldest first."""
-    return ward_map_editions(read_table(spark, data_dir, "ward_map_edits"))
+def read_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all editions of that list. Those of the list in use have no `edited_at`."""
+    in_use = read_table(spark, data_dir, "ward_map_versions")
+    return read_table(spark, data_dir, "ward_map_edits").unionByName(in_use, allowMissingColumns=True)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardworks.inputs import FIRST_RUN_END, read_later_editions, read_maps, read_raw, read_star, split_loads
+from wardworks.inputs import FIRST_RUN_END, read_editions, read_maps, read_raw, read_star, split_loads
 from wardworks.models import lifecycle, staging, wards
 from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
 from wardworks.models.fact import update_by_high_water_mark
@@ -51,7 +51,7 @@ def snapshot_ward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ward dimension after the list of maps and each of its later editions have been snapshotted."""
     ward_ids = checkpoint(wards.delivered_wards(read_raw(spark, data_dir)))
     history = KeyedTable(spark, scratch_folder(spark, "snp_dim_ward"), wards.WARD_HISTORY_KEY)
-    for editions in ([read_maps(spark, data_dir)], read_later_editions(spark, data_dir)):
+    for editions in (read_maps(spark, data_dir), read_editions(spark, data_dir)):
         history.upsert(wards.ward_history_changes(history.read_if_exists(), ward_ids, editions))
     dimension = wards.ward_dimension(history.read())
     publish_views({"dim_ward": dimension})
@@ -62,7 +62,7 @@ def snapshot_ward(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with every current row of the edited ward dimension that was in force at its creation."""
     raw = read_raw(spark, data_dir)
-    editions = [read_maps(spark, data_dir), *read_later_editions(spark, data_dir)]
+    editions = read_editions(spark, data_dir)
     dimension = wards.ward_dimension(wards.ward_history_changes(None, wards.delivered_wards(raw), editions))
     return wards.ward_matches(staging.current_requests(raw, ["ward_id"]), dimension)
 

@@ -79,7 +79,7 @@ class Star:
             F.col("month_name").alias("closed_month_name"),
         )
         lookups = {**self._described_by(), "created_date_key": created_on, "closed_date_key": closed_on}
-        return join_lookups(self.fact.drop("ward_id"), lookups).select(*EXPORT_COLUMNS)
+        return join_lookups(self.fact.drop("ward_id", "created_year"), lookups).select(*EXPORT_COLUMNS)
 
     def _described_by(self) -> dict[str, DataFrame]:
         return {
@@ -102,7 +102,7 @@ def build_star(raw: DataFrame, maps: Sequence[WardMap]) -> Star:
         partial(build, SERVICE_TYPE),
         partial(build, LOCATION),
         partial(current_requests, raw, FACT_INPUTS),
-        lambda: ward_dimension(ward_history_changes(None, delivered_wards(raw), [maps])),
+        lambda: ward_dimension(ward_history_changes(None, delivered_wards(raw), maps)),
         partial(build_calendar, spark),
     )
     fact = build_fact(requests, service_type_keys, location_keys, maps)

@@ -6,19 +6,18 @@ There are two time axes. `effective_from` and `effective_to` say when a map was
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardworks.functions.dates import clock_time
 from wardworks.functions.logic import present
 from wardworks.functions.text import composite_key
 from wardworks.models.staging import stage
-from wardworks.operators.frames import literal_array
-from wardworks.operators.history import versions_by_timestamp
+from wardworks.operators.frames import literal_array, scalar
+from wardworks.operators.history import open_versions, versions_by_comparison, versions_by_timestamp
 from wardworks.operators.joins import join_point_in_time
 from wardworks.schemas import REQUEST_KEY, WARD_MAP_SCHEMA
 from wardworks.storage.scratch import checkpoint
@@ -44,28 +43,19 @@ class WardMap(NamedTuple):
         return started if self.effective_to is None else started & (time <= clock_time(self.effective_to))
 
 
-def _list_rows(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_LIST_ROWS + 1)
-    if len(rows) > MAX_LIST_ROWS:
+def ward_maps(table: DataFrame) -> list[WardMap]:
+    """The maps of one edition of the list."""
+    maps = [WardMap(*row) for row in table.select(*WardMap._fields).take(MAX_LIST_ROWS + 1)]
+    if len(maps) > MAX_LIST_ROWS:
         raise ValueError(f"A list of ward maps cannot have more than {MAX_LIST_ROWS} rows")
-    if any(row.map_version is None or row.effective_from is None for row in rows):
+    if any(ward_map.map_version is None or ward_map.effective_from is None for ward_map in maps):
         raise ValueError("Every ward map needs a map_version and an effective_from")
-    return rows
-
+    return maps
 
-def _to_map(row: Row) -> WardMap:
-    return WardMap(row.map_version, row.effective_from, row.effective_to)
 
-
-def ward_maps(table: DataFrame) -> list[WardMap]:
-    """The maps that a table lists."""
-    return [_to_map(row) for row in _list_rows(table)]
-
-
-def ward_map_editions(edits: DataFrame) -> list[list[WardMap]]:
-    """The complete editions of the list, in `edited_at` order."""
-    edited_at = attrgetter("edited_at")
-    return [list(map(_to_map, rows)) for _, rows in groupby(sorted(_list_rows(edits), key=edited_at), edited_at)]
+def newest_edition(editions: DataFrame) -> list[WardMap]:
+    """The maps with the greatest `edited_at`, null being the least."""
+    return ward_maps(editions.where(F.col("edited_at").eqNullSafe(clock_time(scalar(editions, F.max("edited_at"))))))
 
 
 def map_in_force(maps: Sequence[WardMap], time: Column) -> Column:
@@ -86,22 +76,35 @@ def delivered_wards(raw: DataFrame) -> DataFrame:
     return stage(raw, ["ward_id"]).select("ward_id").where(present("ward_id")).distinct()
 
 
-def ward_history_changes(
-    history: DataFrame | None, wards: DataFrame, editions: Sequence[Sequence[WardMap]]
-) -> DataFrame:
-    """The rows to upsert into the ward history after one run per edition.
+def ward_history_changes(history: DataFrame | None, wards: DataFrame, maps: Sequence[WardMap] | DataFrame) -> DataFrame:
+    """The rows to upsert into the ward history after a run with these maps, or one per edition of a log of any size.
 
     Every ward, in `wards` or already in the history, appears under every map of an edition. A map gets a new
     version only when its start moves later; an earlier start, a new end or its removal changes nothing.
     """
-    listed = literal_array(
-        [(run, *ward_map) for run, edition in enumerate(editions) for ward_map in edition],
-        f"edition int, {WARD_MAP_SCHEMA.toDDL()}",
-    )
+    if isinstance(maps, DataFrame):
+        # Only the first edition that gives a map a certain start can open a version.
+        mentions = maps.groupBy("map_version", "effective_from")
+        firsts = mentions.agg(F.min(F.struct("edited_at", "effective_to")).alias("first"))
+        entry = F.struct("first.edited_at", "map_version", "effective_from", "first.effective_to")
+        listed = firsts.agg(F.collect_list(entry)).scalar()
+    else:
+        listed = literal_array([(None, *each) for each in maps], f"edited_at timestamp_ntz, {WARD_MAP_SCHEMA.toDDL()}")
     if history is not None:
         wards = checkpoint(wards.union(history.select("ward_id")).distinct())
-    observed = wards.select("ward_id", F.inline(listed)).select(_ward_map_key().alias("ward_map_key"), "*")
-    return versions_by_timestamp(history, observed, ["ward_map_key"], F.col("effective_from"), "edition")
+    return versions_by_timestamp(history, _under(wards, listed), ["ward_map_key"], F.col("effective_from"), "edited_at")
+
+
+def ward_history_corrections(history: DataFrame, maps: Sequence[WardMap], run_time: datetime) -> DataFrame:
+    """The rows to upsert so that the current versions show both ends of every map as it is now listed.
+
+    A corrected version is never valid before its map's start, so `ward_history_changes` leaves it alone.
+    """
+    listed = _under(history.select("ward_id").distinct(), literal_array(maps, WARD_MAP_SCHEMA))
+    stored = open_versions(history).select("ward_map_key", "valid_from")
+    moment = F.greatest(clock_time(run_time), "effective_from", F.expr("valid_from + INTERVAL 1 MICROSECOND"))
+    observed = listed.join(stored, "ward_map_key", "left").withColumn("valid_from", moment)
+    return versions_by_comparison(history, observed, ["ward_map_key"], ["effective_from", "effective_to"], "valid_from")
 
 
 def ward_dimension(history: DataFrame) -> DataFrame:
@@ -133,5 +136,10 @@ def ward_matches(requests: DataFrame, dimension: DataFrame) -> DataFrame:
     return matched.select(REQUEST_KEY, "ward_id", "created_date", "ward_map_key", "map_version", matches)
 
 
+def _under(wards: DataFrame, maps: Column) -> DataFrame:
+    listed = wards.select("ward_id", maps.alias("maps")).select("ward_id", F.inline("maps"))
+    return listed.select(_ward_map_key().alias("ward_map_key"), "*")
+
+
 def _ward_map_key() -> Column:
     return composite_key(F.col("ward_id"), F.col("map_version"))

@@ -1,4 +1,4 @@
-"""The batch jobs: the first build, the refreshes from the API and from files, and a change of ward maps.
+"""The batch jobs: a first build or installation, the refreshes from the API and from files, and new ward maps.
 
 Each takes its run time from the caller. After a failure, run the job again with the same run time.
 """
@@ -11,7 +11,7 @@ from datetime import datetime
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardworks.models.staging import staged_value
@@ -45,6 +45,7 @@ class Outcome(StrEnum):
     LOADED = "loaded"
     SKIPPED = "skipped"
     REFUSED = "refused"
+    WITHDRAWN = "withdrawn"
 
 
 class Step(StrEnum):
@@ -64,11 +65,13 @@ class RunResult:
 
     Attributes:
         outcome: Whether the batch was loaded. A skipped or refused one changes no table.
-        rows: How many rows were fetched, landed or moved.
+        rows: How many rows were fetched, landed, moved or withdrawn.
         checks_passed: Whether all checks of error severity passed; None if none ran.
         cursor_before: For the daily job, the cursor that it fetched from.
         cursor_after: For the daily job, the cursor that the next run will use.
         refused_files: For the manual job, the gate's outcome for each file that it did not load.
+        gate_before: For a repair, the gate's outcome on the whole raw table before it.
+        gate_after: The same after it.
     """
 
     outcome: Outcome
@@ -77,6 +80,8 @@ class RunResult:
     cursor_before: str | None = None
     cursor_after: str | None = None
     refused_files: Mapping[str, str] | None = None
+    gate_before: str | None = None
+    gate_after: str | None = None
 
 
 def _log_step(step: Step) -> None:
@@ -87,48 +92,61 @@ def build_warehouse(raw: DataFrame, maps: Sequence[WardMap], folder: str, run_ti
     """Build, check and publish the warehouse from an existing raw table.
 
     Failed checks are reported and remove nothing. A later build adds only the deliveries whose `delivery_id`
-    is new, so one from the same table changes no row.
+    is new, so one from the same table changes no row. New deliveries need a new run time.
     """
     warehouse, load = Warehouse(raw.sparkSession, folder), Load(run_time, "build")
     warehouse.require_next(load)
     deliveries = align_to_raw(raw, keep=["delivery_id", "loaded_at"])
+
+    def copy() -> None:
+        warehouse.raw.append(deliveries, load.label)
+        warehouse.ledger.record(warehouse.raw)
+
     if not warehouse.raw.exists():
         warehouse.set_ward_maps(maps)
-        copy, merge = partial(warehouse.raw.append, deliveries, load.label), partial(warehouse.merge, deliveries, load)
-        run_together(warehouse.spark, copy, merge)
-    elif set(maps) != set(warehouse.ward_maps()):
-        raise ValueError("The warehouse has other ward maps; change them with apply_ward_maps first")
+        run_together(warehouse.spark, copy, partial(warehouse.merge, deliveries, load))
     else:
+        warehouse.require_ward_maps(maps)
         unseen = deliveries.join(warehouse.raw.read(), "delivery_id", "left_anti")
         if not unseen.isEmpty():
+            if load in warehouse.loads():
+                raise ValueError(f"The run at {run_time} has already stored other rows; build at a later run time")
             warehouse.raw.append(unseen, load.label)
         warehouse.merge_pending()
     return RunResult(Outcome.LOADED, *run_together(warehouse.spark, deliveries.count, warehouse.check_and_publish))
 
 
 def refresh_from_api(
-    spark: SparkSession, source: ApiSource, folder: str, run_time: datetime, progress: Progress = _log_step
+    spark: SparkSession,
+    source: ApiSource,
+    folder: str,
+    run_time: datetime,
+    progress: Progress = _log_step,
+    maps: Sequence[WardMap] | None = None,
 ) -> RunResult:
     """The daily job: fetch the records after the stored cursor, validate them, load them and run the checks.
 
     The cursor is stored last, so it never moves past records that the warehouse lacks. A retry whose batch
-    has already reached the raw table goes on with that batch and does not ask the API again.
+    has already reached the raw table goes on with that batch and does not ask the API again. A cursor on
+    modification time is stored apart, and starts where that on creation time stands. A new warehouse needs `maps`.
     """
-    warehouse, load = Warehouse(spark, folder), Load(run_time, f"api-{_fingerprint(source.dataset)}")
+    warehouse, load = Warehouse(spark, folder), Load(run_time, f"api-{fingerprint(source.cursor_name)}")
     warehouse.require_next(load)
-    cursor = read_cursor(warehouse.cursors.read_if_exists(), source.dataset, source.default_cursor)
+    control, cursor = warehouse.cursors.read_if_exists(), source.default_cursor
+    for name in dict.fromkeys([source.dataset, source.cursor_name]):
+        cursor = read_cursor(control, name, cursor)
     if load in warehouse.loads():
         batch = warehouse.raw.read_labelled(load.label)
     else:
-        batch = land_after(spark, source, cursor, warehouse.landing, load.label)
+        batch = land_after(spark, source, cursor, warehouse.landing, load.label, run_time)
     verdict = gate.inspect(batch)
     if verdict.outcome != gate.OK:
         outcome = Outcome.SKIPPED if verdict.outcome == gate.EMPTY else Outcome.REFUSED
         return RunResult(outcome, verdict.row_count, cursor_before=cursor, cursor_after=cursor)
 
-    passed = _load(warehouse, batch, ["record_id"], load, progress)
-    next_cursor = max(cursor, scalar(batch, F.max(source.cursor_column)) or cursor)
-    store_cursor(warehouse.cursors, source.dataset, next_cursor, run_time)
+    passed = _load(warehouse, batch, ["record_id"], load, progress, maps)
+    next_cursor = max(cursor, scalar(batch, F.max(F.expr(source.cursor_text))) or cursor)
+    store_cursor(warehouse.cursors, source.cursor_name, next_cursor, run_time)
     return RunResult(Outcome.LOADED, verdict.row_count, passed, cursor, next_cursor)
 
 
@@ -138,15 +156,18 @@ def refresh_from_files(
     folder: str,
     run_time: datetime,
     progress: Progress = _log_step,
+    maps: Sequence[WardMap] | None = None,
+    multiline: bool = False,
 ) -> RunResult:
     """The manual job: load CSV exports and Parquet uploads, given as paths or as paths by name.
 
-    Each file is accepted or refused whole. The cursor stays where it is.
+    Each file is accepted or refused whole. The cursor stays where it is. Once a run has stored some files, those
+    that are corrected afterwards need a later run time. With `multiline`, quoted fields may hold line breaks.
     """
     named = name_files(files)
-    warehouse, load = Warehouse(spark, folder), Load(run_time, f"files-{_fingerprint(sorted(named.items()))}")
+    warehouse, load = Warehouse(spark, folder), Load(run_time, f"files-{fingerprint(sorted(named.items()))}")
     warehouse.require_next(load)
-    upload = land_files(spark, named, warehouse.landing, load.label)
+    upload = land_files(spark, named, warehouse.landing, load.label, multiline)
     inventory = upload.inventory.collect()
     rows = sum(file.row_count for file in inventory)
     refused = {file.source_name: file.outcome for file in inventory if file.outcome != gate.OK}
@@ -155,12 +176,33 @@ def refresh_from_files(
     if len(refused) == len(named):
         return RunResult(Outcome.REFUSED if rows else Outcome.SKIPPED, rows, refused_files=refused)
 
-    content = F.when(F.col("line_no").isNull(), F.struct(*map(staged_value, _UNORDERED_TIE_BREAKS)))
+    content = F.when(F.col("line_no").isNull(), content_order())
     accepted = upload.rows.where(~F.col("source_name").isin(list(refused))).withColumn("content", content)
-    passed = _load(warehouse, accepted, ["source_name", "line_no", "content"], load, progress)
+    passed = _load(warehouse, accepted, ["source_name", "line_no", "content"], load, progress, maps)
     return RunResult(Outcome.LOADED, rows, passed, refused_files=refused)
 
 
+def bootstrap_warehouse(
+    spark: SparkSession,
+    files: Mapping[str, str] | Iterable[str],
+    source: ApiSource,
+    maps: Sequence[WardMap],
+    folder: str,
+    run_times: tuple[datetime, datetime],
+) -> tuple[RunResult, RunResult]:
+    """Set up a new installation: load historical files, then catch up from the API, at the two run times.
+
+    The first of the runs that accepts rows creates the warehouse. The folder must be empty, but for a retry.
+    """
+    if any(load.run_time not in run_times for load in Warehouse(spark, folder).loads()):
+        raise ValueError(f"{folder} already holds a warehouse")
+    named = name_files(files)
+    history = RunResult(Outcome.SKIPPED, 0)
+    if named:
+        history = refresh_from_files(spark, named, folder, run_times[0], maps=maps)
+    return history, refresh_from_api(spark, source, folder, run_times[1], maps=maps)
+
+
 def apply_ward_maps(spark: SparkSession, maps: Sequence[WardMap], folder: str, run_time: datetime) -> RunResult:
     """The redistricting job: take on an edition of the list of maps, and move the requests that it affects.
 
@@ -170,11 +212,30 @@ def apply_ward_maps(spark: SparkSession, maps: Sequence[WardMap], folder: str, r
     warehouse.set_ward_maps(maps)
     if not warehouse.fact.exists():
         return RunResult(Outcome.LOADED, 0)
-    moved = warehouse.restate_wards(Load(run_time, f"maps-{_fingerprint(list(maps))}"))
+    moved = warehouse.restate_wards(Load(run_time, f"maps-{fingerprint(list(maps))}"))
     return RunResult(Outcome.LOADED, moved.count(), warehouse.check_and_publish())
 
 
-def _load(warehouse: Warehouse, batch: DataFrame, order: Sequence[str], load: Load, progress: Progress) -> bool:
+def content_order() -> Column:
+    """What orders raw rows that have no order of their own."""
+    return F.struct(*map(staged_value, _UNORDERED_TIE_BREAKS))
+
+
+def fingerprint(value: object) -> str:
+    """A short name for a job's input, fit for a label."""
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:12]
+
+
+def _load(
+    warehouse: Warehouse,
+    batch: DataFrame,
+    order: Sequence[str],
+    load: Load,
+    progress: Progress,
+    maps: Sequence[WardMap] | None,
+) -> bool:
+    if maps is not None:
+        warehouse.require_ward_maps(maps)
     warehouse.append_batch(batch, order, load)
     progress(Step.RAW_APPENDED)
     warehouse.merge_pending()
@@ -182,7 +243,3 @@ def _load(warehouse: Warehouse, batch: DataFrame, order: Sequence[str], load: Lo
     passed = warehouse.check_and_publish()
     progress(Step.CHECKED)
     return passed
-
-
-def _fingerprint(value: object) -> str:
-    return hashlib.sha256(repr(value).encode()).hexdigest()[:12]

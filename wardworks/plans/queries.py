@@ -1,6 +1,8 @@
 """The batch jobs tried out on a data folder, each on a new warehouse in scratch space."""
 
+import uuid
 from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -8,18 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardworks.inputs import (
+    FIRST_RUN_END,
     RUN_TIME,
     export_files,
     mirrored_source,
-    read_later_editions,
+    read_editions,
     read_maps,
     read_raw,
     read_table,
+    split_loads,
     table_path,
 )
+from wardworks.models.lifecycle import replay_lifecycle
 from wardworks.models.staging import last_load_time
+from wardworks.models.wards import newest_edition
 from wardworks.operators.frames import literal_rows, run_together
-from wardworks.plans import jobs, reports
+from wardworks.plans import jobs, repairs, reports
+from wardworks.plans.serving import PublishedStar
 from wardworks.plans.warehouse import Warehouse
 from wardworks.schemas import REQUEST_KEY
 from wardworks.sources.seeds import read_ward_map_csv, write_ward_map_csv
@@ -31,6 +38,11 @@ _RUN_LOG_SCHEMA = (
     "run_no int, cursor_before string, fetched_rows long, outcome string, "
     "cursor_after string, raw_rows long, fact_rows long"
 )
+_BOOTSTRAP_SCHEMA = (
+    "sr_number string, status string, sr_type string, community_area_id int, zip_code string, ward_map_key string, "
+    "created_date timestamp_ntz, last_modified_date timestamp_ntz, closed_date timestamp_ntz, "
+    "resolution_time_hours long, written_by_run int, history_versions long"
+)
 
 
 class _DrillStop(Exception):
@@ -116,7 +128,50 @@ def refresh_ward_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests whose ward key changes when the warehouse takes on the newest edition of the maps."""
     warehouse, run_time = starting_warehouse(spark, data_dir)
     before = warehouse.fact.read().select(REQUEST_KEY, "created_date", F.col("ward_map_key").alias("old_key"))
-    newest = [read_maps(spark, data_dir), *read_later_editions(spark, data_dir)][-1]
-    jobs.apply_ward_maps(spark, newest, warehouse.folder, run_time)
+    jobs.apply_ward_maps(spark, newest_edition(read_editions(spark, data_dir)), warehouse.folder, run_time)
     after = warehouse.fact.read().select(REQUEST_KEY, F.col("ward_map_key").alias("new_key"))
     return before.join(after, REQUEST_KEY).where(~F.col("old_key").eqNullSafe(F.col("new_key")))
+
+
+def refresh_by_modification_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored requests after a daily run that also fetches changes to old requests, beside its new cursor."""
+    warehouse, run_time = starting_warehouse(spark, data_dir)
+    source = replace(mirrored_source(spark, data_dir), cursor_column="last_modified_date")
+    run = jobs.refresh_from_api(spark, source, warehouse.folder, run_time)
+    return reports.merge_actions(warehouse, run_time).withColumn("stored_cursor", F.lit(run.cursor_after))
+
+
+def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored requests of a new installation that loaded the CSV exports and then caught up from the API."""
+    warehouse, api_run = Warehouse(spark, scratch_folder(spark, "warehouse")), RUN_TIME + _DAY
+    inputs = export_files(spark, data_dir), mirrored_source(spark, data_dir), read_maps(spark, data_dir)
+    jobs.bootstrap_warehouse(spark, *inputs, warehouse.folder, (RUN_TIME, api_run))
+    if not warehouse.fact.exists():
+        return literal_rows(spark, [], _BOOTSTRAP_SCHEMA)
+    run = F.when(F.col("merge_action") == "kept", 1).otherwise(2)
+    requests = reports.merge_actions(warehouse, api_run).withColumn("written_by_run", run)
+    return reports.with_trail(requests, warehouse).drop("merge_action", "raw_deliveries")
+
+
+def warehouse_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resolution trend read by name from the lasting views of a published warehouse, after a further load."""
+    raw, maps = read_raw(spark, data_dir), read_maps(spark, data_dir)
+    folder, namespace = scratch_folder(spark, "warehouse"), f"wardworks_{uuid.uuid4().hex}"
+    location = f"{folder}/catalog".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE SCHEMA {namespace} LOCATION '{location}'")
+    jobs.build_warehouse(split_loads(raw, FIRST_RUN_END)[0], maps, folder, RUN_TIME)
+    Warehouse(spark, folder).publish(namespace)
+    jobs.build_warehouse(raw, maps, folder, RUN_TIME + _DAY)
+    return PublishedStar.in_namespace(spark, namespace).resolution_trend()
+
+
+def withdraw_failed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each request when the loads with keyless deliveries are taken back out of the warehouse."""
+    raw, warehouse = read_raw(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"))
+    built_at = max(RUN_TIME, last_load_time(raw) or RUN_TIME)
+    warehouse.request_history.upsert(replay_lifecycle(raw))
+    jobs.build_warehouse(raw, read_maps(spark, data_dir), warehouse.folder, built_at)
+    earlier_fact = warehouse.fact.read()
+    run = repairs.withdraw_failed_loads(spark, warehouse.folder, built_at + _DAY)
+    gates = {"gate_before": F.lit(run.gate_before), "gate_after": F.lit(run.gate_after)}
+    return reports.withdrawal_effects(earlier_fact, warehouse).withColumns(gates)

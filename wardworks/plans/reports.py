@@ -66,16 +66,26 @@ def merge_actions(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return stored_requests(warehouse, action.otherwise("kept").alias("merge_action"))
 
 
-def request_trail(warehouse: Warehouse, dataset: str = DATASET) -> DataFrame:
-    """Per request, its raw deliveries and history versions, beside the cursor: what a faulty retry would distort."""
+def with_trail(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add how many `raw_deliveries` and `history_versions` the warehouse holds of each request."""
     delivered = stage(warehouse.raw.read(), [REQUEST_KEY])
     deliveries = delivered.groupBy(REQUEST_KEY).agg(F.count("*").alias("raw_deliveries"))
     versions = warehouse.request_history.read().groupBy(REQUEST_KEY).agg(F.count("*").alias("history_versions"))
-    return (
-        warehouse.fact.read()
-        .select(REQUEST_KEY, "status", "last_modified_date")
-        .join(deliveries, REQUEST_KEY, "left")
-        .join(versions, REQUEST_KEY, "left")
-        .fillna(0)
-        .withColumn("stored_cursor", F.lit(read_cursor(warehouse.cursors.read_if_exists(), dataset)))
-    )
+    counted = requests.join(deliveries, REQUEST_KEY, "left").join(versions, REQUEST_KEY, "left")
+    return counted.fillna(0, ["raw_deliveries", "history_versions"])
+
+
+def request_trail(warehouse: Warehouse, dataset: str = DATASET) -> DataFrame:
+    """Per request, its raw deliveries and history versions, beside the cursor: what a faulty retry would distort."""
+    trail = with_trail(warehouse.fact.read().select(REQUEST_KEY, "status", "last_modified_date"), warehouse)
+    return trail.withColumn("stored_cursor", F.lit(read_cursor(warehouse.cursors.read_if_exists(), dataset)))
+
+
+def withdrawal_effects(earlier_fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Whether a withdrawal 'removed', 'reverted' or 'kept' each request of the earlier fact, and its trail."""
+    now, before = F.col("delivery_id"), F.col("earlier_delivery")
+    effect = F.when(now.isNull(), "removed").when(now != before, "reverted").otherwise("kept").alias("withdrawal")
+    earlier = earlier_fact.select(REQUEST_KEY, now.alias("earlier_delivery"))
+    both = earlier.join(warehouse.fact.read(), REQUEST_KEY, "left")
+    shown = both.select(REQUEST_KEY, effect, "status", "ward_map_key", "last_modified_date", "closed_date")
+    return with_trail(shown, warehouse)

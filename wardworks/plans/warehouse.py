@@ -1,10 +1,12 @@
 """The warehouse's tables in a folder, and the steps that all of its jobs share.
 
 There is no transaction across tables. Instead every step can be repeated: each write carries its load's label
-and is skipped if that label is already there, so a job that stopped is finished by running it again.
+and is skipped if that label is already there, so a job that stopped is finished by running it again. A load that
+comes back with other rows than it stored is an error.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -17,17 +19,16 @@ from wardworks.functions.logic import holds
 from wardworks.models import lifecycle, wards
 from wardworks.models.calendar import build_calendar
 from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
-from wardworks.models.fact import FACT_COLUMNS, FACT_INPUTS, build_fact
+from wardworks.models.fact import FACT_COLUMNS, FACT_INPUTS, build_fact, fact_table
 from wardworks.models.staging import LOAD_ORDER, current_requests, recency_key, stage
 from wardworks.models.star import Star
 from wardworks.operators.frames import literal_rows, run_together
 from wardworks.operators.joins import restrict_to_keys
 from wardworks.operators.numbering import with_ascending_id
 from wardworks.quality import checks, suite
-from wardworks.schemas import RAW_SCHEMA, REQUEST_KEY, WARD_MAP_SCHEMA
-from wardworks.session import tune
-from wardworks.storage.buckets import BucketedTable
-from wardworks.storage.catalog import publish_views
+from wardworks.quality.ledger import CheckLedger
+from wardworks.schemas import RAW_SCHEMA, REQUEST_COLUMNS, REQUEST_KEY, WARD_MAP_SCHEMA
+from wardworks.storage.catalog import publish_lasting_view, publish_views
 from wardworks.storage.scratch import materialize, scratch_space
 from wardworks.storage.tables import KeyedTable, Table, time_label
 
@@ -65,21 +66,24 @@ class Warehouse:
     """The tables under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.landing = f"{self.folder}/landing"
         self.cursors = Table(spark, f"{self.folder}/watermark_control")
         self.maps = Table(spark, f"{self.folder}/ward_map_versions")
         self.raw = Table(spark, f"{self.folder}/raw_requests")
         self.quarantine = Table(spark, f"{self.folder}/keyless_deliveries")
+        self.withdrawn = Table(spark, f"{self.folder}/withdrawn_deliveries")
         self.calendar = Table(spark, f"{self.folder}/dim_date")
         self.locations = Table(spark, f"{self.folder}/{LOCATION.name}")
         self.service_types = Table(spark, f"{self.folder}/{SERVICE_TYPE.name}")
         self.ward_history = KeyedTable(spark, f"{self.folder}/snp_dim_ward", wards.WARD_HISTORY_KEY)
-        self.request_history = BucketedTable(spark, f"{self.folder}/snp_service_requests", lifecycle.HISTORY_KEY)
-        self.fact = BucketedTable(spark, f"{self.folder}/fct_requests", [REQUEST_KEY])
+        self.request_history = lifecycle.history_table(spark, self.folder)
+        self.fact = fact_table(spark, self.folder)
         self.merged_loads = Table(spark, f"{self.folder}/merged_loads")
         self.quality_report = Table(spark, f"{self.folder}/quality_report")
+        self.namespaces = Table(spark, f"{self.folder}/published_in")
+        self.ledger = CheckLedger(spark, f"{self.folder}/check_ledger")
 
     def star(self) -> Star:
         """The stored star schema."""
@@ -91,13 +95,30 @@ class Warehouse:
             calendar=self.calendar.read(),
         )
 
+    def model(self, name: str) -> DataFrame:
+        """The model with this published name."""
+        table, project = self._definitions()[name]
+        return project(table.read())
+
     def models(self) -> dict[str, DataFrame]:
         """Every model under its published name."""
-        return self._models(self.star())
+        return {name: self.model(name) for name in self._definitions()}
+
+    def publish(self, namespace: str | None = None) -> None:
+        """Make every model a view of the session, and a lasting view in each schema that was ever named here.
 
-    def publish(self) -> None:
-        """Make every model a view of the session, for SQL."""
+        Every job ends by publishing, so the lasting views follow all later loads. They outlive the application
+        wherever the catalog does, as with a Hive metastore.
+        """
+        if namespace is not None:
+            if not re.fullmatch(r"\w+", namespace, re.ASCII):
+                raise ValueError(f"A namespace holds only letters, digits and '_': {namespace!r}")
+            self.namespaces.append(literal_rows(self.spark, [(namespace,)], "namespace string"), namespace)
         publish_views(self.models())
+        for schema in self.namespaces.labels():
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+            views = self._definitions().items()
+            run_together(self.spark, *(partial(publish_lasting_view, *x, f"`{schema}`.{name}") for name, x in views))
 
     def loads(self) -> list[Load]:
         """The loads that have reached the raw table, oldest first."""
@@ -119,12 +140,21 @@ class Warehouse:
         """Store an edition of the list of maps. Stored facts keep their keys until `restate_wards`."""
         self.maps.replace(literal_rows(self.spark, maps, WARD_MAP_SCHEMA))
 
+    def require_ward_maps(self, maps: Sequence[wards.WardMap]) -> None:
+        """Store the maps if there are none yet, and fail if others are stored."""
+        if not self.maps.exists():
+            self.set_ward_maps(maps)
+        elif set(maps) != set(self.ward_maps()):
+            raise ValueError("The warehouse has other ward maps; change them with apply_ward_maps first")
+
     def append_batch(self, batch: DataFrame, order: Sequence[str], load: Load) -> None:
         """Append a batch of the declared columns to the raw table, once.
 
         Delivery ids rise with `order`, so of two rows with the same change time the later in it is the newer.
         """
-        if load not in self.loads():
+        if load in self.loads():
+            self._require_stored(batch, load)
+        else:
             numbered = with_ascending_id(batch, order, "delivery_id", after=self._last_delivery_id(load))
             deliveries = numbered.withColumn("loaded_at", clock_time(load.run_time))
             self.raw.append(deliveries.select(*RAW_SCHEMA.names), load.label)
@@ -161,45 +191,58 @@ class Warehouse:
         merged = set(self.merged_loads.labels())
         for load in self.loads():
             if load.label not in merged:
-                self.merge(self.raw.read_labelled(load.label), load)
+                merge = partial(self.merge, self.raw.read_labelled(load.label), load)
+                run_together(self.spark, merge, partial(self.ledger.record, self.raw))
 
     def restate_wards(self, load: Load) -> DataFrame:
-        """Snapshot the stored list of maps, and place every stored request under it. Returns the moved facts."""
+        """Correct the ward dimension to the stored maps, and place every request by them. Returns the moved facts."""
         maps = self.ward_maps()
         history, stored = self.ward_history.read(), self.fact.read()
         placed = wards.with_ward_map(stored.withColumnRenamed("ward_map_key", "stored_key"), maps)
         moved = placed.where(~F.col("ward_map_key").eqNullSafe(F.col("stored_key"))).select(*stored.columns)
-        self.ward_history.upsert(wards.ward_history_changes(history, history.select("ward_id"), [maps]), load.label)
+        self.ward_history.upsert(wards.ward_history_corrections(history, maps, load.run_time), load.label)
         self.fact.upsert(moved, load.label)
         return self.fact.read_labelled(load.label)
 
     def check_and_publish(self) -> bool:
         """Store the report of all declared checks and publish the models. True if no error-level check failed."""
-        star = self.star()
-        passed, _ = run_together(self.spark, partial(self._check, star), lambda: publish_views(self._models(star)))
+        passed, _ = run_together(self.spark, self._check, self.publish)
         return passed
 
-    def _models(self, star: Star) -> dict[str, DataFrame]:
+    def _definitions(self) -> dict[str, tuple[Table, Callable[[DataFrame], DataFrame]]]:
+        def columns(*names: str) -> Callable[[DataFrame], DataFrame]:
+            return lambda rows: rows.select(*names)
+
         return {
-            "ward_map_versions": self.maps.read(),
-            suite.STAGED: stage(self.raw.read()),
-            "snp_dim_ward": self.ward_history.read(),
-            "snp_service_requests": self.request_history.read(),
-            **star.tables(),
-            suite.FACT: star.fact.select(*FACT_COLUMNS),
+            "ward_map_versions": (self.maps, columns("*")),
+            suite.STAGED: (self.raw, stage),
+            "snp_dim_ward": (self.ward_history, columns("*")),
+            "snp_service_requests": (self.request_history, columns("*")),
+            suite.FACT: (self.fact, columns(*FACT_COLUMNS, self.fact.partitioning.name)),
+            SERVICE_TYPE.name: (self.service_types, columns("*")),
+            LOCATION.name: (self.locations, columns("*")),
+            "dim_ward": (self.ward_history, wards.ward_dimension),
+            "dim_date": (self.calendar, columns("*")),
         }
 
-    def _check(self, star: Star) -> bool:
-        self.quality_report.replace(suite.check_warehouse(self.raw.read(), star))
+    def _check(self) -> bool:
+        of_raw, of_fact = partial(self.ledger.raw_failures, self.raw), partial(self.ledger.fact_failures, self.fact)
+        known, also_known, star = run_together(self.spark, of_raw, of_fact, self.star)
+        self.quality_report.replace(suite.check_warehouse(self.raw.read(), star, known | also_known))
         return not checks.has_errors(self.quality_report.read())
 
+    def _require_stored(self, batch: DataFrame, load: Load) -> None:
+        content = F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct(*REQUEST_COLUMNS))).cast("decimal(38,0)"))
+        if batch.agg(*content).first() != self.raw.read_labelled(load.label).agg(*content).first():
+            raise ValueError(f"The run at {load.run_time} has already stored other rows; use a later run time")
+
     def _last_delivery_id(self, load: Load) -> int:
         if not self.raw.exists():
             return 0
-        last_id, last_time = self.raw.read().agg(F.max("delivery_id"), F.max("loaded_at")).first()
-        if last_time is not None and load.run_time <= last_time:
-            raise ValueError(f"The run time {load.run_time} is not after the last delivery's, {last_time}")
-        return last_id or 0
+        last = self.ledger.totals(self.raw)
+        if last.loaded_at is not None and load.run_time <= last.loaded_at:
+            raise ValueError(f"The run time {load.run_time} is not after the last delivery's, {last.loaded_at}")
+        return last.delivery_id or 0
 
     def _superseding_requests(self, deliveries: DataFrame, space: str) -> DataFrame:
         """The newest delivery of each request, unless the fact holds a newer one."""
@@ -219,7 +262,7 @@ class Warehouse:
 
     def _snapshot_wards(self, deliveries: DataFrame, maps: Sequence[wards.WardMap], load: Load) -> None:
         stored, delivered = self.ward_history.read_if_exists(), wards.delivered_wards(deliveries)
-        self.ward_history.upsert(wards.ward_history_changes(stored, delivered, [maps]), load.label)
+        self.ward_history.upsert(wards.ward_history_changes(stored, delivered, maps), load.label)
 
     def _snapshot_requests(self, requests: DataFrame, load: Load) -> None:
         stored = self.request_history.read_if_exists()

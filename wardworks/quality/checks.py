@@ -5,7 +5,7 @@ it, and one aggregation tallies the findings of all tables. Tallies are summed b
 that fills much of a table costs no more than a rare one.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,21 +66,26 @@ def outcome(failures: Column, severity: Column) -> Column:
     return F.when(failures == 0, PASS).otherwise(severity)
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check, with its number of failures and its outcome. A failing check stops no other."""
-    spark = next(iter(tables.values())).sparkSession
+def run_checks(
+    tables: Mapping[str, DataFrame], checks: Sequence[Check], known: Mapping[Check, int] | None = None
+) -> DataFrame:
+    """One row per check, with its number of failures and its outcome. A failing check stops no other.
+
+    Checks whose failures are `known` are reported without being run.
+    """
+    spark, known = next(iter(tables.values())).sparkSession, known or {}
     is_unique = F.col("check").isin([number for number, check in enumerate(checks) if check.kind == "unique"])
     rows = F.col("rows")
     failures = F.when(is_unique, (rows > 1).cast("long")).when(F.col("parent_rows") == 0, rows).alias("failures")
-    clean_slate = literal_rows(spark, [(number, 0) for number in range(len(checks))], "check int, failures long")
+    so_far = literal_rows(spark, enumerate(known.get(check, 0) for check in checks), "check int, failures long")
     declared = literal_array(
         [(check.table, check.column, check.kind, check.severity) for check in checks],
         "table_name string, column_name string, check_kind string, severity string",
     )
     return (
-        _tallies(tables, checks)
+        _tallies(tables, checks, known)
         .select("check", failures)
-        .unionByName(clean_slate)
+        .unionByName(so_far)
         .groupBy("check")
         .agg(F.sum("failures").alias("failures"))
         .withColumn("declared", F.get(declared, "check"))
@@ -131,10 +136,12 @@ def _one_row_each(findings: Sequence[str]) -> Column:
     return F.expr(f"inline(array({', '.join(findings)}))")
 
 
-def _tallies(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def _tallies(tables: Mapping[str, DataFrame], checks: Sequence[Check], skipped: Container[Check] = ()) -> DataFrame:
     """Per check and value, how many `rows` show it and how many `parent_rows` supply it."""
     findings: dict[str, list[str]] = {}
     for number, check in enumerate(checks):
+        if check in skipped:
+            continue
         own = _finding(number, f"NOT ({check.predicate})") if check.predicate else _value_finding(number, check.column)
         findings.setdefault(check.table, []).append(own)
         if check.parent:

@@ -1,10 +1,12 @@
 """The checks that the warehouse declares."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from wardworks.models.staging import stage
 from wardworks.models.star import Star
-from wardworks.quality.checks import ERROR, WARN, not_null, refers_to, run_checks, satisfies, unique, within_bounds
+from wardworks.quality.checks import WARN, Check, not_null, refers_to, run_checks, satisfies, unique, within_bounds
 
 RAW = "raw_requests"
 STAGED = "stg_requests"
@@ -42,14 +44,19 @@ _FOREIGN_KEYS = (
     refers_to(FACT, "created_date_key", "dim_date", "date_key"),
 )
 
-# Run after every load. A request is delivered again whenever it changes, so before the fact a repeated key
-# is only a warning.
+# A request is delivered again whenever it changes, so before the fact a repeated key is only a warning.
+RAW_KEY_PRESENT = not_null(RAW, "sr_number")
+RAW_KEY_UNIQUE = unique(RAW, "sr_number", WARN)
+STAGED_KEY_UNIQUE = unique(STAGED, "sr_number", WARN)
+FACT_KEY_UNIQUE = unique(FACT, "sr_number")
+
+# Reported after every load.
 WAREHOUSE_CHECKS = (
-    not_null(RAW, "sr_number"),
-    unique(RAW, "sr_number", WARN),
-    unique(STAGED, "sr_number", WARN),
+    RAW_KEY_PRESENT,
+    RAW_KEY_UNIQUE,
+    STAGED_KEY_UNIQUE,
     *ROW_RULES.values(),
-    *(check(table, key, ERROR) for table, key in _PRIMARY_KEYS.items() for check in (unique, not_null)),
+    *(check(table, key) for table, key in _PRIMARY_KEYS.items() for check in (unique, not_null)),
     *_FOREIGN_KEYS,
 )
 
@@ -61,7 +68,7 @@ FACT_REFERENCES = (
 )
 
 
-def check_warehouse(raw: DataFrame, star: Star) -> DataFrame:
+def check_warehouse(raw: DataFrame, star: Star, known: Mapping[Check, int] | None = None) -> DataFrame:
     """The report of `WAREHOUSE_CHECKS`. Ward keys need be unique only among current versions."""
     tables = {
         RAW: raw,
@@ -69,4 +76,4 @@ def check_warehouse(raw: DataFrame, star: Star) -> DataFrame:
         **star.tables(),
         "dim_ward": star.wards.where("is_current"),
     }
-    return run_checks(tables, WAREHOUSE_CHECKS)
+    return run_checks(tables, WAREHOUSE_CHECKS, known)
