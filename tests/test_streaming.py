@@ -1,5 +1,6 @@
 """The streaming jobs, stopped between batches and made to replay one. The records are made up for the tests."""
 
+import shutil
 from datetime import date
 from functools import partial
 from itertools import count
@@ -174,6 +175,31 @@ def test_a_load_spread_over_batches_is_added_up(run):
     ]
 
 
+def test_an_output_without_its_checkpoint_is_refused_and_the_session_is_left_alone(spark, tmp_path):
+    arrivals, settings = landing.Landing(spark, tmp_path / "landing"), spark.conf.getAll
+    deliveries(spark, {}).write.parquet(str(arrivals.folder))
+    feeds.change_feed(arrivals, str(tmp_path / "output"))
+    copy = shutil.copytree(tmp_path / "output", tmp_path / "copy", ignore=shutil.ignore_patterns("_stream_checkpoint"))
+    for job in (feeds.change_feed, partial(refresh.refresh_from_landing, maps=MAPS)):
+        with pytest.raises(landing.ForeignCheckpointError):
+            job(arrivals, str(copy))
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("job", [feeds.parent_matches, monitors.live_backlog, monitors.repeat_sessions])
+def test_a_batch_reads_no_stored_row_of_a_distant_quarter(spark, tmp_path, job):
+    arrivals, output = landing.Landing(spark, tmp_path / "landing"), tmp_path / "output"
+    request = {"status": "Open", "sr_type": "T", "street_address": "X"}
+    deliveries(spark, request | {"created_date": "2020-01-01"}).write.parquet(str(arrivals.folder))
+    job(arrivals, str(output))
+    # Made up for the test: the old quarter's file is damaged, so that reading it would fail the batch.
+    (old,) = output.glob("*/*/*quarter=20201/*.parquet")
+    old.write_bytes(b"damaged")
+    recent = deliveries(spark, request | {"sr_number": "B", "created_date": "2024-01-01"})
+    recent.write.mode("append").parquet(str(arrivals.folder))
+    job(arrivals, str(output))
+
+
 def test_a_job_without_arrivals_has_an_empty_result(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     assert monitors.live_backlog(landing.Landing(spark, tmp_path / "landing"), str(tmp_path / "output")).isEmpty()

@@ -64,11 +64,11 @@ def backlog_aging(requests: DataFrame, report_day: date) -> DataFrame:
     )
 
 
-def open_backlog(requests: DataFrame) -> DataFrame:
-    """Per department and service type, the open requests, the flagged duplicates among them and the oldest."""
+def open_backlog(requests: DataFrame, *finer: str) -> DataFrame:
+    """Per department, service type and `finer` group, the open requests, the flagged duplicates and the oldest."""
     return (
         requests.where(F.col("status") == OPEN)
-        .groupBy("owner_department", "sr_type")
+        .groupBy("owner_department", "sr_type", *finer)
         .agg(
             F.count("*").alias("open_requests"),
             F.count_if("is_duplicate").alias("flagged_duplicates"),

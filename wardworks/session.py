@@ -4,44 +4,27 @@ from pyspark.sql import SparkSession
 
 from wardworks.storage.scratch import scratch_folder
 
-# Settings that a running session can take on.
-TUNING = {
+SETTINGS = {
+    "spark.ui.enabled": "false",
     # Staging 39 columns generates one method too large for the JVM to compile; beyond this size Spark splits it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split the hot keys of a shuffled join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state has no watermark and would outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# Settings that are fixed once a session has started.
-STARTUP = {
-    "spark.ui.enabled": "false",
     # A refresh compiles a few hundred classes, and a stream needs the same ones again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A long stream would otherwise keep the checkpoints of all its batches until it ends.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those `TUNING` settings that the session leaves unset."""
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
-
-
 def create_session(app_name: str = "wardworks", master: str | None = None, **settings: str) -> SparkSession:
     """A tuned session whose checkpoints go when it ends.
 
     Master, sizing and `spark.checkpoint.dir` normally come from `spark-submit`.
     """
-    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP, **settings})
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **settings})
     spark = (builder.master(master) if master else builder).getOrCreate()
     spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
-    return tune(spark)
+    return spark

@@ -1,16 +1,15 @@
 """Append-only feeds, in which each row is written once, as soon as it is known."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardworks.functions.dates import day_number
+from wardworks.functions.dates import day_number, quarter_key
 from wardworks.functions.logic import present
 from wardworks.models.lifecycle import WATCHED_COLUMNS
-from wardworks.operators.frames import run_together, union_all
-from wardworks.operators.joins import broadcast_if_small, restrict_to_keys
+from wardworks.operators.frames import distinct_values
+from wardworks.operators.joins import hint_by_size
 from wardworks.schemas import REQUEST_KEY
+from wardworks.storage.partitioned import PartitionedTable, Partitioning
 from wardworks.storage.tables import Table
 from wardworks.streaming.distinct import first_sights
 from wardworks.streaming.landing import Landing, catch_up
@@ -32,8 +31,9 @@ def change_feed(landing: Landing, folder: str) -> DataFrame:
 def parent_matches(landing: Landing, folder: str, days: int = PARENT_DAYS) -> DataFrame:
     """Extend the feed of duplicates created within `days` after the request they name, and return it.
 
-    Whichever of the two arrives first waits in a table. A stream-to-stream join would keep all children of a
-    much-named parent under one key of one task; a join per batch can spread them.
+    Whichever of the two arrives first waits in a table, of which a batch reads only the quarters near its own
+    requests. A stream-to-stream join would keep all children of a much-named parent under one key of one task;
+    a join per batch can spread them.
     """
     spark, sighting = landing.spark, [REQUEST_KEY, _PARENT_KEY, "created_date"]
     # Every request is sighted as a possible parent, without a link of its own, and a duplicate also as a child.
@@ -43,13 +43,20 @@ def parent_matches(landing: Landing, folder: str, days: int = PARENT_DAYS) -> Da
         .withColumn(_PARENT_KEY, F.explode(F.array_distinct(F.array(_PARENT_KEY, F.lit(None)))))
         .where(~F.col(_PARENT_KEY).eqNullSafe(F.col(REQUEST_KEY)))
     )
-    sightings, feed = Table(spark, f"{folder}/sightings"), Table(spark, f"{folder}/matches")
+    by_quarter = Partitioning("quarter", quarter_key(F.col("created_date")))
+    sightings, feed = PartitionedTable(spark, f"{folder}/sightings", [], by_quarter), Table(spark, f"{folder}/matches")
 
     def write(batch: DataFrame, label: str) -> None:
-        sightings.append(batch, label)
-        new, earlier = sightings.read_labelled(label), sightings.read_except(label)
-        sides = [(new, sightings.read()), (earlier, new)]
-        feed.append(union_all(run_together(spark, *(partial(_matches, *pair, days) for pair in sides))), label)
+        new = hint_by_size(batch)
+        matches = _matches(batch, new, days)
+        if sightings.exists():
+            dates = batch.select(F.col("created_date").cast("date").alias("day")).distinct()
+            near = dates.select(F.explode(F.sequence(F.date_sub("day", days), F.date_add("day", days))).alias("day"))
+            earlier = sightings.read().where(F.col("quarter").isin(distinct_values(near, quarter_key(F.col("day")))))
+            matches = matches.union(_matches(new, earlier, days)).union(_matches(earlier, new, days))
+        # In this order, a batch that is replayed before its matches are stored does not meet its own sightings.
+        feed.append(matches, label)
+        sightings.upsert(batch, label)
 
     catch_up(first_sights(roles, sighting), folder, write)
     return feed.read()
@@ -70,7 +77,7 @@ def _matches(child_sightings: DataFrame, parent_sightings: DataFrame, days: int)
     lag = F.col("created_date") - F.col("parent_created_date")
     return (
         children.withColumn("period", F.explode(F.sequence(period(created_on - days), period(created_on))))
-        .join(broadcast_if_small(restrict_to_keys(parents, children, [_PARENT_KEY])), [_PARENT_KEY, "period"])
+        .join(parents, [_PARENT_KEY, "period"])
         .where(lag.between(F.make_dt_interval(), F.make_dt_interval(F.lit(days))))
         .select(REQUEST_KEY, _PARENT_KEY, "created_date", "parent_created_date", lag.cast("long").alias("lag_seconds"))
     )

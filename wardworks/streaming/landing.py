@@ -1,17 +1,33 @@
 """Reading a landing folder, and running a stream until it has caught up."""
 
+import json
+import threading
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardworks.models.staging import STAGED_COLUMNS, stage
 from wardworks.operators.frames import literal_rows
 from wardworks.schemas import RAW_SCHEMA
-from wardworks.session import tune
 from wardworks.storage import paths
 
+# State has no watermark and would outgrow the heap. A stream takes these where its session leaves them unset.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
+
+
+class ForeignCheckpointError(RuntimeError):
+    """A job's output was written under another checkpoint, whose batch numbers mean other rows."""
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -23,7 +39,7 @@ class Landing:
 
     def stream(self, schema: StructType = RAW_SCHEMA) -> DataFrame:
         """The arriving rows."""
-        reader = tune(self.spark).readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("recursiveFileLookup", "true").parquet(str(self.folder))
 
     def staged(self, columns: Collection[str] = STAGED_COLUMNS) -> DataFrame:
@@ -35,13 +51,24 @@ def catch_up(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], Non
     """Run the stream over everything that has arrived, passing each batch and its label to `write`.
 
     A batch that is replayed after a failure has the same label, so labelled table writes happen exactly once.
+    That holds only under one checkpoint, so the output records the stream's id and refuses any other.
     If nothing has ever arrived, `write` gets one empty batch, so that the job's tables exist.
 
     Aggregates come as the groups that the batch changed. A batch is computed once and cached for `write`;
     a stream without state that is written in one go can do without, by `cached=False`.
     """
+    spark, progress, owner = rows.sparkSession, f"{folder}/_stream_checkpoint", f"{folder}/_stream_id"
+
+    def stream_id() -> str | None:
+        metadata = f"{progress}/metadata"
+        return json.loads(paths.read_bytes(spark, metadata))["id"] if paths.exists(spark, metadata) else None
+
+    if paths.children(spark, owner) not in ([], [stream_id()]):
+        raise ForeignCheckpointError(f"{folder} was not written under {progress}; restore that or use a new folder")
 
     def process(batch: DataFrame, number: int) -> None:
+        if not paths.children(spark, owner):
+            paths.write_bytes(spark, f"{owner}/{stream_id()}", b"")
         try:
             if cached:
                 # Spark saves a batch's state only by computing all of it, even if its writes are already done.
@@ -50,12 +77,24 @@ def catch_up(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], Non
         finally:
             batch.unpersist()
 
-    spark, progress = rows.sparkSession, f"{folder}/_stream_checkpoint"
     writer = rows.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", progress)
-    query = writer.trigger(availableNow=True).start()
+    query = _start(spark, writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not paths.children(spark, f"{progress}/commits"):
         write(literal_rows(spark, [], rows.schema), "empty")
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A stream copies its session's settings as it starts, after which the session gets its own back."""
+    with _STARTING:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

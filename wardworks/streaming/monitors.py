@@ -2,20 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardworks.analyses.backlog import open_backlog
 from wardworks.analyses.repeats import COMPLAINT, REPEAT_DAYS, creation_day
-from wardworks.functions.logic import present
+from wardworks.functions.dates import days_between, quarter_key
+from wardworks.functions.logic import holds, present
 from wardworks.models.staging import KEY_AND_TIMES, recency_key
 from wardworks.models.wards import WardMap, with_ward_map
-from wardworks.operators.joins import join_null_safe, restrict_to_keys
-from wardworks.operators.merge import upsert
-from wardworks.operators.sequences import with_session_start
+from wardworks.operators.frames import distinct_values, scalar
+from wardworks.operators.joins import hint_by_size, join_null_safe
 from wardworks.quality.checks import Check, outcome
 from wardworks.quality.suite import ROW_RULES
 from wardworks.schemas import OPEN, REQUEST_KEY
+from wardworks.storage.partitioned import PartitionedTable, Partitioning
 from wardworks.storage.tables import KeyedTable, Table
 from wardworks.streaming.distinct import first_sights, track_keys
 from wardworks.streaming.landing import Landing, catch_up
@@ -51,57 +52,80 @@ def ward_daily_volume(landing: Landing, folder: str, maps: Sequence[WardMap]) ->
 def live_backlog(landing: Landing, folder: str) -> DataFrame:
     """Update and return the open requests per department and type.
 
-    The oldest open request cannot be kept by adding and subtracting, so the open requests are stored and the
-    backlog is summed from them. Closed requests, the great majority, are never read again.
+    The oldest open request cannot be kept by adding and subtracting, so the open requests are stored and summed
+    by quarter of creation. A request's state knows the quarters in which it was ever open, and a batch reads and
+    rewrites only those of its own requests.
     """
-    state = ("status", "owner_department", "sr_type", "is_duplicate", "created_date")
+    spark, is_open = landing.spark, F.col("status") == OPEN
+    by_quarter = Partitioning("quarter", F.coalesce(quarter_key(F.col("created_date")), F.lit(0)))
+    state = F.max_by(F.struct("status", "owner_department", "sr_type", "is_duplicate", "created_date"), recency_key())
     states = (
-        landing.staged([*KEY_AND_TIMES, *state])
+        landing.staged([*KEY_AND_TIMES, "status", "owner_department", "sr_type", "is_duplicate"])
         .where(present(REQUEST_KEY))
         .groupBy(REQUEST_KEY)
-        .agg(F.max_by(F.struct(*state), recency_key()).alias("state"))
-        .select(REQUEST_KEY, "state.*")
+        .agg(state.alias("state"), F.collect_set(F.when(is_open, by_quarter.value)).alias("open_in"))
+        .select(REQUEST_KEY, "state.*", "open_in")
     )
-    waiting, backlog = Table(landing.spark, f"{folder}/open_requests"), Table(landing.spark, f"{folder}/backlog")
+    waiting = PartitionedTable(spark, f"{folder}/open_requests", [REQUEST_KEY], by_quarter)
+    backlog = Table(spark, f"{folder}/backlog_by_quarter")
 
     def write(changed: DataFrame, label: str) -> None:
-        merged = upsert(waiting.read(), changed, [REQUEST_KEY]) if waiting.exists() else changed
-        waiting.replace(merged.where(F.col("status") == OPEN), label)
-        backlog.replace(open_backlog(waiting.read()), label)
+        quarters = distinct_values(changed, F.explode("open_in"))
+        waiting.restate(changed, changed.where(is_open).drop("open_in"), label, within=quarters)
+        touched = F.col("quarter").isin(quarters)
+        sums = open_backlog(waiting.read().where(touched), "quarter")
+        backlog.replace(sums.unionByName(backlog.read().where(~touched)) if backlog.exists() else sums, label)
 
     catch_up(states, folder, write)
-    return backlog.read()
+    return backlog.read().groupBy("owner_department", "sr_type").agg(
+        *(F.sum(name).alias(name) for name in ("open_requests", "flagged_duplicates")),
+        F.min("oldest_created").alias("oldest_created"),
+    )
 
 
 def repeat_sessions(landing: Landing, folder: str, days: int = REPEAT_DAYS) -> DataFrame:
     """Update and return the runs of two or more complaints of one type at one address.
 
-    Events are summed up per day, so a busy address is never sorted whole. The sessions of each address that a
-    batch touches are derived from its days again and replace the stored ones, so a late request joins two.
+    New events are summed up per day, so a busy address is never sorted whole, and merged with the stored sessions
+    of their address, so a late request joins two. Sessions that ended in quarters before the batch are not read.
     """
-    event = [REQUEST_KEY, *COMPLAINT, "created_date"]
-    active_days = Table(landing.spark, f"{folder}/active_days")
-    sessions = KeyedTable(landing.spark, f"{folder}/sessions", COMPLAINT)
+    event, created = [REQUEST_KEY, *COMPLAINT, "created_date"], F.col("created_date")
+    by_end = Partitioning("last_quarter", quarter_key(F.col("last_request_at")))
+    sessions = PartitionedTable(landing.spark, f"{folder}/sessions", [*COMPLAINT, "started_at"], by_end)
 
     def write(new_events: DataFrame, label: str) -> None:
-        daily = new_events.groupBy(*COMPLAINT, creation_day()).agg(
-            F.min("created_date").alias("first"), F.max("created_date").alias("last"), F.count("*").alias("events")
-        )
-        active_days.append(daily, label)
-        affected = restrict_to_keys(active_days.read(), active_days.read_labelled(label), COMPLAINT)
-        runs = (
-            with_session_start(affected, COMPLAINT, "day", days, "session")
-            .groupBy(*COMPLAINT, "session")
-            .agg(
-                F.min("first").alias("started_at"),
-                F.max("last").alias("last_request_at"),
-                F.sum("events").alias("session_events"),
-            )
+        spans = new_events.groupBy(*COMPLAINT, creation_day()).agg(
+            F.min(created).alias("started_at"),
+            F.max(created).alias("last_request_at"),
+            F.count("*").alias("session_events"),
         )
-        sessions.upsert(runs.where(F.col("session_events") > 1).drop("session"), label)
+        if sessions.exists():
+            since = scalar(new_events, F.min(quarter_key(F.date_sub(created, days))))
+            recent = sessions.read().where((F.col("last_quarter") >= F.lit(since)) & (F.col("session_events") > 0))
+            near = recent.join(hint_by_size(new_events.select(*COMPLAINT)), list(COMPLAINT), "left_semi")
+            spans = spans.unionByName(near, allowMissingColumns=True)
+        sessions.upsert(_changed_sessions(spans, days), label)
 
     catch_up(first_sights(landing.staged(event).where(present(*event)), event), folder, write)
-    return sessions.read()
+    return sessions.read().where(F.col("session_events") > 1).drop("last_quarter")
+
+
+def _changed_sessions(spans: DataFrame, days: int) -> DataFrame:
+    """The sessions that take in a new `day`. A stored one that now starts earlier is left with no events."""
+    start, is_new = F.col("started_at"), present("day")
+    in_order = Window.partitionBy(*COMPLAINT).orderBy(start)
+    reached = F.max("last_request_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = spans.withColumn("opens", ~holds(days_between(reached, start) <= days)).withColumn(
+        "session", F.max(F.when(F.col("opens"), start)).over(in_order)
+    )
+    merged = placed.groupBy(*COMPLAINT, F.col("session").alias("started_at")).agg(
+        F.max("last_request_at").alias("last_request_at"),
+        F.sum("session_events").alias("session_events"),
+        F.bool_or(is_new).alias("changed"),
+    )
+    absorbed = placed.where(~is_new & (start != F.col("session"))).withColumn("session_events", F.lit(0))
+    changed = merged.where("changed").drop("changed")
+    return changed.union(absorbed.select(*changed.columns))
 
 
 def quality_monitor(landing: Landing, folder: str, rules: Mapping[str, Check] = ROW_RULES) -> DataFrame:
