@@ -65,6 +65,14 @@ def test_spellings_of_one_place_are_merged_and_look_alikes_are_not(spark):
     assert_same_rows(resolved, [(address, *result, count) for (address, _, *result), count in Counter(cases).items()])
 
 
+def test_names_of_any_length_are_abbreviated_and_corrected(spark):
+    name = f"Avenue Of The Old Mill By The {'Llan' * 12}"
+    spellings = [f"1 North {name} Street"] * 2 + [f"1 N {name.replace('Mill', 'Mil')} St"]
+    columns = "street_address string, x_coordinate double, y_coordinate double"
+    rows = frame(spark, [(text, 1.0, 1.0) for text in spellings], columns)
+    assert column(addresses.resolve_addresses(rows), "resolved_address", "requests") == [f"1 N {name.upper()} ST"] * 2
+
+
 def test_typos_planted_in_the_sample_are_undone(spark, sample_dir):
     requests = read_requests(spark, sample_dir, "street_address", *POINT).where(is_located()).select(
         "street_address", *POINT
@@ -152,7 +160,12 @@ def test_heavy_hitters_include_all_large_pairs_and_no_small_one(spark, request,
         assert abs(row.approx_deliveries - counts[row[:2]]) <= 0.005 * total <= counts[row[:2]]
 
 
-def test_neighbours_equal_a_search_of_all_pairs_on_shared_and_scattered_points(spark):
+@pytest.mark.parametrize(
+    "limits",
+    [{"crowded_bucket": 10**6}, {"crowded_bucket": 5}, {"crowded_bucket": 2, "tile_rows": 7}],
+    ids=["pairs", "trees", "tiles and piles"],
+)
+def test_neighbours_equal_a_search_of_all_pairs_on_shared_and_scattered_points(spark, limits):
     rng, rows = random.Random(5), []
     for number in range(700):
         point = rng.choice([(600, 600), (600, 900), (780, 840), (rng.randrange(1, 1500), rng.randrange(1, 1500))])
@@ -169,4 +182,4 @@ def test_neighbours_equal_a_search_of_all_pairs_on_shared_and_scattered_points(s
         if near := [other for other in others if other[0] <= 300]:
             expected.append((number, kind, len(near), min(near)[2], min(near)[0]))
     columns = "sr_number string, sr_type string, street_address string, x_coordinate double, y_coordinate double"
-    assert_same_rows(nearby_repeats(frame(spark, rows, f"{columns}, created_date timestamp_ntz")), expected)
+    assert_same_rows(nearby_repeats(frame(spark, rows, f"{columns}, created_date timestamp_ntz"), **limits), expected)

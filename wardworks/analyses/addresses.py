@@ -39,18 +39,14 @@ STREET_TYPES = {
 
 _REMARK = r"(?s)(?<=.)(?:[,;(]|\s-\s).*"
 _SEPARATORS = r"[\s\p{Zs}.]+"
-_NAME_WORD = r"[^ ]{1,40}"
 
 
 def _either(words: dict[str, str]) -> str:
     return "|".join([*words, *words.values()])
 
 
-# Number, optional direction, a name of up to six words, optional street type. Other text is kept whole.
-_ADDRESS = (
-    rf"^(\d[^ ]*) (?:({_either(DIRECTIONS)}) )?"
-    rf"({_NAME_WORD}(?: {_NAME_WORD}){{0,5}}?)(?: ({_either(STREET_TYPES)}))?\z"
-)
+# Number, optional direction, name, optional street type. Other text is kept whole.
+_ADDRESS = rf"(?s)^(\d[^ ]*) (?:({_either(DIRECTIONS)}) )?(.+?)(?: ({_either(STREET_TYPES)}))?\z"
 
 
 def _abbreviated(word: Column, abbreviations: dict[str, str]) -> Column:
@@ -79,11 +75,12 @@ def with_standard_form(rows: DataFrame) -> DataFrame:
     return split.withColumns(parts).withColumn("standard", standard).drop("tidy", "pieces")
 
 
-def resolve_addresses(requests: DataFrame, cell_feet: int = 300) -> DataFrame:
+def resolve_addresses(requests: DataFrame, cell_feet: int = 300, min_name_letters: int = 4) -> DataFrame:
     """A crosswalk from every non-blank `street_address` to its `resolved_address`.
 
     `resolution` is 'unchanged' if they differ at most in case, 'standardized' if by rule and 'corrected' for a
-    typo. `requests` counts the requests with that spelling.
+    typo. `requests` counts the requests with that spelling. One letter tells numbered and very short streets
+    apart, so names with a digit or fewer than `min_name_letters` letters are standardized but never corrected.
     """
     points = {axis: F.when(is_located(), F.col(axis)) for axis in POINT}
     sightings = checkpoint(
@@ -102,7 +99,7 @@ def resolve_addresses(requests: DataFrame, cell_feet: int = 300) -> DataFrame:
     return (
         sightings.groupBy("street_address", "standard")
         .agg(F.sum("requests").alias("requests"))
-        .join(broadcast_if_small(_corrections(sightings)), "standard", "left")
+        .join(broadcast_if_small(_corrections(sightings, min_name_letters)), "standard", "left")
         .select("street_address", resolved.alias("resolved_address"), resolution.alias("resolution"), "requests")
     )
 
@@ -125,15 +122,15 @@ def hidden_repeats(requests: DataFrame) -> DataFrame:
     return by_spelling.join(by_place, "sr_type").withColumn("hidden_repeats", gained)
 
 
-def _corrections(sightings: DataFrame) -> DataFrame:
+def _corrections(sightings: DataFrame, min_name_letters: int) -> DataFrame:
     """Each misspelt `standard` address with its `corrected` one."""
-    # One letter tells numbered and very short streets apart, so these are never corrected.
-    addresses = sightings.where(F.col("name").rlike(r"^\D{4,}\z"))
+    name = F.col("name")
+    addresses = sightings.where((F.length(name) >= min_name_letters) & ~name.rlike(r"\d"))
     # A real street has many house numbers, a typo few, however often one of them is reported.
     streets = addresses.groupBy("name").agg(F.count_distinct("number").alias("houses"))
-    name = F.col("name")
     variants = F.transform(
-        F.sequence(F.lit(0), F.length(name)), lambda cut: F.concat(F.left(name, cut), F.substr(name, cut + 2))
+        F.sequence(F.lit(0), F.length(name)),
+        lambda cut: F.xxhash64(F.concat(F.left(name, cut), F.substr(name, cut + 2))),
     )
     # These windows hold the distinct spellings of one house, however many requests it has.
     house = ("number", "direction", "kind", "cell")

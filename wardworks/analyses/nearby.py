@@ -2,111 +2,158 @@
 
 A request's neighbours have its type and another address, lie close to it, and were created shortly before it.
 
-Requests are never paired with each other, but with spots: all requests of one type at one point on one day. A
-point that many share therefore costs no more than one. Most spots are *whole*: all of their requests are
-neighbours, so the spot's summary is enough and is added up inside the join. Only for the others does a request
-look up its place in the spot's timeline.
+Each request resides in one bucket of type, grid cell and period, and visits the few buckets within its reach.
+How it meets the residents depends on their number; the result does not:
+
+- the few of an ordinary bucket are compared with it directly;
+- those of a crowded bucket are cut into tiles of bounded size, each searched through a `PointTree`;
+- a pile, too many for a tile at one point on one day, is counted along a timeline that is cut into slices.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardworks.analyses.places import POINT, is_located
 from wardworks.analyses.repeats import COMPLAINT, REPEAT_DAYS
 from wardworks.functions.dates import day_number, latest_first
 from wardworks.functions.logic import present
-from wardworks.functions.numbers import sum_where
-from wardworks.operators.joins import restrict_to_keys
+from wardworks.operators.frames import union_all
+from wardworks.operators.joins import broadcast_if_small
+from wardworks.operators.point_tree import PointTree, Questions
+from wardworks.operators.sequences import with_running
 from wardworks.operators.spatial import CELL, distance, with_cell, with_cells_in_reach
 from wardworks.schemas import REQUEST_KEY
 from wardworks.storage.scratch import checkpoint
+from wardworks.storage.shipping import ship_package
+
+CROWDED_BUCKET = 128
+TILE_ROWS = 50_000
 
-_SPOT = ("sr_type", "spot_x", "spot_y", "spot_day")
+_BUCKET = ["sr_type", *CELL, "period"]
+_PILE = ["sr_type", "other_x", "other_y", "other_day"]
+_FINDINGS = (
+    "sr_number string, sr_type string, neighbours long, distance_feet double, "
+    "other_created timestamp_ntz, other_number string"
+)
+_FINDING_COLUMNS = [field.split()[0] for field in _FINDINGS.split(",")]
+_AS_OTHER = dict(zip((*POINT, "day"), _PILE[1:], strict=True))
+_NAMING_OTHER = {REQUEST_KEY: "other_number", "created_date": "other_created", "street_address": "other_address"}
 
 
-def nearby_repeats(requests: DataFrame, feet: float = 300, days: int = REPEAT_DAYS) -> DataFrame:
+def nearby_repeats(
+    requests: DataFrame,
+    feet: float = 300,
+    days: int = REPEAT_DAYS,
+    crowded_bucket: int = CROWDED_BUCKET,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
     """The requests with neighbours within `feet` and `days`: how many, and which is the nearest.
 
     Among equally near ones the latest wins, then the least request number.
     """
+    day = F.col("day")
     located = checkpoint(
         requests.where(present(*COMPLAINT, "created_date") & is_located()).select(
             REQUEST_KEY, *COMPLAINT, *POINT, "created_date", day_number(F.col("created_date")).alias("day")
         )
     )
-    residents = located.withColumnsRenamed(dict(zip((*POINT, "day"), _SPOT[1:], strict=True)))
-    spots = checkpoint(_summaries(residents))
-    is_whole, apart = F.col("is_whole"), F.col("distance_feet")
-
-    # Naming the nearest in this pass would make Spark sort all pairs, so a second pass visits just the closest.
-    tallies = (
-        _visits(located.withColumn("reach", F.lit(float(feet))), spots, feet, days)
-        .groupBy(*located.columns)
-        .agg(
-            sum_where(is_whole, "spot_requests").alias("in_whole_spots"),
-            F.min(F.when(is_whole, apart)).alias("closest_whole"),
-            F.max(F.when(~is_whole, apart)).alias("furthest_partial"),
-        )
-        .withColumn("reach", F.greatest("closest_whole", "furthest_partial"))
-    )
-    finalists = checkpoint(_visits(tallies, spots, feet, days).where(~is_whole | (apart == F.col("closest_whole"))))
-    partial = finalists.where(~is_whole).drop("latest")
-    looked_up = _earlier_at_other_addresses(partial, restrict_to_keys(residents, partial, _SPOT))
-    nearest = F.min(F.struct(apart, latest_first(F.col("latest.created_date")), F.col("latest.sr_number")))
-    return (
-        finalists.where(is_whole)
-        .unionByName(looked_up, allowMissingColumns=True)
-        .groupBy(REQUEST_KEY, "sr_type")
-        .agg(
-            (F.max("in_whole_spots") + sum_where(~is_whole, "neighbours")).alias("neighbours"),
-            nearest[REQUEST_KEY].alias("nearest_sr_number"),
-            F.min(apart).alias("distance_feet"),
-        )
+    # Larger buckets mean fewer copies of each request in the shuffle.
+    cell_size, period_days = 4 * feet, 2 * (days + 1)
+    period = F.floor(day / period_days)
+    residents = with_cell(located, *POINT, cell_size).withColumn("period", period)
+    visitors = with_cells_in_reach(located, *POINT, F.lit(float(feet)), cell_size).withColumn(
+        "period", F.explode(F.sequence(F.floor((day - days) / period_days), period))
     )
+    apart = distance(*POINT, "other_x", "other_y").alias("distance_feet")
+    in_reach = (apart <= feet) & (day - F.col("other_day")).between(0, days)
 
+    crowds = _larger_than(residents, _BUCKET, crowded_bucket)
+    ordinary = (side.join(crowds, _BUCKET, "left_anti") for side in (visitors, residents))
+    findings = [_by_pairs(*ordinary, apart, in_reach)]
+    if not crowds.isEmpty():
+        visitors, residents = (side.join(crowds, _BUCKET, "left_semi") for side in (visitors, residents))
+        spot = [*_BUCKET, *_AS_OTHER]
+        piles = _larger_than(residents, spot, tile_rows)
+        findings.append(_by_trees(visitors, residents.join(piles, spot, "left_anti"), feet, days, tile_rows))
+        if not piles.isEmpty():
+            visits = visitors.join(piles.withColumnsRenamed(_AS_OTHER), _BUCKET).where(in_reach).select("*", apart)
+            piled = residents.join(piles, spot, "left_semi").withColumnsRenamed(_AS_OTHER)
+            findings.append(_by_timelines(visits, piled))
 
-def _summaries(residents: DataFrame) -> DataFrame:
-    created = F.col("created_date")
-    return residents.groupBy(*_SPOT).agg(
-        F.count("*").alias("spot_requests"),
-        F.min(created).alias("earliest"),
-        F.min_by(F.struct(REQUEST_KEY, created), F.struct(latest_first(created), REQUEST_KEY)).alias("latest"),
-        F.when(F.min("street_address") == F.max("street_address"), F.min("street_address")).alias("sole_address"),
+    nearest = F.min(F.struct("distance_feet", latest_first(F.col("other_created")), "other_number"))
+    return union_all(found.select(*_FINDING_COLUMNS) for found in findings).groupBy(REQUEST_KEY, "sr_type").agg(
+        F.sum("neighbours").alias("neighbours"),
+        nearest["other_number"].alias("nearest_sr_number"),
+        F.min("distance_feet").alias("distance_feet"),
     )
 
 
-def _visits(requests: DataFrame, spots: DataFrame, feet: float, days: int) -> DataFrame:
-    """Each request with every spot within its `reach` that may hold neighbours, and whether that `is_whole`."""
-    day, spot_day, created = F.col("day"), F.col("spot_day"), F.col("created_date")
-    # Larger buckets mean fewer copies of each request in the shuffle, and more comparisons, which cost far less.
-    cell_size, period_days = 4 * feet, 2 * (days + 1)
-    periods = F.sequence(F.floor((day - days) / period_days), F.floor(day / period_days))
-    placed = with_cell(spots, "spot_x", "spot_y", cell_size).withColumn("period", F.floor(spot_day / period_days))
-    return (
-        with_cells_in_reach(requests, *POINT, F.col("reach"), cell_size)
-        .withColumn("period", F.explode(periods))
-        .join(placed.hint("merge"), [*CELL, "period", "sr_type"])
-        .withColumn("distance_feet", distance(*POINT, "spot_x", "spot_y"))
-        .where((F.col("distance_feet") <= F.col("reach")) & (day - spot_day <= days) & (F.col("earliest") < created))
-        .where(~F.col("street_address").eqNullSafe(F.col("sole_address")))
-        .withColumn("is_whole", present("sole_address") & (F.col("latest.created_date") < created))
-    )
+def _larger_than(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
+    return broadcast_if_small(rows.groupBy(*keys).count().where(F.col("count") > size).drop("count"))
+
 
+def _by_pairs(visitors: DataFrame, residents: DataFrame, apart: Column, in_reach: Column) -> DataFrame:
+    others = residents.withColumnsRenamed(_AS_OTHER | _NAMING_OTHER).hint("merge")
+    counts = (F.col("other_created") < F.col("created_date")) & (F.col("other_address") != F.col("street_address"))
+    return visitors.join(others, _BUCKET).where(in_reach & counts).select("*", apart, F.lit(1).alias("neighbours"))
 
-def _earlier_at_other_addresses(visitors: DataFrame, residents: DataFrame) -> DataFrame:
-    """The visitors that have `neighbours` among a spot's residents, with their number and the `latest`."""
-    is_resident, address = ~present("distance_feet"), F.col("street_address")
+
+def _by_trees(visitors: DataFrame, residents: DataFrame, feet: float, days: int, tile_rows: int) -> DataFrame:
+    """A tile pairs one share of a bucket's visitors with one share of its residents."""
+    ship_package(visitors.sparkSession)
+    sides = {"visiting": visitors, "residing": residents}
+    counted = [rows.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile_rows).alias(name)) for name, rows in sides.items()]
+    shares = broadcast_if_small(counted[0].join(counted[1], _BUCKET))
+
+    def tiled(own: str, opposite: str) -> DataFrame:
+        dealt = sides[own].join(shares, _BUCKET).withColumn(own, F.pmod(F.xxhash64(REQUEST_KEY), own))
+        spread = dealt.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
+        return spread.toDF(*spread.columns)
+
+    tiles = [tiled(*names).groupBy(*_BUCKET, *sides) for names in (sides, reversed(sides))]
+    search = partial(_search_tile, feet, days)
+    return tiles[0].cogroup(tiles[1]).applyInArrow(lambda left, right: search(left, right), _FINDINGS)
+
+
+def _search_tile(feet: float, days: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    residents = residents.sort_by([("created_date", "ascending"), (REQUEST_KEY, "descending")])
+    addresses = pa.concat_arrays(residents["street_address"].chunks + visitors["street_address"].chunks)
+    labels = addresses.dictionary_encode().indices.to_numpy()
+    homes, places = (np.column_stack([side[axis].to_numpy() for axis in POINT]) for side in (residents, visitors))
+    first = np.searchsorted(residents["day"].to_numpy(), visitors["day"].to_numpy() - days)
+    stop = np.searchsorted(residents["created_date"].to_numpy(), visitors["created_date"].to_numpy())
+
+    tree = PointTree(homes, labels[: len(homes)], len(labels))
+    counts, nearest, apart = tree.ask(Questions(places, labels[len(homes) :], first, stop), feet)
+    others = residents.select(["created_date", REQUEST_KEY]).take(nearest)
+    columns = [visitors[REQUEST_KEY], visitors["sr_type"], counts, apart, *others.columns]
+    return pa.table(columns, _FINDING_COLUMNS).filter(counts > 0)
+
+
+def _by_timelines(visits: DataFrame, piled: DataFrame) -> DataFrame:
+    """The neighbours in a pile are its earlier residents, less those at the visitor's own address.
+
+    The latest of them is the last resident before the visitor, or before the run of residents at its address that
+    it stands in. All members of such a run have equally many neighbours, by which the visitor finds the run.
+    """
+    at_address, resides = [*_PILE, "street_address"], ~present("distance_feet")
+    shared = [*at_address, REQUEST_KEY, "created_date"]
+    marks = visits.select(*shared, "distance_feet").unionByName(piled.select(*shared), allowMissingColumns=True)
     # Visitors go before residents of the same instant, and the least request number comes last among these.
-    so_far = Window.orderBy("created_date", is_resident, F.desc(REQUEST_KEY)).rowsBetween(Window.unboundedPreceding, -1)
-    at_the_spot, at_the_address = so_far.partitionBy(*_SPOT), so_far.partitionBy(*_SPOT, "street_address")
-    resident = F.when(is_resident, F.struct(REQUEST_KEY, "created_date", "street_address"))
-    previous_if_elsewhere = F.when(F.col("previous.street_address") != address, F.col("previous"))
-    before_last_change = F.last(F.when(is_resident, previous_if_elsewhere), ignorenulls=True).over(at_the_spot)
+    order = [F.col("created_date"), resides, F.desc(REQUEST_KEY)]
+    for keys, name in ((_PILE, "rank"), (at_address, "rank_at_address")):
+        marks = with_running(marks, keys, order, name, resides.cast("long")).fillna(0, name)
+    marks = checkpoint(marks.withColumn("neighbours", F.col("rank") - F.col("rank_at_address")))
+
+    runs = marks.where(resides).groupBy(*at_address, "neighbours").agg(F.min("rank").alias("run_start"))
+    others = marks.where(resides).select(*_PILE, "rank", REQUEST_KEY, "created_date").withColumnsRenamed(_NAMING_OTHER)
     return (
-        visitors.unionByName(residents, allowMissingColumns=True)
-        .withColumn("previous", F.last(resident, ignorenulls=True).over(at_the_spot))
-        .withColumn("latest", F.coalesce(previous_if_elsewhere, before_last_change).dropFields("street_address"))
-        .withColumn("earlier", F.count_if(is_resident).over(at_the_spot))
-        .withColumn("neighbours", F.col("earlier") - F.count_if(is_resident).over(at_the_address))
-        .where(~is_resident & (F.col("neighbours") > 0))
+        marks.where(~resides & (F.col("neighbours") > 0))
+        .join(broadcast_if_small(runs), [*at_address, "neighbours"], "left")
+        .withColumn("rank", F.coalesce("run_start", "rank") - 1)
+        .join(others, [*_PILE, "rank"])
     )
