@@ -88,10 +88,9 @@ def profiles_of(requests):
     return {area: np.array([mix[name] for name in names]) / mix.total() for area, mix in eligible.items()}
 
 
-@pytest.mark.parametrize("sample_areas", [400, 12])
-def test_no_area_is_nearer_to_another_cluster_than_to_its_own(requests, sample_areas):
+def test_no_area_is_nearer_to_another_cluster_than_to_its_own(requests):
     profiles = profiles_of(requests)
-    clusters = area_clusters.cluster_areas(requests, sample_areas=sample_areas)
+    clusters = area_clusters.cluster_areas(requests, starts=2)
     rows, members = clusters.areas.collect(), defaultdict(list)
     for row in rows:
         members[row.cluster_id].append(row.community_area_id)
@@ -105,7 +104,8 @@ def test_no_area_is_nearer_to_another_cluster_than_to_its_own(requests, sample_a
     assert_same_rows(clusters.profiles.groupBy("cluster_id").sum("mean_share"), [(name, 1.0) for name in means])
 
 
-def test_the_split_of_a_few_areas_is_the_best_of_all(spark):
+@pytest.mark.parametrize("clusters", [3, 5])
+def test_the_split_of_a_few_areas_is_the_best_of_all(spark, clusters):
     rng = random.Random(3)
     requests = frame(
         spark,
@@ -118,8 +118,16 @@ def test_the_split_of_a_few_areas_is_the_best_of_all(spark):
         groups = [points[np.array(labels) == label] for label in set(labels)]
         return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
-    found = sum(row.distance**2 for row in area_clusters.cluster_areas(requests, clusters=3).areas.collect())
-    assert found == pytest.approx(min(map(cost, product(range(3), repeat=len(points)))))
+    splits = product(*(range(min(n + 1, clusters)) for n in range(len(points))))
+    found = sum(row.distance**2 for row in area_clusters.cluster_areas(requests, clusters).areas.collect())
+    assert found == pytest.approx(min(map(cost, splits)))
+
+
+def test_areas_with_a_type_of_their_own_are_clustered_among_many_others(spark):
+    rng = random.Random(4)
+    rows = [(area, rng.choice("abcdef") if area > 4 else f"own {area}") for area in range(1, 1205) for _ in range(12)]
+    areas = area_clusters.cluster_areas(frame(spark, rows, "community_area_id int, sr_type string"), starts=2).areas
+    assert (areas.count(), areas.select("cluster_id").distinct().count()) == (1204, 5)
 
 
 def test_equal_profiles_stay_together(spark):

@@ -1,28 +1,31 @@
 """Grouping community areas by their mix of service types, by k-means.
 
 Spark ML's k-means makes one start and stops near a solution. A poor start matters on few points, so many are
-tried on a bounded sample of profiles. Lloyd's iterations then run as joins over all areas until none moves.
+run side by side, each over all areas and types. The best few are then refined by joins until no area moves.
 """
 
 from dataclasses import dataclass
+from functools import partial
+from operator import attrgetter
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardworks.functions.logic import present
 from wardworks.functions.numbers import sum_where
-from wardworks.operators.dedup import top_per_key
-from wardworks.operators.frames import literal_rows
+from wardworks.operators.frames import literal_rows, run_together
 from wardworks.operators.joins import hint_by_size
+from wardworks.operators.numbering import with_position
 from wardworks.storage.scratch import checkpoint
 
 AREA = "community_area_id"
 
-_SAMPLE_AREAS = 400
-_SAMPLE_TYPES_PER_AREA = 100
-_STARTS = 100
+_FINALISTS = 4
 _TOLERANCE = 1e-13
+_NOTICEABLE_SHARE = 0.002
 
 
 @dataclass(frozen=True)
@@ -32,49 +35,62 @@ class AreaClusters:
     Attributes:
         areas: Per area its `requests`, `cluster_id` and `distance` from the cluster's mean profile.
         profiles: Per `cluster_id` and `sr_type`, the `mean_share`.
+        cost: The sum of the squared distances.
     """
 
     areas: DataFrame
     profiles: DataFrame
+    cost: float = 0.0
 
 
-def cluster_areas(
-    requests: DataFrame, clusters: int = 5, min_requests: int = 10, sample_areas: int = _SAMPLE_AREAS
-) -> AreaClusters:
+def cluster_areas(requests: DataFrame, clusters: int = 5, min_requests: int = 10, starts: int = 20) -> AreaClusters:
     """Split the areas with enough requests into clusters, fewer only if there are fewer distinct profiles."""
     spark = requests.sparkSession
     shares = checkpoint(_shares(requests, min_requests))
-    start = _starting_split(shares, clusters, sample_areas)
-    if not start:
+    if shares.isEmpty():
         return AreaClusters(
             literal_rows(spark, [], f"{AREA} int, requests long, cluster_id int, distance double"),
             literal_rows(spark, [], "cluster_id int, sr_type string, mean_share double"),
         )
-    return _settle(shares, literal_rows(spark, start.items(), f"{AREA} int, cluster int"))
-
-
-def _settle(shares: DataFrame, split: DataFrame) -> AreaClusters:
-    """Lloyd's iterations, from a split of some of the areas until every area is in its nearest cluster."""
-    cluster, best = F.col("cluster"), F.col("best")
+    profiles = checkpoint(_profiles(shares))
+    clusters = min(clusters, profiles.select("features").distinct().count())
+    if clusters == 1:
+        return _settle(shares, profiles.select(AREA, F.lit(0).alias("cluster")), clusters)
+    # The block solver fails whenever a start finds fewer than k centres.
+    runs = (KMeans(k=clusters, seed=seed, maxIter=100, tol=_TOLERANCE, solver="row") for seed in range(starts))
+    models = run_together(spark, *(partial(run.fit, profiles) for run in runs))
+    by_cost = {round(model.summary.trainingCost, 12): model for model in models}
+    finalists = (by_cost[cost].setPredictionCol("cluster").transform(profiles) for cost in sorted(by_cost)[:_FINALISTS])
+    steps = (partial(_settle, shares, split.select(AREA, "cluster"), clusters) for split in finalists)
+    return min(run_together(spark, *steps), key=attrgetter("cost"))
+
+
+def _settle(shares: DataFrame, split: DataFrame, clusters: int) -> AreaClusters:
+    """Lloyd's iterations until every area is in its nearest cluster.
+
+    Where they rest, one area moves by Hartigan's rule, which allows for the shift of both means: always if it can
+    found a missing cluster, and otherwise if that saves a noticeable part of the cost.
+    """
+    cluster, best, own = F.col("cluster"), F.col("best"), F.get("squared", "cluster")
     while True:
         members = sorted(split.groupBy(cluster).agg(F.count("*").alias("size"), F.min(AREA).alias("least")).collect())
-        names = F.lit([row.least for row in members])
-        means = checkpoint(_means(shares, split, [row.size for row in members]))
-        distances = _squared_distances(shares, means, len(members))
-        placed = checkpoint(_with_best_cluster(distances.join(split, AREA, "left")))
-        moves, occupied = placed.agg(F.count_if(~best.eqNullSafe(cluster)), F.count_distinct(best)).first()
-        if not moves:
+        labels, sizes, names = (list(column) for column in zip(*members, strict=True))
+        split = split.withColumn("cluster", F.array_position(F.lit(labels), cluster).cast("int") - 1)
+        means = checkpoint(_means(shares, split, sizes))
+        placed = checkpoint(_with_best_cluster(_squared_distances(shares, means, len(sizes)).join(split, AREA)))
+        is_short = len(sizes) < clusters
+        figures = F.count_if(best != cluster), F.sum(own), F.max(_best_single_move(sizes + [0] * is_short))
+        moves, cost, (saving, area, destination) = placed.agg(*figures).first()
+        if not moves and saving <= max(_TOLERANCE, 0 if is_short else _NOTICEABLE_SHARE * cost):
             break
-        # If a cluster would be deserted, every cluster keeps its least area for this iteration.
-        stays = F.array_contains(names, F.col(AREA)) & F.lit(occupied < len(members))
-        split = placed.select(AREA, F.when(stays, cluster).otherwise(best).alias("cluster"))
+        moved = best if moves else F.when(F.col(AREA) == area, destination).otherwise(cluster)
+        split = placed.select(AREA, moved.alias("cluster"))
 
-    cluster_id = F.get(names, cluster).alias("cluster_id")
-    distance = F.sqrt(F.greatest(F.get("squared", cluster), F.lit(0.0))).alias("distance")
+    cluster_id = F.get(F.lit(names), cluster).alias("cluster_id")
+    distance = F.sqrt(F.greatest(own, F.lit(0.0))).alias("distance")
     profiles = means.select("sr_type", F.posexplode("means").alias("cluster", "mean_share"))
-    return AreaClusters(
-        placed.select(AREA, "requests", cluster_id, distance), profiles.select(cluster_id, "sr_type", "mean_share")
-    )
+    areas = placed.select(AREA, "requests", cluster_id, distance)
+    return AreaClusters(areas, profiles.select(cluster_id, "sr_type", "mean_share"), cost)
 
 
 def _shares(requests: DataFrame, min_requests: int) -> DataFrame:
@@ -108,56 +124,24 @@ def _with_best_cluster(areas: DataFrame) -> DataFrame:
     return areas.withColumn("best", F.when(is_settled, F.col("cluster")).otherwise(nearest))
 
 
-def _starting_split(shares: DataFrame, clusters: int, sample_areas: int) -> dict[int, int]:
-    """The best of many k-means runs on a sample of distinct profiles, as a cluster number per sampled area."""
-    sample = (
-        shares.groupBy(AREA)
-        .agg(F.bit_xor(F.xxhash64("sr_type", "share")).alias("signature"))
-        .groupBy("signature")
-        .agg(F.min(AREA).alias(AREA))
-        .orderBy("signature")
-        .limit(sample_areas)
+def _best_single_move(sizes: list[int]) -> Column:
+    """What an area's best move alone would save, with the area and the cluster that it would join."""
+    cluster = F.col("cluster")
+    leaving = F.get("squared", cluster) * F.get(F.lit([size / max(size - 1, 1) for size in sizes]), cluster)
+    joining = (F.get("squared", other) * size / (size + 1) if size else 0 for other, size in enumerate(sizes))
+    moves = (
+        F.when(cluster != other, F.struct((leaving - cost).alias("saving"), AREA, F.lit(other).alias("destination")))
+        for other, cost in enumerate(joining)
     )
-    main_types = top_per_key(
-        shares.join(sample, AREA), [AREA], [F.desc("share"), F.asc("sr_type")], _SAMPLE_TYPES_PER_AREA, "rank"
-    )
-    entries = main_types.select(AREA, F.xxhash64("sr_type"), "share").collect()
-    if not entries:
-        return {}
-    area_ids, type_ids, values = zip(*entries, strict=True)
-    (areas, rows), (types, columns) = (np.unique(ids, return_inverse=True) for ids in (area_ids, type_ids))
-    points = np.zeros((len(areas), len(types)))
-    points[rows, columns] = values
-    products, random = points @ points.T, np.random.default_rng(0)
-    runs = (_k_means(products, min(clusters, len(areas)), random) for _ in range(_STARTS))
-    _, labels = min(runs, key=lambda run: run[0])
-    return dict(zip(areas.tolist(), labels.tolist(), strict=True))
-
-
-def _k_means(products: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and labels of one run, given the points' inner products.
-
-    From a k-means++ start, Hartigan's method moves one point at a time while that lowers the cost. It escapes
-    many of the splits in which Lloyd's gets stuck, and never empties a cluster.
-    """
-    norms = np.diag(products)
-    apart = np.maximum(norms[:, None] + norms - 2 * products, _TOLERANCE)
-    np.fill_diagonal(apart, 0)
-    seeds = [random.integers(len(norms))]
-    while len(seeds) < clusters:
-        to_seeds = apart[seeds].min(axis=0)
-        seeds.append(random.choice(len(norms), p=to_seeds / to_seeds.sum()))
-    labels, points = apart[seeds].argmin(axis=0), np.arange(len(norms))
-    while True:
-        sizes = np.bincount(labels)
-        weights = np.eye(clusters)[labels] / sizes
-        to_means = products @ weights
-        squared = np.maximum(norms[:, None] - 2 * to_means + (weights * to_means).sum(axis=0), 0)
-        own = squared[points, labels]
-        saved_by_leaving = own * np.where(sizes > 1, sizes / np.maximum(sizes - 1, 1), 0)[labels]
-        gains = saved_by_leaving[:, None] - squared * sizes / (sizes + 1)
-        gains[points, labels] = 0
-        point, cluster = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[point, cluster] <= _TOLERANCE:
-            return own.sum(), labels
-        labels[point] = cluster
+    staying = F.struct(F.lit(0.0).alias("saving"), AREA, cluster.alias("destination"))
+    return F.greatest(staying, *moves)
+
+
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each area's shares as the sparse vector `features`. Parsing is the only way to make one without Python."""
+    types = with_position(shares.select("sr_type").distinct(), ["sr_type"], "index", after=-1)
+    entries = F.sort_array(F.collect_list(F.struct("index", "share")))
+    fields = {"type": F.lit(0), "size": F.lit(types.count()), "indices": entries["index"], "values": entries["share"]}
+    spelt = F.to_json(F.struct(F.struct(*(value.alias(name) for name, value in fields.items())).alias("features")))
+    features = F.from_json(spelt, StructType().add("features", VectorUDT()))["features"]
+    return shares.join(hint_by_size(types), "sr_type").groupBy(AREA).agg(features.alias("features"))
