@@ -27,7 +27,7 @@ from wardworks.storage.scratch import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects. Null and empty texts pass, as do all without labels."""
+    """Drop the documents that the compression classifier rejects. Null and empty texts pass."""
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(5, 0))
     return CompressionClassifier.fit(docs, labels).keep(docs, QUALITY_THRESHOLD)
 
