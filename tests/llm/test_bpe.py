@@ -53,7 +53,8 @@ def test_random_merges_encode_every_short_word_as_merging_does(seed):
 def test_awkward_texts_are_encoded_and_decoded_as_by_the_library(spark, name):
     rng = random.Random(5)
     scripts = [*range(0x460), *range(0x2000, 0x2070), *range(0x3000, 0x3100), 0x4E00, 0xAC00, 0x1F600, 0x1FAE8]
-    parts = [*map(chr, range(0x180)), *" \n'st" * 20, "́", "ᄀ", "ᅡ", "Å", "<|endoftext|>"]
+    changed_by_nfc = map(chr, (0x301, 0x1100, 0x1161, 0x212B))
+    parts = [*map(chr, range(0x180)), *" \n'st" * 20, *changed_by_nfc, "<|endoftext|>"]
     texts = [f"a{c}b 1{c}! {c} {c}{c}  {c}" for c in map(chr, scripts)]
     texts += ["".join(rng.choices(parts, k=25)) for _ in range(300)] + [article(rng), "<|ENDOFTEXT|>", "!" * 999]
 

@@ -52,6 +52,7 @@ def test_the_article_is_kept_and_nothing_else(case):
 
 
 def test_odd_rows_each_get_their_text(spark):
-    rows = [(1, None, ""), (None, "", ""), (2, STORY, TEXT), (2, STORY, TEXT), (3, STORY * 3000, "\n".join([TEXT] * 3000))]
+    very_long = (3, STORY * 3000, "\n".join([TEXT] * 3000))
+    rows = [(1, None, ""), (None, "", ""), (2, STORY, TEXT), (2, STORY, TEXT), very_long]
     pages = frame(spark, [(page_id, html, 0) for page_id, html, _ in rows], "page_id long, html string, text int")
     assert_same_rows(extract_main_text(pages), rows)

@@ -68,7 +68,8 @@ class BytePairCodec:
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """`decode` of `encode` in a single pass through Python."""
         both = partial(self._round_trip, CachingEncoder(self.encode_texts))
-        return with_fields(docs, apply_to_column(docs.sparkSession, both, whole_text(), "ids array<int>, decoded string"))
+        fields = "ids array<int>, decoded string"
+        return with_fields(docs, apply_to_column(docs.sparkSession, both, whole_text(), fields))
 
     def encode_texts(self, texts: list[str]) -> pa.ListArray:
         """The ids of some texts."""

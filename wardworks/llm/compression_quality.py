@@ -68,7 +68,9 @@ class CompressionClassifier:
     calibration: Calibration
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, label_column: str = "quality", bound: SampleBound = SAMPLE) -> Self:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, label_column: str = "quality", bound: SampleBound = SAMPLE
+    ) -> Self:
         """Learn from a `labelled_sample` within the bound.
 
         With fewer than two texts of either class there is nothing to compare, and all texts score the smoothed
@@ -121,8 +123,9 @@ def _train_dictionaries(classes: Sequence[pa.Array]) -> list[bytes]:
 
 
 def _train_dictionary(texts: pa.Array, size: int) -> bytes:
+    distinct = {piece for text in texts.cast(pa.binary()).to_pylist() for piece in _pieces(text)}
     # The trainer gives up at a long run of pieces that teach it nothing, so they are shuffled.
-    pieces = sorted({piece for text in texts.cast(pa.binary()).to_pylist() for piece in _pieces(text)}, key=xxh64_digest)
+    pieces = sorted(distinct, key=xxh64_digest)
     try:
         return zstandard.train_dictionary(size, pieces, k=200, d=6, split_point=1.0).as_bytes()
     except zstandard.ZstdError:

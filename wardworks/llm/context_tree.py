@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardworks.llm.arrays import factorize
-from wardworks.llm.workers import ship_package
+from wardworks.storage.shipping import ship_package
 
 SHARED_DEPTH = 2
 MOST_DEPTH = 6
@@ -50,7 +50,7 @@ def gram_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     subtrees = grams.repartition(F.shiftright("unit", _subtree_shift(depth))).sortWithinPartitions("unit")
     roots = subtrees.mapInArrow(partial(_subtree_roots, depth), "key long, zeros double, ones double, below double")
     totals = roots.groupBy("key").sum("zeros", "ones", "below").toArrow()
-    shared = grams.sparkSession.sparkContext.broadcast(_shared_levels(*(column.to_numpy() for column in totals.columns)))
+    shared = grams.sparkSession.sparkContext.broadcast(_shared_levels(*map(np.asarray, totals.columns)))
     schema = grams.withColumn("log_prob", F.lit(None).cast("double")).schema
     return subtrees.mapInArrow(lambda batches: _predict(depth, *shared.value, batches), schema)
 

@@ -21,11 +21,12 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from wardworks.llm.arrays import Coded, byte_map, lists, offsets_of, owners, ranges, split_words
 from wardworks.llm.documents import document_key, whole_text, without
 from wardworks.llm.postings import Segment
-from wardworks.llm.workers import map_slices, ship_package
+from wardworks.llm.workers import map_slices
 from wardworks.operators.frames import union_all
 from wardworks.operators.joins import broadcast_if_small, measured_bytes
 from wardworks.storage import paths
 from wardworks.storage.scratch import materialize, scratch_space
+from wardworks.storage.shipping import ship_package
 
 WINDOW_WORDS = 10
 BENCHMARK_BLOCK_BYTES = 16 << 20

@@ -104,7 +104,8 @@ def _grams(depth: int, texts: pa.Array) -> Coded:
 
 def _counts(texts: DataFrame, split: Callable[[pa.Array], Coded], unit_type: str) -> DataFrame:
     """Every `unit` of the corpus with its `count` in the training texts and its `occurrences` in all."""
-    tallies = map_slices(texts.drop("doc_id"), partial(_tally, split), f"unit {unit_type}, count long, occurrences long")
+    schema = f"unit {unit_type}, count long, occurrences long"
+    tallies = map_slices(texts.drop("doc_id"), partial(_tally, split), schema)
     return materialize(tallies.groupBy("unit").agg(*(F.sum(name).alias(name) for name in ("count", "occurrences"))))
 
 

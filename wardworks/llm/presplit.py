@@ -26,7 +26,7 @@ _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Latin, Cyrillic, common punctuation, kana, Han and Hangul: characters that NFC leaves alone and that all Unicode
 # versions class alike. Others are split by the tokenizers library, whose Unicode tables need not be Python's.
 _SETTLED = regex.compile(
-    r"[\x00-ɏЀ-џ‐-‧、。ぁ-ゖァ-ヺ一-龥가-힣]*"
+    r"[\x00-\u024F\u0400-\u045F\u2010-\u2027\u3001\u3002\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5\uAC00-\uD7A3]*"
 )
 
 # Byte-level vocabularies spell a printable byte as itself, and the others, in order, from U+0100 on.

@@ -34,8 +34,9 @@ from wardworks.llm.arrays import cuts, lists, offsets_of
 from wardworks.llm.documents import whole_text
 from wardworks.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from wardworks.llm.presplit import ID_LISTS, CachingEncoder, PreSplitter, read_tokenizer
-from wardworks.llm.workers import SLICE_BYTES, map_slices, ship_package
+from wardworks.llm.workers import SLICE_BYTES, map_slices
 from wardworks.storage import paths
+from wardworks.storage.shipping import ship_package
 
 KEYS_PER_PART = 250_000
 RECORD = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
