@@ -33,11 +33,19 @@ PAGES = {
         TEXT,
     ),
     "a form around the page": (f"<form><div class='menu'>Home</div><article>{STORY}</article></form>", TEXT),
+    "unmarked notices": (f"<div>We use cookies, and so on, as usual.</div><div>{STORY}</div>", TEXT),
+    "a wrapped article": (
+        f"<div><article class='comments-open'><h1>Flood</h1>{STORY}</article></div><div><p>{FIRST}<p>{FIRST}</div>",
+        f"Flood\n{TEXT}",
+    ),
+    "an endless tag": (STORY + "<a " * 50_000, TEXT),
+    "an endless reference": (f"<p>Fish &#{'9' * 5_000}; chips &am", "Fish \ufffd chips &am"),
+    "deep lists": ("<ul><li>" * 50 + "Deep", "Deep"),
     "references and space": (
         "<article><p> Fish &amp;\n\t<b>ch</b><a href=x>ips</a>&#x21;<br>&lt;p&gt;<p><b>Open<ol><li>One<li>Two</ol>End",
         "Fish & chips! <p>\nOpen\nOne\nTwo\nEnd",
     ),
-    "a tie": ("<div><div><p>One</p></div><hr></div>" + f"<nav>{LINKS}</nav>", "One"),
+    "a tie": ("<article><p>One</p></article><article><p>Two</p></article>", "One"),
     "only furniture": (f"<title>T</title><header><h1>Site</h1></header><div>{LINKS}</div><footer>(c)</footer>", ""),
     "plain text": ("Just words", "Just words"),
     "broken markup": (f"</div></p><![bogus]><?x?><div>{STORY}</span></div></div><a href='", TEXT),

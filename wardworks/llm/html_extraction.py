@@ -7,7 +7,6 @@ discounted by the share of its text that lies in links. The best container is ke
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,7 +28,7 @@ _FURNITURE_NAMES = frozenset(
     """header masthead topbar footer copyright nav navbar navigation menu breadcrumb breadcrumbs pagination pager
     toolbar sidebar aside widget related recommended share sharing social notice cookie cookies consent gdpr banner
     popup modal newsletter subscribe signup login ad ads advert adverts advertisement advertising adsbygoogle
-    sponsor sponsored promo comment comments replies disqus""".split()
+    sponsor sponsored promo comment comments reply replies respond responses feedback disqus""".split()
 )
 _CONTENT_NAMES = frozenset("article story post entry content main".split())
 _HEADER_NAMES = frozenset({"header"})
@@ -44,8 +43,9 @@ _ANCESTOR_SHARES = 1, 1 / 2, 1 / 6, 1 / 9, 1 / 12
 _FULL_PARAGRAPH_CHARS = 25
 _LONG_PARAGRAPH_CHARS = 80
 _ARTICLE_POINTS, _CONTENT_POINTS = 25, 10
-_SIBLING_SHARE = 0.2
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 6
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.5
+_ENTER, _LEAVE = 1, -1
 _GROUPS = frozenset("div section ul ol dl table".split())
 _PARTS_OF_PROSE = PARAGRAPHS | frozenset("blockquote ul ol dl figure".split())
 
@@ -63,130 +63,134 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     elements = parse(html)
-    # A form or a misnamed wrapper may enclose the whole page. It is spared if it holds the page's main part,
-    # or if it holds an article and nothing else is left.
-    text = _Layout(elements[0], _enclosing(filter(_is_main, elements))).main_text()
-    if not text:
-        wrappers = _enclosing(element for element in elements if element.tag == "h1" or _head_start(element))
-        spared = {wrapper for wrapper in wrappers if wrapper.tag in ("div", "section", "form", "article")}
-        text = _Layout(elements[0], spared).main_text() if spared else ""
-    return text
+    # A form or a misnamed wrapper may enclose the whole page. It is spared if it holds the page's main part or a
+    # titled article, and if nothing else is left, whenever it holds any sign of content.
+    titled = _enclosing(element for element in elements if element.tag == "h1")
+    main_parts = (x for x in elements if _is_main(x) or (x.tag == "article" and x in titled))
+    if text := _best_text(_Layout(elements[0], _wrappers(_enclosing(main_parts)))):
+        return text
+    return _best_text(_Layout(elements[0], _wrappers(titled | _enclosing(filter(_head_start, elements)))))
 
 
 class _Block(NamedTuple):
-    holder: Element
+    """A run of text, the tag that holds it, and the nearest containers around it, innermost first."""
+
     text: str
+    tag: str
     link_density: float
+    containers: list[Element]
 
 
 class _Layout:
-    """The blocks of a page outside its furniture, and the range of them that each block element spans."""
+    """The `blocks` of a page outside its furniture, and the range of them that each block element `spans`."""
 
     def __init__(self, root: Element, spared: set[Element]):
         self.blocks: list[_Block] = []
         self.spans: dict[Element, range] = {}
         self._chars, self._link_chars = [0], [0]
-        self._pieces, self._linked = [], 0
+        self._open: list[tuple[str, int]] = []
+        self._containers: list[Element] = []
+        self._pieces, self._linked, self._after_break = [], 0, False
 
-        holders, in_links, in_content = [], 0, 0
-        pending: list[tuple[Element | str, bool]] = [(root, True)]
+        in_links = in_content = 0
+        pending: list[tuple[Element | str, int]] = [(root, _ENTER)]
         while pending:
-            node, entering = pending.pop()
+            node, step = pending.pop()
             if isinstance(node, str):
-                self._pieces.append(node)
-                self._linked += len(node.strip()) if in_links else 0
+                self._add_text(node, in_links > 0)
                 continue
-            children = node.children if node in spared or not entering else _readable(node, in_content > 0)
-            step = 1 if entering else -1
+            if step == _ENTER:
+                children = node.children if node in spared else _readable(node, in_content > 0)
+                pending += [(node, _LEAVE), *((child, _ENTER) for child in reversed(children))]
+                self._enter(node)
+            elif node.tag in BLOCKS:
+                self._leave(node)
             in_links += step * (node.tag == "a" and "href" in node.attributes)
             in_content += step * (_head_start(node) > 0)
-            if node.tag == "br" and entering:
-                self._break_line(holders[-1][0])
-            elif node.tag in BLOCKS:
-                if holders:
-                    self._end_block(holders[-1][0])
-                if entering:
-                    holders.append((node, len(self.blocks)))
-                else:
-                    self.spans[node] = range(holders.pop()[1], len(self.blocks))
-            if entering:
-                pending.append((node, False))
-                pending.extend((child, True) for child in reversed(children))
-
-    def main_text(self) -> str:
-        """The text of the best container and its siblings, less the lists of links inside them."""
-        scores = self._scores()
-        if not scores:
-            return ""
-        best = max(scores, key=lambda element: (scores[element], -self.spans[element].start))
-        container = self._widen(best)
-        siblings = container.parent.children if container.parent else [container]
-        kept = [x for x in siblings if x is container or self._belongs(x, container, scores.get(x, 0) / scores[best])]
-
-        menus = (
-            span
-            for element, span in self.spans.items()
-            if element.tag in _GROUPS
-            and self._link_density(element) > _MENU_LINK_DENSITY
-            and not (span.start <= self.spans[best].start and self.spans[best].stop <= span.stop)
-        )
-        in_menus = set().union(*set(menus))
-        numbers = (number for element in kept for number in self.spans[element] if number not in in_menus)
-        return "\n".join(self.blocks[number].text for number in numbers)
-
-    def _scores(self) -> dict[Element, float]:
-        points = Counter()
-        for holder, text, link_density in self.blocks:
-            if link_density > _MENU_LINK_DENSITY and holder.tag != "p":
-                continue
+
+    def chars(self, element: Element) -> int:
+        """The length of an element's text."""
+        return self._chars[self.spans[element].stop] - self._chars[self.spans[element].start]
+
+    def link_density(self, element: Element) -> float:
+        """The share of an element's text that lies in links."""
+        span = self.spans[element]
+        return (self._link_chars[span.stop] - self._link_chars[span.start]) / max(self.chars(element), 1)
+
+    def _add_text(self, text: str, is_link: bool) -> None:
+        self._pieces.append(text)
+        self._linked += len(text.strip()) if is_link else 0
+        self._after_break &= text.isspace()
+
+    def _enter(self, element: Element) -> None:
+        # One line break is white space; a second in a row ends the block.
+        if element.tag in BLOCKS or (element.tag == "br" and self._after_break):
+            self._end_block()
+        if element.tag == "br":
+            self._pieces.append(" ")
+            self._after_break = True
+        if element.tag in BLOCKS:
+            self._open.append((element.tag, len(self.blocks)))
+            if element.tag not in _PARTS_OF_PROSE:
+                self._containers.append(element)
+
+    def _leave(self, element: Element) -> None:
+        self._end_block()
+        self.spans[element] = range(self._open.pop()[1], len(self.blocks))
+        if element is self._containers[-1]:
+            self._containers.pop()
+
+    def _end_block(self) -> None:
+        if text := " ".join("".join(self._pieces).split()):
+            linked, nearest = min(self._linked, len(text)), self._containers[: -len(_ANCESTOR_SHARES) - 1 : -1]
+            self.blocks.append(_Block(text, self._open[-1][0], linked / len(text), nearest))
+            self._chars.append(self._chars[-1] + len(text))
+            self._link_chars.append(self._link_chars[-1] + linked)
+        self._pieces, self._linked = [], 0
+
+
+def _best_text(page: _Layout) -> str:
+    """The text of the best container and its worthy siblings, less the lists of links inside them."""
+    scores = _scores(page)
+    if not scores:
+        return ""
+    best = max(scores, key=lambda element: (scores[element], -page.spans[element].start))
+    core = next((element for element in _lineage(best) if element.tag == "article"), best)
+    *_, wrapper = (element for element in _lineage(core) if page.spans.get(element) == page.spans[core])
+    worthy = max(_SIBLING_POINTS, _SIBLING_SHARE * scores[best])
+    siblings = wrapper.parent.children if wrapper.parent else [wrapper]
+    kept = [x for x in siblings if x is wrapper or _continues(page, core, x, scores.get(x, 0) >= worthy)]
+
+    groups = {element for element in page.spans if element.tag in _GROUPS}.difference(_lineage(best))
+    in_menus = set().union(*{page.spans[group] for group in groups if page.link_density(group) > _MENU_LINK_DENSITY})
+    numbers = (number for element in kept for number in page.spans[element] if number not in in_menus)
+    return "\n".join(page.blocks[number].text for number in numbers)
+
+
+def _scores(page: _Layout) -> dict[Element, float]:
+    points = Counter()
+    for text, tag, link_density, containers in page.blocks:
+        if link_density <= _MENU_LINK_DENSITY or tag == "p":
             for_length = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + min(len(text) // 100, 3)
             earned = for_length + sum(map(text.count, _COMMAS))
-            nearby = islice(_lineage(holder), 4 * len(_ANCESTOR_SHARES))
-            containers = (x for x in nearby if x in self.spans and x.tag not in _PARTS_OF_PROSE)
             for container, share in zip(containers, _ANCESTOR_SHARES, strict=False):
                 points[container] += earned * share
-        scores = {x: (total + _head_start(x)) * (1 - self._link_density(x)) for x, total in points.items()}
-        return {container: score for container, score in scores.items() if score > 0}
-
-    def _widen(self, best: Element) -> Element:
-        """The article of which the best container is a section, and then any wrappers that add no text."""
-        container = next((element for element in _lineage(best) if element.tag == "article"), best)
-        return [element for element in _lineage(container) if self.spans.get(element) == self.spans[container]][-1]
-
-    def _belongs(self, sibling: Element | str, container: Element, relative_score: float) -> bool:
-        span = self.spans.get(sibling)
-        if not span or self._link_density(sibling) > _PROSE_LINK_DENSITY:
-            return False
-        if sibling.tag in HEADINGS:
-            return span.start < self.spans[container].start or container.tag != "article"
-        if sibling.tag in _PARTS_OF_PROSE:
-            is_long = self._chars[span.stop] - self._chars[span.start] > _LONG_PARAGRAPH_CHARS
-            return container.tag != "article" and (is_long or self.blocks[span[-1]].text.endswith("."))
-        if container.tag in ("article", "main") and sibling.tag != container.tag:
-            return False
-        looks_alike = sibling.attributes.get("class", "") == container.attributes.get("class")
-        return looks_alike or relative_score >= _SIBLING_SHARE
-
-    def _link_density(self, element: Element) -> float:
-        span = self.spans[element]
-        chars = self._chars[span.stop] - self._chars[span.start]
-        return (self._link_chars[span.stop] - self._link_chars[span.start]) / max(chars, 1)
-
-    def _break_line(self, holder: Element) -> None:
-        """One line break is white space; a second in a row ends the block."""
-        last = next((piece for piece in reversed(self._pieces) if piece is None or piece.strip()), "")
-        if last is None:
-            self._end_block(holder)
-        else:
-            self._pieces.append(None)
-
-    def _end_block(self, holder: Element) -> None:
-        text = " ".join("".join(piece or " " for piece in self._pieces).split())
-        if text:
-            self.blocks.append(_Block(holder, text, self._linked / len(text)))
-            self._chars.append(self._chars[-1] + len(text))
-            self._link_chars.append(self._link_chars[-1] + min(self._linked, len(text)))
-        self._pieces, self._linked = [], 0
+    scores = {x: (total + _head_start(x)) * (1 - page.link_density(x)) for x, total in points.items()}
+    return {container: score for container, score in scores.items() if score > 0}
+
+
+def _continues(page: _Layout, core: Element, sibling: Element | str, scores_well: bool) -> bool:
+    """Whether a sibling belongs to the core's text. A core marked as the article takes in only its title."""
+    span, is_marked = page.spans.get(sibling), core.tag in ("article", "main")
+    if not span or page.link_density(sibling) > _PROSE_LINK_DENSITY:
+        return False
+    if sibling.tag in HEADINGS:
+        return not is_marked or (sibling.tag == "h1" and span.stop == page.spans[core].start)
+    if is_marked:
+        return False
+    if sibling.tag in _PARTS_OF_PROSE:
+        return page.chars(sibling) > _LONG_PARAGRAPH_CHARS or page.blocks[span[-1]].text.endswith(".")
+    return scores_well or sibling.attributes.get("class", "") == core.attributes.get("class")
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
@@ -208,6 +212,10 @@ def _enclosing(elements: Iterable[Element]) -> set[Element]:
     return found
 
 
+def _wrappers(elements: set[Element]) -> set[Element]:
+    return {element for element in elements if element.tag in ("div", "section", "form", "main", "article")}
+
+
 def _names(element: Element) -> set[str]:
     """The words in an element's class names and id."""
     if not element.attributes or element.tag in ("html", "body"):

@@ -1,5 +1,6 @@
 """A forgiving element tree for web pages, on the standard library's tokenizer."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -20,6 +21,9 @@ _STYLING = frozenset("b big code em font i nobr s strike strong tt u".split())
 _CELLS = {"td", "th"}
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
+# A character number too long for Python to convert. Like zero, it stands for the replacement character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,}")
+
 
 @dataclass(eq=False, slots=True, repr=False)
 class Element:
@@ -34,8 +38,8 @@ class Element:
 def parse(html: str) -> list[Element]:
     """All elements in page order, beginning with a root. Missing end tags are implied and stray ones ignored."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    # A last tag flushes the text before it. `close` would also retry a cut-off tag as text, in quadratic time.
+    builder.feed(_ENDLESS_REFERENCE.sub("&#0", html) + "<br>")
     return builder.elements
 
 
