@@ -62,8 +62,8 @@ def similar_pairs(lines: DataFrame, max_edits: int, crowded_bucket: int = CROWDE
     """All pairs `line_id`, `other_id` of lines within `max_edits` edits, once each, with their `edits`.
 
     `lines` has a unique `line_id` and a `line`; a null line is similar to none. Lines made from one template share
-    segments without being similar. A bucket of over `crowded_bucket` entries is therefore split by `_cells`,
-    which loses no pair.
+    segments without being similar. A bucket of over `crowded_bucket` entries is therefore split by `_cells`
+    and sieved by `_parities`, neither of which loses a pair.
     """
     lines = materialize(lines.select("line_id", "line", F.length("line").alias("length")).dropna())
     all_keys = segment_keys(F.col("line"), F.col("length"), max_edits)
@@ -72,21 +72,27 @@ def similar_pairs(lines: DataFrame, max_edits: int, crowded_bucket: int = CROWDE
     crowded = broadcast_if_small(sizes.where(F.col("count") > crowded_bucket).select("key"))
     texts = hint_by_size(lines.select("line_id", "line"))
 
+    codes = F.transform(F.split("line", ""), lambda character: F.ascii(character))
+    outline = let(codes, lambda own: F.struct(_cells(own, max_edits).alias("cells"), _parities(own).alias("parities")))
     in_crowds = (
         keys.join(crowded, "key", "left_semi")
         .groupBy("line_id", "length")
         .agg(F.collect_list(F.struct("key", "is_entry")).alias("keys"))
         .join(texts, "line_id")
-        .select("line_id", "length", "keys", F.explode(_cells(F.col("line"), max_edits)).alias("cell"))
-        .select("line_id", "length", "cell", F.inline("keys"))
-        .select("line_id", "length", F.xxhash64("key", "cell").alias("key"), "is_entry")
+        .select("line_id", "length", "keys", F.inline(F.array(outline)))
+        .select("line_id", "length", "parities", "keys", F.explode("cells").alias("cell"))
+        .select("line_id", "length", "parities", "cell", F.inline("keys"))
+        .select("line_id", "length", "parities", F.xxhash64("key", "cell").alias("key"), "is_entry")
     )
-    probes = keys.join(crowded, "key", "left_anti").unionByName(materialize(in_crowds))
-    index = probes.where("is_entry").select("key", F.col("line_id").alias("other_id"), F.col("length").alias("shorter"))
+    elsewhere = keys.join(crowded, "key", "left_anti").withColumn("parities", F.lit(0).cast("long"))
+    probes = elsewhere.unionByName(materialize(in_crowds))
+    index = probes.where("is_entry").select("key", "line_id", "length", "parities")
     comes_after = F.struct("length", "line_id") > F.struct("shorter", "other_id")
+    shortfall = F.col("length") - F.col("shorter")
+    flipped = F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities")))
     candidates = (
-        probes.join(index, "key")
-        .where(comes_after & (F.col("length") - F.col("shorter") <= max_edits))
+        probes.join(index.toDF("key", "other_id", "shorter", "other_parities"), "key")
+        .where(comes_after & (shortfall <= max_edits) & (flipped + shortfall <= 2 * max_edits))
         .select("line_id", "other_id")
     )
 
@@ -98,7 +104,7 @@ def similar_pairs(lines: DataFrame, max_edits: int, crowded_bucket: int = CROWDE
     return verified.where(F.col("edits").isNotNull()).select("line_id", "other_id", "edits")
 
 
-def _cells(line: Column, max_edits: int) -> Column:
+def _cells(codes: Column, max_edits: int) -> Column:
     """Keys of which two similar lines share at least one, wherever their differences lie.
 
     The characters are dealt into classes by code point. An edit touches at most two classes, so among
@@ -106,12 +112,20 @@ def _cells(line: Column, max_edits: int) -> Column:
     """
     classes = 2 * max_edits + _CLASSES_PER_CELL
 
-    def projections(codes: Column) -> Column:
-        numbers = F.lit(list(range(classes)))
-        return F.transform(numbers, lambda n: F.xxhash64(n, F.filter(codes, lambda code: code % classes == n)))
+    def projection(number: Column) -> Column:
+        return F.xxhash64(number, F.filter(codes, lambda code: code % classes == number))
 
     def choices(hashes: Column) -> Column:
         chosen = F.lit([list(choice) for choice in combinations(range(classes), _CLASSES_PER_CELL)])
         return F.transform(chosen, lambda choice: F.xxhash64(F.transform(choice, lambda n: hashes[n])))
 
-    return let(let(F.transform(F.split(line, ""), lambda character: F.ascii(character)), projections), choices)
+    return let(F.transform(F.lit(list(range(classes))), projection), choices)
+
+
+def _parities(codes: Column) -> Column:
+    """One bit per code point modulo 64, set if it occurs an odd number of times.
+
+    An insertion or deletion flips one bit, and a substitution at most two.
+    """
+    one = F.lit(1).cast("long")
+    return F.aggregate(codes, one - 1, lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", one, code % 64)))
