@@ -216,7 +216,6 @@ def test_the_checks_of_a_refresh_equal_a_full_run_without_reading_earlier_loads(
         delivered += warehouse.raw.read().collect()
         for file in (tmp_path / "raw_requests").rglob("*.parquet"):
             pq.write_table(pq.read_schema(file).empty_table(), file)
-            file.with_name(f".{file.name}.crc").write_bytes(b"")
         served = [{"sr_number": number, "created_date": f"2026-10-0{day}", "latitude": "0"} for number in numbers]
         for _ in range(day):
             jobs.refresh_from_api(spark, source(spark, served), tmp_path, BUILT_AT + timedelta(days=day))

@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardworks.functions.logic import any_of, present
-from wardworks.models.staging import stage
+from wardworks.models.staging import STAGED_NAMES, stage
 from wardworks.operators.frames import scalar
 from wardworks.operators.joins import PlaceholderLookup, join_null_safe
 from wardworks.operators.numbering import with_position
+from wardworks.storage.scratch import checkpoint
 from wardworks.storage.tables import Table
 
 
@@ -93,3 +95,14 @@ SERVICE_TYPE = Dimension(
     needs_any=("sr_type",),
     matched_on={"sr_type": "", "sr_short_code": ""},
 )
+
+
+def dimension_values(raw: DataFrame) -> DataFrame:
+    """The distinct raw service types, locations and wards, found in one scan.
+
+    Each row has the columns of one of the three and nulls in the others, so it stands in for the deliveries.
+    """
+    raw_names = {staged: name for name, staged in STAGED_NAMES.items()}
+    groups = SERVICE_TYPE.attributes, LOCATION.attributes, ["ward_id"]
+    sets = [[raw_names.get(name, name) for name in group] for group in groups]
+    return checkpoint(raw.groupingSets(sets, *chain(*sets)).count().drop("count"))

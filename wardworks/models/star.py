@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardworks.models.calendar import build_calendar
-from wardworks.models.dimensions import LOCATION, SERVICE_TYPE, Dimension
+from wardworks.models.dimensions import LOCATION, SERVICE_TYPE, Dimension, dimension_values
 from wardworks.models.fact import FACT_INPUTS, build_fact
 from wardworks.models.staging import current_requests
 from wardworks.models.wards import WardMap, delivered_wards, ward_dimension, ward_history_changes
@@ -92,17 +92,17 @@ class Star:
 def build_star(raw: DataFrame, maps: Sequence[WardMap]) -> Star:
     """The star of the raw deliveries, without a stored warehouse. The fact is computed when it is read."""
     spark = raw.sparkSession
+    values, requests = run_together(spark, partial(dimension_values, raw), partial(current_requests, raw, FACT_INPUTS))
 
     def build(dimension: Dimension) -> tuple[DataFrame, PlaceholderLookup]:
-        members = dimension.new_members(raw)
+        members = dimension.new_members(values)
         return members, dimension.key_lookup(members)
 
-    (service_types, service_type_keys), (locations, location_keys), requests, wards, calendar = run_together(
+    (service_types, service_type_keys), (locations, location_keys), wards, calendar = run_together(
         spark,
         partial(build, SERVICE_TYPE),
         partial(build, LOCATION),
-        partial(current_requests, raw, FACT_INPUTS),
-        lambda: ward_dimension(ward_history_changes(None, delivered_wards(raw), maps)),
+        lambda: ward_dimension(ward_history_changes(None, delivered_wards(values), maps)),
         partial(build_calendar, spark),
     )
     fact = build_fact(requests, service_type_keys, location_keys, maps)

@@ -18,12 +18,12 @@ from wardworks.functions.dates import clock_time
 from wardworks.functions.logic import holds
 from wardworks.models import lifecycle, wards
 from wardworks.models.calendar import build_calendar
-from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
+from wardworks.models.dimensions import LOCATION, SERVICE_TYPE, dimension_values
 from wardworks.models.fact import FACT_COLUMNS, FACT_INPUTS, build_fact, fact_table
 from wardworks.models.staging import LOAD_ORDER, current_requests, recency_key, stage
 from wardworks.models.star import Star
 from wardworks.operators.frames import literal_rows, run_together
-from wardworks.operators.joins import restrict_to_keys
+from wardworks.operators.joins import PlaceholderLookup, restrict_to_keys
 from wardworks.operators.numbering import with_ascending_id
 from wardworks.quality import checks, suite
 from wardworks.quality.ledger import CheckLedger
@@ -169,15 +169,13 @@ class Warehouse:
             return
         maps = self.ward_maps()
         with scratch_space(self.spark, "merge") as space:
-            changed, service_type_keys, location_keys, *_ = run_together(
+            changed, keys, _ = run_together(
                 self.spark,
                 partial(self._superseding_requests, deliveries, space),
-                partial(SERVICE_TYPE.extend, self.service_types, deliveries, load.label),
-                partial(LOCATION.extend, self.locations, deliveries, load.label),
-                partial(self._snapshot_wards, deliveries, maps, load),
+                partial(self._extend_dimensions, deliveries, maps, load),
                 self._ensure_calendar,
             )
-            fact_rows = build_fact(changed, service_type_keys, location_keys, maps, also=LINEAGE_COLUMNS)
+            fact_rows = build_fact(changed, *keys, maps, also=LINEAGE_COLUMNS)
             run_together(
                 self.spark,
                 partial(self._snapshot_requests, changed, load),
@@ -256,6 +254,19 @@ class Warehouse:
         first_load = F.coalesce("first_loaded_at", "loaded_at")
         return materialize(superseding.drop("known").withColumn("first_loaded_at", first_load), space)
 
+    def _extend_dimensions(
+        self, deliveries: DataFrame, maps: Sequence[wards.WardMap], load: Load
+    ) -> list[PlaceholderLookup]:
+        """Add the deliveries' new members, and return the lookups of service type and location keys."""
+        values = dimension_values(deliveries)
+        *keys, _ = run_together(
+            self.spark,
+            partial(SERVICE_TYPE.extend, self.service_types, values, load.label),
+            partial(LOCATION.extend, self.locations, values, load.label),
+            partial(self._snapshot_wards, values, maps, load),
+        )
+        return keys
+
     def _ensure_calendar(self) -> None:
         if not self.calendar.exists():
             self.calendar.replace(build_calendar(self.spark))

@@ -104,6 +104,6 @@ class PartitionedTable(KeyedTable):
         # A partition that ends up empty needs its subfolder too, and one file keeps the schema if all do.
         name = self.partitioning.name
         no_rows.drop(name).write.parquet(f"{folder}/{name}={replaced[0]}")
-        for value in replaced:
-            paths.make_folder(self.spark, f"{folder}/{name}={value}")
+        for value in replaced[1:]:
+            paths.write_bytes(self.spark, f"{folder}/{name}={value}/_REPLACED", b"")
         writer.mode("append").partitionBy(name).parquet(folder)

@@ -20,12 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Make the folder, with its parents, unless it is there."""
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-
-
 def absolute(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, with the scheme."""
     file_system, location = locate(spark, path)
@@ -53,7 +47,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Move a file to a path that is still free, on the same file system."""
+    """Move a file or folder to a path that is still free, on the same file system."""
     (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"Could not move {path} to {new_path}")

@@ -1,10 +1,10 @@
 """Replaying a stored table through a streaming job, to try the job on known data."""
 
 import math
-import random
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardworks.storage import paths
 from wardworks.storage.scratch import scratch_folder
@@ -21,13 +21,14 @@ def replay[Result](table: DataFrame, job: Callable[[Landing, str], Result], batc
     spark = table.sparkSession
     outbox, output = f"{scratch_folder(spark, 'outbox')}/files", scratch_folder(spark, "stream")
     rows_per_file = math.ceil(table.count() / (batches * _MIN_FILES_PER_BATCH))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(outbox)
-    names = [name for name in paths.children(spark, outbox) if name.endswith(".parquet")]
-    random.Random(0).shuffle(names)
-
-    landing = Landing(spark, scratch_folder(spark, "landing"), math.ceil(len(names) / batches))
-    for wave in (names[: landing.files_per_batch], names[landing.files_per_batch :]):
-        for name in wave:
-            paths.rename(spark, f"{outbox}/{name}", f"{landing.folder}/{name}")
+    is_later = F.pmod(F.xxhash64(table.columns[0]), F.lit(batches)) > 0
+    writer = table.withColumn("later", is_later).write.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(outbox, partitionBy="later")
+
+    files = spark.read.schema(table.schema).parquet(paths.literal(outbox)).inputFiles()
+    landing = Landing(spark, scratch_folder(spark, "landing"), len(files) // batches + 1)
+    for wave in ("false", "true"):
+        if paths.exists(spark, f"{outbox}/later={wave}"):
+            paths.rename(spark, f"{outbox}/later={wave}", f"{landing.folder}/later-{wave}")
         result = job(landing, output)
     return result
