@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardworks.llm.edit_distance import banded_edit_distance, let
 from wardworks.operators.frames import with_column_once
-from wardworks.operators.joins import broadcast_if_small, hint_by_size
+from wardworks.operators.joins import broadcast_if_small
 from wardworks.storage.scratch import materialize
 
 CROWDED_BUCKET = 32
@@ -62,53 +62,56 @@ def similar_pairs(lines: DataFrame, max_edits: int, crowded_bucket: int = CROWDE
     """All pairs `line_id`, `other_id` of lines within `max_edits` edits, once each, with their `edits`.
 
     `lines` has a unique `line_id` and a `line`; a null line is similar to none. Lines made from one template share
-    segments without being similar. A bucket of over `crowded_bucket` entries is therefore split by `_cells`
-    and sieved by `_parities`, neither of which loses a pair.
+    segments without being similar. A bucket of over `crowded_bucket` entries is therefore split by `_cells`, and all
+    matches are sieved by `_parities` before they are verified. Neither loses a pair.
     """
-    lines = materialize(lines.select("line_id", "line", F.length("line").alias("length")).dropna())
+    measures = F.length("line").alias("length"), _parities(_code_points()).alias("parities")
+    lines = materialize(lines.select("line_id", "line").dropna().select("*", *measures))
+    outline = ["line_id", "length", "parities"]
     all_keys = segment_keys(F.col("line"), F.col("length"), max_edits)
-    keys = materialize(explode_keys(lines, all_keys, max_edits, "line_id", "length"))
+    keys = materialize(explode_keys(lines, all_keys, max_edits, *outline))
     sizes = keys.where("is_entry").groupBy("key").count()
     crowded = broadcast_if_small(sizes.where(F.col("count") > crowded_bucket).select("key"))
-    texts = hint_by_size(lines.select("line_id", "line"))
 
-    codes = F.transform(F.split("line", ""), lambda character: F.ascii(character))
-    outline = let(codes, lambda own: F.struct(_cells(own, max_edits).alias("cells"), _parities(own).alias("parities")))
     in_crowds = (
         keys.join(crowded, "key", "left_semi")
-        .groupBy("line_id", "length")
+        .groupBy("line_id")
         .agg(F.collect_list(F.struct("key", "is_entry")).alias("keys"))
-        .join(texts, "line_id")
-        .select("line_id", "length", "keys", F.inline(F.array(outline)))
-        .select("line_id", "length", "parities", "keys", F.explode("cells").alias("cell"))
-        .select("line_id", "length", "parities", "cell", F.inline("keys"))
-        .select("line_id", "length", "parities", F.xxhash64("key", "cell").alias("key"), "is_entry")
+        .join(lines, "line_id")
+        .select(*outline, "keys", F.inline(let(_code_points(), lambda codes: _cells(codes, max_edits))))
+        .select(*outline, "cell", "passed_over", F.inline("keys"))
+        .select(*outline, "passed_over", F.xxhash64("key", "cell").alias("key"), "is_entry")
     )
-    elsewhere = keys.join(crowded, "key", "left_anti").withColumn("parities", F.lit(0).cast("long"))
+    elsewhere = keys.join(crowded, "key", "left_anti").withColumn("passed_over", F.array())
     probes = elsewhere.unionByName(materialize(in_crowds))
-    index = probes.where("is_entry").select("key", "line_id", "length", "parities")
-    comes_after = F.struct("length", "line_id") > F.struct("shorter", "other_id")
-    shortfall = F.col("length") - F.col("shorter")
-    flipped = F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities")))
+    index = probes.where("is_entry").select("key", F.struct(*outline, "passed_over").alias("other"))
+
+    shortfall = F.col("length") - F.col("other.length")
+    flipped = F.bit_count(F.col("parities").bitwiseXOR(F.col("other.parities")))
     candidates = (
-        probes.join(index.toDF("key", "other_id", "shorter", "other_parities"), "key")
-        .where(comes_after & (shortfall <= max_edits) & (flipped + shortfall <= 2 * max_edits))
-        .select("line_id", "other_id")
+        probes.join(index, "key")
+        .where(shortfall.between(0, max_edits) & (flipped + shortfall <= 2 * max_edits))
+        .where((shortfall > 0) | (F.col("line_id") > F.col("other.line_id")))
+        .where(~F.arrays_overlap("passed_over", "other.passed_over"))
+        .select("line_id", F.col("other.line_id").alias("other_id"))
     )
-
-    # Checking a pair costs far more than its bytes suggest, so the number of tasks is not left to their size.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = candidates.repartition(tasks, "line_id", "other_id").distinct()
-    pairs = pairs.join(texts, "line_id").join(texts.toDF("other_id", "other"), "other_id")
+    texts = lines.select("line_id", "line")
+    pairs = candidates.distinct().join(texts, "line_id").join(texts.toDF("other_id", "other"), "other_id")
     verified = with_column_once(pairs, "edits", banded_edit_distance(F.col("line"), F.col("other"), max_edits))
     return verified.where(F.col("edits").isNotNull()).select("line_id", "other_id", "edits")
 
 
+def _code_points() -> Column:
+    characters = F.when(F.col("line") == "", F.array()).otherwise(F.split("line", ""))
+    return F.transform(characters, lambda character: F.ascii(character))
+
+
 def _cells(codes: Column, max_edits: int) -> Column:
     """Keys of which two similar lines share at least one, wherever their differences lie.
 
     The characters are dealt into classes by code point. An edit touches at most two classes, so among
-    2 * `max_edits` + 3 classes there are three whose characters read the same in both lines.
+    2 * `max_edits` + 3 classes there are three whose characters read the same in both lines. A `cell` comes with
+    the classes that it has `passed_over`: a pair that agrees in one of those has met in an earlier cell.
     """
     classes = 2 * max_edits + _CLASSES_PER_CELL
 
@@ -116,8 +119,12 @@ def _cells(codes: Column, max_edits: int) -> Column:
         return F.xxhash64(number, F.filter(codes, lambda code: code % classes == number))
 
     def choices(hashes: Column) -> Column:
-        chosen = F.lit([list(choice) for choice in combinations(range(classes), _CLASSES_PER_CELL)])
-        return F.transform(chosen, lambda choice: F.xxhash64(F.transform(choice, lambda n: hashes[n])))
+        def described(choice: Column) -> Column:
+            chosen = F.transform(choice, lambda number: hashes[number])
+            passed_over = F.array_except(F.slice(hashes, 1, F.array_max(choice)), chosen)
+            return F.struct(F.xxhash64(chosen).alias("cell"), passed_over.alias("passed_over"))
+
+        return F.transform(F.lit(list(map(list, combinations(range(classes), _CLASSES_PER_CELL)))), described)
 
     return let(F.transform(F.lit(list(range(classes))), projection), choices)
 
