@@ -106,8 +106,9 @@ def test_a_later_build_adds_only_new_deliveries_and_keeps_to_the_stored_maps(spa
     grown = deliveries(spark, *STORED, {"sr_number": "C"})
     with pytest.raises(ValueError, match="other ward maps"):
         jobs.build_warehouse(grown, MAPS[:1], folder, NEXT_DAY)
-    with pytest.raises(ValueError, match="already stored other rows"):
-        jobs.build_warehouse(grown, MAPS, folder, BUILT_AT)
+    for changed, complaint in ((grown, "not after"), (grown.where("delivery_id > 0"), "already stored other rows")):
+        with pytest.raises(ValueError, match=complaint):
+            jobs.build_warehouse(changed, MAPS, folder, BUILT_AT)
     jobs.build_warehouse(grown, MAPS, folder, NEXT_DAY)
     warehouse = Warehouse(spark, folder)
     assert column(warehouse.raw.read(), "sr_number") == column(warehouse.fact.read(), "sr_number") == ["A", "B", "C"]
@@ -129,9 +130,9 @@ def test_a_refresh_extends_every_table_and_keeps_all_keys(spark, refreshed):
 @pytest.mark.parametrize(
     "failing_tables",
     [
-        ["raw_requests", "dim_location", "fct_requests", "watermark_control"],
+        ["raw_requests", "dim_location", "fct_requests", "fact_tallies", "watermark_control"],
         ["snp_dim_ward", "snp_service_requests", "quality_report"],
-        ["raw_tallies", "fact_tallies"],
+        ["delivered_numbers", "raw_tallies"],
     ],
     ids=["history_before_fact", "fact_before_history", "ledger"],
 )

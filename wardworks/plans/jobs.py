@@ -94,17 +94,18 @@ def build_warehouse(raw: DataFrame, maps: Sequence[WardMap], folder: str, run_ti
     Failed checks are reported and remove nothing. A later build adds only the deliveries whose `delivery_id`
     is new, so one from the same table changes no row. New deliveries need a new run time.
     """
-    warehouse, load = Warehouse(raw.sparkSession, folder), Load(run_time, "build")
+    rows = raw.count()
+    warehouse, load = Warehouse(raw.sparkSession, folder), Load(run_time, f"build-{rows}")
     warehouse.require_next(load)
     deliveries = align_to_raw(raw, keep=["delivery_id", "loaded_at"])
-
-    def copy() -> None:
-        warehouse.raw.append(deliveries, load.label)
-        warehouse.ledger.record(warehouse.raw)
-
     if not warehouse.raw.exists():
         warehouse.set_ward_maps(maps)
-        run_together(warehouse.spark, copy, partial(warehouse.merge, deliveries, load))
+        run_together(
+            warehouse.spark,
+            partial(warehouse.raw.append, deliveries, load.label),
+            partial(warehouse.ledger.record_write, deliveries, load.label, afresh=True),
+            partial(warehouse.merge, deliveries, load),
+        )
     else:
         warehouse.require_ward_maps(maps)
         unseen = deliveries.join(warehouse.raw.read(), "delivery_id", "left_anti")
@@ -113,7 +114,7 @@ def build_warehouse(raw: DataFrame, maps: Sequence[WardMap], folder: str, run_ti
                 raise ValueError(f"The run at {run_time} has already stored other rows; build at a later run time")
             warehouse.raw.append(unseen, load.label)
         warehouse.merge_pending()
-    return RunResult(Outcome.LOADED, *run_together(warehouse.spark, deliveries.count, warehouse.check_and_publish))
+    return RunResult(Outcome.LOADED, rows, warehouse.check_and_publish())
 
 
 def refresh_from_api(

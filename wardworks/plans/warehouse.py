@@ -179,7 +179,7 @@ class Warehouse:
             run_together(
                 self.spark,
                 partial(self._snapshot_requests, changed, load),
-                partial(self.fact.upsert, fact_rows, load.label),
+                partial(self._upsert_fact, fact_rows, load),
             )
         entry = literal_rows(self.spark, [(load.run_time, load.source)], "run_time timestamp_ntz, source string")
         self.merged_loads.append(entry, load.label)
@@ -267,6 +267,10 @@ class Warehouse:
         )
         return keys
 
+    def _upsert_fact(self, rows: DataFrame, load: Load) -> None:
+        self.fact.upsert(rows, load.label)
+        self.ledger.record_fact(self.fact)
+
     def _ensure_calendar(self) -> None:
         if not self.calendar.exists():
             self.calendar.replace(build_calendar(self.spark))

@@ -31,10 +31,9 @@ class CheckLedger:
     def record(self, raw: Table) -> None:
         """Tally the raw table's new writes. One that replaced the table starts the tallies afresh."""
         done = set(self._raw_tallies.labels())
-        for index, folder in enumerate(raw.folders() if raw.exists() else []):
-            label = folder.rpartition("/")[2]
+        for index, (label, folder) in enumerate(raw.folders_by_label().items()):
             if label not in done:
-                self._record_write(raw.scan([folder]), label, afresh=index == 0)
+                self.record_write(raw.scan([folder]), label, afresh=index == 0)
 
     def totals(self, raw: Table) -> Row:
         """The whole raw table's failures by check, and its greatest `delivery_id` and `loaded_at`."""
@@ -47,17 +46,19 @@ class CheckLedger:
         totals = self.totals(raw)
         return {check: totals[name] for name, check in (_ROW_CHECKS | _KEY_CHECKS).items()}
 
-    def fact_failures(self, fact: Table) -> dict[Check, int]:
-        """No failure of the fact's unique key, if no write repeated a key; else nothing is known.
-
-        A write replaces all rows of its keys, so a key can only be repeated within one write.
-        """
+    def record_fact(self, fact: Table) -> None:
+        """Count the repeated keys in each new write. A write replaces all rows of its keys, so no others can repeat."""
         for label in sorted(set(fact.labels()) - set(self._fact_tallies.labels())):
             surplus = F.count(REQUEST_KEY) - F.count_distinct(REQUEST_KEY)
             self._fact_tallies.append(fact.read_labelled(label).agg(surplus.alias("surplus")), label)
+
+    def fact_failures(self, fact: Table) -> dict[Check, int]:
+        """No failure of the fact's unique key, if no write ever repeated a key; else nothing is known."""
+        self.record_fact(fact)
         return {} if scalar(self._fact_tallies.read(), F.sum("surplus")) else {suite.FACT_KEY_UNIQUE: 0}
 
-    def _record_write(self, deliveries: DataFrame, label: str, afresh: bool) -> None:
+    def record_write(self, deliveries: DataFrame, label: str, afresh: bool) -> None:
+        """Tally the deliveries of one write of the raw table."""
         write = Table.replace if afresh else Table.append
         staged = stage(deliveries.withColumn("raw_number", F.col(REQUEST_KEY)), suite.CHECKED_COLUMNS)
         per_number = staged.groupBy(F.coalesce(REQUEST_KEY, F.lit("")).alias("number"), "raw_number").agg(

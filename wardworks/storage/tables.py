@@ -67,6 +67,11 @@ class Table:
         start = max((index for index, write in enumerate(writes) if write.kind == "full"), default=0)
         return [write.path for write in writes[start:]]
 
+    def folders_by_label(self) -> dict[str, str]:
+        """The same folders under the label of their write, or else its number."""
+        live = set(self.folders())
+        return {write.label or str(write.number): write.path for write in self._finished() if write.path in live}
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which a retention policy may expire."""
         live = self.folders()
