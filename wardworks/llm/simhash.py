@@ -26,6 +26,7 @@ CROWDED_BUCKET = 64
 
 _BITS = 64
 _HASH_SEED = 42
+_HASHES_AT_ONCE = 1 << 14
 
 
 def near_duplicate_groups(
@@ -141,6 +142,7 @@ def _simhashes(shingle_words: int, texts: pa.Array) -> pa.Array:
         words = text.lower().split()
         shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+        blocks = (hashes[start : start + _HASHES_AT_ONCE] for start in range(0, len(hashes), _HASHES_AT_ONCE))
+        votes = sum(np.unpackbits(block.view(np.uint8)).reshape(-1, _BITS).sum(0, np.uint32) for block in blocks)
         majorities[row] = votes > len(hashes) // 2
     return pa.array(np.packbits(majorities).view(np.int64))
