@@ -29,9 +29,12 @@ FREQUENT_UNITS = 4_000_000
 _BOUNDARY = b"\xff"
 _LOWER_CASE = byte_map(lower_case=True)
 _LONGEST_BROADCAST_WORD = 24
-_TALLY_BYTES = 32 << 20
 _SUMS = "struct<n: long, log_prob: double, known: long, rare: array<{}>>"
 
+# Every byte of a text becomes several 64-bit numbers, so tasks take smaller slices than usual.
+_SLICE_BYTES = 1 << 20
+_TALLY_BYTES = 16 << 20
+
 
 def score_documents(
     docs: DataFrame,
@@ -65,7 +68,8 @@ def score_documents(
         "grams": _Frequent(split_grams, _frequent(grams, frequent_units, F.lit(True))),
     }
     fields = f"words {_SUMS.format('binary')}, grams {_SUMS.format('long')}"
-    partial_sums = apply_to_column(docs.sparkSession, partial(_sum_frequent, scorers), F.col("text"), fields)
+    sum_frequent = partial(_sum_frequent, scorers)
+    partial_sums = apply_to_column(docs.sparkSession, sum_frequent, F.col("text"), fields, _SLICE_BYTES)
     rows = texts.select("doc_id", "held_out", partial_sums.alias("sums"), F.monotonically_increasing_id().alias("row"))
     rows = materialize(rows.select("row", "doc_id", "held_out", "sums.*"))
 
@@ -105,15 +109,16 @@ def _grams(depth: int, texts: pa.Array) -> Coded:
 def _counts(texts: DataFrame, split: Callable[[pa.Array], Coded], unit_type: str) -> DataFrame:
     """Every `unit` of the corpus with its `count` in the training texts and its `occurrences` in all."""
     schema = f"unit {unit_type}, count long, occurrences long"
-    tallies = map_slices(texts.drop("doc_id"), partial(_tally, split), schema)
+    tallies = map_slices(texts.drop("doc_id"), partial(_tally, split), schema, _SLICE_BYTES)
     return materialize(tallies.groupBy("unit").agg(*(F.sum(name).alias(name) for name in ("count", "occurrences"))))
 
 
 def _tally(split: Callable[[pa.Array], Coded], slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def combined(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
+    """Counts per unit, added up in the task for as long as they fit in `_TALLY_BYTES`."""
+
+    def combined(tallies: list[pa.Table]) -> pa.Table:
         totals = pa.concat_tables(tallies).group_by("unit", use_threads=False)
-        totals = totals.aggregate([("count", "sum"), ("occurrences", "sum")])
-        return totals.rename_columns(tallies[0].column_names).to_batches()
+        return totals.aggregate([("count", "sum"), ("occurrences", "sum")]).rename_columns(tallies[0].column_names)
 
     held = []
     for docs in slices:
@@ -123,10 +128,11 @@ def _tally(split: Callable[[pa.Array], Coded], slices: Iterator[pa.RecordBatch])
         counts = occurrences - np.bincount(codes[unseen], minlength=len(units))
         held.append(pa.table({"unit": units, "count": counts, "occurrences": occurrences}))
         if sum(tally.nbytes for tally in held) > _TALLY_BYTES:
-            yield from combined(held)
-            held = []
+            held = [combined(held)]
+            if held[0].nbytes > _TALLY_BYTES * 3 // 4:
+                yield from held.pop().to_batches()
     if held:
-        yield from combined(held)
+        yield from combined(held).to_batches()
 
 
 def _frequent(model: DataFrame, most: int, is_small: Column) -> pa.Table:

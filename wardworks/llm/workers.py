@@ -15,15 +15,19 @@ from wardworks.storage.shipping import ship_package
 SLICE_BYTES = 4 << 20
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut a column of strings or lists into slices of about `SLICE_BYTES`."""
+def slices(values: pa.Array, slice_bytes: int) -> Iterator[slice]:
+    """Cut a column of strings or lists into slices of about this size."""
     if pa.types.is_list(values.type):
-        return cuts(pc.list_value_length(values).fill_null(0).to_numpy(), SLICE_BYTES // 4)
-    return cuts(pc.binary_length(values).fill_null(0).to_numpy(), SLICE_BYTES)
+        return cuts(pc.list_value_length(values).fill_null(0).to_numpy(), slice_bytes // 4)
+    return cuts(pc.binary_length(values).fill_null(0).to_numpy(), slice_bytes)
 
 
 def apply_to_column(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], values: Column, result_type: str
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    values: Column,
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column computed slice by slice. The function is broadcast, so a worker loads its model only once."""
     ship_package(spark)
@@ -31,7 +35,7 @@ def apply_to_column(
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, slice_bytes):
                 yield shared.value(batch[part])
 
     return F.arrow_udf(in_slices, result_type)(values)
@@ -41,11 +45,12 @@ def map_slices(
     docs: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """`mapInArrow` over batches that hold a slice of the column `text` each."""
     ship_package(docs.sparkSession)
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return function(batch[part] for batch in batches for part in slices(batch["text"]))
+        return function(batch[part] for batch in batches for part in slices(batch["text"], slice_bytes))
 
     return docs.mapInArrow(in_slices, schema)
