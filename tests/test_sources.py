@@ -14,7 +14,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.rows import at, column, files_under, frame
-from wardworks.schemas import API_RECORD_SCHEMA, EXPORT_LINE_SCHEMA, REQUEST_COLUMNS
+from wardworks.schemas import API_RECORD_SCHEMA, CURSOR_SCHEMA, EXPORT_LINE_SCHEMA, REQUEST_COLUMNS
 from wardworks.sources import cursors
 from wardworks.sources.alignment import align_to_raw, read_parquet_by_name
 from wardworks.sources.api import ApiSource, MirroredApi, fetch_after, land_after
@@ -87,6 +87,26 @@ def test_each_csv_line_is_kept_or_has_a_reason(spark):
     assert_same_rows(exports.undeclared_columns(), [("a.csv", "Notes")])
 
 
+def test_header_drift_names_missing_repeated_and_undeclared_columns(spark):
+    header = [name.upper() for name in REQUEST_COLUMNS if name != "ward"] + ["status", "Remark"]
+    texts = [",".join(header), "A" + "," * (len(header) - 1), "too,short"]
+    exports = parse_exports(frame(spark, [("f", n, text) for n, text in enumerate(texts, 1)], EXPORT_LINE_SCHEMA))
+    findings = [("ward", "missing"), ("status", "repeated"), ("remark", "undeclared")]
+    assert_same_rows(exports.header_drift(), [("f", *finding, 1) for finding in findings])
+
+
+def test_a_cursor_moves_only_past_strictly_later_records(spark, tmp_path):
+    control, then, now = Table(spark, tmp_path), at("2026-01-01"), at("2027-01-01")
+    control.replace(frame(spark, [("idle", "5", then), ("busy", "5", then)], CURSOR_SCHEMA))
+    served = [("idle", "5"), ("busy", "5"), ("busy", "6"), ("busy", "7"), ("new", "3"), ("new", "4")]
+    records = frame(spark, served, "dataset_name string, created_date string")
+    assert_same_rows(
+        cursors.advance_cursors(control, records, now, default="3").drop("updated_at"),
+        [("idle", "5", 0, "5", "kept"), ("busy", "5", 2, "7", "updated"), ("new", "3", 1, "4", "inserted")],
+    )
+    assert_same_rows(control.read(), [("idle", "5", then), ("busy", "7", now), ("new", "4", now)])
+
+
 def test_lines_are_numbered_across_splits_pieces_and_line_endings(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
