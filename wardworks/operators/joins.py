@@ -9,11 +9,13 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 
 from wardworks.functions.logic import all_of
 from wardworks.operators.frames import run_together, scalar
+from wardworks.operators.key_filter import MAX_USEFUL_KEYS, split_by_keys
 from wardworks.storage.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
+_KEEPS_UNMATCHED = {"inner": False, "left_semi": False, "left": True, "left_anti": True}
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -60,9 +62,29 @@ def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "
     return rows
 
 
+def join_sparse(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many or wide rows to already computed ones that match few of them, shuffling only rows that may match.
+
+    `stored` is broadcast if it measures small enough. Otherwise a filter of its keys is, and the rows that fail it
+    bypass the join. Only where no filter would help are all rows shuffled. The result is the same on every path.
+    """
+    if how not in _KEEPS_UNMATCHED:
+        raise ValueError(f"how must be one of {', '.join(_KEEPS_UNMATCHED)}")
+    if measured_bytes(stored) <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(stored), list(keys), how)
+
+    count = stored.count()
+    # Equal values of different types hash differently.
+    if count > MAX_USEFUL_KEYS or rows.select(*keys).dtypes != stored.select(*keys).dtypes:
+        return rows.join(stored.hint("merge"), list(keys), how)
+    candidates, unmatched = split_by_keys(rows, stored, keys, count)
+    joined = candidates.join(stored.hint("merge"), list(keys), how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if _KEEPS_UNMATCHED[how] else joined
+
+
 def restrict_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `wanted`. A small set of keys is matched without shuffling `rows`."""
-    return rows.join(broadcast_if_small(wanted.select(*keys).distinct()), list(keys), "left_semi")
+    """The rows whose key occurs in `wanted`, by `join_sparse`."""
+    return join_sparse(rows, checkpoint(wanted.select(*keys).distinct()), keys, "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
