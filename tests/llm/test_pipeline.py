@@ -17,6 +17,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
 from wardworks.llm import queries
 from wardworks.llm.presplit import read_tokenizer, tokenizer_path
+from wardworks.operators import joins
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,9 @@ def write_folder(spark, folder, docs=(), labels=(), benchmark=()):
     return str(folder)
 
 
-def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, tokenizer):
+@pytest.mark.parametrize("limit", [joins.BROADCAST_LIMIT_BYTES, -1], ids=["small lookups", "large lookups"])
+def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, tokenizer, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     rng = random.Random(11)
     question = prose(rng, 15)
     clean, bad = ({n: write(rng) for n in range(first, first + 40)} for write, first in ((article, 100), (junk, 200)))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardworks.operators.joins import broadcast_if_small
+from wardworks.operators.joins import join_sparse
+from wardworks.storage.scratch import checkpoint
 
 
 def whole_text(column: str = "text") -> Column:
@@ -23,8 +24,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose key is not in the column `document` of `unwanted`."""
-    keys = broadcast_if_small(unwanted.select("document").distinct())
-    return keyed_rows(docs).join(keys, "document", "left_anti").select("row.*")
+    keys = checkpoint(unwanted.select("document").distinct())
+    return join_sparse(keyed_rows(docs), keys, ["document"], "left_anti").select("row.*")
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardworks.llm.documents import document_key, keyed_rows
 from wardworks.llm.edit_distance import let
 from wardworks.llm.edit_join import explode_keys, segment_keys, similar_pairs
-from wardworks.operators.joins import hint_by_size
+from wardworks.operators.joins import join_sparse
 from wardworks.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -27,7 +27,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
     removals = materialize(repeats.groupBy("document").agg(F.sort_array(F.collect_list(detail)).alias("removed")))
     rows = docs.select(document_key(), F.col("text").cast("string").alias("text"))
     removed = F.coalesce("removed", F.array())
-    return rows.join(hint_by_size(removals), "document", "left").select(
+    return join_sparse(rows, removals, ["document"], "left").select(
         "document.doc_id",
         _without_lines(F.col("text"), F.col("removed.line_no")).alias("text"),
         F.coalesce(_count_lines(F.col("text")), F.lit(0)).cast("long").alias("n_lines"),
@@ -40,7 +40,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     """The documents with all their columns, less their `repeated_lines`. One that had no other content goes."""
     repeats = repeated_lines(docs, max_edits, min_chars)
     removals = materialize(repeats.groupBy("document").agg(F.collect_list("line_no").alias("removed")))
-    marked = keyed_rows(docs).join(hint_by_size(removals), "document", "left")
+    marked = join_sparse(keyed_rows(docs), removals, ["document"], "left")
     text = _without_lines(F.col("row.text").cast("string"), F.col("removed"))
     # The one-row generator keeps the filter from rebuilding the text a second time.
     cleaned = marked.select("row", "removed", F.explode(F.array(text)).alias("text"))
@@ -63,12 +63,12 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     place = F.struct("document", "line_no")
     distinct = materialize(occurrences.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n")))
 
-    suspects = distinct.join(hint_by_size(materialize(_suspects(occurrences, max_edits))), "line_id", "left_semi")
+    suspects = join_sparse(distinct, materialize(_suspects(occurrences, max_edits)), ["line_id"], "left_semi")
     links = materialize(similar_pairs(_fetch_lines(docs, suspects), max_edits))
     both_ways = links.union(links.select("other_id", "line_id", "edits"))
 
     firsts = distinct.select(F.col("line_id").alias("other_id"), "first")
-    similar = firsts.join(hint_by_size(both_ways), "other_id").select("line_id", "first", "edits")
+    similar = join_sparse(firsts, both_ways, ["other_id"]).select("line_id", "first", "edits")
     equal = distinct.where(F.col("n") > 1).select("line_id", "first", F.lit(0).alias("edits"))
     sources = materialize(
         similar.unionByName(equal)
@@ -77,7 +77,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
         .select("line_id", "source.first", "source.edits", "n_links")
     )
     return (
-        occurrences.join(hint_by_size(sources), "line_id")
+        join_sparse(occurrences, sources, ["line_id"])
         .where(F.col("first") < place)
         .select(
             "document",
@@ -114,7 +114,7 @@ def _suspects(occurrences: DataFrame, max_edits: int) -> DataFrame:
     keys = explode_keys(tagged, F.col("keys"), max_edits, "line_id", "tag")
     is_shared = (F.min("tag") != F.max("tag")) & F.bool_or("is_entry")
     shared = materialize(keys.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared").select("key"))
-    return keys.join(hint_by_size(shared), "key", "left_semi").select("line_id").distinct()
+    return join_sparse(keys, shared, ["key"], "left_semi").select("line_id").distinct()
 
 
 def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("requests", lambda asked: F.struct(asked["line_id"], lines[asked["line_no"]]))
 
-    found = texts.join(hint_by_size(requests), "document").select(F.inline(let(F.split("text", "\n"), picked)))
+    found = join_sparse(texts, requests, ["document"]).select(F.inline(let(F.split("text", "\n"), picked)))
     return found.toDF("line_id", "line").distinct()
 
 

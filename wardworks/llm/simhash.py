@@ -16,7 +16,7 @@ from wardworks.llm.documents import document_key, keyed_rows, whole_text
 from wardworks.llm.workers import apply_to_column
 from wardworks.operators.frames import literal_array
 from wardworks.operators.graph import connected_components
-from wardworks.operators.joins import broadcast_if_small
+from wardworks.operators.joins import broadcast_if_small, join_sparse
 from wardworks.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -56,8 +56,8 @@ def drop_near_duplicates(
     surplus = materialize(verdicts.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
 
     rows = keyed_rows(docs)
-    single = rows.join(broadcast_if_small(surplus.select("document")), "document", "left_anti")
-    repeated = rows.join(broadcast_if_small(surplus.where("leads").select("document")), "document", "left_semi")
+    single = join_sparse(rows, surplus.select("document"), ["document"], "left_anti")
+    repeated = join_sparse(rows, surplus.where("leads").select("document"), ["document"], "left_semi")
     return single.unionByName(repeated.dropDuplicates(["document"])).select("row.*")
 
 
