@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, final_plan
 from tests.support.rows import frame
 from wardworks.operators import joins
 from wardworks.operators.key_filter import split_by_keys
+from wardworks.storage.tables import KeyedTable
 
 PATHS = {
     "broadcast": {},
@@ -49,3 +50,19 @@ def test_all_members_pass_the_filter_and_few_others_unless_it_is_overfull(spark,
 
 def test_no_row_passes_an_empty_filter(spark):
     assert [part.count() for part in split_by_keys(spark.range(5), spark.range(0), ["id"], 0)] == [0, 5]
+
+
+def test_wanted_keys_are_picked_before_large_upserts_are_applied(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(session, tmp_path, ["id"])
+    for version, ids in enumerate([range(100), range(0, 120, 2), range(0, 120, 3)]):
+        table.upsert(frame(session, [(n, version) for n in ids], "id long, version int"))
+    wanted = frame(session, zip([1, 2, 2, 6, 104, 500, None]), "id long")
+
+    picked = table.read_matching(wanted, "id")
+    assert_same_rows(picked, [(1, 0), (2, 1), (6, 2), (104, 1)])
+    plan = final_plan(picked)
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    with pytest.raises(ValueError, match="not among the keys"):
+        table.read_matching(picked, "version")

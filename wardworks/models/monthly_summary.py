@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wardworks.functions.logic import holds
 from wardworks.models.staging import current_requests, recency_key, resolution_hours
 from wardworks.operators.frames import union_all
-from wardworks.operators.joins import restrict_to_keys
 from wardworks.schemas import CANCELED, COMPLETED, OPEN, REQUEST_KEY
 from wardworks.storage.scratch import materialize
 from wardworks.storage.tables import KeyedTable, Table
@@ -69,7 +68,7 @@ class MonthlySummary:
         if not self._contributions.exists():
             return arrived
         arrived = materialize(arrived)
-        stored = restrict_to_keys(self._contributions.read(), arrived, [REQUEST_KEY])
+        stored = self._contributions.read_matching(arrived, REQUEST_KEY)
         renamed = stored.withColumnsRenamed({"as_of": "stored_as_of", "share": "stored_share"})
         outdated = holds(F.col("as_of") <= F.col("stored_as_of"))
         return arrived.join(renamed, REQUEST_KEY, "left").where(~outdated).drop("stored_as_of")

@@ -23,7 +23,7 @@ from wardworks.models.fact import FACT_COLUMNS, FACT_INPUTS, build_fact, fact_ta
 from wardworks.models.staging import LOAD_ORDER, current_requests, recency_key, stage
 from wardworks.models.star import Star
 from wardworks.operators.frames import literal_rows, run_together
-from wardworks.operators.joins import PlaceholderLookup, restrict_to_keys
+from wardworks.operators.joins import PlaceholderLookup
 from wardworks.operators.numbering import with_ascending_id
 from wardworks.quality import checks, suite
 from wardworks.quality.ledger import CheckLedger
@@ -247,7 +247,7 @@ class Warehouse:
         arrived = materialize(current_requests(deliveries, _MERGED_COLUMNS), space)
         if not self.fact.exists():
             return arrived.withColumn("first_loaded_at", F.col("loaded_at"))
-        stored = restrict_to_keys(self.fact.read(), arrived, [REQUEST_KEY])
+        stored = self.fact.read_matching(arrived, REQUEST_KEY)
         known = stored.select(REQUEST_KEY, recency_key().alias("known"), "first_loaded_at")
         # A delivery equal to the stored one stays, so a retry sees the same rows as the attempt before it.
         superseding = arrived.join(known, REQUEST_KEY, "left").where(~holds(recency_key() < F.col("known")))
@@ -280,5 +280,5 @@ class Warehouse:
         self.ward_history.upsert(wards.ward_history_changes(stored, delivered, maps), load.label)
 
     def _snapshot_requests(self, requests: DataFrame, load: Load) -> None:
-        stored = self.request_history.read_if_exists()
+        stored = self.request_history.read_matching(requests, REQUEST_KEY) if self.request_history.exists() else None
         self.request_history.upsert(lifecycle.lifecycle_changes(stored, requests, load.run_time), load.label)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardworks.models.staging import stage
 from wardworks.operators.frames import scalar
-from wardworks.operators.joins import hint_by_size
+from wardworks.operators.joins import join_sparse
 from wardworks.quality import suite
 from wardworks.quality.checks import Check
 from wardworks.schemas import REQUEST_KEY
@@ -73,7 +73,7 @@ class CheckLedger:
         counts = new.select("number", "raw_number", F.lit(0).alias("before"), F.col("deliveries").alias("after"))
         if not afresh:
             earlier = self._numbers.scan(self._numbers.folders()[:-1])
-            known = earlier.join(hint_by_size(new.select("number")), "number", "left_semi")
+            known = join_sparse(earlier, new.select("number"), ["number"], "left_semi")
             counts = counts.union(known.select("number", "raw_number", "deliveries", "deliveries"))
         rules = new.agg(*(F.sum(name).alias(name) for name in _ROW_CHECKS), *(F.max(x).alias(x) for x in _LATEST))
         write(self._raw_tallies, rules.unionByName(_newly_repeated(counts), allowMissingColumns=True), label)

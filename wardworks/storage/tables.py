@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from wardworks.operators.dedup import newest_per_key
 from wardworks.operators.frames import union_all
-from wardworks.operators.joins import join_null_safe
+from wardworks.operators.joins import join_null_safe, join_sparse
 from wardworks.storage import paths
 
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
@@ -159,15 +159,16 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The table's rows with all upserts applied."""
-        folded, parts = self.layers()
-        rows = self._folded(folded)
-        if not (parts and self.keys):
-            return rows.unionByName(self.scan(parts)) if parts else rows
-        changes = union_all(self.scan([part]).withColumn("_part", F.lit(index)) for index, part in enumerate(parts))
-        winners = newest_per_key(changes, self.keys, ["_part"], keep_ties=True) if parts[1:] else changes
-        # The keys are a plain scan, whose size Spark knows: it broadcasts them only if they are few.
-        unchanged = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(winners.drop("_part"))
+        return self._upserted(lambda layer: layer)
+
+    def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The rows whose `key`, one of the table's keys, occurs in the already computed rows `wanted`.
+
+        They are picked before the upserts are applied, so the rest of the table is not shuffled to meet large upserts.
+        """
+        if key not in self.keys:
+            raise ValueError(f"{key} is not among the keys of {self.path}")
+        return self._upserted(lambda layer: join_sparse(layer, wanted.select(key), [key], "left_semi"))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Replace the stored rows that share a key with `rows`, and insert the others."""
@@ -184,6 +185,17 @@ class KeyedTable(Table):
         base, *parts = self.folders()
         return {base: "true"}, parts
 
+    def _upserted(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        folded, parts = self.layers()
+        rows = pick(self._folded(folded))
+        if not (parts and self.keys):
+            return rows.unionByName(pick(self.scan(parts))) if parts else rows
+        changes = pick(union_all(self.scan([part]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts)))
+        winners = newest_per_key(changes, self.keys, ["_part"], keep_ties=True) if parts[1:] else changes
+        # The keys come from a scan, whose size Spark knows: it broadcasts them only if they are few.
+        unchanged = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(winners.drop("_part"))
+
     def _folded(self, folded: Mapping[str, str]) -> DataFrame:
         return union_all(self.scan([folder]).where(condition) for folder, condition in folded.items())
 
