@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from wardworks.models.staging import staged_value
 from wardworks.models.wards import WardMap
 from wardworks.operators.frames import run_together, scalar
+from wardworks.operators.joins import join_sparse
 from wardworks.plans.warehouse import Load, Warehouse
 from wardworks.quality import gate
 from wardworks.sources.alignment import align_to_raw
 from wardworks.sources.api import ApiSource, land_after
 from wardworks.sources.cursors import read_cursor, store_cursor
 from wardworks.sources.uploads import land_files, name_files
+from wardworks.storage.scratch import checkpoint
 
 _log = logging.getLogger(__name__)
 
@@ -169,16 +171,16 @@ def refresh_from_files(
     warehouse, load = Warehouse(spark, folder), Load(run_time, f"files-{fingerprint(sorted(named.items()))}")
     warehouse.require_next(load)
     upload = land_files(spark, named, warehouse.landing, load.label, multiline)
-    inventory = upload.inventory.collect()
-    rows = sum(file.row_count for file in inventory)
-    refused = {file.source_name: file.outcome for file in inventory if file.outcome != gate.OK}
+    inventory = checkpoint(upload.inventory)
+    unfit = inventory.where(F.col("outcome") != gate.OK).select("source_name", "outcome")
+    rows, refused = scalar(inventory, F.sum("row_count")), dict(unfit.collect())
     if refused:
         _log.warning("Refused files: %s", refused)
     if len(refused) == len(named):
         return RunResult(Outcome.REFUSED if rows else Outcome.SKIPPED, rows, refused_files=refused)
 
     content = F.when(F.col("line_no").isNull(), content_order())
-    accepted = upload.rows.where(~F.col("source_name").isin(list(refused))).withColumn("content", content)
+    accepted = join_sparse(upload.rows, unfit, ["source_name"], "left_anti").withColumn("content", content)
     passed = _load(warehouse, accepted, ["source_name", "line_no", "content"], load, progress, maps)
     return RunResult(Outcome.LOADED, rows, passed, refused_files=refused)
 
