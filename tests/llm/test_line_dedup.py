@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import CLASHING, documents, odd_rows
+from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
 from wardworks.llm.edit_distance import banded_edit_distance
@@ -56,6 +56,33 @@ def test_the_join_finds_every_similar_pair_in_sparse_and_crowded_buckets(spark,
     assert_same_rows([(*sorted(pair), edits) for *pair, edits in found], expected)
 
 
+def test_the_join_finds_every_pair_when_the_allowance_grows_with_length(spark):
+    rng = random.Random(5)
+    seeds = [prose(rng, 60)[:size] for size in (20, 35, 37, 48, 72, 97, 143, 156, 182)]
+    lines = {edited(rng, seed, rng.randint(0, len(seed) // 12 + 1)) for seed in seeds for _ in range(12)}
+    shifted = {line for seed in seeds for n in (0, 2, 3, 8, 12, 13) for line in (seed[n:], seed + "x" * n)}
+    lines = sorted(lines | shifted)
+    expected = []
+    for (i, a), (j, b) in combinations(enumerate(lines), 2):
+        allowed = min(max(min(len(a), len(b)) // 12, 2), 12)
+        if abs(len(a) - len(b)) <= allowed and (distance := levenshtein(a, b)) <= allowed:
+            expected.append((i, j, distance))
+    rows = frame(spark, list(enumerate(lines)), "line_id int, line string").coalesce(2)
+    found = similar_pairs(rows, 12, crowded_bucket=3, min_edits=2).collect()
+    assert {distance for *_, distance in expected} == set(range(1, 13))
+    assert_same_rows([(*sorted(pair), edits) for *pair, edits in found], expected)
+
+
+def test_a_changed_word_makes_a_copy_of_a_long_line_but_not_of_a_short_one(spark):
+    rng = random.Random(6)
+    cases = [(prose(rng, 900)[:size], letters) for size, letters in ((25, 3), (90, 8), (900, 12), (3_000, 12))]
+    first, second = ([f"{text[:20]} {letter * size} {text[20:]}" for text, size in cases] for letter in "ex")
+    result = dedup_lines(documents(spark, [(1, "\n".join(first)), (2, "\n".join(second))]))
+    assert_same_rows(
+        result.select("doc_id", "text", "removed.edits"), [(1, "\n".join(first), []), (2, second[0], [8, 12, 12])]
+    )
+
+
 ROWS = [
     (20, f"{NOTICE}\nThe first text goes on.\n\n1.\n{NOTICE}"),
     (21, f"Another text begins here.\n\n2.\n1.\n{NOTICE.replace('ll', 'l')}\r\n"),

@@ -1,104 +1,189 @@
 """The segment-partition self-join on edit distance (Li, Deng, Wang and Feng, 2011), in built-in functions only.
 
-A line is cut into `max_edits` + 1 segments, which are its entries in the index. That many edits leave one
+A line that allows k edits is cut into k + 1 segments, which are its entries in the index. That many edits leave one
 segment whole, so a similar line finds it by looking up those few of its own substrings that could be that segment.
 """
 
-from itertools import combinations
+from collections.abc import Callable
+from functools import reduce
+from itertools import combinations, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardworks.llm.edit_distance import banded_edit_distance, let
-from wardworks.operators.frames import with_column_once
-from wardworks.operators.joins import broadcast_if_small
+from wardworks.operators.frames import spread, with_column_once
+from wardworks.operators.joins import broadcast_if_small, hint_by_size, join_sparse
+from wardworks.operators.key_filter import split_by_keys
 from wardworks.storage.scratch import materialize
 
+CHARS_PER_EDIT = 12
 CROWDED_BUCKET = 32
 
 _CLASSES_PER_CELL = 3
+_TALLIED = {"common_letters": " etaoinr", "other_letters": "shdlucbg"}
 
+# Spark's own banded distance is compiled, but its time grows with the square of the length; the sweep's is linear.
+_SWEPT_FROM_BYTES = 2_000
 
-def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """The distinct keys that a line of this length looks up. The first `max_edits` + 1 are its own segments.
 
-    A line probes for lines up to `max_edits` shorter. Segment i need only be sought where at most i edits lie
-    before it and at most `max_edits` - i after it.
-    """
-
-    def keys(widths: Column) -> Column:
-        def key(shortfall: int, segment: int, shift: int) -> Column:
-            width = widths[shortfall]
-            size = width if segment < max_edits else length
-            return F.xxhash64(width, F.lit(segment), F.substr(line, width * segment + (shift + 1), size))
-
-        own = [(0, segment, 0) for segment in range(max_edits + 1)]
-        sought = [
-            (shortfall, segment, shift)
-            for shortfall in range(max_edits + 1)
-            for segment in range(max_edits + 1)
-            for shift in range(-segment, segment + 1)
-            if abs(shortfall - shift) <= max_edits - segment
-        ]
-        return F.array_distinct(F.array(*(key(*place) for place in dict.fromkeys(own + sought))))
-
-    return let(F.array(*(_segment_width(length - less, max_edits) for less in range(max_edits + 1))), keys)
-
-
-def _segment_width(length: Column, max_edits: int) -> Column:
-    """The width of all segments but the last. It keeps three binary digits, so that close lengths share probes."""
-    even = F.greatest(F.floor(length / (max_edits + 1)), F.lit(0))
-    unit = F.pow(F.lit(2), F.floor(F.log2(F.greatest(even, F.lit(4)))) - 2)
-    return (even - even % unit).cast("int")
-
-
-def explode_keys(lines: DataFrame, keys: Column, max_edits: int, *kept: str | Column) -> DataFrame:
-    """One row per `key` of `segment_keys`, with `is_entry` for the line's own segments."""
-    exploded = lines.select(*kept, F.posexplode(keys).alias("place_in_keys", "key"))
-    return exploded.withColumn("is_entry", F.col("place_in_keys") <= max_edits).drop("place_in_keys")
+def similar_pairs(
+    lines: DataFrame, max_edits: int, crowded_bucket: int = CROWDED_BUCKET, min_edits: int | None = None
+) -> DataFrame:
+    """All pairs `line_id`, `other_id` of similar lines, once each, with their `edits`.
 
+    `lines` has a unique `line_id` and a `line`; a null line is similar to none. A pair may be `max_edits` apart. With
+    `min_edits`, it is allowed one edit per `CHARS_PER_EDIT` characters of its shorter line, between those two bounds.
 
-def similar_pairs(lines: DataFrame, max_edits: int, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
-    """All pairs `line_id`, `other_id` of lines within `max_edits` edits, once each, with their `edits`.
-
-    `lines` has a unique `line_id` and a `line`; a null line is similar to none. Lines made from one template share
-    segments without being similar. A bucket of over `crowded_bucket` entries is therefore split by `_cells`, and all
-    matches are sieved by `_parities` before they are verified. Neither loses a pair.
+    Lines made from one template share segments without being similar, so matches are sieved by `_tallies` before they
+    are verified. Where the fewest edits are allowed, they are also sieved by `_parities`, and a bucket of over
+    `crowded_bucket` entries is split by `_cells`; more edits could touch every class of these. No pair is lost.
     """
-    measures = F.length("line").alias("length"), _parities(_code_points()).alias("parities")
-    lines = materialize(lines.select("line_id", "line").dropna().select("*", *measures))
-    outline = ["line_id", "length", "parities"]
-    all_keys = segment_keys(F.col("line"), F.col("length"), max_edits)
-    keys = materialize(explode_keys(lines, all_keys, max_edits, *outline))
-    sizes = keys.where("is_entry").groupBy("key").count()
-    crowded = broadcast_if_small(sizes.where(F.col("count") > crowded_bucket).select("key"))
+    fewest = max_edits if min_edits is None else min(min_edits, max_edits)
+
+    def allowed(length: Column) -> Column:
+        return F.least(F.greatest(F.floor(length / CHARS_PER_EDIT), F.lit(fewest)), F.lit(max_edits)).cast("int")
+
+    measures = {name: _tallies(F.col("line"), letters) for name, letters in _TALLIED.items()} | {
+        "length": F.length("line"),
+        "parities": F.when(allowed(F.length("line") - fewest) == fewest, _parities(_code_points())),
+    }
+    lines = materialize(lines.select("line_id", "line").dropna().withColumns(measures))
+    outline = ["line_id", *measures]
+    all_keys = _segment_keys(lines, allowed, outline)
+    entries = _own_keys(lines, allowed)
+    keys = materialize(split_by_keys(all_keys, entries, ["key"], lines.count() * (max_edits + 1))[0])
+    buckets = materialize(
+        keys.groupBy("key", "allowed")
+        .agg(F.count_if("is_entry").alias("entries"), F.count("*").alias("visits"))
+        .where((F.col("entries") > 0) & (F.col("visits") > 1))
+    )
+    keys = materialize(join_sparse(keys, buckets.select("key"), ["key"], "left_semi"))
+    is_crowded = (F.col("entries") > crowded_bucket) & (F.col("allowed") == fewest)
+    crowded = broadcast_if_small(buckets.where(is_crowded).select("key"))
 
     in_crowds = (
         keys.join(crowded, "key", "left_semi")
         .groupBy("line_id")
-        .agg(F.collect_list(F.struct("key", "is_entry")).alias("keys"))
-        .join(lines, "line_id")
-        .select(*outline, "keys", F.inline(let(_code_points(), lambda codes: _cells(codes, max_edits))))
+        .agg(F.collect_list(F.struct(*keys.drop(*outline).columns)).alias("keys"))
+        .join(lines.where(F.col("parities").isNotNull()), "line_id")
+        .select(*outline, "keys", F.inline(let(_code_points(), lambda codes: _cells(codes, fewest))))
         .select(*outline, "cell", "passed_over", F.inline("keys"))
-        .select(*outline, "passed_over", F.xxhash64("key", "cell").alias("key"), "is_entry")
+        .withColumn("key", F.xxhash64("key", "cell"))
+        .drop("cell")
     )
     elsewhere = keys.join(crowded, "key", "left_anti").withColumn("passed_over", F.array())
     probes = elsewhere.unionByName(materialize(in_crowds))
-    index = probes.where("is_entry").select("key", F.struct(*outline, "passed_over").alias("other"))
+    index = probes.where("is_entry").select("key", F.struct(*outline, "before", "passed_over").alias("other"))
+
+    def flipped(*names: str) -> Column:
+        return sum(F.bit_count(F.col(name).bitwiseXOR(F.col("other")[name])) for name in names)
 
-    shortfall = F.col("length") - F.col("other.length")
-    flipped = F.bit_count(F.col("parities").bitwiseXOR(F.col("other.parities")))
-    candidates = (
+    shortfall, limit = F.col("length") - F.col("other.length"), F.col("allowed")
+    candidates = materialize(
         probes.join(index, "key")
-        .where(shortfall.between(0, max_edits) & (flipped + shortfall <= 2 * max_edits))
+        .where(shortfall.between(0, limit) & (F.abs(shortfall - F.col("shift")) <= limit - F.col("segment")))
+        .where(flipped(*_TALLIED) + shortfall <= 2 * limit)
+        .where((limit > fewest) | (flipped("parities") + shortfall <= 2 * limit))
+        .where(F.col("before").isNull() | (F.col("before") != F.col("other.before")))
         .where((shortfall > 0) | (F.col("line_id") > F.col("other.line_id")))
         .where(~F.arrays_overlap("passed_over", "other.passed_over"))
-        .select("line_id", F.col("other.line_id").alias("other_id"))
+        .select("line_id", F.col("other.line_id").alias("other_id"), "allowed")
+        .distinct()
+    )
+    return _verified(candidates, lines, max_edits)
+
+
+def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The candidate pairs that are no more edits apart than they are `allowed`, with their `edits`."""
+    wanted = materialize(candidates.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct())
+    texts = materialize(join_sparse(lines.select("line_id", "line"), wanted, ["line_id"], "left_semi"))
+    pairs = spread(candidates, "line_id", "other_id").join(hint_by_size(texts), "line_id")
+    pairs = pairs.join(hint_by_size(texts.toDF("other_id", "other")), "other_id")
+    both = F.col("line"), F.col("other")
+    is_short = F.octet_length("line") < _SWEPT_FROM_BYTES
+    distance = F.when(is_short, F.levenshtein(*both, max_edits)).otherwise(banded_edit_distance(*both, max_edits))
+    measured = with_column_once(pairs, "edits", distance)
+    return measured.where(F.col("edits").between(0, F.col("allowed"))).select("line_id", "other_id", "edits")
+
+
+def _own_keys(lines: DataFrame, allowed: Callable[[Column], Column]) -> DataFrame:
+    """The `key` of every segment of every line."""
+    cut = lines.select("length", _fixed_width_text(), F.inline(F.array(_layout(F.col("length"), allowed))))
+    segments = cut.withColumn("segment", F.explode(F.sequence(F.lit(0), "allowed")))
+    return segments.select(_key(F.col("segment"), F.lit(0)).alias("key"))
+
+
+def _segment_keys(lines: DataFrame, allowed: Callable[[Column], Column], kept: list[str]) -> DataFrame:
+    """One row per `key` that a line looks up, with `is_entry` for its own segments.
+
+    A line probes each layout of the shorter lines within its reach. Of k edits, segment i need only be sought where at
+    most i lie before it and at most k - i after it. `before` is the key sought for the previous segment at the same
+    `shift`, if any: a pair that agrees in it has met there.
+    """
+    length, limit, segment, shift = map(F.col, ("length", "allowed", "segment", "shift"))
+
+    def with_shortfalls(layouts: Column) -> Column:
+        def described(layout: Column) -> Column:
+            least = F.array_position(layouts, layout).cast("int") - 1
+            most = F.size(layouts) - F.array_position(F.reverse(layouts), layout).cast("int")
+            return layout.withField("least", least).withField("most", most)
+
+        return F.transform(F.array_distinct(layouts), described)
+
+    shortfalls = F.filter(F.sequence(F.lit(0), allowed(length)), lambda less: less <= allowed(length - less))
+    layouts = let(F.transform(shortfalls, lambda less: _layout(length - less, allowed)), with_shortfalls)
+    later = limit - segment
+    shifts = F.sequence(F.greatest(-segment, F.col("least") - later), F.least(segment, F.col("most") + later))
+    return (
+        lines.select(*kept, _fixed_width_text(), F.inline(layouts))
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), limit)))
+        .withColumn("shift", F.explode(shifts))
+        .select(
+            *kept,
+            limit,
+            segment,
+            shift,
+            _key(segment, shift).alias("key"),
+            F.when(F.abs(shift) < segment, _key(segment - 1, shift)).alias("before"),
+            ((F.col("least") == 0) & (shift == 0)).alias("is_entry"),
+        )
     )
-    texts = lines.select("line_id", "line")
-    pairs = candidates.distinct().join(texts, "line_id").join(texts.toDF("other_id", "other"), "other_id")
-    verified = with_column_once(pairs, "edits", banded_edit_distance(F.col("line"), F.col("other"), max_edits))
-    return verified.where(F.col("edits").isNotNull()).select("line_id", "other_id", "edits")
+
+
+def _layout(length: Column, allowed: Callable[[Column], Column]) -> Column:
+    """The edits `allowed` at this length, and the `width` of all segments but the last.
+
+    The width keeps three binary digits, so that close lengths share probes.
+    """
+    even = F.greatest(F.floor(length / (allowed(length) + 1)), F.lit(0))
+    unit = F.pow(F.lit(2), F.floor(F.log2(F.greatest(even, F.lit(4)))) - 2)
+    return F.struct(allowed(length).alias("allowed"), (even - even % unit).cast("int").alias("width"))
+
+
+def _fixed_width_text() -> Column:
+    """The line at four bytes a character, so that a substring is found without reading up to it."""
+    return F.encode(F.make_valid_utf8("line"), "UTF-32").alias("characters")
+
+
+def _key(segment: Column, shift: Column) -> Column:
+    size = F.when(segment < F.col("allowed"), F.col("width")).otherwise(F.col("length"))
+    piece = F.substring("characters", (F.col("width") * segment + shift) * 4 + 1, size * 4)
+    return F.xxhash64("allowed", "width", segment, piece)
+
+
+def _tallies(line: Column, letters: str) -> Column:
+    """How often each of eight letters occurs, as one byte each that changes by one bit from a count to the next.
+
+    An insertion or deletion flips at most one bit, and a substitution at most two.
+    """
+
+    def byte(place: int, letter: str) -> Column:
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))
+        code = F.call_function("shiftright", F.lit(0xFF00), count % 16).bitwiseAND(0xFF)
+        return F.shiftleft(code.cast("long"), 8 * place)
+
+    return reduce(lambda left, right: left.bitwiseOR(right), starmap(byte, enumerate(letters)))
 
 
 def _code_points() -> Column:

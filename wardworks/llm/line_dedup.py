@@ -1,6 +1,6 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly. Built-in functions only.
 
-Lines travel as digests. Only the few that share a segment with a different line are fetched and compared as text.
+Occurrences travel as digests. Each distinct line is also shuffled as text, to be compared with the others.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from wardworks.llm.documents import document_key, keyed_rows
 from wardworks.llm.edit_distance import let
-from wardworks.llm.edit_join import explode_keys, segment_keys, similar_pairs
+from wardworks.llm.edit_join import similar_pairs
 from wardworks.operators.joins import join_sparse
 from wardworks.storage.scratch import materialize
 
-MAX_EDITS = 2
+# A short line may differ from its copy by a slip of the pen, a long one by a whole word.
+MIN_EDITS = 2
+MAX_EDITS = 12
 MIN_CHARS = 16
 
 
@@ -53,18 +55,20 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
 
     Lines end at `\\n` and are ordered by `doc_id`, null first, then by their place in the text. Texts that tie on
     their id are ordered by a hash; rows equal in id and text are one document. Blank lines never repeat. Another
-    line repeats an earlier one that is equal, or within `max_edits` edits if both have `min_chars` characters:
-    shorter lines, such as "1." and "2.", are that close without being copies.
+    line repeats an earlier one that is equal, or similar if both have `min_chars` characters: shorter lines, such as
+    "1." and "2.", are close without being copies. Similar lines are within one edit per twelve characters of the
+    shorter one; that allowance is at least `MIN_EDITS` and at most `max_edits`.
 
     `source_doc_id` and `source_line_no` name the earliest such line, and `edits` is the distance to it. `n_links`
     counts the different lines, earlier or later, that are similar to this one.
     """
-    occurrences = materialize(_occurrences(docs, max_edits, min_chars))
+    lines = _lines(docs)
+    occurrences = materialize(lines.drop("line"))
     place = F.struct("document", "line_no")
     distinct = materialize(occurrences.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n")))
 
-    suspects = join_sparse(distinct, materialize(_suspects(occurrences, max_edits)), ["line_id"], "left_semi")
-    links = materialize(similar_pairs(_fetch_lines(docs, suspects), max_edits))
+    comparable = lines.where(F.length("line") >= min_chars).select("line_id", "line").distinct()
+    links = materialize(similar_pairs(comparable, max_edits, min_edits=MIN_EDITS))
     both_ways = links.union(links.select("other_id", "line_id", "edits"))
 
     firsts = distinct.select(F.col("line_id").alias("other_id"), "first")
@@ -91,43 +95,11 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     )
 
 
-def _occurrences(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Every line that is not blank, as its place, its 128-bit `line_id` and its segment `keys`."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every `line` that is not blank, with its place and its 128-bit `line_id`."""
     texts = docs.select(document_key(), F.col("text").cast("string").alias("text"))
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line, length = F.col("line"), F.col("length")
-    return (
-        lines.where(_has_content(line))
-        .withColumn("length", F.length(line))
-        .select(
-            "document",
-            "line_no",
-            F.unhex(F.md5(line)).alias("line_id"),
-            F.when(length >= min_chars, segment_keys(line, length, max_edits)).alias("keys"),
-        )
-    )
-
-
-def _suspects(occurrences: DataFrame, max_edits: int) -> DataFrame:
-    """The `line_id` of the lines that meet a different line at some entry of the index."""
-    tagged = occurrences.select("line_id", F.xxhash64("line_id").alias("tag"), "keys")
-    keys = explode_keys(tagged, F.col("keys"), max_edits, "line_id", "tag")
-    is_shared = (F.min("tag") != F.max("tag")) & F.bool_or("is_entry")
-    shared = materialize(keys.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared").select("key"))
-    return join_sparse(keys, shared, ["key"], "left_semi").select("line_id").distinct()
-
-
-def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `line` of each wanted `line_id`, read at its `first` place."""
-    request = F.struct("line_id", "first.line_no")
-    requests = materialize(wanted.groupBy("first.document").agg(F.collect_list(request).alias("requests")))
-    texts = docs.select(document_key(), F.col("text").cast("string").alias("text"))
-
-    def picked(lines: Column) -> Column:
-        return F.transform("requests", lambda asked: F.struct(asked["line_id"], lines[asked["line_no"]]))
-
-    found = join_sparse(texts, requests, ["document"]).select(F.inline(let(F.split("text", "\n"), picked)))
-    return found.toDF("line_id", "line").distinct()
+    return lines.where(_has_content(F.col("line"))).withColumn("line_id", F.unhex(F.md5("line")))
 
 
 def _has_content(text: Column) -> Column:

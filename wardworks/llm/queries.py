@@ -41,7 +41,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line within two edits, and where those came from."""
+    """Each document without the lines that repeat an earlier line exactly or nearly, and where those came from."""
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 
