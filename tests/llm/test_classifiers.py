@@ -59,6 +59,16 @@ def test_unseen_misspellings_score_above_all_clean_texts(models):
     assert scores(models["toxicity"], texts(lambda rng: insulting(rng, MISSPELT), 9)).min() > clean.max()
 
 
+def test_every_insult_of_a_large_vocabulary_raises_the_score():
+    rng = random.Random(10)
+    common, rare = (["".join(rng.choices("cfghjqxyz", k=12)) for _ in range(count)] for count in (300, 20))
+    rare = [insult.translate(str.maketrans("cfghjqxyz", "бгджзлфцщ")) for insult in rare]
+    toxic = [" ".join([article(rng), *common[n % 5 :: 5], rare[n % 20]]) for n in range(600)]
+    model = SubwordClassifier.from_sample(sample_of(texts(lambda rng: article(rng, 15), 11, 600), toxic))
+    known, unknown = ([" ".join([word] * 20) for word in words] for words in (common + rare, ["ω" * 12]))
+    assert scores(model, known).min() > max(0.7, *scores(model, unknown))
+
+
 @pytest.mark.parametrize("kind", ["quality", "toxicity"])
 def test_every_odd_row_gets_the_score_of_its_text_alone(spark, models, kind):
     docs = documents(spark, odd_rows())

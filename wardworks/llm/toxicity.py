@@ -5,6 +5,7 @@ vectors with the word that it hides. Embeddings and softmax are trained together
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -21,7 +22,6 @@ from wardworks.llm.workers import apply_to_column
 SAMPLE = SampleBound(texts=2_000, bytes=6 << 20)
 GRAM_SIZES = range(3, 7)
 BUCKETS = 1 << 22
-EMBEDDINGS = 4_000
 DIMENSIONS = 8
 STEPS = 150
 
@@ -55,31 +55,31 @@ class SubwordClassifier:
         """Train on the whole sample at every step.
 
         A few insults make a long text toxic, and its thousands of other subwords would fit the labels by chance.
-        So the `EMBEDDINGS` subwords whose presence tells most about the label get a vector, and each moves at a
-        pace that follows its evidence.
+        So while every subword of the sample has a vector, each moves at a pace that follows its evidence: how much
+        its presence tells about the label. Those with none at all would never move, and share the zero vector.
         """
         labels, random = sample.labels, np.random.default_rng(seed)
         evidence = _evidence(sample)
-        chosen = np.argsort(-evidence, kind="stable")[: min(EMBEDDINGS, np.count_nonzero(evidence))]
+        chosen = np.flatnonzero(evidence)
         row_of_bucket = np.full(BUCKETS, len(chosen), np.min_scalar_type(len(chosen)))
         row_of_bucket[chosen] = np.arange(len(chosen))
-        embeddings, weights = np.zeros((len(chosen) + 1, DIMENSIONS)), random.normal(size=(DIMENSIONS, 2))
+        embeddings, weights = np.zeros((len(chosen) + 1, DIMENSIONS), np.float32), random.normal(size=(DIMENSIONS, 2))
         bias = np.log(np.bincount(labels, sample.weights, minlength=2) + 1.0)
         if not len(chosen):
             return cls(row_of_bucket, embeddings, weights, bias)
 
-        text, row, share = _bags(sample.texts, row_of_bucket, len(chosen))
-        targets, importance = np.eye(2)[labels], sample.weights[:, None] / sample.weights.sum()
+        bags = _Bags(sample.texts, row_of_bucket)
+        importance = sample.weights / sample.weights.sum()
 
         def gradients() -> tuple[np.ndarray, ...]:
             # The mean is linear, so each embedding passes through the softmax's weights once, not once per use.
-            logits = np.stack([np.bincount(text, share * own[row], len(labels)) for own in (embeddings @ weights).T], 1)
-            logits += bias
-            errors = (np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - targets) * importance
-            blame = np.stack([np.bincount(row, share * own[text], len(embeddings)) for own in errors.T], 1)
-            return blame @ weights.T, embeddings.T @ blame, errors.sum(axis=0)
+            # The errors of two classes are opposite, so only the difference of their weights and logits matters.
+            contrast, signs = (weights[:, 1] - weights[:, 0]).astype(np.float32), np.array([-1, 1])
+            errors = (sigmoid(bags.means(embeddings @ contrast) + bias[1] - bias[0]) - labels) * importance
+            blame = bags.shared_out(errors, len(embeddings)).astype(np.float32)
+            return np.outer(blame, contrast), np.outer(blame @ embeddings, signs), errors.sum() * signs
 
-        pace = np.append(evidence[chosen] / evidence.max(), 0)[:, None]
+        pace = np.append(evidence[chosen] / evidence.max(), 0).astype(np.float32)[:, None]
         adam([embeddings, weights, bias], gradients, [_RATE * pace, _RATE, _BIAS_RATE], STEPS)
         return cls(row_of_bucket, embeddings, weights, bias)
 
@@ -91,10 +91,13 @@ class SubwordClassifier:
         """The scores of some texts."""
         words = split_words(texts, _WORD_BYTES)
         buckets, offsets = _subwords(words)
-        leaning = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
-        totals = sums(sums(leaning[self.row_of_bucket[buckets]], offsets)[words.codes], words.offsets)
+        totals = sums(sums(self._leaning[self.row_of_bucket[buckets]], offsets)[words.codes], words.offsets)
         return pa.array(sigmoid(totals / _bag_sizes(words, offsets) + self.bias[1] - self.bias[0]))
 
+    @cached_property
+    def _leaning(self) -> np.ndarray:
+        return self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+
 
 def _subwords(words: Coded) -> tuple[np.ndarray, np.ndarray]:
     """For each word of the vocabulary the buckets of the n-grams of `<word>` and of the word itself; and offsets."""
@@ -148,15 +151,24 @@ def _evidence(sample: LabelledSample) -> np.ndarray:
     return evidence
 
 
-def _bags(texts: pa.Array, row_of_bucket: np.ndarray, no_row: int) -> list[np.ndarray]:
-    """The sparse matrix of each text's share of each embedding, as texts, rows and shares."""
-    parts = []
-    for part in cuts(pc.binary_length(texts).to_numpy(), _BAG_BYTES):
-        words = split_words(texts[part], _WORD_BYTES)
-        buckets, offsets = _subwords(words)
-        rows = row_of_bucket[buckets]
-        keys, uses = _tallies(words, rows[rows != no_row], offsets_of(sums(rows != no_row, offsets)))
-        keys, cell = np.unique(keys, return_inverse=True)
-        text, row = np.divmod(keys, BUCKETS)
-        parts.append((text + part.start, row, np.bincount(cell, uses) / _bag_sizes(words, offsets)[text]))
-    return list(map(np.concatenate, zip(*parts, strict=True)))
+class _Bags:
+    """Each text's share of each embedding. Texts list words and words list rows, so a word is spelt out only once."""
+
+    def __init__(self, texts: pa.Array, row_of_bucket: np.ndarray):
+        words, rows, sizes = split_words(texts, _WORD_BYTES), [], []
+        for part in cuts(pc.binary_length(words.vocabulary).to_numpy(), _BAG_BYTES):
+            buckets, offsets = _subwords(words._replace(vocabulary=words.vocabulary[part]))
+            rows.append(row_of_bucket[buckets])
+            sizes.append(np.diff(offsets))
+        self._words, self._rows = words, np.concatenate(rows, dtype=np.intp)
+        self._offsets = offsets_of(np.concatenate(sizes))
+        self._sizes = _bag_sizes(words, self._offsets)
+
+    def means(self, per_row: np.ndarray) -> np.ndarray:
+        """For each text, the mean of these values over its bag."""
+        return sums(sums(per_row[self._rows], self._offsets)[self._words.codes], self._words.offsets) / self._sizes
+
+    def shared_out(self, per_text: np.ndarray, rows: int) -> np.ndarray:
+        """For each row, the sum of these values, each weighted by the row's share of that text's bag."""
+        per_word = np.bincount(self._words.codes, np.repeat(per_text / self._sizes, np.diff(self._words.offsets)))
+        return np.bincount(self._rows, np.repeat(per_word, np.diff(self._offsets)), rows)
