@@ -51,8 +51,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's token `ids` and their number `n_tokens`, zero for a null or empty text."""
-    encoded = BytePairCodec.load(spark, tokenizer_path(TOKENIZER)).encode(docs)
+    """Add each document's token `ids`, the text `decoded` from them, and `n_tokens`, zero for a null or empty text."""
+    encoded = BytePairCodec.load(spark, tokenizer_path(TOKENIZER)).round_trip(docs)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

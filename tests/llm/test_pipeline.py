@@ -61,6 +61,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         assert (row.ids, row.n_tokens) == (ids := tokenizer.encode(row.text or "").ids, len(ids))
 
 
+def test_the_last_stage_decodes_its_ids_as_the_library_does(spark, tokenizer):
+    _, stage = corpus_pipeline.STAGES[-1]
+    encoded = [(doc_id, tokenizer.encode(text or "").ids) for doc_id, text in odd_rows()]
+    expected = [(doc_id, tokenizer.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded]
+    assert_same_rows(stage(spark, documents(spark, odd_rows()), "").select("doc_id", "decoded"), expected)
+
+
 def test_token_digests_are_those_of_the_library(spark, tmp_path, tokenizer):
     docs = sorted({doc_id: text for doc_id, text in odd_rows() if doc_id is not None}.items())
     data_dir, encoded = write_folder(spark, tmp_path, docs), {n: tokenizer.encode(text or "").ids for n, text in docs}
