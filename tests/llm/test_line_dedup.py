@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
+from wardworks.llm import edit_join
 from wardworks.llm.edit_distance import banded_edit_distance
 from wardworks.llm.edit_join import similar_pairs
 from wardworks.llm.line_dedup import dedup_lines, drop_repeated_lines
@@ -73,6 +74,28 @@ def test_the_join_finds_every_pair_when_the_allowance_grows_with_length(spark):
     assert_same_rows([(*sorted(pair), edits) for *pair, edits in found], expected)
 
 
+def test_an_index_too_large_for_one_filter_is_searched_in_parts_that_leave_no_files(spark, monkeypatch, tmp_path):
+    rng = random.Random(7)
+    seeds = [prose(rng, 60)[:size] for size in (154, 155, 156, 157, 160)]
+    lines = sorted({edited(rng, seed, rng.randint(0, 9)) for seed in seeds for _ in range(5)})
+    expected = [(i, j, d) for (i, a), (j, b) in combinations(enumerate(lines), 2) if (d := levenshtein(a, b)) <= 12]
+    filter_sizes, split_by_keys = [], edit_join.split_by_keys
+
+    def recorded(rows, members, keys, expected_keys):
+        if keys == ["key"]:
+            filter_sizes.append(expected_keys)
+        return split_by_keys(rows, members, keys, expected_keys)
+
+    monkeypatch.setattr(edit_join, "FULL_AT_KEYS", 160, raising=False)
+    monkeypatch.setattr(edit_join, "split_by_keys", recorded)
+    monkeypatch.setattr("wardworks.storage.scratch.shared_folder", lambda _: str(tmp_path))
+    rows = frame(spark, list(enumerate(lines)), "line_id int, line string").coalesce(2)
+    found = similar_pairs(rows, 12, min_edits=2).collect()
+    assert_same_rows([(*sorted(pair), edits) for *pair, edits in found], expected)
+    assert max(filter_sizes) <= 160
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_changed_word_makes_a_copy_of_a_long_line_but_not_of_a_short_one(spark):
     rng = random.Random(6)
     cases = [(prose(rng, 900)[:size], letters) for size, letters in ((25, 3), (90, 8), (900, 12), (3_000, 12))]

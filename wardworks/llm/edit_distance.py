@@ -18,6 +18,14 @@ def banded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
     """The Levenshtein distance in code points, or null if it exceeds `max_edits` or a string is null."""
     if not 0 <= max_edits <= _MOST_EDITS:
         raise ValueError(f"max_edits must be between 0 and {_MOST_EDITS}")
+    cores = differing_parts(left, right)
+    characters = F.transform(cores, lambda core: F.when(core == "", F.array()).otherwise(F.split(core, "")))
+    distance = let(characters, lambda pair: _sweep(pair[0], pair[1], max_edits))
+    return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, distance)
+
+
+def differing_parts(left: Column, right: Column) -> Column:
+    """The array of both strings without the start and the end that they share. Their distance stays the same."""
 
     def without_shared_start(pair: Column) -> Column:
         size = _shared_length(pair, F.left)
@@ -27,10 +35,7 @@ def banded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
         size = _shared_length(pair, F.right)
         return let(size, lambda shared: F.transform(pair, lambda text: F.left(text, F.length(text) - shared)))
 
-    cores = let(let(F.array(left, right), without_shared_start), without_shared_end)
-    characters = F.transform(cores, lambda core: F.when(core == "", F.array()).otherwise(F.split(core, "")))
-    distance = let(characters, lambda pair: _sweep(pair[0], pair[1], max_edits))
-    return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, distance)
+    return let(let(F.array(left, right), without_shared_start), without_shared_end)
 
 
 def _shared_length(pair: Column, end: Callable[[Column, Column], Column]) -> Column:

@@ -2,29 +2,49 @@
 
 A line that allows k edits is cut into k + 1 segments, which are its entries in the index. That many edits leave one
 segment whole, so a similar line finds it by looking up those few of its own substrings that could be that segment.
+
+A line looks up about a hundred keys, which together are far larger than its text. So the index is searched a part at
+a time, through a filter of that part's keys, and only the few lookups that may find something are stored or shuffled.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 from itertools import combinations, starmap
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardworks.llm.edit_distance import banded_edit_distance, let
-from wardworks.operators.frames import spread, with_column_once
-from wardworks.operators.joins import broadcast_if_small, hint_by_size, join_sparse
-from wardworks.operators.key_filter import split_by_keys
-from wardworks.storage.scratch import materialize
+from wardworks.llm.edit_distance import banded_edit_distance, differing_parts, let
+from wardworks.operators.frames import literal_array, union_all, with_column_once
+from wardworks.operators.joins import broadcast_if_small
+from wardworks.operators.key_filter import FULL_AT_KEYS, split_by_keys
+from wardworks.storage.scratch import materialize, release_shuffles, scratch_space
 
 CHARS_PER_EDIT = 12
 CROWDED_BUCKET = 32
 
+# A part holds an eighth of the index, but at least this many entries and at most those that fill a filter.
+MIN_PART_ENTRIES = 1 << 22
+_PARTS = 8
+_LAYOUT = "allowed int, width int, shortest int, longest int, entries long"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 _CLASSES_PER_CELL = 3
 _TALLIED = {"common_letters": " etaoinr", "other_letters": "shdlucbg"}
 
 # Spark's own banded distance is compiled, but its time grows with the square of the length; the sweep's is linear.
 _SWEPT_FROM_BYTES = 2_000
+_TRIMMED_FROM_BYTES = 300
+
+
+class _Part(NamedTuple):
+    """Some `segments` of the lines of neighbouring `layouts`, and about how many `entries` of the index these are."""
+
+    layouts: list[Row]
+    segments: range
+    entries: int
 
 
 def similar_pairs(
@@ -45,43 +65,96 @@ def similar_pairs(
         return F.least(F.greatest(F.floor(length / CHARS_PER_EDIT), F.lit(fewest)), F.lit(max_edits)).cast("int")
 
     measures = {name: _tallies(F.col("line"), letters) for name, letters in _TALLIED.items()} | {
-        "length": F.length("line"),
-        "parities": F.when(allowed(F.length("line") - fewest) == fewest, _parities(_code_points())),
+        "parities": F.when(allowed(F.col("length") - fewest) == fewest, _parities(_code_points())),
     }
-    lines = materialize(lines.select("line_id", "line").dropna().withColumns(measures))
-    outline = ["line_id", *measures]
-    all_keys = _segment_keys(lines, allowed, outline)
-    entries = _own_keys(lines, allowed)
-    keys = materialize(split_by_keys(all_keys, entries, ["key"], lines.count() * (max_edits + 1))[0])
-    buckets = materialize(
-        keys.groupBy("key", "allowed")
-        .agg(F.count_if("is_entry").alias("entries"), F.count("*").alias("visits"))
-        .where((F.col("entries") > 0) & (F.col("visits") > 1))
+    spark, found = lines.sparkSession, []
+    with scratch_space(spark, "lines") as space:
+        # In this order, a part reads only the pages that hold its own lengths.
+        sized = lines.select("line_id", "line", F.length("line").alias("length")).dropna()
+        lines = materialize(sized.sortWithinPartitions("length"), space, **_SMALL_PAGES)
+        parts = list(_parts(lines, allowed))
+        for part in parts:
+            with scratch_space(spark, "keys") as part_space:
+                probes = _probes(lines, part, measures, fewest, crowded_bucket, part_space)
+                found.append(materialize(_candidates(probes, fewest), space))
+            if len(parts) > 1:
+                release_shuffles(spark)
+        candidates = materialize(union_all(found).distinct(), space)
+        return materialize(_verified(candidates, lines, max_edits, space))
+
+
+def _parts(lines: DataFrame, allowed: Callable[[Column], Column]) -> Iterator[_Part]:
+    """Divide the index. A key names its layout and segment, so no match reaches from one part into another.
+
+    One row per layout is collected. Widths keep three binary digits, so there are few at any size.
+    """
+    layouts = sorted(
+        lines.select("length", F.inline(F.array(_layout(F.col("length"), allowed))))
+        .groupBy("allowed", "width")
+        .agg(*map(F.expr, ("min(length) AS shortest", "max(length) AS longest", "sum(allowed + 1) AS entries")))
+        .collect()
     )
-    keys = materialize(join_sparse(keys, buckets.select("key"), ["key"], "left_semi"))
-    is_crowded = (F.col("entries") > crowded_bucket) & (F.col("allowed") == fewest)
-    crowded = broadcast_if_small(buckets.where(is_crowded).select("key"))
-
+    room = min(max(sum(layout.entries for layout in layouts) // _PARTS, MIN_PART_ENTRIES), FULL_AT_KEYS)
+    runs: list[list[Row]] = []
+    for layout in layouts or [Row(allowed=0, width=0, shortest=0, longest=0, entries=1)]:
+        if not runs or sum(each.entries for each in runs[-1]) + layout.entries > room:
+            runs.append([])
+        runs[-1].append(layout)
+    for run in runs:
+        entries, segments = sum(layout.entries for layout in run), run[-1].allowed + 1
+        shares = min(math.ceil(entries / FULL_AT_KEYS), segments)
+        yield from (_Part(run, range(share, segments, shares), entries // shares) for share in range(shares))
+
+
+def _probes(
+    lines: DataFrame, part: _Part, measures: Mapping[str, Column], fewest: int, crowded_bucket: int, space: str
+) -> DataFrame:
+    """The part's entries and lookups that may share their key with another line, each with its line's `measures`."""
+    first, last = part.layouts[0], part.layouts[-1]
+    lines = lines.where(F.col("length").between(first.shortest, last.longest + last.allowed))
+    entries, lookups = _segment_keys(lines, part)
+    described = F.min("allowed").alias("allowed"), F.count("*").alias("entries")
+    buckets = materialize(entries.groupBy("key").agg(*described), space)
+    lookups = materialize(split_by_keys(lookups, buckets, ["key"], part.entries)[0], space)
+    visited = buckets.where(F.col("entries") > 1).select("key").union(lookups.select("key"))
+    keys = lookups.unionByName(materialize(_maybe_among(entries, visited, "key", part.entries), space))
+
+    met = _maybe_among(lines, keys, "line_id", part.entries // (first.allowed + 1)).withColumns(measures)
+    outline = met.drop("line")
+    probes = materialize(keys.join(outline.hint("merge"), "line_id"), space).withColumn("passed_over", F.array())
+    crowded = buckets.where((F.col("entries") > crowded_bucket) & (F.col("allowed") == fewest)).select("key")
+    if first.allowed > fewest or crowded.isEmpty():
+        return probes
+    crowded = broadcast_if_small(crowded)
     in_crowds = (
         keys.join(crowded, "key", "left_semi")
         .groupBy("line_id")
-        .agg(F.collect_list(F.struct(*keys.drop(*outline).columns)).alias("keys"))
-        .join(lines.where(F.col("parities").isNotNull()), "line_id")
-        .select(*outline, "keys", F.inline(let(_code_points(), lambda codes: _cells(codes, fewest))))
-        .select(*outline, "cell", "passed_over", F.inline("keys"))
+        .agg(F.collect_list(F.struct(*keys.drop("line_id").columns)).alias("keys"))
+        .join(met.where(F.col("parities").isNotNull()), "line_id")
+        .select(*outline.columns, "keys", F.inline(let(_code_points(), lambda codes: _cells(codes, fewest))))
+        .select(*outline.columns, "cell", "passed_over", F.inline("keys"))
         .withColumn("key", F.xxhash64("key", "cell"))
         .drop("cell")
     )
-    elsewhere = keys.join(crowded, "key", "left_anti").withColumn("passed_over", F.array())
-    probes = elsewhere.unionByName(materialize(in_crowds))
-    index = probes.where("is_entry").select("key", F.struct(*outline, "before", "passed_over").alias("other"))
+    return probes.join(crowded, "key", "left_anti").unionByName(materialize(in_crowds, space))
+
+
+def _maybe_among(rows: DataFrame, members: DataFrame, key: str, most: int = FULL_AT_KEYS) -> DataFrame:
+    """The rows whose key is among the stored `members`, and a few others. The filter is sized for `most` or fewer."""
+    return split_by_keys(rows, members, [key], min(members.count(), most))[0]
+
+
+def _candidates(probes: DataFrame, fewest: int) -> DataFrame:
+    """The pairs that share a segment and pass the sieves, with the edits that they are `allowed`."""
+    described = F.struct("line_id", "length", *_TALLIED, "parities", "before", "passed_over")
+    index = probes.where("is_entry").select("key", described.alias("other"))
 
     def flipped(*names: str) -> Column:
         return sum(F.bit_count(F.col(name).bitwiseXOR(F.col("other")[name])) for name in names)
 
     shortfall, limit = F.col("length") - F.col("other.length"), F.col("allowed")
-    candidates = materialize(
-        probes.join(index, "key")
+    return (
+        probes.join(index.hint("merge"), "key")
         .where(shortfall.between(0, limit) & (F.abs(shortfall - F.col("shift")) <= limit - F.col("segment")))
         .where(flipped(*_TALLIED) + shortfall <= 2 * limit)
         .where((limit > fewest) | (flipped("parities") + shortfall <= 2 * limit))
@@ -91,64 +164,51 @@ def similar_pairs(
         .select("line_id", F.col("other.line_id").alias("other_id"), "allowed")
         .distinct()
     )
-    return _verified(candidates, lines, max_edits)
 
 
-def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int, space: str) -> DataFrame:
     """The candidate pairs that are no more edits apart than they are `allowed`, with their `edits`."""
-    wanted = materialize(candidates.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct())
-    texts = materialize(join_sparse(lines.select("line_id", "line"), wanted, ["line_id"], "left_semi"))
-    pairs = spread(candidates, "line_id", "other_id").join(hint_by_size(texts), "line_id")
-    pairs = pairs.join(hint_by_size(texts.toDF("other_id", "other")), "other_id")
-    both = F.col("line"), F.col("other")
-    is_short = F.octet_length("line") < _SWEPT_FROM_BYTES
-    distance = F.when(is_short, F.levenshtein(*both, max_edits)).otherwise(banded_edit_distance(*both, max_edits))
-    measured = with_column_once(pairs, "edits", distance)
-    return measured.where(F.col("edits").between(0, F.col("allowed"))).select("line_id", "other_id", "edits")
+    wanted = candidates.select(F.explode(F.array("line_id", "other_id")).alias("line_id"))
+    texts = materialize(_maybe_among(lines.select("line_id", "line"), wanted, "line_id"), space)
+    pairs = candidates.join(texts.hint("merge"), "line_id")
+    pairs = pairs.join(texts.toDF("other_id", "other").hint("merge"), "other_id")
 
+    def compiled(left: Column, right: Column) -> Column:
+        return F.call_function("levenshtein", left, right, F.col("allowed"))
 
-def _own_keys(lines: DataFrame, allowed: Callable[[Column], Column]) -> DataFrame:
-    """The `key` of every segment of every line."""
-    cut = lines.select("length", _fixed_width_text(), F.inline(F.array(_layout(F.col("length"), allowed))))
-    segments = cut.withColumn("segment", F.explode(F.sequence(F.lit(0), "allowed")))
-    return segments.select(_key(F.col("segment"), F.lit(0)).alias("key"))
+    def trimmed(pair: Column) -> Column:
+        parts, is_short = (pair[0], pair[1]), F.octet_length(pair[0]) < _SWEPT_FROM_BYTES
+        return F.when(is_short, compiled(*parts)).otherwise(banded_edit_distance(*parts, max_edits))
+
+    both, is_long = (F.col("line"), F.col("other")), F.octet_length("line") >= _TRIMMED_FROM_BYTES
+    distance = F.when(is_long, let(differing_parts(*both), trimmed)).otherwise(compiled(*both))
+    measured = with_column_once(pairs, "edits", distance)
+    return measured.where(F.col("edits").between(0, F.col("allowed"))).select("line_id", "other_id", "edits")
 
 
-def _segment_keys(lines: DataFrame, allowed: Callable[[Column], Column], kept: list[str]) -> DataFrame:
-    """One row per `key` that a line looks up, with `is_entry` for its own segments.
+def _segment_keys(lines: DataFrame, part: _Part) -> tuple[DataFrame, DataFrame]:
+    """The `key` of each of the lines' own segments in the part, marked `is_entry`; and the others that they look up.
 
     A line probes each layout of the shorter lines within its reach. Of k edits, segment i need only be sought where at
     most i lie before it and at most k - i after it. `before` is the key sought for the previous segment at the same
     `shift`, if any: a pair that agrees in it has met there.
     """
     length, limit, segment, shift = map(F.col, ("length", "allowed", "segment", "shift"))
-
-    def with_shortfalls(layouts: Column) -> Column:
-        def described(layout: Column) -> Column:
-            least = F.array_position(layouts, layout).cast("int") - 1
-            most = F.size(layouts) - F.array_position(F.reverse(layouts), layout).cast("int")
-            return layout.withField("least", least).withField("most", most)
-
-        return F.transform(F.array_distinct(layouts), described)
-
-    shortfalls = F.filter(F.sequence(F.lit(0), allowed(length)), lambda less: less <= allowed(length - less))
-    layouts = let(F.transform(shortfalls, lambda less: _layout(length - less, allowed)), with_shortfalls)
-    later = limit - segment
-    shifts = F.sequence(F.greatest(-segment, F.col("least") - later), F.least(segment, F.col("most") + later))
-    return (
-        lines.select(*kept, _fixed_width_text(), F.inline(layouts))
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), limit)))
-        .withColumn("shift", F.explode(shifts))
-        .select(
-            *kept,
-            limit,
-            segment,
-            shift,
-            _key(segment, shift).alias("key"),
-            F.when(F.abs(shift) < segment, _key(segment - 1, shift)).alias("before"),
-            ((F.col("least") == 0) & (shift == 0)).alias("is_entry"),
-        )
+    least, most = F.greatest(length - F.col("longest"), F.lit(0)), F.least(length - F.col("shortest"), limit)
+    segments = (
+        lines.select("*", F.inline(literal_array(part.layouts, _LAYOUT)))
+        .where(least <= most)
+        .select("*", _fixed_width_text())
+        .withColumn("segment", F.explode(F.lit(list(part.segments))))
+        .where(segment <= limit)
     )
+    later = limit - segment
+    shifts = F.sequence(F.greatest(-segment, least - later), F.least(segment, most + later))
+    is_entry = ((least == 0) & (shift == 0)).alias("is_entry")
+    before = F.when(F.abs(shift) < segment, _key(segment - 1, shift)).alias("before")
+    columns = "line_id", limit, segment, shift, _key(segment, shift).alias("key"), before, is_entry
+    own = segments.withColumn("shift", F.lit(0)).where(is_entry)
+    return own.select(*columns), segments.withColumn("shift", F.explode(shifts)).where(~is_entry).select(*columns)
 
 
 def _layout(length: Column, allowed: Callable[[Column], Column]) -> Column:

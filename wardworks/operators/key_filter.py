@@ -17,6 +17,8 @@ MAX_BLOCKS = 1 << 19
 MAX_USEFUL_KEYS = 80_000_000
 
 _KEYS_PER_BLOCK = 32
+FULL_AT_KEYS = MAX_BLOCKS * _KEYS_PER_BLOCK
+
 _WORDS = [f"_filter_word_{number}" for number in range(8)]
 _BLOCK = "_filter_block"
 
@@ -30,8 +32,10 @@ def split_by_keys(
     rows from the second part to the first, and never the other way.
     """
     blocks = min(MAX_BLOCKS, expected_keys // _KEYS_PER_BLOCK + 1)
-    block = F.pmod(F.xxhash64(*keys), F.lit(blocks))
-    places = {word: F.pmod(F.hash(F.lit(word), *keys), F.lit(64)) for word in _WORDS}
+    # Members that were grouped by key then hold each block in one partition, so it is shuffled once and not by all.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.pmod(F.hash(*keys), F.lit(blocks - blocks % partitions or blocks))
+    places = {word: F.shiftright(F.xxhash64(*keys), 6 * number).bitwiseAND(63) for number, word in enumerate(_WORDS)}
 
     one = F.lit(1).cast("long")
     words = (F.bit_or(F.call_function("shiftleft", one, place)).alias(word) for word, place in places.items())

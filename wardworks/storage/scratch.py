@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import gc
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -47,15 +48,21 @@ def scratch_space(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files and broadcasts of finished steps, as it does unasked only every half hour."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage. For narrow results that are read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, space: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, space: str | None = None, **options: str) -> DataFrame:
     """Compute the rows now into scratch Parquet. For wide results whose readers each need a few columns."""
     spark = rows.sparkSession
     path = f"{space or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(paths.literal(path))
