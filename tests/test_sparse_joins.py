@@ -66,3 +66,9 @@ def test_wanted_keys_are_picked_before_large_upserts_are_applied(spark, tmp_path
     assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
     with pytest.raises(ValueError, match="not among the keys"):
         table.read_matching(picked, "version")
+
+
+def test_a_lower_share_of_the_limit_joins_the_same_rows_by_shuffle(spark):
+    joined = joins.join_sparse(spark.range(900), spark.range(0, 900, 3), ["id"], broadcast_share=1e-6)
+    assert_same_rows(joined, list(zip(range(0, 900, 3))))
+    assert "SortMergeJoin" in final_plan(joined)

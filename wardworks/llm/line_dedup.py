@@ -1,8 +1,10 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly. Built-in functions only.
 
-Occurrences travel as digests. Each distinct line is also shuffled as text, to be compared with the others.
+Occurrences travel as digests. A line is shuffled as text only if it may have an equal or a similar one.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from wardworks.llm.documents import document_key, keyed_rows
 from wardworks.llm.edit_distance import let
 from wardworks.llm.edit_join import similar_pairs
 from wardworks.operators.joins import join_sparse
+from wardworks.operators.key_filter import split_by_keys
 from wardworks.storage.scratch import materialize
 
 # A short line may differ from its copy by a slip of the pen, a long one by a whole word.
@@ -17,6 +20,8 @@ MIN_EDITS = 2
 MAX_EDITS = 12
 MIN_CHARS = 16
 
+_join_digests = partial(join_sparse, broadcast_share=1 / 8)
+
 
 def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Each row's `doc_id` and remaining `text`, its `n_lines` and `n_removed`, and the list of `removed` lines.
@@ -66,14 +71,16 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     occurrences = materialize(lines.drop("line"))
     place = F.struct("document", "line_no")
     distinct = materialize(occurrences.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    copied = distinct.where(F.col("n") > 1)
 
-    comparable = lines.where(F.length("line") >= min_chars).select("line_id", "line").distinct()
-    links = materialize(similar_pairs(comparable, max_edits, min_edits=MIN_EDITS))
+    comparable = lines.where(F.length("line") >= min_chars).select("line_id", "line")
+    maybe_copied, single = split_by_keys(comparable, copied, ["line_id"], copied.count())
+    links = similar_pairs(single.union(maybe_copied.distinct()), max_edits, min_edits=MIN_EDITS)
     both_ways = links.union(links.select("other_id", "line_id", "edits"))
 
     firsts = distinct.select(F.col("line_id").alias("other_id"), "first")
-    similar = join_sparse(firsts, both_ways, ["other_id"]).select("line_id", "first", "edits")
-    equal = distinct.where(F.col("n") > 1).select("line_id", "first", F.lit(0).alias("edits"))
+    similar = _join_digests(firsts, both_ways, ["other_id"]).select("line_id", "first", "edits")
+    equal = copied.select("line_id", "first", F.lit(0).alias("edits"))
     sources = materialize(
         similar.unionByName(equal)
         .groupBy("line_id")
@@ -81,7 +88,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
         .select("line_id", "source.first", "source.edits", "n_links")
     )
     return (
-        join_sparse(occurrences, sources, ["line_id"])
+        _join_digests(occurrences, sources, ["line_id"])
         .where(F.col("first") < place)
         .select(
             "document",

@@ -62,15 +62,18 @@ def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "
     return rows
 
 
-def join_sparse(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_sparse(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_share: float = 1
+) -> DataFrame:
     """Join many or wide rows to already computed ones that match few of them, shuffling only rows that may match.
 
     `stored` is broadcast if it measures small enough. Otherwise a filter of its keys is, and the rows that fail it
     bypass the join. Only where no filter would help are all rows shuffled. The result is the same on every path.
+    Where the rows are cheap to shuffle, a `broadcast_share` below 1 lowers the limit and so saves memory.
     """
     if how not in _KEEPS_UNMATCHED:
         raise ValueError(f"how must be one of {', '.join(_KEEPS_UNMATCHED)}")
-    if measured_bytes(stored) <= BROADCAST_LIMIT_BYTES:
+    if measured_bytes(stored) <= BROADCAST_LIMIT_BYTES * broadcast_share:
         return rows.join(F.broadcast(stored), list(keys), how)
 
     count = stored.count()
