@@ -6,19 +6,20 @@ import io
 import json
 import random
 import sqlite3
+from itertools import accumulate
 from urllib.parse import parse_qs, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, final_plan
 from tests.support.rows import at, column, files_under, frame
 from wardworks.schemas import API_RECORD_SCHEMA, CURSOR_SCHEMA, EXPORT_LINE_SCHEMA, REQUEST_COLUMNS
 from wardworks.sources import cursors
 from wardworks.sources.alignment import align_to_raw, read_parquet_by_name
 from wardworks.sources.api import ApiSource, MirroredApi, fetch_after, land_after
-from wardworks.sources.csv_exports import parse_exports, read_lines
+from wardworks.sources.csv_exports import join_broken_records, parse_exports, read_lines
 from wardworks.sources.http_api import HttpApi
 from wardworks.sources.json_records import parse_records
 from wardworks.sources.seeds import read_ward_map_csv
@@ -194,6 +195,24 @@ def test_records_with_line_breaks_are_read_whole_across_splits(spark, tmp_path):
     assert_same_rows(rows.select("sr_number", "street_address", "location"), records + undamaged)
 
 
+@pytest.mark.parametrize("block_lines", [1, 3, 100])
+def test_records_are_the_same_wherever_the_blocks_of_lines_end(spark, block_lines):
+    # Made up for the test: a record of too many lines and a stray quote, each between sound records.
+    records = ["a,b", '1,"x\ny\nz"', '2,"long', "b", "c", "d", 'e"', '"3\n","\n"', '4,"cut', '5,"a,b"', '6,"\n"']
+    numbered = list(enumerate("\n".join(records).split("\n"), 1))
+    lines = frame(spark, [(name, *line) for name in "fg" for line in numbered], EXPORT_LINE_SCHEMA)
+    starts = accumulate((record.count("\n") + 1 for record in records[:-1]), initial=1)
+    expected = [(name, *record) for record in zip(starts, records, strict=True) for name in "fg"]
+    assert_same_rows(join_broken_records(lines, 3, block_lines), expected)
+
+
+def test_joining_records_shuffles_their_text_once_and_stores_no_copy(spark, tmp_path):
+    frame(spark, [("f", 1, '"a'), ("f", 2, 'b"')], EXPORT_LINE_SCHEMA).write.parquet(str(tmp_path / "lines"))
+    plan = final_plan(join_broken_records(spark.read.parquet(str(tmp_path / "lines"))))
+    assert "FileScan parquet" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_the_ward_map_list_is_loaded_strictly(spark, tmp_path):
     path = tmp_path / "maps.csv"
     path.write_text(

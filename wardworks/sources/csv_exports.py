@@ -9,7 +9,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardworks.functions.logic import holds, present
@@ -18,13 +18,14 @@ from wardworks.functions.text import trim_spaces
 from wardworks.models.staging import first_unparsable_column
 from wardworks.operators.frames import literal_rows, spread, with_column_once
 from wardworks.operators.joins import broadcast_if_small, hint_by_size
-from wardworks.operators.sequences import with_running
 from wardworks.schemas import REQUEST_COLUMNS, TYPED_COLUMNS
 from wardworks.storage import paths
 from wardworks.storage.scratch import checkpoint, materialize
 
 MAX_RECORD_LINES = 10_000
+BLOCK_LINES = 10_000
 
+_BLOCK = ["file_name", "block"]
 _NEXT_FIELD = r'\G((?:"(?>[^"]*)")++|(?>[^",]*)),'
 _URI_SLASHES = r"^(\w+):/+"
 
@@ -121,35 +122,76 @@ def parse_exports(lines: DataFrame) -> ParsedExports:
     return ParsedExports(headers, judged)
 
 
-def join_broken_records(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+def join_broken_records(
+    lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES, block_lines: int = BLOCK_LINES
+) -> DataFrame:
     """Join the lines that end inside quotes to those after them. A record keeps the number of its first line.
 
     A line either keeps or swaps the state of being inside quotes, or leaves the same state whatever it finds.
     So the state before each line follows from running totals, and no task reads a file from its start. A line that
     cannot continue the open field ends it. Lines that then form no record, or one of over `max_record_lines`, stay
     apart and are judged one by one, so a stray quote costs only its own line.
+
+    The text is shuffled once, in blocks of lines whose borders are first moved to where a record starts.
     """
 
     def well_quoted(text: Column) -> Column:
         return F.array_join(_pieces(text), ",") == text
 
     text, number, file = F.col("line_text"), F.col("line_no"), ["file_name"]
-    opens, stays_open = (well_quoted(F.concat(F.lit(start), text, F.lit('"'))) for start in ("", '"'))
-    lines = lines.withColumns({"opens": opens.cast("long"), "stays_open": stays_open.cast("long")})
-    lines = with_running(lines, file, [number], "swaps", F.expr("bigint(opens > stays_open)")).fillna(0, "swaps")
-    settles = F.when(F.col("opens") == F.col("stays_open"), F.struct(number, F.expr("swaps + opens").alias("parity")))
-    lines = with_running(lines, file, [number], "settled", settles, F.max)
-    starts = F.when((F.col("swaps") + F.coalesce("settled.parity", F.lit(0))) % 2 == 0, number)
-    lines = with_running(lines, file, [number], "start", starts, F.max)
+    opens, stays_open = (well_quoted(F.concat(F.lit(start), text, F.lit('"'))).cast("long") for start in ("", '"'))
+    lines = lines.withColumns({"opens": opens, "stays_open": stays_open, "block": F.floor(number / block_lines)})
+
+    leads = ~holds(number >= F.col("first_start"))
+    continues = leads & (number - F.col("open_start") < max_record_lines)
+    home = F.when(continues, F.floor(F.col("open_start") / block_lines)).otherwise(F.col("block"))
+    marks = {name: F.when(leads & ~continues, 0).otherwise(F.col(name)) for name in ("opens", "stays_open")}
+    lines = lines.join(broadcast_if_small(_block_borders(lines)), _BLOCK).withColumns({"block": home, **marks})
 
+    starts = F.when(_state_before(0) == 0, number)
+    lines = _with_quote_totals(lines, _BLOCK).withColumn("start", F.max(starts).over(_earlier(_BLOCK)))
     record = F.coalesce(starts, F.when(number - F.col("start") < max_record_lines, F.col("start")), number)
-    grouped = lines.groupBy(*file, record).agg(F.sort_array(F.collect_list(F.struct(number, text))).alias("lines"))
+    grouped = lines.groupBy(*_BLOCK, record).agg(F.sort_array(F.collect_list(F.struct(number, text))).alias("lines"))
     whole = F.col("lines")[0].withField("line_text", F.array_join("lines.line_text", "\n"))
     is_record = well_quoted(_without_return(whole["line_text"]))
     records = grouped.select(*file, F.inline(F.when(is_record, F.array(whole)).otherwise(F.col("lines"))))
     return records.withColumn("line_text", _without_return(text))
 
 
+def _earlier(group: list[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_quote_totals(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Add how many earlier rows of the group were `swaps`, and the `parity` left by the last that settled the state."""
+    swaps = F.coalesce(F.sum(F.expr("bigint(opens > stays_open)")).over(_earlier(group)), F.lit(0))
+    settles = F.when(F.expr("opens = stays_open"), F.struct("line_no", F.expr("swaps + opens").alias("parity")))
+    return rows.withColumn("swaps", swaps).withColumn("parity", F.max(settles).over(_earlier(group))["parity"])
+
+
+def _state_before(at_first: int) -> Column:
+    """1 if the row begins inside quotes, else 0, where its group begins in the state `at_first`."""
+    return (F.col("swaps") + F.coalesce("parity", F.lit(at_first))) % 2
+
+
+def _block_borders(lines: DataFrame) -> DataFrame:
+    """Per block, the `first_start` of a record in it, if any, and the last one before it as `open_start`.
+
+    Each block is summed up for both states in which it may begin. It then acts on the state as one line does.
+    """
+    summary = []
+    for state, outcome in enumerate(("opens", "stays_open")):
+        is_start = _state_before(state) == 0
+        starts = F.when(is_start, F.col("line_no"))
+        after = F.when(is_start, F.col("opens")).otherwise(F.col("stays_open"))
+        bounds = F.struct(F.min(starts).alias("first"), F.max(starts).alias("last"))
+        summary += [F.max_by(after, "line_no").alias(outcome), bounds.alias(f"starts_{state}")]
+    blocks = _with_quote_totals(lines, _BLOCK).groupBy(*_BLOCK).agg(F.min("line_no").alias("line_no"), *summary)
+    starts = F.when(_state_before(0) == 0, F.col("starts_0")).otherwise(F.col("starts_1"))
+    open_start = F.max(starts["last"]).over(_earlier(["file_name"])).alias("open_start")
+    return _with_quote_totals(blocks, ["file_name"]).select(*_BLOCK, starts["first"].alias("first_start"), open_start)
+
+
 def _without_return(line: Column) -> Column:
     return F.rtrim(line, F.lit("\r"))
 
@@ -169,7 +211,8 @@ def read_lines(spark: SparkSession, files: Mapping[str, str], multiline: bool =
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("read_no"),
             (F.col("value") if multiline else _without_return(F.col("value"))).alias("line_text"),
-        )
+        ),
+        compression="zstd",
     )
     uris = [(name, re.sub(_URI_SLASHES, r"\1:/", paths.to_uri(spark, path))) for name, path in files.items()]
     itself_or_folder = F.array("piece", F.regexp_replace("piece", "/[^/]*$", ""))
@@ -183,7 +226,7 @@ def read_lines(spark: SparkSession, files: Mapping[str, str], multiline: bool =
     )
     numbered = lines.join(broadcast_if_small(splits), ["piece", "split"])
     numbered = numbered.select("file_name", (F.col("read_no") + F.col("shift")).alias("line_no"), "line_text")
-    return materialize(join_broken_records(numbered)) if multiline else numbered
+    return materialize(join_broken_records(numbered), compression="zstd") if multiline else numbered
 
 
 def write_lines(lines: DataFrame, folder: str) -> dict[str, str]:
