@@ -16,6 +16,7 @@ from wardworks.plans.warehouse import Warehouse
 from wardworks.schemas import API_RECORD_SCHEMA
 from wardworks.streaming import feeds, ingest, landing, monitors, refresh
 from wardworks.streaming.queries import stream_dedup_deliveries
+from wardworks.streaming.replay import replay
 
 MAPS = [WardMap("M", at("2020-01-01"))]
 
@@ -212,3 +213,17 @@ def test_a_replayed_feed_has_every_state_once_with_one_of_its_deliveries(spark,
     _, staged = run_sql(f"SELECT {', '.join(feed.columns)} FROM ({expected_sql('stg_requests')})", data_dir)
     assert set(feed.collect()) <= set(staged)
     assert_same_rows(feed.drop("delivery_id"), {row[:-1] for row in staged if row[0] is not None})
+
+
+def test_a_replay_delivers_every_row_in_two_waves_without_sorting_them(spark):
+    table, arrived = spark.range(60).toDF("replayed_id"), []
+    replay(table, lambda files, _: arrived.append(spark.read.parquet(f"{files.folder}/*").collect()))
+    assert 0 < len(arrived[0]) < 60
+    assert_same_rows(table, arrived[1])
+
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(10)
+    plans = (latest.apply(index).physicalPlanDescription() for index in range(latest.size()))
+    writes = [plan for plan in plans if "replayed_id" in plan and "WriteFiles" in plan]
+    assert writes
+    assert not any("Sort" in plan for plan in writes)

@@ -22,13 +22,14 @@ def replay[Result](table: DataFrame, job: Callable[[Landing, str], Result], batc
     outbox, output = f"{scratch_folder(spark, 'outbox')}/files", scratch_folder(spark, "stream")
     rows_per_file = math.ceil(table.count() / (batches * _MIN_FILES_PER_BATCH))
     is_later = F.pmod(F.xxhash64(table.columns[0]), F.lit(batches)) > 0
-    writer = table.withColumn("later", is_later).write.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(outbox, partitionBy="later")
+    waves = {"first": table.where(~is_later), "later": table.where(is_later)}
+    # One write with `partitionBy` would sort all rows of each task, only to tell the two waves apart.
+    for wave, rows in waves.items():
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{outbox}/{wave}")
 
-    files = spark.read.schema(table.schema).parquet(paths.literal(outbox)).inputFiles()
+    files = spark.read.schema(table.schema).parquet(*(paths.literal(f"{outbox}/{wave}") for wave in waves)).inputFiles()
     landing = Landing(spark, scratch_folder(spark, "landing"), len(files) // batches + 1)
-    for wave in ("false", "true"):
-        if paths.exists(spark, f"{outbox}/later={wave}"):
-            paths.rename(spark, f"{outbox}/later={wave}", f"{landing.folder}/later-{wave}")
+    for wave in waves:
+        paths.rename(spark, f"{outbox}/{wave}", f"{landing.folder}/{wave}")
         result = job(landing, output)
     return result
