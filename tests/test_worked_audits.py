@@ -5,9 +5,9 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, final_plan
 from tests.support.rows import at, deliveries, frame
-from wardworks.quality import queries
+from wardworks.quality import audits, queries
 from wardworks.schemas import API_RECORD_SCHEMA, CURSOR_SCHEMA, EXPORT_LINE_SCHEMA
 
 DATASET = "service_requests"
@@ -157,3 +157,11 @@ def test_exports_differ_by_their_values_and_not_by_their_spelling(run):
             ("D", "only_export", None, "OPEN", None),
         ],
     )
+
+
+def test_repeated_requests_are_counted_without_copies_of_every_row(spark):
+    first, later = at("2024-01-01"), at("2024-02-01")
+    again = [{"sr_number": "A"}, {"sr_number": "A"}, {"sr_number": " A", "loaded_at": later}]
+    repeated = audits.repeated_requests(deliveries(spark, *again, {}, {"sr_number": None}, {"sr_number": None}))
+    assert_same_rows(repeated, [("A", 3, 2, 2, first, later)])
+    assert "Expand" not in final_plan(repeated)

@@ -21,28 +21,36 @@ from wardworks.models.staging import (
 )
 from wardworks.models.wards import WardMap
 from wardworks.operators.frames import run_together, union_all
-from wardworks.operators.joins import PlaceholderLookup, join_null_safe
+from wardworks.operators.joins import PlaceholderLookup, join_null_safe, join_sparse
 from wardworks.operators.percentiles import exact_percentiles
 from wardworks.schemas import REQUEST_COLUMNS, REQUEST_KEY, TYPED_COLUMNS
+from wardworks.storage.scratch import materialize
 
 
 def repeated_requests(raw: DataFrame) -> DataFrame:
     """The requests delivered more than once. A `distinct_contents` of 1 means plain redeliveries."""
     # A digest stands in for the 39 texts in the shuffle. JSON keeps null, '' and column borders apart.
     content = F.unhex(F.sha2(F.to_json(F.array(*REQUEST_COLUMNS)), 256))
-    return (
-        raw.select(staged_value(REQUEST_KEY).alias(REQUEST_KEY), "loaded_at", content.alias("content"))
-        .where(present(REQUEST_KEY))
+    keyed = raw.select(staged_value(REQUEST_KEY).alias(REQUEST_KEY), "loaded_at", content.alias("content"))
+    # Two distinct counts in one aggregation would make a task hold each of its rows three times.
+    repeated = materialize(
+        keyed.where(present(REQUEST_KEY))
+        .groupBy(REQUEST_KEY, "loaded_at")
+        .count()
         .groupBy(REQUEST_KEY)
         .agg(
-            F.count("*").alias("deliveries"),
-            F.count_distinct("loaded_at").alias("batches"),
-            F.count_distinct("content").alias("distinct_contents"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("deliveries"),
+            F.count("loaded_at").alias("batches"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
         .where(F.col("deliveries") > 1)
     )
+    redelivered = join_sparse(keyed, repeated.select(REQUEST_KEY), [REQUEST_KEY], "left_semi")
+    contents = redelivered.groupBy(REQUEST_KEY).agg(F.count_distinct("content").alias("distinct_contents"))
+    return repeated.join(contents, REQUEST_KEY).select(
+        REQUEST_KEY, "deliveries", "batches", "distinct_contents", "first_loaded_at", "last_loaded_at"
+    )
 
 
 def unparsable_deliveries(raw: DataFrame) -> DataFrame:
