@@ -72,3 +72,13 @@ def test_a_lower_share_of_the_limit_joins_the_same_rows_by_shuffle(spark):
     joined = joins.join_sparse(spark.range(900), spark.range(0, 900, 3), ["id"], broadcast_share=1e-6)
     assert_same_rows(joined, list(zip(range(0, 900, 3))))
     assert "SortMergeJoin" in final_plan(joined)
+
+
+@pytest.mark.parametrize("path", PATHS)
+def test_rows_of_known_keys_are_dropped_as_by_an_anti_join(spark, monkeypatch, path):
+    for name, value in PATHS[path].items():
+        monkeypatch.setattr(joins, name, value)
+    rows = frame(spark, [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "d")], "id long, text string")
+    unseen = joins.without_known_keys(rows, frame(spark, zip([1, 3, 3, None]), "id long"), "id")
+    assert_same_rows(unseen, [(2, "b"), (2, "b"), (None, "d")])
+    assert ("Exchange hashpartitioning" in final_plan(unseen)) == (path != "broadcast")

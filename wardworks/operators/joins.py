@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 from wardworks.functions.logic import all_of
 from wardworks.operators.frames import run_together, scalar
 from wardworks.operators.key_filter import MAX_USEFUL_KEYS, split_by_keys
-from wardworks.storage.scratch import checkpoint
+from wardworks.storage.scratch import checkpoint, materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ROW = 32
@@ -90,6 +90,13 @@ def restrict_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     return join_sparse(rows, checkpoint(wanted.select(*keys).distinct()), keys, "left_semi")
 
 
+def without_known_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """An anti-join for wide rows, of which the known ones are shuffled only as keys. A null key is never known."""
+    new_keys = materialize(rows.select(key).dropna().join(known, key, "left_anti"))
+    new_rows = join_sparse(rows, new_keys, [key], "left_semi")
+    return new_rows.unionByName(rows.where(F.col(key).isNull()))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null equals null. The keys appear once, from the left."""
     theirs = {key: f"_right_{key}" for key in keys}

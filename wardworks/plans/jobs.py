@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardworks.models.staging import staged_value
 from wardworks.models.wards import WardMap
 from wardworks.operators.frames import run_together, scalar
-from wardworks.operators.joins import join_sparse
+from wardworks.operators.joins import join_sparse, without_known_keys
 from wardworks.plans.warehouse import Load, Warehouse
 from wardworks.quality import gate
 from wardworks.sources.alignment import align_to_raw
@@ -110,7 +110,7 @@ def build_warehouse(raw: DataFrame, maps: Sequence[WardMap], folder: str, run_ti
         )
     else:
         warehouse.require_ward_maps(maps)
-        unseen = deliveries.join(warehouse.raw.read(), "delivery_id", "left_anti")
+        unseen = without_known_keys(deliveries, warehouse.raw.read(), "delivery_id")
         if not unseen.isEmpty():
             if load in warehouse.loads():
                 raise ValueError(f"The run at {run_time} has already stored other rows; build at a later run time")
