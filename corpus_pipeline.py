@@ -8,6 +8,8 @@ accept nulls in any column, repeated rows, extra columns and empty tables, as th
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +25,31 @@ from wardworks.llm.queries import QUALITY_THRESHOLD, TOKENIZER
 from wardworks.llm.simhash import drop_near_duplicates
 from wardworks.session import create_session
 from wardworks.storage import paths
-from wardworks.storage.scratch import scratch_folder
+from wardworks.storage.scratch import release_memory, scratch_folder
 
+type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _releasing_memory(stage: Stage) -> Stage:
+    """Fitting a model or building a lookup needs far more memory than its result, and that must not add up."""
+
+    @wraps(stage)
+    def prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        result = stage(spark, docs, sf_dir)
+        release_memory(spark)
+        return result
+
+    return prepared
+
+
+@_releasing_memory
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier rejects. Null and empty texts pass."""
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(5, 0))
     return CompressionClassifier.fit(docs, labels).keep(docs, QUALITY_THRESHOLD)
 
 
+@_releasing_memory
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each line only where it first occurs, and update `n_chars`. A document that had nothing else goes."""
     cleaned = drop_repeated_lines(docs)
@@ -40,16 +58,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
+@_releasing_memory
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row of least `doc_id` of each SimHash group. Texts without words are one group; repeated rows too."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
+@_releasing_memory
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_releasing_memory
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's token `ids`, the text `decoded` from them, and `n_tokens`, zero for a null or empty text."""
     encoded = BytePairCodec.load(spark, tokenizer_path(TOKENIZER)).round_trip(docs)

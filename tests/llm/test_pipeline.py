@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import weakref
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
@@ -99,3 +100,17 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     ]
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(lambda query: query(spark, data_dir).collect(), every_query)) == [[]] * len(every_query)
+
+
+def test_a_stage_keeps_no_model_in_the_calling_process(spark, monkeypatch):
+    loaded, load = [], corpus_pipeline.BytePairCodec.load
+
+    def recorded(*arguments):
+        codec = load(*arguments)
+        loaded.append(weakref.ref(codec))
+        return codec
+
+    monkeypatch.setattr(corpus_pipeline.BytePairCodec, "load", recorded)
+    encoded = corpus_pipeline.encode(spark, documents(spark, [(1, "A few words.")]), "")
+    assert [codec() for codec in loaded] == [None]
+    assert encoded.first().n_tokens > 0

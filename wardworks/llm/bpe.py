@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding of whole tables by a compiled `TokenAutomaton`. Neither needs a shuffle."""
 
 import json
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 from typing import Self
 
@@ -53,7 +53,7 @@ class BytePairCodec:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Compile a `tokenizer.json` file."""
-        return _compiled(read_tokenizer(spark, path))
+        return cls(read_tokenizer(spark, path))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """The documents with the `ids` of their texts. A null or empty text has none."""
@@ -104,6 +104,3 @@ class BytePairCodec:
 def _marked(marker: str) -> bytes:
     """A special token as a word that no text can hold, since 0xFF is never part of UTF-8."""
     return b"\xff" + marker.encode()
-
-
-_compiled = lru_cache(maxsize=2)(BytePairCodec)

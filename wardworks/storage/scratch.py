@@ -1,10 +1,13 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import ctypes
 import gc
+import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wardworks.storage import paths
@@ -54,6 +57,14 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def release_memory(spark: SparkSession) -> None:
+    """`release_shuffles`, and return to the system the memory that this process has freed but its allocators keep."""
+    release_shuffles(spark)
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage. For narrow results that are read whole."""
     shared_folder(rows.sparkSession)
