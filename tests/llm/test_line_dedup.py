@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, final_plan
 from tests.support.rows import frame
 from wardworks.llm import edit_join
-from wardworks.llm.edit_distance import banded_edit_distance
+from wardworks.llm.edit_distance import banded_edit_distance, without_shared_ends
 from wardworks.llm.edit_join import similar_pairs
 from wardworks.llm.line_dedup import dedup_lines, drop_repeated_lines
 
@@ -132,3 +132,13 @@ def test_documents_keep_their_other_columns_and_go_when_nothing_is_left(spark):
     kept = [(doc_id, text) for (doc_id, _), text in zip(ROWS, REMAINING, strict=True) if doc_id != 22] + odd_rows()
     result = drop_repeated_lines(documents(spark, ROWS + odd_rows()))
     assert_same_rows(result, [(*row, *CLASHING.values()) for row in kept])
+
+
+def test_shared_ends_are_cut_by_compiled_code_and_the_distance_stays(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(letters, k=size)) for letters in ("a", "abé😀") for size in (0, 7, 8, 9, 64, 130)]
+    pairs = [(text, edited(rng, text, edits)) for text in texts for edits in (0, 1, 1, 2, 5)]
+    rows = frame(spark, [(*pair, levenshtein(*pair)) for pair in pairs], "a string, b string, edits int")
+    cut = without_shared_ends(rows.repartition(1), "a", "b")
+    assert "lambda" not in final_plan(cut)
+    assert all(levenshtein(a, b) == edits and (edits > 1 or len(a) <= 15) for a, b, edits in cut.collect())

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The band of 2 * max_edits + 1 diagonals, and a carry, must fit a signed 64-bit integer.
 _MOST_EDITS = 30
 
+_TRIM_STEPS = (1024, 512, 256, 128, 64, 32, 16, 8)
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a value that is computed once, however often the body or its lambdas use it."""
@@ -38,6 +40,24 @@ def differing_parts(left: Column, right: Column) -> Column:
     return let(let(F.array(left, right), without_shared_start), without_shared_end)
 
 
+def without_shared_ends(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Cut from two string columns the start and the end that they share, to within 8 and up to 2,040 characters each.
+
+    Their distance stays the same. Unlike `differing_parts` this holds no lambda, so Spark compiles it.
+    """
+    shared = F.col("_shared")
+    rests = {
+        F.left: lambda text: F.substr(text, shared + 1),
+        F.right: lambda text: F.left(text, F.length(text) - shared),
+    }
+    for end, rest in rests.items():
+        pairs = pairs.withColumn("_shared", F.lit(0))
+        for size in (shared + step for step in _TRIM_STEPS):
+            pairs = pairs.withColumn("_shared", F.when(end(left, size) == end(right, size), size).otherwise(shared))
+        pairs = pairs.withColumns({name: rest(F.col(name)) for name in (left, right)})
+    return pairs.drop("_shared")
+
+
 def _shared_length(pair: Column, end: Callable[[Column, Column], Column]) -> Column:
     """How many characters the two strings share at one end, by binary search. No edit need touch these."""
     shorter = F.least(F.length(pair[0]), F.length(pair[1]))

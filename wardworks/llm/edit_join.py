@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardworks.llm.edit_distance import banded_edit_distance, differing_parts, let
+from wardworks.llm.edit_distance import banded_edit_distance, differing_parts, let, without_shared_ends
 from wardworks.operators.frames import literal_array, union_all, with_column_once
 from wardworks.operators.joins import broadcast_if_small
 from wardworks.operators.key_filter import FULL_AT_KEYS, split_by_keys
@@ -36,7 +36,6 @@ _TALLIED = {"common_letters": " etaoinr", "other_letters": "shdlucbg"}
 
 # Spark's own banded distance is compiled, but its time grows with the square of the length; the sweep's is linear.
 _SWEPT_FROM_BYTES = 2_000
-_TRIMMED_FROM_BYTES = 300
 
 
 class _Part(NamedTuple):
@@ -180,9 +179,9 @@ def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int, space: st
         parts, is_short = (pair[0], pair[1]), F.octet_length(pair[0]) < _SWEPT_FROM_BYTES
         return F.when(is_short, compiled(*parts)).otherwise(banded_edit_distance(*parts, max_edits))
 
-    both, is_long = (F.col("line"), F.col("other")), F.octet_length("line") >= _TRIMMED_FROM_BYTES
+    both, is_long = (F.col("line"), F.col("other")), F.octet_length("line") >= _SWEPT_FROM_BYTES
     distance = F.when(is_long, let(differing_parts(*both), trimmed)).otherwise(compiled(*both))
-    measured = with_column_once(pairs, "edits", distance)
+    measured = with_column_once(without_shared_ends(pairs, "line", "other"), "edits", distance)
     return measured.where(F.col("edits").between(0, F.col("allowed"))).select("line_id", "other_id", "edits")
 
 
