@@ -12,7 +12,7 @@ from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
 from wardworks.models.fact import FACT_INPUTS, build_fact
 from wardworks.models.staging import all_deliveries_of, current_requests, stage
 from wardworks.operators.frames import run_together
-from wardworks.operators.joins import broadcast_if_small, restrict_to_keys
+from wardworks.operators.joins import broadcast_if_small
 from wardworks.plans.jobs import Outcome, RunResult, content_order, fingerprint
 from wardworks.plans.warehouse import LINEAGE_COLUMNS, Load, Warehouse
 from wardworks.quality import gate
@@ -43,7 +43,8 @@ def withdraw_failed_loads(spark: SparkSession, folder: str, run_time: datetime)
     warehouse.withdrawn.append(withdrawn.join(kept_already, ["delivery_id", "loaded_at"], "left_anti"))
     with scratch_space(spark, "withdrawal") as space:
         label = f"{load.label}-{fingerprint(warehouse.raw.folders())}"
-        _rebuild_requests(warehouse, withdrawn, materialize(all_deliveries_of(remaining, withdrawn), space), label)
+        affected = materialize(stage(withdrawn, [REQUEST_KEY]).select(REQUEST_KEY).dropna().distinct(), space)
+        _rebuild_requests(warehouse, affected, materialize(all_deliveries_of(remaining, affected), space), label)
     warehouse.raw.replace(remaining)
 
     after, passed = run_together(spark, partial(gate.inspect, warehouse.raw.read()), warehouse.check_and_publish)
@@ -70,18 +71,17 @@ def restore_raw(spark: SparkSession, landing: str, folder: str, run_time: dateti
     return RunResult(Outcome.SKIPPED if load else Outcome.LOADED, verdict.row_count, gate_after=verdict.outcome)
 
 
-def _rebuild_requests(warehouse: Warehouse, withdrawn: DataFrame, survivors: DataFrame, label: str) -> None:
+def _rebuild_requests(warehouse: Warehouse, affected: DataFrame, survivors: DataFrame, label: str) -> None:
     spark, fact, history = warehouse.spark, warehouse.fact, warehouse.request_history
-    affected = stage(withdrawn, [REQUEST_KEY]).select(REQUEST_KEY).dropna().distinct()
     first_loads = stage(survivors, [REQUEST_KEY]).groupBy(REQUEST_KEY).agg(F.min("loaded_at").alias("first_loaded_at"))
     requests = current_requests(survivors, FACT_INPUTS).join(first_loads, REQUEST_KEY)
 
     def rebuild_fact() -> None:
         keys = SERVICE_TYPE.key_lookup(warehouse.service_types.read()), LOCATION.key_lookup(warehouse.locations.read())
-        fact.restate(affected, build_fact(requests, *keys, warehouse.ward_maps(), also=LINEAGE_COLUMNS), label)
+        rows = build_fact(requests, *keys, warehouse.ward_maps(), also=LINEAGE_COLUMNS)
+        fact.restate_matching(affected, REQUEST_KEY, rows, label)
 
     def rebuild_history() -> None:
-        versions = restrict_to_keys(history.read(), affected, [REQUEST_KEY])
-        history.restate(versions, lifecycle.replay_lifecycle(survivors), label)
+        history.restate_matching(affected, REQUEST_KEY, lifecycle.replay_lifecycle(survivors), label)
 
     run_together(spark, rebuild_fact, rebuild_history)

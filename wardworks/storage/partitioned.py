@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wardworks.operators.frames import distinct_values, union_all
-from wardworks.operators.joins import join_null_safe
+from wardworks.operators.joins import join_null_safe, join_sparse
 from wardworks.storage import paths
 from wardworks.storage.tables import KeyedTable
 
@@ -61,6 +61,15 @@ class PartitionedTable(KeyedTable):
         kept = join_null_safe(stored, keys, self.keys, "left_anti") if self.keys else stored
         self._fold(kept.unionByName(rows), touched, label)
 
+    def restate_matching(self, wanted: DataFrame, key: str, rows: DataFrame, label: str = "") -> None:
+        """`restate` the rows that `read_matching` finds. The other rows of their partitions are copied unshuffled."""
+        rows, partition = self._partitioned(rows), F.col(self.partitioning.name)
+        found = self.read_matching(wanted, key).select(partition)
+        touched = self._touched(rows.limit(0), found.union(rows.select(partition))) or [0]
+        stored = self.read().where(partition.isin(touched))
+        kept = join_sparse(stored, wanted.select(key), [key], "left_anti").select(*stored.columns)
+        self._fold(kept.unionByName(rows), touched, label)
+
     def layers(self) -> tuple[dict[str, str], list[str]]:
         """The folds that still hold partitions, each with the condition that picks these; and the later upserts."""
         holder, parts = {}, []
