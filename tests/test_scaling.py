@@ -50,3 +50,27 @@ def test_restating_some_keys_copies_the_other_rows_without_a_shuffle(spark, tmp_
     writes = [plan for plan in plans if "WriteFiles" in plan]
     assert writes
     assert not any("hashpartitioning" in plan for plan in writes)
+
+
+def test_tables_are_compressed_with_zstandard(spark, tmp_path):
+    Table(spark, tmp_path).append(spark.range(10).coalesce(1))
+    (file,) = tmp_path.glob("*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_merge_copies_only_the_requests_that_have_a_rival(spark, tmp_path, monkeypatch):
+    copied = []
+
+    def recorded(rows, space):
+        stored = materialize(rows, space)
+        if "street_address" in stored.columns:
+            copied.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(warehouse, "materialize", recorded)
+    store = warehouse.Warehouse(spark, tmp_path)
+    store.set_ward_maps(MAPS)
+    batch = deliveries(spark, *[{"status": "Open"}] * 40, {"sr_number": " R0", "status": "Done"}, {"sr_number": " "})
+    store.merge(batch.coalesce(1), warehouse.Load(at("2027-01-01"), "first"))
+    assert column(store.fact.read(), "status") == ["DONE"] + ["OPEN"] * 39
+    assert copied == [1]

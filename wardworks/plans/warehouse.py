@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardworks.functions.dates import clock_time
-from wardworks.functions.logic import holds
+from wardworks.functions.logic import holds, present
 from wardworks.models import lifecycle, wards
 from wardworks.models.calendar import build_calendar
 from wardworks.models.dimensions import LOCATION, SERVICE_TYPE, dimension_values
 from wardworks.models.fact import FACT_COLUMNS, FACT_INPUTS, build_fact, fact_table
-from wardworks.models.staging import LOAD_ORDER, current_requests, recency_key, stage
+from wardworks.models.staging import LOAD_ORDER, current_requests, recency_key, stage, staged_value
 from wardworks.models.star import Star
 from wardworks.operators.frames import literal_rows, run_together
 from wardworks.operators.joins import PlaceholderLookup
+from wardworks.operators.key_filter import split_by_keys
 from wardworks.operators.numbering import with_ascending_id
 from wardworks.quality import checks, suite
 from wardworks.quality.ledger import CheckLedger
@@ -169,7 +170,7 @@ class Warehouse:
             return
         maps = self.ward_maps()
         with scratch_space(self.spark, "merge") as space:
-            changed, keys, _ = run_together(
+            (numbers, changed), keys, _ = run_together(
                 self.spark,
                 partial(self._superseding_requests, deliveries, space),
                 partial(self._extend_dimensions, deliveries, maps, load),
@@ -178,7 +179,7 @@ class Warehouse:
             fact_rows = build_fact(changed, *keys, maps, also=LINEAGE_COLUMNS)
             run_together(
                 self.spark,
-                partial(self._snapshot_requests, changed, load),
+                partial(self._snapshot_requests, numbers, changed, load),
                 partial(self._upsert_fact, fact_rows, load),
             )
         entry = literal_rows(self.spark, [(load.run_time, load.source)], "run_time timestamp_ntz, source string")
@@ -242,17 +243,29 @@ class Warehouse:
             raise ValueError(f"The run time {load.run_time} is not after the last delivery's, {last.loaded_at}")
         return last.delivery_id or 0
 
-    def _superseding_requests(self, deliveries: DataFrame, space: str) -> DataFrame:
-        """The newest delivery of each request, unless the fact holds a newer one."""
-        arrived = materialize(current_requests(deliveries, _MERGED_COLUMNS), space)
-        if not self.fact.exists():
-            return arrived.withColumn("first_loaded_at", F.col("loaded_at"))
-        stored = self.fact.read_matching(arrived, REQUEST_KEY)
-        known = stored.select(REQUEST_KEY, recency_key().alias("known"), "first_loaded_at")
-        # A delivery equal to the stored one stays, so a retry sees the same rows as the attempt before it.
-        superseding = arrived.join(known, REQUEST_KEY, "left").where(~holds(recency_key() < F.col("known")))
-        first_load = F.coalesce("first_loaded_at", "loaded_at")
-        return materialize(superseding.drop("known").withColumn("first_loaded_at", first_load), space)
+    def _superseding_requests(self, deliveries: DataFrame, space: str) -> tuple[DataFrame, DataFrame]:
+        """The delivered request numbers; and the newest delivery of each request, unless the fact holds a newer one.
+
+        Only deliveries that may have a rival, in the batch or in the fact, are shuffled and copied to scratch space.
+        """
+        keyed = deliveries.withColumn("number", staged_value(REQUEST_KEY)).where(present("number"))
+        numbers = materialize(keyed.groupBy(F.col("number").alias(REQUEST_KEY)).count(), space)
+        rivals, known = numbers.where(F.col("count") > 1).select(REQUEST_KEY), None
+        if self.fact.exists():
+            stored = self.fact.read_matching(numbers, REQUEST_KEY)
+            known = materialize(stored.select(REQUEST_KEY, recency_key().alias("known"), "first_loaded_at"), space)
+            rivals = rivals.union(known.select(REQUEST_KEY))
+        contested, sole = split_by_keys(keyed, rivals.toDF("number"), ["number"], rivals.count())
+
+        newest = current_requests(contested.drop("number"), _MERGED_COLUMNS)
+        if known is None:
+            newest = newest.withColumn("first_loaded_at", F.col("loaded_at"))
+        else:
+            # A delivery equal to the stored one stays, so a retry sees the same rows as the attempt before it.
+            newest = newest.join(known, REQUEST_KEY, "left").where(~holds(recency_key() < F.col("known")))
+            newest = newest.drop("known").withColumn("first_loaded_at", F.coalesce("first_loaded_at", "loaded_at"))
+        unrivalled = stage(sole.drop("number"), _MERGED_COLUMNS).withColumn("first_loaded_at", F.col("loaded_at"))
+        return numbers, unrivalled.unionByName(materialize(newest, space))
 
     def _extend_dimensions(
         self, deliveries: DataFrame, maps: Sequence[wards.WardMap], load: Load
@@ -279,6 +292,6 @@ class Warehouse:
         stored, delivered = self.ward_history.read_if_exists(), wards.delivered_wards(deliveries)
         self.ward_history.upsert(wards.ward_history_changes(stored, delivered, maps), load.label)
 
-    def _snapshot_requests(self, requests: DataFrame, load: Load) -> None:
-        stored = self.request_history.read_matching(requests, REQUEST_KEY) if self.request_history.exists() else None
+    def _snapshot_requests(self, numbers: DataFrame, requests: DataFrame, load: Load) -> None:
+        stored = self.request_history.read_matching(numbers, REQUEST_KEY) if self.request_history.exists() else None
         self.request_history.upsert(lifecycle.lifecycle_changes(stored, requests, load.run_time), load.label)

@@ -25,6 +25,9 @@ from wardworks.operators.frames import union_all
 from wardworks.operators.joins import join_null_safe, join_sparse
 from wardworks.storage import paths
 
+# At its lowest level, Zstandard is nearly as fast as Snappy and makes far smaller files.
+COMPRESSED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
 _FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>full|fold|part)(?:-(?P<label>.+))?")
 
@@ -136,7 +139,7 @@ class Table:
         if label and label in self.labels():
             return
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        save(marked, self._next_folder(kind, label))
+        save(marked.options(**COMPRESSED), self._next_folder(kind, label))
         self._schema = rows.schema
 
     def _next_folder(self, kind: str, label: str) -> str:
