@@ -74,3 +74,18 @@ def test_a_merge_copies_only_the_requests_that_have_a_rival(spark, tmp_path, mon
     store.merge(batch.coalesce(1), warehouse.Load(at("2027-01-01"), "first"))
     assert column(store.fact.read(), "status") == ["DONE"] + ["OPEN"] * 39
     assert copied == [1]
+
+
+def test_a_restore_orders_tied_deliveries_without_sorting_the_others(spark, tmp_path):
+    tied = [{"sr_number": number, "status": status} for number, status in (("A", "c"), ("A ", "a"), ("A", "b"))]
+    files, folder = arrive(spark, tmp_path, {"status": "z"}, *tied, {"status": "y"})
+    repairs.restore_raw(spark, files.folder, folder, at("2027-01-01"))
+    assert column(warehouse.Warehouse(spark, folder).raw.read(), "status", "delivery_id") == list("zyabc")
+
+
+def test_wide_rows_are_staged_outside_one_fused_method_and_narrow_ones_inside(spark, tmp_path):
+    files, _ = arrive(spark, tmp_path, {"state": " west "}, {})
+    raw = spark.read.parquet(str(files.folder))
+    assert final_plan(staging.stage(raw)).startswith("Project")
+    assert final_plan(staging.stage(raw).select("status")).startswith("*(1) Project")
+    assert_same_rows(staging.stage(raw), staging.stage_in_plain_sql(raw))

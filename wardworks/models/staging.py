@@ -63,6 +63,10 @@ LOAD_ORDER = ("loaded_at", "delivery_id")
 
 KEY_AND_TIMES = (REQUEST_KEY, "created_date", "last_modified_date", "closed_date")
 
+# Spark fuses the staging of a wide row into one method, too large for the JVM to compile. A projection that holds a
+# lambda is made of small methods instead, whatever the session's settings. Narrow readers prune it with this column.
+_ONLY_IN_WIDE_ROWS = "state"
+
 _CLEANERS: dict[str, Callable[[Column], Column]] = {
     **dict.fromkeys(CODE_COLUMNS, blank_to_null),
     **dict.fromkeys(LABEL_COLUMNS, clean_label),
@@ -81,7 +85,10 @@ def staged_value(raw_name: str) -> Column:
 
 @cache
 def _named_value(raw_name: str) -> Column:
-    return staged_value(raw_name).alias(STAGED_NAMES.get(raw_name, raw_name))
+    value = staged_value(raw_name)
+    if raw_name == _ONLY_IN_WIDE_ROWS:
+        value = F.transform(F.array(value), lambda same: same)[0]
+    return value.alias(STAGED_NAMES.get(raw_name, raw_name))
 
 
 def _stage_columns(rows: DataFrame, staged: Collection[str], untouched: Collection[str] = ()) -> DataFrame:
@@ -116,6 +123,13 @@ def stage(raw: DataFrame, columns: Collection[str] = STAGED_COLUMNS, strict: boo
     return _stage_columns(raw, columns)
 
 
+def stage_in_plain_sql(raw: DataFrame) -> DataFrame:
+    """The rows of `stage`, by expressions that can be stored as the SQL text of a view."""
+    undeclared = [name for name in raw.columns if name not in REQUEST_COLUMNS]
+    names = zip(REQUEST_COLUMNS, STAGED_COLUMNS, strict=True)
+    return raw.select(*undeclared, *(staged_value(raw_name).alias(name) for raw_name, name in names))
+
+
 def change_time() -> Column:
     """When a request last changed: its modification time, else its creation time."""
     return F.coalesce("last_modified_date", "created_date")

@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardworks.storage.scratch import checkpoint
+from wardworks.operators.key_filter import split_by_keys
+from wardworks.storage.scratch import checkpoint, materialize
 
 # `monotonically_increasing_id` holds the partition above this many bits, and the row within it below.
 _ROW_BITS = 33
@@ -17,9 +18,22 @@ def row_in_partition(increasing_id: Column) -> Column:
     return increasing_id.bitwiseAND((1 << _ROW_BITS) - 1)
 
 
-def with_ascending_id(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Add unique ids above `after` that rise with `order`. They have gaps, and are fixed only once written."""
-    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + F.lit(after + 1))
+def with_ascending_id(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, among: Column | None = None
+) -> DataFrame:
+    """Add unique ids above `after` that rise with `order`. They have gaps, and are fixed only once written.
+
+    With `among`, they rise only among the rows that share its value, and most other rows are not shuffled.
+    """
+    ordered = rows.orderBy(*order) if among is None else _sorted_where_shared(rows, order, among)
+    return ordered.withColumn(name, F.monotonically_increasing_id() + F.lit(after + 1))
+
+
+def _sorted_where_shared(rows: DataFrame, order: Sequence[Column | str], value: Column) -> DataFrame:
+    keyed = rows.withColumn("_digest", F.xxhash64(value))
+    shared = materialize(keyed.groupBy("_digest").count().where(F.col("count") > 1))
+    maybe_shared, alone = split_by_keys(keyed, shared, ["_digest"], shared.count())
+    return alone.drop("_digest").union(materialize(maybe_shared.drop("_digest")).orderBy(*order))
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:

@@ -10,7 +10,7 @@ from wardworks.functions.logic import present
 from wardworks.models import lifecycle
 from wardworks.models.dimensions import LOCATION, SERVICE_TYPE
 from wardworks.models.fact import FACT_INPUTS, build_fact
-from wardworks.models.staging import all_deliveries_of, current_requests, stage
+from wardworks.models.staging import all_deliveries_of, current_requests, stage, staged_value
 from wardworks.operators.frames import run_together
 from wardworks.operators.joins import broadcast_if_small
 from wardworks.plans.jobs import Outcome, RunResult, content_order, fingerprint
@@ -65,8 +65,10 @@ def restore_raw(spark: SparkSession, landing: str, folder: str, run_time: dateti
     if warehouse.raw.exists() and not load:
         raise ValueError(f"{warehouse.folder} still has its raw table")
 
-    rows = read_parquet_by_name(spark, [str(landing)]).withColumn("content", content_order())
-    warehouse.append_batch(rows, ["content"], load or Load(run_time, "restore"))
+    rows = read_parquet_by_name(spark, [str(landing)])
+    # Ids decide only between deliveries of one request with the same change time.
+    tie = F.struct(staged_value(REQUEST_KEY), F.coalesce(*map(staged_value, ("last_modified_date", "created_date"))))
+    warehouse.append_batch(rows, [content_order()], load or Load(run_time, "restore"), among=tie)
     verdict = gate.inspect(warehouse.raw.read())
     return RunResult(Outcome.SKIPPED if load else Outcome.LOADED, verdict.row_count, gate_after=verdict.outcome)
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardworks.functions.dates import clock_time
@@ -20,7 +20,7 @@ from wardworks.models import lifecycle, wards
 from wardworks.models.calendar import build_calendar
 from wardworks.models.dimensions import LOCATION, SERVICE_TYPE, dimension_values
 from wardworks.models.fact import FACT_COLUMNS, FACT_INPUTS, build_fact, fact_table
-from wardworks.models.staging import LOAD_ORDER, current_requests, recency_key, stage, staged_value
+from wardworks.models.staging import LOAD_ORDER, current_requests, recency_key, stage, stage_in_plain_sql, staged_value
 from wardworks.models.star import Star
 from wardworks.operators.frames import literal_rows, run_together
 from wardworks.operators.joins import PlaceholderLookup
@@ -148,15 +148,16 @@ class Warehouse:
         elif set(maps) != set(self.ward_maps()):
             raise ValueError("The warehouse has other ward maps; change them with apply_ward_maps first")
 
-    def append_batch(self, batch: DataFrame, order: Sequence[str], load: Load) -> None:
+    def append_batch(self, batch: DataFrame, order: Sequence[str], load: Load, among: Column | None = None) -> None:
         """Append a batch of the declared columns to the raw table, once.
 
         Delivery ids rise with `order`, so of two rows with the same change time the later in it is the newer.
+        With `among`, they do so only among the rows that share its value, which spares the others a sort.
         """
         if load in self.loads():
             self._require_stored(batch, load)
         else:
-            numbered = with_ascending_id(batch, order, "delivery_id", after=self._last_delivery_id(load))
+            numbered = with_ascending_id(batch, order, "delivery_id", self._last_delivery_id(load), among)
             deliveries = numbered.withColumn("loaded_at", clock_time(load.run_time))
             self.raw.append(deliveries.select(*RAW_SCHEMA.names), load.label)
 
@@ -214,7 +215,7 @@ class Warehouse:
 
         return {
             "ward_map_versions": (self.maps, columns("*")),
-            suite.STAGED: (self.raw, stage),
+            suite.STAGED: (self.raw, stage_in_plain_sql),
             "snp_dim_ward": (self.ward_history, columns("*")),
             "snp_service_requests": (self.request_history, columns("*")),
             suite.FACT: (self.fact, columns(*FACT_COLUMNS, self.fact.partitioning.name)),
