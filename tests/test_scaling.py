@@ -89,3 +89,14 @@ def test_wide_rows_are_staged_outside_one_fused_method_and_narrow_ones_inside(sp
     assert final_plan(staging.stage(raw)).startswith("Project")
     assert final_plan(staging.stage(raw).select("status")).startswith("*(1) Project")
     assert_same_rows(staging.stage(raw), staging.stage_in_plain_sql(raw))
+
+
+def test_a_batch_that_is_joined_to_itself_goes_through_the_state_once(spark, tmp_path):
+    (files, folder), plans = arrive(spark, tmp_path, {}, {}), []
+
+    def write(batch, label):
+        plans.append(final_plan(batch.join(batch.select("sr_number"), "sr_number")))
+
+    landing.catch_up(files.stream().groupBy("sr_number").count(), folder, write)
+    assert plans
+    assert all("AdaptiveSparkPlan" in plan and "StateStore" not in plan for plan in plans)

@@ -13,6 +13,7 @@ from wardworks.models.staging import STAGED_COLUMNS, stage
 from wardworks.operators.frames import literal_rows
 from wardworks.schemas import RAW_SCHEMA
 from wardworks.storage import paths
+from wardworks.storage.scratch import scratch_space
 
 # State has no watermark and would outgrow the heap. A stream takes these where its session leaves them unset.
 _STATE_SETTINGS = {
@@ -54,8 +55,9 @@ def catch_up(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], Non
     That holds only under one checkpoint, so the output records the stream's id and refuses any other.
     If nothing has ever arrived, `write` gets one empty batch, so that the job's tables exist.
 
-    Aggregates come as the groups that the batch changed. A batch is computed once and cached for `write`;
-    a stream without state that is written in one go can do without, by `cached=False`.
+    Aggregates come as the groups that the batch changed. A batch is computed once, into scratch files that `write`
+    reads in the caller's session: the stream's own has no adaptive execution, and a persisted batch that is joined to
+    itself goes through the state again. A stream without state that is written in one go can pass `cached=False`.
     """
     spark, progress, owner = rows.sparkSession, f"{folder}/_stream_checkpoint", f"{folder}/_stream_id"
 
@@ -69,13 +71,12 @@ def catch_up(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], Non
     def process(batch: DataFrame, number: int) -> None:
         if not paths.children(spark, owner):
             paths.write_bytes(spark, f"{owner}/{stream_id()}", b"")
-        try:
+        with scratch_space(spark, "batch") as space:
             if cached:
                 # Spark saves a batch's state only by computing all of it, even if its writes are already done.
-                batch.persist().count()
+                batch.write.parquet(f"{space}/rows")
+                batch = spark.read.schema(batch.schema).parquet(paths.literal(f"{space}/rows"))
             write(batch, f"batch-{number}")
-        finally:
-            batch.unpersist()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", progress)
     query = _start(spark, writer.trigger(availableNow=True))

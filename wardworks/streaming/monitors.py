@@ -118,14 +118,15 @@ def _changed_sessions(spans: DataFrame, days: int) -> DataFrame:
     placed = spans.withColumn("opens", ~holds(days_between(reached, start) <= days)).withColumn(
         "session", F.max(F.when(F.col("opens"), start)).over(in_order)
     )
-    merged = placed.groupBy(*COMPLAINT, F.col("session").alias("started_at")).agg(
+    # One pass gives both: an absorbed session counts for the one that it joins, and is emptied under its own start.
+    starts = F.when(is_new, F.array("session")).otherwise(F.array_distinct(F.array("session", start)))
+    is_emptied = start != F.col("session")
+    merged = placed.withColumn("started_at", F.explode(starts)).groupBy(*COMPLAINT, start).agg(
         F.max("last_request_at").alias("last_request_at"),
-        F.sum("session_events").alias("session_events"),
-        F.bool_or(is_new).alias("changed"),
+        F.sum(F.when(is_emptied, 0).otherwise(F.col("session_events"))).alias("session_events"),
+        F.bool_or(is_new | is_emptied).alias("changed"),
     )
-    absorbed = placed.where(~is_new & (start != F.col("session"))).withColumn("session_events", F.lit(0))
-    changed = merged.where("changed").drop("changed")
-    return changed.union(absorbed.select(*changed.columns))
+    return merged.where("changed").drop("changed")
 
 
 def quality_monitor(landing: Landing, folder: str, rules: Mapping[str, Check] = ROW_RULES) -> DataFrame:
