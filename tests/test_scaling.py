@@ -100,3 +100,14 @@ def test_a_batch_that_is_joined_to_itself_goes_through_the_state_once(spark, tmp
     landing.catch_up(files.stream().groupBy("sr_number").count(), folder, write)
     assert plans
     assert all("AdaptiveSparkPlan" in plan and "StateStore" not in plan for plan in plans)
+
+
+def test_a_large_batch_of_daily_volumes_takes_more_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardworks.operators.frames.ROWS_PER_PARTITION", 2, raising=False)
+    arrivals = arrive(spark, tmp_path, *[{"ward": "1", "created_date": "2024-01-01"}] * 26)
+    settings = spark.conf.getAll
+    with executed_plans(spark) as plans:
+        volume = monitors.ward_daily_volume(*arrivals, MAPS)
+    assert_same_rows(volume.select("requests", "deliveries"), [(26, 26)])
+    assert any(re.search(r"hashpartitioning\(.*sr_number#\d+, 13\)", plan) for plan in plans)
+    assert spark.conf.getAll == settings

@@ -1,8 +1,10 @@
 """Making and combining DataFrames."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -11,6 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+ROWS_PER_PARTITION = 500_000
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
@@ -36,6 +42,23 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(cores, *unique_key) if too_few else rows
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Let the block's actions shuffle this many rows into partitions of bounded size, which Spark merges if small.
+
+    A session that has enough partitions, or has chosen an initial number itself, is left as it is.
+    """
+    needed, usual = math.ceil(rows / ROWS_PER_PARTITION), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raised = needed > usual and spark.conf.get(_INITIAL_PARTITIONS, None) is None
+    try:
+        if raised:
+            spark.conf.set(_INITIAL_PARTITIONS, needed)
+        yield
+    finally:
+        if raised:
+            spark.conf.unset(_INITIAL_PARTITIONS)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. A one-row generator keeps later filters from computing it a second time."""
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -1,4 +1,4 @@
-"""Live figures. Spark keeps the running aggregates, and each batch upserts only the groups that it changed."""
+"""Live figures, of which each batch upserts only the groups that it changed."""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,41 +11,48 @@ from wardworks.functions.dates import days_between, quarter_key
 from wardworks.functions.logic import holds, present
 from wardworks.models.staging import KEY_AND_TIMES, recency_key
 from wardworks.models.wards import WardMap, with_ward_map
-from wardworks.operators.frames import distinct_values, scalar
+from wardworks.operators.frames import distinct_values, scalar, shuffles_sized_for, union_all
 from wardworks.operators.joins import hint_by_size, join_null_safe
 from wardworks.quality.checks import Check, outcome
 from wardworks.quality.suite import ROW_RULES
 from wardworks.schemas import OPEN, REQUEST_KEY
 from wardworks.storage.partitioned import PartitionedTable, Partitioning
 from wardworks.storage.tables import KeyedTable, Table
-from wardworks.streaming.distinct import first_sights, track_keys
+from wardworks.streaming.distinct import first_sights
 from wardworks.streaming.landing import Landing, catch_up
 
 
 def ward_daily_volume(landing: Landing, folder: str, maps: Sequence[WardMap]) -> DataFrame:
-    """Update and return the distinct requests and the deliveries per ward, map and creation day."""
-    group = ["ward_map_key", "date_day"]
-    dated = landing.staged([REQUEST_KEY, "created_date", "ward_id"]).where(present(REQUEST_KEY, "created_date"))
-    # A delivery counts for its request, to tell whether that is new, and without a number for its whole group.
-    arrivals = with_ward_map(dated, maps).select(
-        "ward_map_key",
-        creation_day().alias("date_day"),
-        F.explode(F.array(REQUEST_KEY, F.lit(None))).alias(REQUEST_KEY),
-    )
-    volume = KeyedTable(landing.spark, f"{folder}/volume", group)
+    """Update and return the distinct requests and the deliveries per ward, map and creation day.
 
-    def write(changed: DataFrame, label: str) -> None:
-        counts = changed.groupBy(*group).agg(
-            F.count_if(F.col("is_new") & present(REQUEST_KEY)).alias("requests"),
-            F.max("deliveries").alias("deliveries"),
-        )
+    The requests already counted lie in a table, of which a batch reads only its own quarters. Unlike a stream's state,
+    whose partitions are fixed at the first start, that lets each batch take as many tasks as its size calls for.
+    """
+    spark, group = landing.spark, ["ward_map_key", "date_day"]
+    dated = landing.staged([REQUEST_KEY, "created_date", "ward_id"]).where(present(REQUEST_KEY, "created_date"))
+    arrivals = with_ward_map(dated, maps).select("ward_map_key", creation_day().alias("date_day"), REQUEST_KEY)
+    by_quarter = Partitioning("quarter", quarter_key(F.col("date_day")))
+    counted = PartitionedTable(spark, f"{folder}/counted_requests", [], by_quarter)
+    volume = KeyedTable(spark, f"{folder}/volume", group)
+
+    def write(batch: DataFrame, label: str) -> None:
+        earlier = batch.limit(0)
+        if counted.exists():
+            earlier = counted.read().where(F.col("quarter").isin(distinct_values(batch, by_quarter.value)))
+        with shuffles_sized_for(spark, batch.count() + earlier.count()):
+            counted.upsert(join_null_safe(batch.distinct(), earlier, batch.columns, "left_anti"), label)
+        # Read back by their label, the new requests of a batch are the same when it is replayed.
+        new = counted.read_labelled(label)
+        tallies = [
+            new.select(*group, F.lit(1).alias("requests"), F.lit(0).alias("deliveries")),
+            batch.select(*group, F.lit(0).alias("requests"), F.lit(1).alias("deliveries")),
+        ]
         if volume.exists():
-            known = volume.read().select(*group, F.col("requests").alias("known"))
-            total = F.col("requests") + F.coalesce("known", F.lit(0))
-            counts = join_null_safe(counts, known, group, "left").withColumn("requests", total).drop("known")
-        volume.upsert(counts, label)
+            tallies.append(join_null_safe(volume.read(), batch.select(*group).distinct(), group, "left_semi"))
+        totals = (F.sum(name).alias(name) for name in ("requests", "deliveries"))
+        volume.upsert(union_all(tallies).groupBy(*group).agg(*totals), label)
 
-    catch_up(track_keys(arrivals, arrivals.columns, F.count("*").alias("deliveries")), folder, write)
+    catch_up(arrivals, folder, write)
     return volume.read()
 
 
