@@ -111,3 +111,16 @@ def test_a_large_batch_of_daily_volumes_takes_more_partitions(spark, tmp_path, m
     assert_same_rows(volume.select("requests", "deliveries"), [(26, 26)])
     assert any(re.search(r"hashpartitioning\(.*sr_number#\d+, 13\)", plan) for plan in plans)
     assert spark.conf.getAll == settings
+
+
+def test_requests_that_were_never_open_are_not_looked_up_in_the_backlog(spark, tmp_path, monkeypatch):
+    looked_up, restate = [], PartitionedTable.restate
+
+    def recorded(table, keys, *arguments, **options):
+        looked_up.extend(column(keys, "sr_number"))
+        restate(table, keys, *arguments, **options)
+
+    monkeypatch.setattr(PartitionedTable, "restate", recorded)
+    backlog = monitors.live_backlog(*arrive(spark, tmp_path, {"status": "Open"}, {"status": "Completed"}))
+    assert_same_rows(backlog.select("open_requests"), [(1,)])
+    assert looked_up == ["R0"]

@@ -77,6 +77,8 @@ def live_backlog(landing: Landing, folder: str) -> DataFrame:
     backlog = Table(spark, f"{folder}/backlog_by_quarter")
 
     def write(changed: DataFrame, label: str) -> None:
+        # A request that was never open has no stored row to replace.
+        changed = changed.where(F.size("open_in") > 0)
         quarters = distinct_values(changed, F.explode("open_in"))
         waiting.restate(changed, changed.where(is_open).drop("open_in"), label, within=quarters)
         touched = F.col("quarter").isin(quarters)
