@@ -124,3 +124,12 @@ def test_requests_that_were_never_open_are_not_looked_up_in_the_backlog(spark, t
     backlog = monitors.live_backlog(*arrive(spark, tmp_path, {"status": "Open"}, {"status": "Completed"}))
     assert_same_rows(backlog.select("open_requests"), [(1,)])
     assert looked_up == ["R0"]
+
+
+def test_many_requests_meet_their_neighbours_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr("wardworks.operators.frames.ROWS_PER_PARTITION", 1, raising=False)
+    place = {"sr_type": "T", "x_coordinate": "5", "y_coordinate": "5"}
+    raw = deliveries(spark, *(place | {"street_address": day, "created_date": f"2024-01-0{day}"} for day in "123"))
+    with executed_plans(spark) as plans:
+        assert column(nearby_repeats(staging.stage(raw)), "neighbours") == [1, 2]
+    assert any(re.search(r"hashpartitioning\(sr_type.*period#\w+, 12\)", plan) for plan in plans)
