@@ -142,3 +142,26 @@ def test_shared_ends_are_cut_by_compiled_code_and_the_distance_stays(spark):
     cut = without_shared_ends(rows.repartition(1), "a", "b")
     assert "lambda" not in final_plan(cut)
     assert all(levenshtein(a, b) == edits and (edits > 1 or len(a) <= 15) for a, b, edits in cut.collect())
+
+
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of pairs in each pass of the edit distance."""
+    counts, verify = [], edit_join._verified
+
+    def counted(candidates, *arguments):
+        counts.append(candidates.count())
+        return verify(candidates, *arguments)
+
+    monkeypatch.setattr(edit_join, "_verified", counted)
+    return counts
+
+
+def test_lines_of_one_template_with_the_same_letters_in_another_order_are_not_verified(spark, verified):
+    rng = random.Random(9)
+    template, letters = prose(rng, 90)[:200], "abcdefghijklmnopqrstuvwxyz0123456789éßЖ😀"
+    # Made up for the test: the same sentence before sixty scrambled codes, and one true near copy.
+    lines = [f"{template} {''.join(rng.sample(letters, len(letters)))}" for _ in range(60)]
+    rows = frame(spark, list(enumerate([*lines, lines[0] + "!" * 12])), "line_id int, line string").coalesce(2)
+    assert_same_rows(similar_pairs(rows, 12, min_edits=2), [(60, 0, 12)])
+    assert verified == [1]

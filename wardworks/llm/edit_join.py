@@ -8,7 +8,7 @@ a time, through a filter of that part's keys, and only the few lookups that may
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import combinations, starmap
 from typing import NamedTuple
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardworks.llm.edit_distance import banded_edit_distance, differing_parts, let, without_shared_ends
+from wardworks.llm.gram_counts import count_changes, gram_counts
 from wardworks.operators.frames import literal_array, union_all, with_column_once
 from wardworks.operators.joins import broadcast_if_small
 from wardworks.operators.key_filter import FULL_AT_KEYS, split_by_keys
@@ -29,6 +30,7 @@ CROWDED_BUCKET = 32
 MIN_PART_ENTRIES = 1 << 22
 _PARTS = 8
 _LAYOUT = "allowed int, width int, shortest int, longest int, entries long"
+_PAIR = ("line_id", "other_id", "allowed")
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 _CLASSES_PER_CELL = 3
@@ -56,9 +58,28 @@ def similar_pairs(
 
     Lines made from one template share segments without being similar, so matches are sieved by `_tallies` before they
     are verified. Where the fewest edits are allowed, they are also sieved by `_parities`, and a bucket of over
-    `crowded_bucket` entries is split by `_cells`; more edits could touch every class of these. No pair is lost.
+    `crowded_bucket` probes is split by `_cells`. More edits could touch every class of these, so the other crowded
+    buckets are sieved by `gram_counts`. No pair is lost.
     """
     fewest = max_edits if min_edits is None else min(min_edits, max_edits)
+    with scratch_space(lines.sparkSession, "lines") as space:
+        lines = _by_length(lines.select("line_id", "line"), space)
+        candidates, crowds = _search(lines, _PAIR, fewest, max_edits, crowded_bucket, space)
+        if crowds is not None:
+            candidates = candidates.union(_crowd_candidates(crowds, crowds, fewest).select(*_PAIR))
+        return materialize(_verified(materialize(candidates.distinct(), space), lines, max_edits, space))
+
+
+def _by_length(lines: DataFrame, space: str) -> DataFrame:
+    """The lines stored with their `length`, in an order that lets a part read only the pages of its own lengths."""
+    sized = lines.withColumn("length", F.length("line")).dropna()
+    return materialize(sized.sortWithinPartitions("length"), space, **_SMALL_PAGES)
+
+
+def _search(
+    lines: DataFrame, pair: Sequence[Column | str], fewest: int, max_edits: int, crowded_bucket: int, space: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The candidates of the sparse buckets, as the columns of `pair`; and the probes of the crowded ones, if any."""
 
     def allowed(length: Column) -> Column:
         return F.least(F.greatest(F.floor(length / CHARS_PER_EDIT), F.lit(fewest)), F.lit(max_edits)).cast("int")
@@ -66,20 +87,21 @@ def similar_pairs(
     measures = {name: _tallies(F.col("line"), letters) for name, letters in _TALLIED.items()} | {
         "parities": F.when(allowed(F.col("length") - fewest) == fewest, _parities(_code_points())),
     }
-    spark, found = lines.sparkSession, []
-    with scratch_space(spark, "lines") as space:
-        # In this order, a part reads only the pages that hold its own lengths.
-        sized = lines.select("line_id", "line", F.length("line").alias("length")).dropna()
-        lines = materialize(sized.sortWithinPartitions("length"), space, **_SMALL_PAGES)
-        parts = list(_parts(lines, allowed))
-        for part in parts:
-            with scratch_space(spark, "keys") as part_space:
-                probes = _probes(lines, part, measures, fewest, crowded_bucket, part_space)
-                found.append(materialize(_candidates(probes, fewest), space))
-            if len(parts) > 1:
-                release_shuffles(spark)
-        candidates = materialize(union_all(found).distinct(), space)
-        return materialize(_verified(candidates, lines, max_edits, space))
+    spark, parts, found, crowded = lines.sparkSession, list(_parts(lines, allowed)), [], []
+    for part in parts:
+        with scratch_space(spark, "keys") as part_space:
+            sparse, crowds = _probes(lines, part, measures, fewest, crowded_bucket, part_space)
+            found.append(materialize(_candidates(sparse, sparse, fewest).select(*pair), space))
+            if crowds is not None:
+                crowded.append(materialize(crowds, space))
+        if len(parts) > 1:
+            release_shuffles(spark)
+    if not crowded:
+        return union_all(found), None
+    crowds = union_all(crowded)
+    texts = _maybe_among(lines.select("line_id", "line"), crowds.where(F.col("allowed") > fewest), "line_id")
+    counts = gram_counts(materialize(texts, space), ignored="".join(_TALLIED.values()))
+    return union_all(found), materialize(crowds.join(counts.hint("merge"), "line_id", "left"), space)
 
 
 def _parts(lines: DataFrame, allowed: Callable[[Column], Column]) -> Iterator[_Part]:
@@ -107,13 +129,15 @@ def _parts(lines: DataFrame, allowed: Callable[[Column], Column]) -> Iterator[_P
 
 def _probes(
     lines: DataFrame, part: _Part, measures: Mapping[str, Column], fewest: int, crowded_bucket: int, space: str
-) -> DataFrame:
-    """The part's entries and lookups that may share their key with another line, each with its line's `measures`."""
+) -> tuple[DataFrame, DataFrame | None]:
+    """The part's entries and lookups that may share their key with another line, each with its line's `measures`.
+
+    Those of the sparse buckets come first, then those of the crowded ones, if any.
+    """
     first, last = part.layouts[0], part.layouts[-1]
     lines = lines.where(F.col("length").between(first.shortest, last.longest + last.allowed))
     entries, lookups = _segment_keys(lines, part)
-    described = F.min("allowed").alias("allowed"), F.count("*").alias("entries")
-    buckets = materialize(entries.groupBy("key").agg(*described), space)
+    buckets = materialize(entries.groupBy("key").agg(F.count("*").alias("entries")), space)
     lookups = materialize(split_by_keys(lookups, buckets, ["key"], part.entries)[0], space)
     visited = buckets.where(F.col("entries") > 1).select("key").union(lookups.select("key"))
     keys = lookups.unionByName(materialize(_maybe_among(entries, visited, "key", part.entries), space))
@@ -121,12 +145,17 @@ def _probes(
     met = _maybe_among(lines, keys, "line_id", part.entries // (first.allowed + 1)).withColumns(measures)
     outline = met.drop("line")
     probes = materialize(keys.join(outline.hint("merge"), "line_id"), space).withColumn("passed_over", F.array())
-    crowded = buckets.where((F.col("entries") > crowded_bucket) & (F.col("allowed") == fewest)).select("key")
-    if first.allowed > fewest or crowded.isEmpty():
-        return probes
-    crowded = broadcast_if_small(crowded)
-    in_crowds = (
-        keys.join(crowded, "key", "left_semi")
+    is_crowded = (F.count("*") > crowded_bucket) & F.bool_or("is_entry")
+    crowded = broadcast_if_small(keys.groupBy("key").agg(is_crowded.alias("crowded")).where("crowded").select("key"))
+    if crowded.isEmpty():
+        return probes, None
+    sparse, has_cells = probes.join(crowded, "key", "left_anti"), F.col("allowed") == fewest
+    unsplit = probes.where(~has_cells).join(crowded, "key", "left_semi")
+    if first.allowed > fewest:
+        return sparse, unsplit
+    in_cells = (
+        keys.where(has_cells)
+        .join(crowded, "key", "left_semi")
         .groupBy("line_id")
         .agg(F.collect_list(F.struct(*keys.drop("line_id").columns)).alias("keys"))
         .join(met.where(F.col("parities").isNotNull()), "line_id")
@@ -135,7 +164,7 @@ def _probes(
         .withColumn("key", F.xxhash64("key", "cell"))
         .drop("cell")
     )
-    return probes.join(crowded, "key", "left_anti").unionByName(materialize(in_crowds, space))
+    return sparse, unsplit.unionByName(in_cells)
 
 
 def _maybe_among(rows: DataFrame, members: DataFrame, key: str, most: int = FULL_AT_KEYS) -> DataFrame:
@@ -143,28 +172,35 @@ def _maybe_among(rows: DataFrame, members: DataFrame, key: str, most: int = FULL
     return split_by_keys(rows, members, [key], min(members.count(), most))[0]
 
 
-def _candidates(probes: DataFrame, fewest: int) -> DataFrame:
-    """The pairs that share a segment and pass the sieves, with the edits that they are `allowed`."""
-    described = F.struct("line_id", "length", *_TALLIED, "parities", "before", "passed_over")
-    index = probes.where("is_entry").select("key", described.alias("other"))
-
-    def flipped(*names: str) -> Column:
-        return sum(F.bit_count(F.col(name).bitwiseXOR(F.col("other")[name])) for name in names)
-
+def _candidates(seekers: DataFrame, sought: DataFrame, fewest: int) -> DataFrame:
+    """Each of the `seekers` beside every `other` entry among the `sought` that has its key and passes the sieves."""
+    described = F.struct(*sought.drop("key", "allowed", "segment", "shift", "is_entry").columns)
+    index = sought.where("is_entry").select("key", described.alias("other"))
     shortfall, limit = F.col("length") - F.col("other.length"), F.col("allowed")
     return (
-        probes.join(index.hint("merge"), "key")
+        seekers.join(index.hint("merge"), "key")
         .where(shortfall.between(0, limit) & (F.abs(shortfall - F.col("shift")) <= limit - F.col("segment")))
-        .where(flipped(*_TALLIED) + shortfall <= 2 * limit)
-        .where((limit > fewest) | (flipped("parities") + shortfall <= 2 * limit))
+        .where(_flipped(*_TALLIED) + shortfall <= 2 * limit)
+        .where((limit > fewest) | (_flipped("parities") + shortfall <= 2 * limit))
         .where(F.col("before").isNull() | (F.col("before") != F.col("other.before")))
         .where((shortfall > 0) | (F.col("line_id") > F.col("other.line_id")))
         .where(~F.arrays_overlap("passed_over", "other.passed_over"))
-        .select("line_id", F.col("other.line_id").alias("other_id"), "allowed")
-        .distinct()
+        .withColumns({"other_id": F.col("other.line_id"), "shortfall": shortfall})
     )
 
 
+def _crowd_candidates(seekers: DataFrame, sought: DataFrame, fewest: int) -> DataFrame:
+    """The `_candidates` that also pass the sieve of `gram_counts`, whose singles complete the tallies."""
+    singles, pairs = (count_changes(F.col(name), F.col("other")[name]) for name in ("singles", "pairs"))
+    shortfall, limit = F.col("shortfall"), F.col("allowed")
+    is_close = (_flipped(*_TALLIED) + singles + shortfall <= 2 * limit) & (pairs + shortfall <= 4 * limit)
+    return _candidates(seekers, sought, fewest).where((limit == fewest) | is_close)
+
+
+def _flipped(*names: str) -> Column:
+    return sum(F.bit_count(F.col(name).bitwiseXOR(F.col("other")[name])) for name in names)
+
+
 def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int, space: str) -> DataFrame:
     """The candidate pairs that are no more edits apart than they are `allowed`, with their `edits`."""
     wanted = candidates.select(F.explode(F.array("line_id", "other_id")).alias("line_id"))
