@@ -165,3 +165,23 @@ def test_lines_of_one_template_with_the_same_letters_in_another_order_are_not_ve
     rows = frame(spark, list(enumerate([*lines, lines[0] + "!" * 12])), "line_id int, line string").coalesce(2)
     assert_same_rows(similar_pairs(rows, 12, min_edits=2), [(60, 0, 12)])
     assert verified == [1]
+
+
+def test_near_copies_are_dropped_without_comparing_each_with_all_others(spark, verified):
+    text = prose(random.Random(10), 150)[:300]
+    rows = [(place, f"{text[:place]}#{text[place + 1 :]}") for place in range(300)]
+    assert_same_rows(drop_repeated_lines(documents(spark, rows)).select("doc_id", "text"), rows[:1])
+    assert sum(verified) < 40 * len(rows)
+
+
+def test_a_line_that_matches_no_leader_of_its_crowd_still_meets_all_earlier_lines(spark, monkeypatch):
+    rng = random.Random(11)
+    seeds = [prose(rng, 60)[:size] for size in (24, 36, 60)]
+    lines = sorted({edited(rng, seed, rng.randint(0, len(seed) // 12 + 1)) for seed in seeds for _ in range(15)})
+    lines = sorted({*lines, *(edited(rng, line, 2) for line in lines)})
+    rng.shuffle(lines)
+    pairs = combinations(enumerate(lines), 2)
+    expected = {(-j,) for (_, a), (j, b) in pairs if levenshtein(a, b) <= max(min(len(a), len(b)) // 12, 2)}
+    monkeypatch.setattr(edit_join, "_LEADERS", 1)
+    rows = frame(spark, [(-n, line, n) for n, line in enumerate(lines)], "line_id int, line string, place int")
+    assert_same_rows(edit_join.later_similar_lines(rows.coalesce(2), 12, crowded_bucket=2, min_edits=2), expected)

@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 
 from wardworks.llm.edit_distance import banded_edit_distance, differing_parts, let, without_shared_ends
 from wardworks.llm.gram_counts import count_changes, gram_counts
+from wardworks.operators.dedup import top_per_key
 from wardworks.operators.frames import literal_array, union_all, with_column_once
-from wardworks.operators.joins import broadcast_if_small
+from wardworks.operators.joins import broadcast_if_small, hint_by_size
 from wardworks.operators.key_filter import FULL_AT_KEYS, split_by_keys
 from wardworks.storage.scratch import materialize, release_shuffles, scratch_space
 
 CHARS_PER_EDIT = 12
 CROWDED_BUCKET = 32
 
+# A line in a crowd meets this many of the crowd's earliest probes, and the others only if it matches none of these.
+_LEADERS = 16
+
 # A part holds an eighth of the index, but at least this many entries and at most those that fill a filter.
 MIN_PART_ENTRIES = 1 << 22
 _PARTS = 8
@@ -70,6 +74,40 @@ def similar_pairs(
         return materialize(_verified(materialize(candidates.distinct(), space), lines, max_edits, space))
 
 
+def later_similar_lines(
+    lines: DataFrame, max_edits: int, crowded_bucket: int = CROWDED_BUCKET, min_edits: int | None = None
+) -> DataFrame:
+    """Each `line_id` that is the later line in one of the `similar_pairs`, by the unique and sortable column `place`.
+
+    One match settles a line, so near copies need not all meet each other: in a crowded bucket, a line is compared with
+    the earliest lines first. One that matches none of these is compared with all earlier ones, so the result is exact.
+    """
+    fewest = max_edits if min_edits is None else min(min_edits, max_edits)
+    is_later = F.col("place") > F.col("other.place")
+    pair = *_PAIR, is_later.alias("is_later")
+    later_id = F.when(F.col("is_later"), F.col("line_id")).otherwise(F.col("other_id")).alias("line_id")
+
+    def meetings(waiting: DataFrame, earlier: DataFrame) -> DataFrame:
+        # The longer line of a pair seeks the shorter one, whichever of them is the earlier.
+        seeking = _crowd_candidates(waiting, earlier, fewest).where(is_later).select(*pair)
+        return seeking.union(_crowd_candidates(earlier, waiting, fewest).where(~is_later).select(*pair))
+
+    with scratch_space(lines.sparkSession, "lines") as space:
+        lines = _by_length(lines.select("line_id", "line", "place"), space)
+
+        def settled_by(candidates: DataFrame) -> DataFrame:
+            similar = _verified(materialize(candidates.distinct(), space), lines, max_edits, space)
+            return similar.select(later_id).distinct()
+
+        candidates, crowds = _search(lines, pair, fewest, max_edits, crowded_bucket, space)
+        if crowds is None:
+            return materialize(settled_by(candidates))
+        leaders = materialize(top_per_key(crowds, ["key"], [F.col("place")], _LEADERS, "rank").drop("rank"), space)
+        settled = materialize(settled_by(candidates.union(meetings(crowds, leaders))), space)
+        waiting = materialize(crowds.join(hint_by_size(settled), "line_id", "left_anti"), space)
+        return materialize(settled.union(settled_by(meetings(waiting, crowds))))
+
+
 def _by_length(lines: DataFrame, space: str) -> DataFrame:
     """The lines stored with their `length`, in an order that lets a part read only the pages of its own lengths."""
     sized = lines.withColumn("length", F.length("line")).dropna()
@@ -218,7 +256,8 @@ def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int, space: st
     both, is_long = (F.col("line"), F.col("other")), F.octet_length("line") >= _SWEPT_FROM_BYTES
     distance = F.when(is_long, let(differing_parts(*both), trimmed)).otherwise(compiled(*both))
     measured = with_column_once(without_shared_ends(pairs, "line", "other"), "edits", distance)
-    return measured.where(F.col("edits").between(0, F.col("allowed"))).select("line_id", "other_id", "edits")
+    similar = measured.where(F.col("edits").between(0, F.col("allowed")))
+    return similar.select(*candidates.drop("allowed").columns, "edits")
 
 
 def _segment_keys(lines: DataFrame, part: _Part) -> tuple[DataFrame, DataFrame]:

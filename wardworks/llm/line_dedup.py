@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardworks.llm.documents import document_key, keyed_rows
 from wardworks.llm.edit_distance import let
-from wardworks.llm.edit_join import similar_pairs
+from wardworks.llm.edit_join import later_similar_lines, similar_pairs
 from wardworks.operators.joins import join_sparse
 from wardworks.operators.key_filter import split_by_keys
 from wardworks.storage.scratch import materialize
@@ -44,8 +44,21 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The documents with all their columns, less their `repeated_lines`. One that had no other content goes."""
-    repeats = repeated_lines(docs, max_edits, min_chars)
+    """The documents with all their columns, less their `repeated_lines`. One that had no other content goes.
+
+    As sources and links are not reported, the search for a line ends with the first earlier one that is similar.
+    """
+    occurrences, distinct, maybe_copied, single = _inventory(docs, min_chars)
+    copied = distinct.where(F.col("n") > 1).select("line_id", "first")
+    shared = maybe_copied.groupBy("line_id", "line").agg(F.min("place").alias("place"))
+    later = later_similar_lines(single.union(shared), max_edits, min_edits=MIN_EDITS)
+    # A line with a similar one before it keeps no occurrence; any other keeps its first.
+    keepers = materialize(
+        copied.unionByName(later, allowMissingColumns=True)
+        .groupBy("line_id")
+        .agg(F.when(F.bool_and(F.col("first").isNotNull()), F.min("first")).alias("kept"))
+    )
+    repeats = _join_digests(occurrences, keepers, ["line_id"]).where(~F.col("kept").eqNullSafe(_place()))
     removals = materialize(repeats.groupBy("document").agg(F.collect_list("line_no").alias("removed")))
     marked = join_sparse(keyed_rows(docs), removals, ["document"], "left")
     text = _without_lines(F.col("row.text").cast("string"), F.col("removed"))
@@ -67,15 +80,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     `source_doc_id` and `source_line_no` name the earliest such line, and `edits` is the distance to it. `n_links`
     counts the different lines, earlier or later, that are similar to this one.
     """
-    lines = _lines(docs)
-    occurrences = materialize(lines.drop("line"))
-    place = F.struct("document", "line_no")
-    distinct = materialize(occurrences.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    occurrences, distinct, maybe_copied, single = _inventory(docs, min_chars)
     copied = distinct.where(F.col("n") > 1)
-
-    comparable = lines.where(F.length("line") >= min_chars).select("line_id", "line")
-    maybe_copied, single = split_by_keys(comparable, copied, ["line_id"], copied.count())
-    links = similar_pairs(single.union(maybe_copied.distinct()), max_edits, min_edits=MIN_EDITS)
+    comparable = single.drop("place").union(maybe_copied.drop("place").distinct())
+    links = similar_pairs(comparable, max_edits, min_edits=MIN_EDITS)
     both_ways = links.union(links.select("other_id", "line_id", "edits"))
 
     firsts = distinct.select(F.col("line_id").alias("other_id"), "first")
@@ -89,7 +97,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     )
     return (
         _join_digests(occurrences, sources, ["line_id"])
-        .where(F.col("first") < place)
+        .where(F.col("first") < _place())
         .select(
             "document",
             "line_no",
@@ -102,6 +110,23 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     )
 
 
+def _inventory(docs: DataFrame, min_chars: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """All occurrences as digests, and the `first` of the `n` occurrences of each distinct line.
+
+    Then the occurrences that have `min_chars` characters, with text and `place`: the possible copies, and the rest.
+    """
+    lines = _lines(docs)
+    occurrences = materialize(lines.drop("line"))
+    distinct = materialize(occurrences.groupBy("line_id").agg(F.min(_place()).alias("first"), F.count("*").alias("n")))
+    copied = distinct.where(F.col("n") > 1)
+    comparable = lines.where(F.length("line") >= min_chars).select("line_id", "line", _place().alias("place"))
+    return occurrences, distinct, *split_by_keys(comparable, copied, ["line_id"], copied.count())
+
+
+def _place() -> Column:
+    return F.struct("document", "line_no")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every `line` that is not blank, with its place and its 128-bit `line_id`."""
     texts = docs.select(document_key(), F.col("text").cast("string").alias("text"))
