@@ -12,9 +12,10 @@ from wardworks.analyses.nearby import nearby_repeats
 from wardworks.models import staging
 from wardworks.models.wards import WardMap
 from wardworks.plans import repairs, warehouse
+from wardworks.plans.queries import refresh_ward_maps
 from wardworks.storage.partitioned import PartitionedTable, Partitioning
 from wardworks.storage.scratch import materialize
-from wardworks.storage.tables import Table
+from wardworks.storage.tables import KeyedTable, Table
 from wardworks.streaming import landing, monitors
 
 MAPS = [WardMap("M", at("2020-01-01"))]
@@ -133,3 +134,22 @@ def test_many_requests_meet_their_neighbours_in_more_partitions(spark, monkeypat
     with executed_plans(spark) as plans:
         assert column(nearby_repeats(staging.stage(raw)), "neighbours") == [1, 2]
     assert any(re.search(r"hashpartitioning\(sr_type.*period#\w+, 12\)", plan) for plan in plans)
+
+
+def test_of_the_text_columns_only_keys_get_statistics(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.upsert(frame(spark, [("a", "x", 1), ("b", None, 2)], "id string, note string, size int").coalesce(1))
+    (file,) = tmp_path.glob("*/*.parquet")
+    statistics = [pq.read_metadata(file).row_group(0).column(index).statistics for index in range(3)]
+    assert [bool(each and each.has_min_max) for each in statistics] == [True, False, True]
+    assert column(table.read().where("note = 'x'"), "id") == ["a"]
+    assert column(table.read().where("note IS NULL"), "id") == ["b"]
+
+
+def test_moved_requests_are_listed_without_shuffling_the_fact(spark, awkward_dir):
+    moved, threshold = refresh_ward_maps(spark, awkward_dir), "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, -1)
+    try:
+        assert "hashpartitioning" not in final_plan(moved.select("*"))
+    finally:
+        spark.conf.unset(threshold)

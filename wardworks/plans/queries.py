@@ -25,6 +25,7 @@ from wardworks.models.lifecycle import replay_lifecycle
 from wardworks.models.staging import last_load_time
 from wardworks.models.wards import newest_edition
 from wardworks.operators.frames import literal_rows, run_together
+from wardworks.operators.joins import join_sparse
 from wardworks.plans import jobs, repairs, reports
 from wardworks.plans.serving import PublishedStar
 from wardworks.plans.warehouse import Warehouse
@@ -129,8 +130,10 @@ def refresh_ward_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, run_time = starting_warehouse(spark, data_dir)
     before = warehouse.fact.read().select(REQUEST_KEY, "created_date", F.col("ward_map_key").alias("old_key"))
     jobs.apply_ward_maps(spark, newest_edition(read_editions(spark, data_dir)), warehouse.folder, run_time)
-    after = warehouse.fact.read().select(REQUEST_KEY, F.col("ward_map_key").alias("new_key"))
-    return before.join(after, REQUEST_KEY).where(~F.col("old_key").eqNullSafe(F.col("new_key")))
+    # Only the rows of the job's own write can differ, so the rest of the fact need not be shuffled to compare it.
+    written = warehouse.fact.read_labelled(warehouse.fact.labels()[-1])
+    after = written.select(REQUEST_KEY, F.col("ward_map_key").alias("new_key"))
+    return join_sparse(before, after, [REQUEST_KEY]).where(~F.col("old_key").eqNullSafe(F.col("new_key")))
 
 
 def refresh_by_modification_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ carry a label; a label that is already there is not written again. One job write
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from wardworks.operators.dedup import newest_per_key
 from wardworks.operators.frames import union_all
@@ -34,6 +34,16 @@ _FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>full|fold|part)(?:-(?P<label>.+)
 type _Save = Callable[[DataFrameWriter, str], None]
 
 
+def parquet_options(rows: DataFrame, keys: Collection[str] = ()) -> dict[str, str]:
+    """How to write the rows: compressed, and without statistics of the text columns that are not `keys`.
+
+    The least and greatest of unsorted texts let no reader skip anything, yet cost two comparisons per value.
+    """
+    texts = (field.name for field in rows.schema if isinstance(field.dataType, StringType) and field.name not in keys)
+    unwanted = ["parquet.size.statistics.enabled", *(f"parquet.column.statistics.enabled#{name}" for name in texts)]
+    return COMPRESSED | dict.fromkeys(unwanted, "false")
+
+
 def time_label(moment: datetime) -> str:
     """A label for a run time. Such labels sort as their times do."""
     return f"{moment:%Y%m%dT%H%M%S.%f}"
@@ -50,6 +60,8 @@ class _Write:
 class Table:
     """A table that is appended to or replaced."""
 
+    keys: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -139,7 +151,7 @@ class Table:
         if label and label in self.labels():
             return
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        save(marked.options(**COMPRESSED), self._next_folder(kind, label))
+        save(marked.options(**parquet_options(rows, self.keys)), self._next_folder(kind, label))
         self._schema = rows.schema
 
     def _next_folder(self, kind: str, label: str) -> str:
