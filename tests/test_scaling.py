@@ -16,7 +16,7 @@ from wardworks.plans.queries import refresh_ward_maps
 from wardworks.storage.partitioned import PartitionedTable, Partitioning
 from wardworks.storage.scratch import materialize
 from wardworks.storage.tables import KeyedTable, Table
-from wardworks.streaming import landing, monitors
+from wardworks.streaming import feeds, landing, monitors
 
 MAPS = [WardMap("M", at("2020-01-01"))]
 
@@ -153,3 +153,14 @@ def test_moved_requests_are_listed_without_shuffling_the_fact(spark, awkward_dir
         assert "hashpartitioning" not in final_plan(moved.select("*"))
     finally:
         spark.conf.unset(threshold)
+
+
+def test_redelivered_parents_and_children_match_once_without_a_state_store(spark, tmp_path):
+    parent = {"sr_number": "P", "created_date": "2024-03-30"}
+    child = {"sr_number": "C", "parent_sr_number": "P", "created_date": "2024-04-01"}
+    relinked, redated = parent | {"parent_sr_number": "Q"}, parent | {"created_date": "2024-03-31"}
+    for batch in ([child, child], [parent, parent, child], [relinked, redated, child, child | {"sr_number": "D"}]):
+        matches = feeds.parent_matches(*arrive(spark, tmp_path, *batch))
+    expected = [(number, days * 86400) for number in "CD" for days in (1, 2)]
+    assert_same_rows(matches.select("sr_number", "lag_seconds"), expected)
+    assert not (tmp_path / "output/_stream_checkpoint/state").exists()

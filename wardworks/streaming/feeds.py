@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from wardworks.functions.dates import day_number, quarter_key
 from wardworks.functions.logic import present
 from wardworks.models.lifecycle import WATCHED_COLUMNS
-from wardworks.operators.frames import distinct_values
+from wardworks.operators.frames import distinct_values, shuffles_sized_for
 from wardworks.operators.joins import hint_by_size
+from wardworks.operators.key_filter import split_by_keys
 from wardworks.schemas import REQUEST_KEY
 from wardworks.storage.partitioned import PartitionedTable, Partitioning
+from wardworks.storage.scratch import materialize, scratch_space
 from wardworks.storage.tables import Table
 from wardworks.streaming.distinct import first_sights
 from wardworks.streaming.landing import Landing, catch_up
@@ -33,43 +35,56 @@ def parent_matches(landing: Landing, folder: str, days: int = PARENT_DAYS) -> Da
 
     Whichever of the two arrives first waits in a table, of which a batch reads only the quarters near its own
     requests. A stream-to-stream join would keep all children of a much-named parent under one key of one task;
-    a join per batch can spread them.
+    a join per batch can spread them. The stream keeps no state, and only children and the requests that they may
+    name are shuffled.
     """
     spark, sighting = landing.spark, [REQUEST_KEY, _PARENT_KEY, "created_date"]
-    # Every request is sighted as a possible parent, without a link of its own, and a duplicate also as a child.
-    roles = (
-        landing.staged(sighting)
-        .where(present(REQUEST_KEY, "created_date"))
-        .withColumn(_PARENT_KEY, F.explode(F.array_distinct(F.array(_PARENT_KEY, F.lit(None)))))
-        .where(~F.col(_PARENT_KEY).eqNullSafe(F.col(REQUEST_KEY)))
-    )
     by_quarter = Partitioning("quarter", quarter_key(F.col("created_date")))
     sightings, feed = PartitionedTable(spark, f"{folder}/sightings", [], by_quarter), Table(spark, f"{folder}/matches")
 
     def write(batch: DataFrame, label: str) -> None:
-        new = hint_by_size(batch)
-        matches = _matches(batch, new, days)
+        # On the stream, this filter would parse each time once more.
+        batch = batch.where(present(REQUEST_KEY, "created_date"))
+        seen = batch.withColumn("is_new", F.lit(True))
         if sightings.exists():
             dates = batch.select(F.col("created_date").cast("date").alias("day")).distinct()
             near = dates.select(F.explode(F.sequence(F.date_sub("day", days), F.date_add("day", days))).alias("day"))
             earlier = sightings.read().where(F.col("quarter").isin(distinct_values(near, quarter_key(F.col("day")))))
-            matches = matches.union(_matches(new, earlier, days)).union(_matches(earlier, new, days))
+            seen = seen.union(earlier.select(*batch.columns, F.lit(False)))
         # In this order, a batch that is replayed before its matches are stored does not meet its own sightings.
-        feed.append(matches, label)
+        with scratch_space(spark, "matches") as space:
+            feed.append(_new_matches(seen, days, space), label)
         sightings.upsert(batch, label)
 
-    catch_up(first_sights(roles, sighting), folder, write)
+    catch_up(landing.staged(sighting).select(*sighting), folder, write)
     return feed.read()
 
 
-def _matches(child_sightings: DataFrame, parent_sightings: DataFrame, days: int) -> DataFrame:
+def _new_matches(seen: DataFrame, days: int, space: str) -> DataFrame:
+    """The matches among sightings in which the child or the parent has only sightings that are marked `is_new`."""
+
+    def distinct(rows: DataFrame, most: int) -> DataFrame:
+        once = rows.groupBy(*rows.drop("is_new").columns).agg(F.bool_and("is_new").alias("is_new"))
+        with shuffles_sized_for(rows.sparkSession, most):
+            return materialize(once, space)
+
+    linked = seen.where(F.col(_PARENT_KEY) != F.col(REQUEST_KEY))
+    links = linked.count()
+    children = distinct(linked, links)
+    named = children.select(F.col(_PARENT_KEY).alias(REQUEST_KEY))
+    parents = distinct(split_by_keys(seen.drop(_PARENT_KEY), named, [REQUEST_KEY], links)[0], links)
+    is_new = F.col("is_new")
+    of_new_children = _matches(children.where(is_new), hint_by_size(parents), days)
+    return of_new_children.union(_matches(children.where(~is_new), hint_by_size(parents.where(is_new)), days))
+
+
+def _matches(children: DataFrame, parent_sightings: DataFrame, days: int) -> DataFrame:
     def period(day: Column) -> Column:
         return F.floor(day / max(days, 1))
 
     # Joining on periods too keeps a child away from those sightings of its parent that cannot match.
     created_on = day_number(F.col("created_date"))
-    children = child_sightings.where(present(_PARENT_KEY))
-    parents = parent_sightings.where(~present(_PARENT_KEY)).select(
+    parents = parent_sightings.select(
         F.col(REQUEST_KEY).alias(_PARENT_KEY),
         period(created_on).alias("period"),
         F.col("created_date").alias("parent_created_date"),

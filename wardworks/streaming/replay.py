@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardworks.storage import paths
 from wardworks.storage.scratch import scratch_folder
-from wardworks.storage.tables import COMPRESSED
+from wardworks.storage.tables import parquet_options
 from wardworks.streaming.landing import Landing
 
 _MIN_FILES_PER_BATCH = 4
@@ -24,9 +24,11 @@ def replay[Result](table: DataFrame, job: Callable[[Landing, str], Result], batc
     rows_per_file = math.ceil(table.count() / (batches * _MIN_FILES_PER_BATCH))
     is_later = F.pmod(F.xxhash64(table.columns[0]), F.lit(batches)) > 0
     waves = {"first": table.where(~is_later), "later": table.where(is_later)}
+    # These files are read once, which does not repay the building of dictionaries.
+    options = parquet_options(table) | {"parquet.enable.dictionary": "false"}
     # One write with `partitionBy` would sort all rows of each task, only to tell the two waves apart.
     for wave, rows in waves.items():
-        rows.write.options(maxRecordsPerFile=rows_per_file, **COMPRESSED).parquet(f"{outbox}/{wave}")
+        rows.write.options(maxRecordsPerFile=rows_per_file, **options).parquet(f"{outbox}/{wave}")
 
     files = spark.read.schema(table.schema).parquet(*(paths.literal(f"{outbox}/{wave}") for wave in waves)).inputFiles()
     landing = Landing(spark, scratch_folder(spark, "landing"), len(files) // batches + 1)
