@@ -13,6 +13,7 @@ from wardworks.models import staging
 from wardworks.models.wards import WardMap
 from wardworks.plans import repairs, warehouse
 from wardworks.plans.queries import refresh_ward_maps
+from wardworks.quality.ledger import CheckLedger
 from wardworks.storage.partitioned import PartitionedTable, Partitioning
 from wardworks.storage.scratch import materialize
 from wardworks.storage.tables import KeyedTable, Table
@@ -164,3 +165,20 @@ def test_redelivered_parents_and_children_match_once_without_a_state_store(spark
     expected = [(number, days * 86400) for number in "CD" for days in (1, 2)]
     assert_same_rows(matches.select("sr_number", "lag_seconds"), expected)
     assert not (tmp_path / "output/_stream_checkpoint/state").exists()
+
+
+def test_only_numbers_that_may_repeat_are_shuffled_to_count_repeats(spark, tmp_path, monkeypatch):
+    first = deliveries(spark, *[{}] * 40, {"sr_number": "R0"}, {"sr_number": " R1"})
+    shuffled, repartition = [], type(first).repartition
+
+    def recorded(rows, *keys):
+        shuffled.append(sorted(set(column(rows, "number"))))
+        return repartition(rows, *keys)
+
+    raw = Table(spark, tmp_path / "raw")
+    raw.append(first, "first")
+    raw.append(deliveries(spark, {"sr_number": "R0"}, {"sr_number": "R2"}, {"sr_number": "new"}), "second")
+    monkeypatch.setattr(type(first), "repartition", recorded)
+    totals = CheckLedger(spark, f"{tmp_path}/ledger").totals(raw)
+    assert (totals.raw_keys_repeated, totals.keys_repeated) == (2, 3)
+    assert shuffled == [["R0", "R1"], ["R0", "R2"]]

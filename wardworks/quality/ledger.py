@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from wardworks.models.staging import stage
 from wardworks.operators.frames import scalar
 from wardworks.operators.joins import join_sparse
+from wardworks.operators.key_filter import split_by_keys
 from wardworks.quality import suite
 from wardworks.quality.checks import Check
 from wardworks.schemas import REQUEST_KEY
+from wardworks.storage.scratch import materialize, scratch_space
 from wardworks.storage.tables import Table
 
 _ROW_CHECKS = {"raw_key_missing": suite.RAW_KEY_PRESENT, **suite.ROW_RULES}
@@ -71,21 +73,26 @@ class CheckLedger:
 
         new = self._numbers.read_labelled(label)
         counts = new.select("number", "raw_number", F.lit(0).alias("before"), F.col("deliveries").alias("after"))
-        if not afresh:
-            earlier = self._numbers.scan(self._numbers.folders()[:-1])
-            known = join_sparse(earlier, new.select("number"), ["number"], "left_semi")
-            counts = counts.union(known.select("number", "raw_number", "deliveries", "deliveries"))
         rules = new.agg(*(F.sum(name).alias(name) for name in _ROW_CHECKS), *(F.max(x).alias(x) for x in _LATEST))
-        write(self._raw_tallies, rules.unionByName(_newly_repeated(counts), allowMissingColumns=True), label)
+        with scratch_space(new.sparkSession, "ledger") as space:
+            if not afresh:
+                earlier = self._numbers.scan(self._numbers.folders()[:-1]).select("number", "raw_number", "deliveries")
+                known = materialize(join_sparse(earlier, new.select("number"), ["number"], "left_semi"), space)
+                counts = counts.union(known.select("number", "raw_number", "deliveries", "deliveries"))
+            write(self._raw_tallies, rules.unionByName(_newly_repeated(counts), allowMissingColumns=True), label)
 
 
 def _newly_repeated(counts: DataFrame) -> DataFrame:
     """How many raw and staged numbers have several deliveries `after` a write, but had not `before` it."""
     sums = F.sum("before").alias("before"), F.sum("after").alias("after")
     tips_over = (F.col("before") <= 1) & (F.col("after") > 1)
+    # Most numbers are new, plainly spelt and delivered once. These cannot repeat, and stay out of the shuffle.
+    is_plain = (F.col("before") == 0) & (F.col("after") == 1) & F.col("raw_number").eqNullSafe(F.col("number"))
+    suspects = counts.where(~is_plain).select("number")
+    may_repeat, _ = split_by_keys(counts, suspects, ["number"], suspects.count())
     # A number has one row per spelling and write here, so one shuffle by number serves both groupings.
     return (
-        counts.repartition("number")
+        may_repeat.repartition("number")
         .groupBy("number", "raw_number")
         .agg(*sums)
         .groupBy("number")
