@@ -143,8 +143,8 @@ def test_of_the_text_columns_only_keys_get_statistics(spark, tmp_path):
     (file,) = tmp_path.glob("*/*.parquet")
     statistics = [pq.read_metadata(file).row_group(0).column(index).statistics for index in range(3)]
     assert [bool(each and each.has_min_max) for each in statistics] == [True, False, True]
-    assert column(table.read().where("note = 'x'"), "id") == ["a"]
-    assert column(table.read().where("note IS NULL"), "id") == ["b"]
+    assert_same_rows(table.read().where("note = 'x'"), [("a", "x", 1)])
+    assert_same_rows(table.read().where("note IS NULL"), [("b", None, 2)])
 
 
 def test_moved_requests_are_listed_without_shuffling_the_fact(spark, awkward_dir):
