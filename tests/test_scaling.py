@@ -172,7 +172,7 @@ def test_only_numbers_that_may_repeat_are_shuffled_to_count_repeats(spark, tmp_p
     shuffled, repartition = [], type(first).repartition
 
     def recorded(rows, *keys):
-        shuffled.append(sorted(set(column(rows, "number"))))
+        shuffled.append(sorted(set(column(rows, "number", "number"))))
         return repartition(rows, *keys)
 
     raw = Table(spark, tmp_path / "raw")
