@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 from tests.support.compare import assert_same_rows, final_plan
 from tests.support.rows import frame
-from wardworks.llm import edit_join
+from wardworks.llm import edit_join, line_dedup
 from wardworks.llm.edit_distance import banded_edit_distance, without_shared_ends
 from wardworks.llm.edit_join import similar_pairs
 from wardworks.llm.line_dedup import dedup_lines, drop_repeated_lines
+from wardworks.operators.frames import scalar
+from wardworks.operators.joins import measured_bytes
 
 NOTICE = "All rights are reserved."
 
@@ -185,3 +187,48 @@ def test_a_line_that_matches_no_leader_of_its_crowd_still_meets_all_earlier_line
     monkeypatch.setattr(edit_join, "_LEADERS", 1)
     rows = frame(spark, [(-n, line, n) for n, line in enumerate(lines)], "line_id int, line string, place int")
     assert_same_rows(edit_join.later_similar_lines(rows.coalesce(2), 12, crowded_bucket=2, min_edits=2), expected)
+
+
+def test_a_line_makes_few_and_narrow_lookups_however_wide_its_id_is(spark, monkeypatch):
+    rng = random.Random(12)
+    text = prose(rng, 150)[:380]
+    # Made up for the test: long ids, and copies of one line that are moved to every shift from both of its ends.
+    lines = [f"{'<' * start}{text}{'>' * end}" for start in range(7) for end in range(7)]
+    rows = [(rng.randbytes(500).hex(), line, place) for place, line in enumerate(lines)]
+    most_lookups, widths, segment_keys = [], [], edit_join._segment_keys
+
+    def recorded(*arguments):
+        entries, lookups = segment_keys(*arguments)
+        most_lookups.append(scalar(lookups.groupBy("line_id").count(), F.max("count")))
+        widths.append(measured_bytes(lookups) / lookups.count())
+        return entries, lookups
+
+    monkeypatch.setattr(edit_join, "_segment_keys", recorded)
+    lines = frame(spark, rows, "line_id string, line string, place int").coalesce(2)
+    assert_same_rows(edit_join.later_similar_lines(lines, 12, min_edits=2), [row[:1] for row in rows[1:]])
+    assert max(most_lookups) <= 72
+    assert max(widths) <= 128
+
+
+def test_every_link_among_near_copies_is_counted_without_joining_the_links_again(spark, monkeypatch):
+    text = prose(random.Random(13), 150)[:300]
+    # Made up for the test: thirty copies of one line, each spoilt in another place.
+    rows = [(place, f"{text[:place]}#{text[place + 1 :]}") for place in range(0, 300, 10)]
+    joined, join_digests = [], line_dedup._join_digests
+
+    def counted(digests, stored, keys):
+        joined.append(stored.count())
+        return join_digests(digests, stored, keys)
+
+    monkeypatch.setattr(line_dedup, "_join_digests", counted)
+    removed = dedup_lines(documents(spark, rows)).select("doc_id", F.inline("removed"))
+    assert_same_rows(removed, [(doc_id, 0, 0, 0, 2, len(rows) - 1) for doc_id, _ in rows[1:]])
+    assert max(joined) <= len(rows)
+
+
+def test_shared_ends_are_cut_between_characters_even_where_these_share_bytes(spark):
+    twins = ("éè", "é©", "😀😁", "😀\U0005f600")
+    pairs = [tuple(f"{'a' * size}{each}{'z' * size}" for each in twin) for twin in twins for size in range(9)]
+    cut = without_shared_ends(frame(spark, pairs, "a string, b string"), "a", "b").collect()
+    assert sorted(a.strip("az") + b.strip("az") for a, b in cut) == sorted(twins * 9)
+    assert all(levenshtein(a, b) == 1 and len(a) <= 7 for a, b in cut)

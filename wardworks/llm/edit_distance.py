@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # The band of 2 * max_edits + 1 diagonals, and a carry, must fit a signed 64-bit integer.
 _MOST_EDITS = 30
 
-_TRIM_STEPS = (1024, 512, 256, 128, 64, 32, 16, 8)
+_TRIM_STEPS = (1024, 512, 256, 128, 64, 32, 16, 8, 4)
+_MOST_CONTINUATION_BYTES = 3
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -41,21 +42,26 @@ def differing_parts(left: Column, right: Column) -> Column:
 
 
 def without_shared_ends(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """Cut from two string columns the start and the end that they share, to within 8 and up to 2,040 characters each.
+    """Cut from two string columns the start and the end that they share, to within 6 and up to 2,044 bytes each.
 
-    Their distance stays the same. Unlike `differing_parts` this holds no lambda, so Spark compiles it.
+    Their distance stays the same: no character is split, and invalid UTF-8 is left whole. Bytes are compared, as they
+    are found without reading up to them. Unlike `differing_parts` this holds no lambda, so Spark compiles it.
     """
-    shared = F.col("_shared")
-    rests = {
-        F.left: lambda text: F.substr(text, shared + 1),
-        F.right: lambda text: F.left(text, F.length(text) - shared),
-    }
-    for end, rest in rests.items():
+    shared, names = F.col("_shared"), (left, right)
+    is_valid = F.is_valid_utf8(left) & F.is_valid_utf8(right)
+    pairs = pairs.withColumns({"_is_valid": is_valid} | {name: F.col(name).cast("binary") for name in names})
+    for at_start in (True, False):
         pairs = pairs.withColumn("_shared", F.lit(0))
         for size in (shared + step for step in _TRIM_STEPS):
-            pairs = pairs.withColumn("_shared", F.when(end(left, size) == end(right, size), size).otherwise(shared))
-        pairs = pairs.withColumns({name: rest(F.col(name)) for name in (left, right)})
-    return pairs.drop("_shared")
+            ours, theirs = (F.substring(name, 1 if at_start else -size, size) for name in names)
+            pairs = pairs.withColumn("_shared", F.when(F.col("_is_valid") & (ours == theirs), size).otherwise(shared))
+        after_cut = F.substring(left, shared + 1 if at_start else -shared, 1)
+        splits_character = (shared > 0) & after_cut.between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        for _ in range(_MOST_CONTINUATION_BYTES):
+            pairs = pairs.withColumn("_shared", F.when(splits_character, shared - 1).otherwise(shared))
+        start = shared + 1 if at_start else 1
+        pairs = pairs.withColumns({name: F.substring(name, start, F.length(name) - shared) for name in names})
+    return pairs.withColumns({name: F.col(name).cast("string") for name in names}).drop("_shared", "_is_valid")
 
 
 def _shared_length(pair: Column, end: Callable[[Column, Column], Column]) -> Column:

@@ -3,14 +3,15 @@
 A line that allows k edits is cut into k + 1 segments, which are its entries in the index. That many edits leave one
 segment whole, so a similar line finds it by looking up those few of its own substrings that could be that segment.
 
-A line looks up about a hundred keys, which together are far larger than its text. So the index is searched a part at
-a time, through a filter of that part's keys, and only the few lookups that may find something are stored or shuffled.
+A line looks up dozens of keys, which together are far larger than its text. So the index is searched a part at a time,
+through a filter of that part's keys, and only the few lookups that may find something are stored or shuffled. They
+carry a serial number of their line, however wide its own id is.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import reduce
-from itertools import combinations, starmap
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -20,7 +21,7 @@ from wardworks.llm.edit_distance import banded_edit_distance, differing_parts, l
 from wardworks.llm.gram_counts import count_changes, gram_counts
 from wardworks.operators.dedup import top_per_key
 from wardworks.operators.frames import literal_array, union_all, with_column_once
-from wardworks.operators.joins import broadcast_if_small, hint_by_size
+from wardworks.operators.joins import hint_by_size, restrict_to_keys
 from wardworks.operators.key_filter import FULL_AT_KEYS, split_by_keys
 from wardworks.storage.scratch import materialize, release_shuffles, scratch_space
 
@@ -35,10 +36,16 @@ MIN_PART_ENTRIES = 1 << 22
 _PARTS = 8
 _LAYOUT = "allowed int, width int, shortest int, longest int, entries long"
 _PAIR = ("line_id", "other_id", "allowed")
-_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+_SMALL_PACKED_PAGES = _NO_DICTIONARY | {
+    "parquet.page.row.count.limit": "1000",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 _CLASSES_PER_CELL = 3
 _TALLIED = {"common_letters": " etaoinr", "other_letters": "shdlucbg"}
+_OUTLINE = ("line_id", "length", *_TALLIED, "parities")
 
 # Spark's own banded distance is compiled, but its time grows with the square of the length; the sweep's is linear.
 _SWEPT_FROM_BYTES = 2_000
@@ -67,11 +74,13 @@ def similar_pairs(
     """
     fewest = max_edits if min_edits is None else min(min_edits, max_edits)
     with scratch_space(lines.sparkSession, "lines") as space:
-        lines = _by_length(lines.select("line_id", "line"), space)
-        candidates, crowds = _search(lines, _PAIR, fewest, max_edits, crowded_bucket, space)
+        lines = _by_length(lines, F.struct(F.length("line").alias("length"), "line_id"), fewest, max_edits, space)
+        candidates, crowds = _search(lines, fewest, max_edits, crowded_bucket, space)
         if crowds is not None:
             candidates = candidates.union(_crowd_candidates(crowds, crowds, fewest).select(*_PAIR))
-        return materialize(_verified(materialize(candidates.distinct(), space), lines, max_edits, space))
+        similar = _verified(materialize(candidates.distinct(), space), lines, max_edits, space)
+        longer, shorter = (pick("name", "other_name")["line_id"] for pick in (F.greatest, F.least))
+        return materialize(similar.select(longer.alias("line_id"), shorter.alias("other_id"), "edits"))
 
 
 def later_similar_lines(
@@ -84,52 +93,59 @@ def later_similar_lines(
     """
     fewest = max_edits if min_edits is None else min(min_edits, max_edits)
     is_later = F.col("place") > F.col("other.place")
-    pair = *_PAIR, is_later.alias("is_later")
-    later_id = F.when(F.col("is_later"), F.col("line_id")).otherwise(F.col("other_id")).alias("line_id")
 
     def meetings(waiting: DataFrame, earlier: DataFrame) -> DataFrame:
         # The longer line of a pair seeks the shorter one, whichever of them is the earlier.
-        seeking = _crowd_candidates(waiting, earlier, fewest).where(is_later).select(*pair)
-        return seeking.union(_crowd_candidates(earlier, waiting, fewest).where(~is_later).select(*pair))
+        seeking = _crowd_candidates(waiting, earlier, fewest).where(is_later).select(*_PAIR)
+        return seeking.union(_crowd_candidates(earlier, waiting, fewest).where(~is_later).select(*_PAIR))
 
     with scratch_space(lines.sparkSession, "lines") as space:
-        lines = _by_length(lines.select("line_id", "line", "place"), space)
+        lines = _by_length(lines, F.struct("place", "line_id"), fewest, max_edits, space)
 
         def settled_by(candidates: DataFrame) -> DataFrame:
             similar = _verified(materialize(candidates.distinct(), space), lines, max_edits, space)
-            return similar.select(later_id).distinct()
+            later_id = F.when(F.col("name") > F.col("other_name"), F.col("line_id")).otherwise(F.col("other_id"))
+            return similar.select(later_id.alias("line_id"), F.greatest("name", "other_name").alias("name")).distinct()
 
-        candidates, crowds = _search(lines, pair, fewest, max_edits, crowded_bucket, space)
+        candidates, crowds = _search(lines, fewest, max_edits, crowded_bucket, space, "name.place")
         if crowds is None:
-            return materialize(settled_by(candidates))
-        leaders = materialize(top_per_key(crowds, ["key"], [F.col("place")], _LEADERS, "rank").drop("rank"), space)
+            return materialize(settled_by(candidates).select("name.line_id"))
+        earliest = top_per_key(crowds.select("key", "line_id", "place"), ["key"], [F.col("place")], _LEADERS, "rank")
+        leaders = materialize(restrict_to_keys(crowds, earliest, ["key", "line_id"]), space)
         settled = materialize(settled_by(candidates.union(meetings(crowds, leaders))), space)
-        waiting = materialize(crowds.join(hint_by_size(settled), "line_id", "left_anti"), space)
-        return materialize(settled.union(settled_by(meetings(waiting, crowds))))
+        waiting = materialize(crowds.join(hint_by_size(settled.drop("name")), "line_id", "left_anti"), space)
+        release_shuffles(lines.sparkSession)
+        return materialize(settled.union(settled_by(meetings(waiting, crowds))).select("name.line_id"))
 
 
-def _by_length(lines: DataFrame, space: str) -> DataFrame:
-    """The lines stored with their `length`, in an order that lets a part read only the pages of its own lengths."""
-    sized = lines.withColumn("length", F.length("line")).dropna()
-    return materialize(sized.sortWithinPartitions("length"), space, **_SMALL_PAGES)
+def _allowed(fewest: int, max_edits: int, length: Column) -> Column:
+    return F.least(F.greatest(F.floor(length / CHARS_PER_EDIT), F.lit(fewest)), F.lit(max_edits)).cast("int")
 
 
-def _search(
-    lines: DataFrame, pair: Sequence[Column | str], fewest: int, max_edits: int, crowded_bucket: int, space: str
-) -> tuple[DataFrame, DataFrame | None]:
-    """The candidates of the sparse buckets, as the columns of `pair`; and the probes of the crowded ones, if any."""
+def _by_length(lines: DataFrame, name: Column, fewest: int, max_edits: int, space: str) -> DataFrame:
+    """The lines stored with their `_OUTLINE`, in an order that lets a part read only the pages of its own lengths.
+
+    From here on `line_id` is a serial number, and the struct `name` holds what the caller knows the line by.
+    """
+    named = lines.select(name.alias("name"), "line").select("*", "name.*").dropna()
+    sized = named.select("name", "line", F.length("line").alias("length")).sortWithinPartitions("length")
+    parities = F.when(_allowed(fewest, max_edits, F.col("length") - fewest) == fewest, _parities(_code_points()))
+    outline = {"line_id": F.monotonically_increasing_id(), **_tallies(F.col("line")), "parities": parities}
+    return materialize(sized.withColumns(outline), space, **_SMALL_PACKED_PAGES)
 
-    def allowed(length: Column) -> Column:
-        return F.least(F.greatest(F.floor(length / CHARS_PER_EDIT), F.lit(fewest)), F.lit(max_edits)).cast("int")
 
-    measures = {name: _tallies(F.col("line"), letters) for name, letters in _TALLIED.items()} | {
-        "parities": F.when(allowed(F.col("length") - fewest) == fewest, _parities(_code_points())),
-    }
+def _search(
+    lines: DataFrame, fewest: int, max_edits: int, crowded_bucket: int, space: str, *carried: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The candidates of the sparse buckets; and the probes of the crowded ones, if any, with the `carried` columns."""
+    allowed = partial(_allowed, fewest, max_edits)
     spark, parts, found, crowded = lines.sparkSession, list(_parts(lines, allowed)), [], []
+    if len(parts) > 1:
+        release_shuffles(spark)
     for part in parts:
         with scratch_space(spark, "keys") as part_space:
-            sparse, crowds = _probes(lines, part, measures, fewest, crowded_bucket, part_space)
-            found.append(materialize(_candidates(sparse, sparse, fewest).select(*pair), space))
+            sparse, crowds = _probes(lines, part, fewest, crowded_bucket, part_space)
+            found.append(materialize(_candidates(sparse, sparse, fewest).select(*_PAIR), space))
             if crowds is not None:
                 crowded.append(materialize(crowds, space))
         if len(parts) > 1:
@@ -137,9 +153,13 @@ def _search(
     if not crowded:
         return union_all(found), None
     crowds = union_all(crowded)
-    texts = _maybe_among(lines.select("line_id", "line"), crowds.where(F.col("allowed") > fewest), "line_id")
-    counts = gram_counts(materialize(texts, space), ignored="".join(_TALLIED.values()))
-    return union_all(found), materialize(crowds.join(counts.hint("merge"), "line_id", "left"), space)
+    texts = materialize(_maybe_among(lines.select("line_id", "line", *carried), crowds, "line_id"), space)
+    counts = gram_counts(texts.where(allowed(F.length("line")) > fewest), ignored="".join(_TALLIED.values()))
+    if carried:
+        crowds = crowds.join(texts.drop("line").hint("merge"), "line_id")
+    # The probes of one key are much alike, so side by side they compress well in every later shuffle.
+    crowds = crowds.join(counts.hint("merge"), "line_id", "left").sortWithinPartitions("key", *_TALLIED)
+    return union_all(found), materialize(crowds, space)
 
 
 def _parts(lines: DataFrame, allowed: Callable[[Column], Column]) -> Iterator[_Part]:
@@ -166,43 +186,44 @@ def _parts(lines: DataFrame, allowed: Callable[[Column], Column]) -> Iterator[_P
 
 
 def _probes(
-    lines: DataFrame, part: _Part, measures: Mapping[str, Column], fewest: int, crowded_bucket: int, space: str
+    lines: DataFrame, part: _Part, fewest: int, crowded_bucket: int, space: str
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The part's entries and lookups that may share their key with another line, each with its line's `measures`.
+    """The part's entries and lookups that may share their key with another line, each with its line's `_OUTLINE`.
 
     Those of the sparse buckets come first, then those of the crowded ones, if any.
     """
     first, last = part.layouts[0], part.layouts[-1]
     lines = lines.where(F.col("length").between(first.shortest, last.longest + last.allowed))
+    store = partial(materialize, space=space, **_NO_DICTIONARY)
     entries, lookups = _segment_keys(lines, part)
-    buckets = materialize(entries.groupBy("key").agg(F.count("*").alias("entries")), space)
-    lookups = materialize(split_by_keys(lookups, buckets, ["key"], part.entries)[0], space)
-    visited = buckets.where(F.col("entries") > 1).select("key").union(lookups.select("key"))
-    keys = lookups.unionByName(materialize(_maybe_among(entries, visited, "key", part.entries), space))
-
-    met = _maybe_among(lines, keys, "line_id", part.entries // (first.allowed + 1)).withColumns(measures)
-    outline = met.drop("line")
-    probes = materialize(keys.join(outline.hint("merge"), "line_id"), space).withColumn("passed_over", F.array())
-    is_crowded = (F.count("*") > crowded_bucket) & F.bool_or("is_entry")
-    crowded = broadcast_if_small(keys.groupBy("key").agg(is_crowded.alias("crowded")).where("crowded").select("key"))
+    buckets = store(entries.groupBy("key").agg(F.count("*").alias("entries")))
+    lookups = store(split_by_keys(lookups, buckets, ["key"], part.entries)[0])
+
+    # A bucket's visitors are all its probes but the first entry.
+    visits = buckets.where(F.col("entries") > 1).select("key", (F.col("entries") - 1).alias("visitors"))
+    visited = store(visits.union(lookups.select("key", F.lit(1))).groupBy("key").agg(F.sum("visitors").alias("n")))
+    probes = lookups.unionByName(store(_maybe_among(entries, visited, "key", part.entries)))
+    probes = probes.withColumn("passed_over", F.array())
+
+    crowded = visited.where(F.col("n") >= crowded_bucket).select("key")
     if crowded.isEmpty():
         return probes, None
-    sparse, has_cells = probes.join(crowded, "key", "left_anti"), F.col("allowed") == fewest
-    unsplit = probes.where(~has_cells).join(crowded, "key", "left_semi")
+    crowded, has_cells = hint_by_size(crowded), F.col("allowed") == fewest
+    sparse, crowds = (probes.join(crowded, "key", how) for how in ("left_anti", "left_semi"))
     if first.allowed > fewest:
-        return sparse, unsplit
+        return sparse, crowds
+    texts = _maybe_among(lines.where(F.col("parities").isNotNull()), crowds.where(has_cells), "line_id")
     in_cells = (
-        keys.where(has_cells)
-        .join(crowded, "key", "left_semi")
+        crowds.where(has_cells)
         .groupBy("line_id")
-        .agg(F.collect_list(F.struct(*keys.drop("line_id").columns)).alias("keys"))
-        .join(met.where(F.col("parities").isNotNull()), "line_id")
-        .select(*outline.columns, "keys", F.inline(let(_code_points(), lambda codes: _cells(codes, fewest))))
-        .select(*outline.columns, "cell", "passed_over", F.inline("keys"))
+        .agg(F.collect_list(F.struct(*lookups.drop(*_OUTLINE).columns)).alias("keys"))
+        .join(texts, "line_id")
+        .select(*_OUTLINE, "keys", F.inline(let(_code_points(), lambda codes: _cells(codes, fewest))))
+        .select(*_OUTLINE, "cell", "passed_over", F.inline("keys"))
         .withColumn("key", F.xxhash64("key", "cell"))
         .drop("cell")
     )
-    return sparse, unsplit.unionByName(in_cells)
+    return sparse, crowds.where(~has_cells).unionByName(in_cells)
 
 
 def _maybe_among(rows: DataFrame, members: DataFrame, key: str, most: int = FULL_AT_KEYS) -> DataFrame:
@@ -212,12 +233,12 @@ def _maybe_among(rows: DataFrame, members: DataFrame, key: str, most: int = FULL
 
 def _candidates(seekers: DataFrame, sought: DataFrame, fewest: int) -> DataFrame:
     """Each of the `seekers` beside every `other` entry among the `sought` that has its key and passes the sieves."""
-    described = F.struct(*sought.drop("key", "allowed", "segment", "shift", "is_entry").columns)
+    described = F.struct(*sought.drop("key", "allowed", "depth", "shift", "is_entry").columns)
     index = sought.where("is_entry").select("key", described.alias("other"))
     shortfall, limit = F.col("length") - F.col("other.length"), F.col("allowed")
     return (
         seekers.join(index.hint("merge"), "key")
-        .where(shortfall.between(0, limit) & (F.abs(shortfall - F.col("shift")) <= limit - F.col("segment")))
+        .where(shortfall.between(0, limit) & (F.abs(shortfall - F.col("shift")) <= limit - F.col("depth")))
         .where(_flipped(*_TALLIED) + shortfall <= 2 * limit)
         .where((limit > fewest) | (_flipped("parities") + shortfall <= 2 * limit))
         .where(F.col("before").isNull() | (F.col("before") != F.col("other.before")))
@@ -240,11 +261,13 @@ def _flipped(*names: str) -> Column:
 
 
 def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int, space: str) -> DataFrame:
-    """The candidate pairs that are no more edits apart than they are `allowed`, with their `edits`."""
-    wanted = candidates.select(F.explode(F.array("line_id", "other_id")).alias("line_id"))
-    texts = materialize(_maybe_among(lines.select("line_id", "line"), wanted, "line_id"), space)
+    """The candidate pairs that are no further apart than `allowed`, with their `name`, `other_name` and `edits`."""
+    release_shuffles(lines.sparkSession)
+    ends = candidates.select(F.explode(F.array("line_id", "other_id")).alias("line_id"))
+    wanted = materialize(ends.distinct(), space)
+    texts = materialize(_maybe_among(lines.select("line_id", "line", "name"), wanted, "line_id"), space)
     pairs = candidates.join(texts.hint("merge"), "line_id")
-    pairs = pairs.join(texts.toDF("other_id", "other").hint("merge"), "other_id")
+    pairs = pairs.join(texts.toDF("other_id", "other", "other_name").hint("merge"), "other_id")
 
     def compiled(left: Column, right: Column) -> Column:
         return F.call_function("levenshtein", left, right, F.col("allowed"))
@@ -257,30 +280,37 @@ def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int, space: st
     distance = F.when(is_long, let(differing_parts(*both), trimmed)).otherwise(compiled(*both))
     measured = with_column_once(without_shared_ends(pairs, "line", "other"), "edits", distance)
     similar = measured.where(F.col("edits").between(0, F.col("allowed")))
-    return similar.select(*candidates.drop("allowed").columns, "edits")
+    return similar.select("line_id", "other_id", "name", "other_name", "edits")
 
 
 def _segment_keys(lines: DataFrame, part: _Part) -> tuple[DataFrame, DataFrame]:
     """The `key` of each of the lines' own segments in the part, marked `is_entry`; and the others that they look up.
 
-    A line probes each layout of the shorter lines within its reach. Of k edits, segment i need only be sought where at
-    most i lie before it and at most k - i after it. `before` is the key sought for the previous segment at the same
-    `shift`, if any: a pair that agrees in it has met there.
+    A line probes each layout of the shorter lines within its reach. Segments are laid from its start and its end in
+    turn, and share out the layout's shortest length. Of k edits, the segment at `depth` i from an end need only be
+    sought where at most i lie on that side of it and at most k - i on the other. `before` is the key sought for its
+    outer neighbour at the same `shift`, if any: a pair that agrees in it has met there.
     """
-    length, limit, segment, shift = map(F.col, ("length", "allowed", "segment", "shift"))
+    length, limit, segment, depth, shift = map(F.col, ("length", "allowed", "segment", "depth", "shift"))
     least, most = F.greatest(length - F.col("longest"), F.lit(0)), F.least(length - F.col("shortest"), limit)
+
+    def border(step: int) -> Column:
+        return F.floor((depth + step).cast("long") * F.col("shortest") / (limit + 1)).cast("int")
+
     segments = (
         lines.select("*", F.inline(literal_array(part.layouts, _LAYOUT)))
         .where(least <= most)
         .select("*", _fixed_width_text())
         .withColumn("segment", F.explode(F.lit(list(part.segments))))
         .where(segment <= limit)
+        .withColumn("depth", F.shiftright(segment, 1))
+        .withColumns({"outer": border(-1), "near": border(0), "far": border(1)})
     )
-    later = limit - segment
-    shifts = F.sequence(F.greatest(-segment, least - later), F.least(segment, most + later))
+    shifts = F.sequence(F.greatest(-depth, least - (limit - depth)), depth)
     is_entry = ((least == 0) & (shift == 0)).alias("is_entry")
-    before = F.when(F.abs(shift) < segment, _key(segment - 1, shift)).alias("before")
-    columns = "line_id", limit, segment, shift, _key(segment, shift).alias("key"), before, is_entry
+    key = _key(segment, F.col("near") + shift, F.col("far") + shift).alias("key")
+    before = F.when(F.abs(shift) < depth, _key(segment - 2, F.col("outer") + shift, F.col("near") + shift))
+    columns = *_OUTLINE, limit, depth, shift, key, before.alias("before"), is_entry
     own = segments.withColumn("shift", F.lit(0)).where(is_entry)
     return own.select(*columns), segments.withColumn("shift", F.explode(shifts)).where(~is_entry).select(*columns)
 
@@ -300,24 +330,26 @@ def _fixed_width_text() -> Column:
     return F.encode(F.make_valid_utf8("line"), "UTF-32").alias("characters")
 
 
-def _key(segment: Column, shift: Column) -> Column:
-    size = F.when(segment < F.col("allowed"), F.col("width")).otherwise(F.col("length"))
-    piece = F.substring("characters", (F.col("width") * segment + shift) * 4 + 1, size * 4)
-    return F.xxhash64("allowed", "width", segment, piece)
+def _key(segment: Column, near: Column, far: Column) -> Column:
+    """The key of the characters from `near` to `far`, which an odd segment counts from the end of the line."""
+    start = F.when(segment.bitwiseAND(1) == 0, near * 4 + 1).otherwise(far * -4)
+    return F.xxhash64("allowed", "width", segment, F.substring("characters", start, (far - near) * 4))
 
 
-def _tallies(line: Column, letters: str) -> Column:
-    """How often each of eight letters occurs, as one byte each that changes by one bit from a count to the next.
+def _tallies(line: Column) -> dict[str, Column]:
+    """How often the `_TALLIED` letters occur, as one byte each that changes by one bit from a count to the next.
 
     An insertion or deletion flips at most one bit, and a substitution at most two.
     """
-
-    def byte(place: int, letter: str) -> Column:
-        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))
-        code = F.call_function("shiftright", F.lit(0xFF00), count % 16).bitwiseAND(0xFF)
-        return F.shiftleft(code.cast("long"), 8 * place)
-
-    return reduce(lambda left, right: left.bitwiseOR(right), starmap(byte, enumerate(letters)))
+    tallies = dict.fromkeys(_TALLIED, F.lit(0).cast("long"))
+    for name, letters in _TALLIED.items():
+        for place, letter in enumerate(letters):
+            # Each letter is sought only in what the ones before it have left.
+            rest = F.replace(line, F.lit(letter))
+            count, line = F.octet_length(line) - F.octet_length(rest), rest
+            code = F.call_function("shiftright", F.lit(0xFF00), count % 16).bitwiseAND(0xFF)
+            tallies[name] = tallies[name].bitwiseOR(F.shiftleft(code.cast("long"), 8 * place))
+    return tallies
 
 
 def _code_points() -> Column:

@@ -48,10 +48,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
 
     As sources and links are not reported, the search for a line ends with the first earlier one that is similar.
     """
-    occurrences, distinct, maybe_copied, single = _inventory(docs, min_chars)
-    copied = distinct.where(F.col("n") > 1).select("line_id", "first")
-    shared = maybe_copied.groupBy("line_id", "line").agg(F.min("place").alias("place"))
-    later = later_similar_lines(single.union(shared), max_edits, min_edits=MIN_EDITS)
+    occurrences, copied, comparable = _inventory(docs, min_chars)
+    later = later_similar_lines(comparable, max_edits, min_edits=MIN_EDITS)
     # A line with a similar one before it keeps no occurrence; any other keeps its first.
     keepers = materialize(
         copied.unionByName(later, allowMissingColumns=True)
@@ -80,14 +78,13 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     `source_doc_id` and `source_line_no` name the earliest such line, and `edits` is the distance to it. `n_links`
     counts the different lines, earlier or later, that are similar to this one.
     """
-    occurrences, distinct, maybe_copied, single = _inventory(docs, min_chars)
-    copied = distinct.where(F.col("n") > 1)
-    comparable = single.drop("place").union(maybe_copied.drop("place").distinct())
-    links = similar_pairs(comparable, max_edits, min_edits=MIN_EDITS)
+    occurrences, copied, comparable = _inventory(docs, min_chars)
+    # A line's id holds its first place, so the links, which can far outnumber the lines, need no join to find it.
+    placed = comparable.select(F.struct("line_id", "place").alias("line_id"), "line")
+    links = similar_pairs(placed, max_edits, min_edits=MIN_EDITS)
     both_ways = links.union(links.select("other_id", "line_id", "edits"))
 
-    firsts = distinct.select(F.col("line_id").alias("other_id"), "first")
-    similar = _join_digests(firsts, both_ways, ["other_id"]).select("line_id", "first", "edits")
+    similar = both_ways.select("line_id.line_id", F.col("other_id.place").alias("first"), "edits")
     equal = copied.select("line_id", "first", F.lit(0).alias("edits"))
     sources = materialize(
         similar.unionByName(equal)
@@ -110,17 +107,20 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     )
 
 
-def _inventory(docs: DataFrame, min_chars: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """All occurrences as digests, and the `first` of the `n` occurrences of each distinct line.
+def _inventory(docs: DataFrame, min_chars: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All occurrences as digests, and the `first` occurrence of each line that has several.
 
-    Then the occurrences that have `min_chars` characters, with text and `place`: the possible copies, and the rest.
+    Then the distinct lines that have `min_chars` characters, with their text and first `place`.
     """
     lines = _lines(docs)
     occurrences = materialize(lines.drop("line"))
-    distinct = materialize(occurrences.groupBy("line_id").agg(F.min(_place()).alias("first"), F.count("*").alias("n")))
-    copied = distinct.where(F.col("n") > 1)
-    comparable = lines.where(F.length("line") >= min_chars).select("line_id", "line", _place().alias("place"))
-    return occurrences, distinct, *split_by_keys(comparable, copied, ["line_id"], copied.count())
+    recurring = materialize(occurrences.groupBy("line_id").count().where(F.col("count") > 1).drop("count"))
+    placed = lines.select("line_id", "line", _place().alias("place"))
+    maybe_copied, single = split_by_keys(placed, recurring, ["line_id"], recurring.count())
+    shared = maybe_copied.groupBy("line_id", "line").agg(F.min("place").alias("place"), F.count("*").alias("n"))
+    shared = materialize(shared, compression="zstd")
+    copied = shared.where(F.col("n") > 1).select("line_id", F.col("place").alias("first"))
+    return occurrences, copied, single.union(shared.drop("n")).where(F.length("line") >= min_chars)
 
 
 def _place() -> Column:
