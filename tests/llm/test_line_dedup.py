@@ -232,3 +232,20 @@ def test_shared_ends_are_cut_between_characters_even_where_these_share_bytes(spa
     cut = without_shared_ends(frame(spark, pairs, "a string, b string"), "a", "b").collect()
     assert sorted(a.strip("az") + b.strip("az") for a, b in cut) == sorted(twins * 9)
     assert all(levenshtein(a, b) == 1 and len(a) <= 7 for a, b in cut)
+
+
+def test_the_copy_of_all_lines_has_left_the_disk_before_pairs_are_verified(spark, monkeypatch, tmp_path):
+    rng = random.Random(14)
+    # Made up for the test: 400 kB of noise that no codec can shrink, and one near copy.
+    lines = [rng.randbytes(500).hex() for _ in range(800)]
+    on_disk, verify = [], edit_join._verified
+
+    def measured(*arguments):
+        on_disk.append(sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")))
+        return verify(*arguments)
+
+    monkeypatch.setattr(edit_join, "_verified", measured)
+    monkeypatch.setattr("wardworks.storage.scratch.shared_folder", lambda _: str(tmp_path))
+    rows = frame(spark, list(enumerate([*lines, lines[0] + "!"])), "line_id int, line string").coalesce(2)
+    assert_same_rows(similar_pairs(rows, 12, min_edits=2), [(800, 0, 1)])
+    assert 0 < max(on_disk) < 40_000

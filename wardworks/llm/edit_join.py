@@ -74,8 +74,8 @@ def similar_pairs(
     """
     fewest = max_edits if min_edits is None else min(min_edits, max_edits)
     with scratch_space(lines.sparkSession, "lines") as space:
-        lines = _by_length(lines, F.struct(F.length("line").alias("length"), "line_id"), fewest, max_edits, space)
-        candidates, crowds = _search(lines, fewest, max_edits, crowded_bucket, space)
+        name = F.struct(F.length("line").alias("length"), "line_id")
+        lines, candidates, crowds = _search(lines, name, fewest, max_edits, crowded_bucket, space)
         if crowds is not None:
             candidates = candidates.union(_crowd_candidates(crowds, crowds, fewest).select(*_PAIR))
         similar = _verified(materialize(candidates.distinct(), space), lines, max_edits, space)
@@ -100,14 +100,14 @@ def later_similar_lines(
         return seeking.union(_crowd_candidates(earlier, waiting, fewest).where(~is_later).select(*_PAIR))
 
     with scratch_space(lines.sparkSession, "lines") as space:
-        lines = _by_length(lines, F.struct("place", "line_id"), fewest, max_edits, space)
+        name = F.struct("place", "line_id")
+        lines, candidates, crowds = _search(lines, name, fewest, max_edits, crowded_bucket, space, "name.place")
 
         def settled_by(candidates: DataFrame) -> DataFrame:
             similar = _verified(materialize(candidates.distinct(), space), lines, max_edits, space)
             later_id = F.when(F.col("name") > F.col("other_name"), F.col("line_id")).otherwise(F.col("other_id"))
             return similar.select(later_id.alias("line_id"), F.greatest("name", "other_name").alias("name")).distinct()
 
-        candidates, crowds = _search(lines, fewest, max_edits, crowded_bucket, space, "name.place")
         if crowds is None:
             return materialize(settled_by(candidates).select("name.line_id"))
         earliest = top_per_key(crowds.select("key", "line_id", "place"), ["key"], [F.col("place")], _LEADERS, "rank")
@@ -135,23 +135,32 @@ def _by_length(lines: DataFrame, name: Column, fewest: int, max_edits: int, spac
 
 
 def _search(
-    lines: DataFrame, fewest: int, max_edits: int, crowded_bucket: int, space: str, *carried: str
-) -> tuple[DataFrame, DataFrame | None]:
-    """The candidates of the sparse buckets; and the probes of the crowded ones, if any, with the `carried` columns."""
+    lines: DataFrame, name: Column, fewest: int, max_edits: int, crowded_bucket: int, space: str, *carried: str
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The lines that may have a similar one, the candidates of the sparse buckets, and the probes of any crowded ones.
+
+    The probes have the `carried` columns. The copy of all lines is gone before the joins that follow need the disk.
+    """
     allowed = partial(_allowed, fewest, max_edits)
-    spark, parts, found, crowded = lines.sparkSession, list(_parts(lines, allowed)), [], []
-    if len(parts) > 1:
+    spark, found, crowded = lines.sparkSession, [], []
+    with scratch_space(spark, "index") as index_space:
         release_shuffles(spark)
-    for part in parts:
-        with scratch_space(spark, "keys") as part_space:
-            sparse, crowds = _probes(lines, part, fewest, crowded_bucket, part_space)
-            found.append(materialize(_candidates(sparse, sparse, fewest).select(*_PAIR), space))
-            if crowds is not None:
-                crowded.append(materialize(crowds, space))
-        if len(parts) > 1:
-            release_shuffles(spark)
+        lines = _by_length(lines, name, fewest, max_edits, index_space)
+        parts = list(_parts(lines, allowed))
+        for part in parts:
+            with scratch_space(spark, "keys") as part_space:
+                sparse, crowds = _probes(lines, part, fewest, crowded_bucket, part_space)
+                found.append(materialize(_sparse_candidates(sparse, fewest).select(*_PAIR), space))
+                if crowds is not None:
+                    crowded.append(materialize(crowds, space))
+            if len(parts) > 1:
+                release_shuffles(spark)
+        involved = union_all([*map(_ends, found), *(crowds.select("line_id") for crowds in crowded)])
+        wanted = materialize(involved.distinct(), index_space)
+        lines = _maybe_among(lines.select("line_id", "line", "name"), wanted, "line_id")
+        lines = materialize(lines, space, **_SMALL_PACKED_PAGES)
     if not crowded:
-        return union_all(found), None
+        return lines, union_all(found), None
     crowds = union_all(crowded)
     texts = materialize(_maybe_among(lines.select("line_id", "line", *carried), crowds, "line_id"), space)
     counts = gram_counts(texts.where(allowed(F.length("line")) > fewest), ignored="".join(_TALLIED.values()))
@@ -159,7 +168,11 @@ def _search(
         crowds = crowds.join(texts.drop("line").hint("merge"), "line_id")
     # The probes of one key are much alike, so side by side they compress well in every later shuffle.
     crowds = crowds.join(counts.hint("merge"), "line_id", "left").sortWithinPartitions("key", *_TALLIED)
-    return union_all(found), materialize(crowds, space)
+    return lines, union_all(found), materialize(crowds, space)
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("line_id", "other_id")).alias("line_id"))
 
 
 def _parts(lines: DataFrame, allowed: Callable[[Column], Column]) -> Iterator[_Part]:
@@ -203,13 +216,13 @@ def _probes(
     visits = buckets.where(F.col("entries") > 1).select("key", (F.col("entries") - 1).alias("visitors"))
     visited = store(visits.union(lookups.select("key", F.lit(1))).groupBy("key").agg(F.sum("visitors").alias("n")))
     probes = lookups.unionByName(store(_maybe_among(entries, visited, "key", part.entries)))
-    probes = probes.withColumn("passed_over", F.array())
 
     crowded = visited.where(F.col("n") >= crowded_bucket).select("key")
     if crowded.isEmpty():
         return probes, None
     crowded, has_cells = hint_by_size(crowded), F.col("allowed") == fewest
     sparse, crowds = (probes.join(crowded, "key", how) for how in ("left_anti", "left_semi"))
+    crowds = crowds.withColumn("passed_over", F.array().cast("array<long>"))
     if first.allowed > fewest:
         return sparse, crowds
     texts = _maybe_among(lines.where(F.col("parities").isNotNull()), crowds.where(has_cells), "line_id")
@@ -231,29 +244,39 @@ def _maybe_among(rows: DataFrame, members: DataFrame, key: str, most: int = FULL
     return split_by_keys(rows, members, [key], min(members.count(), most))[0]
 
 
-def _candidates(seekers: DataFrame, sought: DataFrame, fewest: int) -> DataFrame:
-    """Each of the `seekers` beside every `other` entry among the `sought` that has its key and passes the sieves."""
-    described = F.struct(*sought.drop("key", "allowed", "depth", "shift", "is_entry").columns)
-    index = sought.where("is_entry").select("key", described.alias("other"))
+def _sparse_candidates(probes: DataFrame, fewest: int) -> DataFrame:
+    """The `_sieved` matches within buckets that are small enough for one row each, so that a probe is shuffled once."""
+    bucket = F.collect_list(F.struct(*probes.drop("key").columns)).alias("bucket")
+    buckets = probes.repartition("key").groupBy("key").agg(bucket).where(F.size("bucket") > 1)
+    entries = buckets.withColumn("other", F.explode("bucket")).where("other.is_entry")
+    return _sieved(entries.select("other", F.inline("bucket")), fewest)
+
+
+def _sieved(matches: DataFrame, fewest: int) -> DataFrame:
+    """The matches of a probe and an `other` entry of its key that their outlines do not rule out."""
     shortfall, limit = F.col("length") - F.col("other.length"), F.col("allowed")
     return (
-        seekers.join(index.hint("merge"), "key")
-        .where(shortfall.between(0, limit) & (F.abs(shortfall - F.col("shift")) <= limit - F.col("depth")))
+        matches.where(shortfall.between(0, limit) & (F.abs(shortfall - F.col("shift")) <= limit - F.col("depth")))
         .where(_flipped(*_TALLIED) + shortfall <= 2 * limit)
         .where((limit > fewest) | (_flipped("parities") + shortfall <= 2 * limit))
         .where(F.col("before").isNull() | (F.col("before") != F.col("other.before")))
         .where((shortfall > 0) | (F.col("line_id") > F.col("other.line_id")))
-        .where(~F.arrays_overlap("passed_over", "other.passed_over"))
         .withColumns({"other_id": F.col("other.line_id"), "shortfall": shortfall})
     )
 
 
 def _crowd_candidates(seekers: DataFrame, sought: DataFrame, fewest: int) -> DataFrame:
-    """The `_candidates` that also pass the sieve of `gram_counts`, whose singles complete the tallies."""
+    """Each of the `seekers` beside every `other` entry among the `sought` that has its key and passes the sieves.
+
+    These include that of `gram_counts`, whose singles complete the tallies.
+    """
+    described = F.struct(*sought.drop("key", "allowed", "depth", "shift", "is_entry").columns)
+    index = sought.where("is_entry").select("key", described.alias("other"))
+    matches = _sieved(seekers.join(index.hint("merge"), "key"), fewest)
     singles, pairs = (count_changes(F.col(name), F.col("other")[name]) for name in ("singles", "pairs"))
     shortfall, limit = F.col("shortfall"), F.col("allowed")
     is_close = (_flipped(*_TALLIED) + singles + shortfall <= 2 * limit) & (pairs + shortfall <= 4 * limit)
-    return _candidates(seekers, sought, fewest).where((limit == fewest) | is_close)
+    return matches.where(~F.arrays_overlap("passed_over", "other.passed_over")).where((limit == fewest) | is_close)
 
 
 def _flipped(*names: str) -> Column:
@@ -263,9 +286,7 @@ def _flipped(*names: str) -> Column:
 def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int, space: str) -> DataFrame:
     """The candidate pairs that are no further apart than `allowed`, with their `name`, `other_name` and `edits`."""
     release_shuffles(lines.sparkSession)
-    ends = candidates.select(F.explode(F.array("line_id", "other_id")).alias("line_id"))
-    wanted = materialize(ends.distinct(), space)
-    texts = materialize(_maybe_among(lines.select("line_id", "line", "name"), wanted, "line_id"), space)
+    texts = _maybe_among(lines, materialize(_ends(candidates).distinct(), space), "line_id")
     pairs = candidates.join(texts.hint("merge"), "line_id")
     pairs = pairs.join(texts.toDF("other_id", "other", "other_name").hint("merge"), "other_id")
 
