@@ -249,3 +249,23 @@ def test_the_copy_of_all_lines_has_left_the_disk_before_pairs_are_verified(spark
     rows = frame(spark, list(enumerate([*lines, lines[0] + "!"])), "line_id int, line string").coalesce(2)
     assert_same_rows(similar_pairs(rows, 12, min_edits=2), [(800, 0, 1)])
     assert 0 < max(on_disk) < 40_000
+
+
+def test_a_crowd_meets_its_longer_and_its_shorter_leaders_in_one_join(spark, monkeypatch, verified):
+    text = prose(random.Random(15), 150)[:300]
+    # Made up for the test: copies of one line, of which the first is neither the longest nor the shortest.
+    rows = [(place, text + "#" * extra, place) for place, extra in enumerate([3, 0, 6, 1, 5, 2, 4])]
+    joins, materialize = [], edit_join.materialize
+
+    def recorded(stored, *arguments, **options):
+        if "other_id" in stored.columns and not verified:
+            joins.append(stored._jdf.queryExecution().optimizedPlan().toString().count("Join Inner"))
+        return materialize(stored, *arguments, **options)
+
+    monkeypatch.setattr(edit_join, "materialize", recorded)
+    monkeypatch.setattr(edit_join, "_LEADERS", 1)
+    lines = frame(spark, rows, "line_id int, line string, place int").coalesce(2)
+    later = edit_join.later_similar_lines(lines, 12, crowded_bucket=1, min_edits=2)
+    assert_same_rows(later, [row[:1] for row in rows[1:]])
+    assert verified[1:] == [0]
+    assert sum(joins) == 1

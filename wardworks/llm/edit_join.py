@@ -11,7 +11,7 @@ carry a serial number of their line, however wide its own id is.
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, permutations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -112,7 +112,7 @@ def later_similar_lines(
             return materialize(settled_by(candidates).select("name.line_id"))
         earliest = top_per_key(crowds.select("key", "line_id", "place"), ["key"], [F.col("place")], _LEADERS, "rank")
         leaders = materialize(restrict_to_keys(crowds, earliest, ["key", "line_id"]), space)
-        settled = materialize(settled_by(candidates.union(meetings(crowds, leaders))), space)
+        settled = materialize(settled_by(candidates.union(_leader_candidates(crowds, leaders, fewest))), space)
         waiting = materialize(crowds.join(hint_by_size(settled.drop("name")), "line_id", "left_anti"), space)
         release_shuffles(lines.sparkSession)
         return materialize(settled.union(settled_by(meetings(waiting, crowds))).select("name.line_id"))
@@ -266,13 +266,30 @@ def _sieved(matches: DataFrame, fewest: int) -> DataFrame:
 
 
 def _crowd_candidates(seekers: DataFrame, sought: DataFrame, fewest: int) -> DataFrame:
-    """Each of the `seekers` beside every `other` entry among the `sought` that has its key and passes the sieves.
-
-    These include that of `gram_counts`, whose singles complete the tallies.
-    """
+    """Each of the `seekers` beside every `other` entry among the `sought` that has its key and passes the sieves."""
     described = F.struct(*sought.drop("key", "allowed", "depth", "shift", "is_entry").columns)
     index = sought.where("is_entry").select("key", described.alias("other"))
-    matches = _sieved(seekers.join(index.hint("merge"), "key"), fewest)
+    return _sieved_in_crowds(seekers.join(index.hint("merge"), "key"), fewest)
+
+
+def _leader_candidates(crowds: DataFrame, leaders: DataFrame, fewest: int) -> DataFrame:
+    """The pairs of a probe and an earlier one of its bucket's few `leaders` that pass the sieves.
+
+    Which of the two is the longer and seeks the other is decided after the join, so the crowds are shuffled once.
+    """
+    probe, follower, leader = F.struct(*crowds.drop("key").columns), F.col("follower"), F.col("leader")
+    ahead = leaders.select("key", probe.alias("leader")).hint("merge")
+    met = crowds.select("key", probe.alias("follower")).join(ahead, "key").where(follower["place"] > leader["place"])
+    surplus = follower["length"] - leader["length"]
+    follower_seeks = (surplus > 0) | ((surplus == 0) & (follower["line_id"] > leader["line_id"]))
+    seeker, other = (F.when(follower_seeks, one).otherwise(two) for one, two in permutations((follower, leader)))
+    matches = met.select(seeker.alias("seeker"), other.alias("other")).select("seeker.*", "other")
+    return _sieved_in_crowds(matches.where("other.is_entry"), fewest).select(*_PAIR)
+
+
+def _sieved_in_crowds(matches: DataFrame, fewest: int) -> DataFrame:
+    """The `_sieved` matches that met in no earlier cell and pass `gram_counts`, whose singles complete the tallies."""
+    matches = _sieved(matches, fewest)
     singles, pairs = (count_changes(F.col(name), F.col("other")[name]) for name in ("singles", "pairs"))
     shortfall, limit = F.col("shortfall"), F.col("allowed")
     is_close = (_flipped(*_TALLIED) + singles + shortfall <= 2 * limit) & (pairs + shortfall <= 4 * limit)
